@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pendopo.functions.json_text import parse_text_fields
 from pendopo.operators.nested import explode_levels
+from pendopo.operators.projection import with_costly_columns
 from pendopo.schemas import FORECAST_DOCUMENT, SHEET_CELLS, text_columns
 
 
@@ -20,9 +21,8 @@ def response_readings(responses: DataFrame) -> DataFrame:
 
     Works on streams too. Bodies that aren't forecast documents give no rows.
     """
-    documents = responses.withColumn(
-        "document", parse_text_fields(F.col("body"), FORECAST_DOCUMENT)
-    ).select("doc_id", "fetched_at", "document.*")
+    parsed = {"document": parse_text_fields(F.col("body"), FORECAST_DOCUMENT)}
+    documents = with_costly_columns(responses, parsed).select("doc_id", "fetched_at", "document.*")
     return flatten_documents(documents, ["doc_id", F.col("fetched_at").alias("ingested_at")])
 
 

@@ -1,24 +1,45 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Spark sessions with the settings that the jobs are tuned for.
 
+The settings affect speed only. Results depend neither on them, nor on ANSI mode or the session zone.
+"""
+
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These affect speed only. Results don't depend on them, nor on ANSI mode or the session zone.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Every refresh and micro-batch runs the same few hundred stages; keep their compiled code, and
+    # let streams, which run in sessions of their own, share it.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# On one machine tables are megabytes, which Spark's defaults would leave to a single core.
+_SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session wherever `spark-submit` or the cluster's configuration says."""
+    configuration = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("pendopo").config(map=configuration).getOrCreate()
+
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+def local_session(
+    cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session; without `master`, the cluster's own configuration decides."""
-    builder = SparkSession.builder.appName("pendopo")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    """A session on this machine, using all cores unless told otherwise."""
+    cores = cores or os.cpu_count()
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return cluster_session({**_SINGLE_MACHINE_SETTINGS, **sized, **(settings or {})})
