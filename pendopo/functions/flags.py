@@ -8,4 +8,6 @@ from pyspark.sql import functions as F
 
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """The names of the true conditions, as an alphabetical array. Null counts as false."""
-    return F.array_compact(F.array(*[F.when(conditions[name], name) for name in sorted(conditions)]))
+    names = [F.when(conditions[name], name).otherwise("") for name in sorted(conditions)]
+    # Dropping nulls with `array_compact` would have all conditions interpreted, not compiled.
+    return F.array_remove(F.array(*names), "")

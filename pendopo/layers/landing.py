@@ -21,6 +21,7 @@ from pendopo.schemas import (
 )
 from pendopo.sources.files import read_json, read_parquet, write_json, write_lines, write_parquet
 from pendopo.sources.lake import Lake
+from pendopo.sources.scratch import cached
 
 RAW_FORECASTS = "raw_forecasts"
 RAW_SHEETS = {GUEST_SHEET: "raw_guests", INVITATION_SHEET: "raw_invitations"}
@@ -44,11 +45,10 @@ def document_outline(body: Column) -> Column:
 
 
 def describe_responses(responses: DataFrame) -> DataFrame:
-    """Per response, whether it is fit to land, its village and its number of data entries."""
+    """Add whether each response is fit to land, its village and its number of data entries."""
     village = F.col("outline.lokasi.desa")
     return responses.withColumn("outline", document_outline(F.col("body"))).select(
-        "doc_id",
-        "fetched_at",
+        *responses.columns,
         F.col("outline").isNotNull().alias("landed"),
         F.when(F.schema_of_variant(village) == "STRING", village.cast("string")).alias("desa"),
         F.array_size("outline.data").alias("data_entries"),
@@ -59,9 +59,10 @@ def land_responses(lake: Lake, responses: DataFrame) -> DataFrame:
     """Append every body that is one JSON object as a line; return the receipt for all responses."""
     receipts = lake.receipts(RAW_FORECASTS)
     load = receipts.next_load()
-    accepted = responses.where(parse_object(F.col("body"), {"lokasi": "string"}).isNotNull())
-    write_lines(accepted.select(on_one_line("body")), lake.loads(RAW_FORECASTS).load_path(load))
-    write_parquet(describe_responses(responses), receipts.load_path(load))
+    with cached(describe_responses(responses)) as described:
+        lines = described.where("landed").select(on_one_line("body"))
+        write_lines(lines, lake.loads(RAW_FORECASTS).load_path(load))
+        write_parquet(described.select(*RESPONSE_RECEIPT), receipts.load_path(load))
     return read_parquet(lake.spark, receipts.load_path(load), RESPONSE_RECEIPT)
 
 

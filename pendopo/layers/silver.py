@@ -14,7 +14,15 @@ from pendopo.functions.keys import surrogate_key
 from pendopo.functions.parsing import decimal_number, iso_time, sheet_time, whole_number
 from pendopo.functions.text import lower_trimmed, title_after_spaces
 from pendopo.operators.projection import with_costly_columns
-from pendopo.schemas import AUDIT_STAMPS, GUESTS, INVITATIONS, LOCATIONS, PLACE_FIELDS, WEATHER
+from pendopo.schemas import (
+    AUDIT_STAMPS,
+    GUESTS,
+    INVITATIONS,
+    LOCATIONS,
+    PLACE_FIELDS,
+    READING_FIELDS,
+    WEATHER,
+)
 
 
 def village_names() -> dict[str, Column]:
@@ -45,14 +53,20 @@ def _stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def distinct_readings(bronze: DataFrame) -> DataFrame:
-    """Each typed reading once, whichever villages and loads it came from."""
+    """Each typed reading once, whichever villages and loads it came from.
+
+    Bronze is mostly repeats, so they are dropped before anything is parsed. The long key is made
+    last, from the text that it stands for, and never shuffled.
+    """
     typed = {
-        "cuaca_id": surrogate_key("local_datetime", "weather_desc"),
+        "cuaca_id": F.concat("local_datetime", "weather_desc"),
         "datetime": iso_time("datetime"),
         "local_datetime": iso_time("local_datetime"),
         **typed_measures(),
     }
-    return bronze.withColumns(typed).select(*WEATHER).distinct()
+    spellings = bronze.select(*READING_FIELDS).distinct()
+    readings = with_costly_columns(spellings, typed).select(*WEATHER).distinct()
+    return readings.withColumn("cuaca_id", surrogate_key("cuaca_id"))
 
 
 def weather(bronze: DataFrame, run_time: datetime) -> DataFrame:

@@ -15,7 +15,7 @@ from pendopo.maintenance.forecasts import ForecastTable, revision_history
 from pendopo.maintenance.mirrors import SheetMirror
 from pendopo.maintenance.registers import GuestRegister, InvitationRegister
 from pendopo.maintenance.villages import VillageDimension
-from pendopo.operators.slicing import time_slices
+from pendopo.operators.slicing import time_slice
 from pendopo.plans.migration import import_weather_history
 from pendopo.schemas import SHEET_CELLS
 from pendopo.sources.files import store
@@ -61,8 +61,9 @@ def village_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def _merge_in_loads(
     register: GuestRegister | InvitationRegister, rows: DataFrame, loads: int
 ) -> DataFrame:
-    for load, landed_then in enumerate(time_slices(rows, "landed_at", loads), start=1):
-        register.merge(rows.where(landed_then), load)
+    landed_in = time_slice(rows, "landed_at", loads)
+    for index in range(loads):
+        register.merge(rows.where(landed_in == index), load=index + 1)
     return register.read()
 
 

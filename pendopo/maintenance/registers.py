@@ -71,8 +71,8 @@ class GuestRegister:
         return self._guests.read()
 
     def _upsert(self, deliveries: DataFrame) -> None:
-        shelves = self._entries.upsert(deliveries, partial(_winners, keys=[*_GUEST_KEY, "row_no"]))
-        guests = _winners(self._entries.read(shelves), _GUEST_KEY, F.count("*").alias("entries"))
+        entries = self._entries.upsert(deliveries, partial(_winners, keys=[*_GUEST_KEY, "row_no"]))
+        guests = _winners(entries, _GUEST_KEY, F.count("*").alias("entries"))
         self._guests.replace_partitions(guests)
 
 

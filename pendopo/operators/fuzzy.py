@@ -1,27 +1,22 @@
 """Exact nearest-text search by edit distance, without comparing all pairs of a block.
 
-Both sides are expanded to signatures that any two texts within the distance must share, and only
-texts that share one are compared:
-
-* In a block with few candidates, one constant signature will do.
-* Otherwise a short text's signatures are what remains after up to `max_distance` deletions.
-  Candidates that leave the same remainder by deleting at the same places are interchangeable, so
-  only the preferred one is kept, and a signature has a bounded number of partners.
-* A long text would have too many of those. It is cut into `max_distance + 1` segments, of which
-  at least one survives the edits.
+Texts are compared only within buckets that hold few candidates. A crowded bucket is split by the
+pigeonhole principle: cut a candidate into `max_distance + 1` segments, and every near text has one
+of them unchanged and nearly in place. Each segment names a smaller bucket, in which the remainders
+of the two texts are still as near, so the step can be repeated until no bucket is crowded.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pendopo.functions.numbers import quotient
 from pendopo.operators.joins import lookup
+from pendopo.sources.scratch import materialize
 
-FEW_CANDIDATES = 64
-_SHORT_TEXT = 40
-_SIGNATURES = "array<struct<signature:string,cuts:array<int>>>"
+FEW_CANDIDATES = 256
 
 
 def nearest_candidate(
@@ -36,84 +31,84 @@ def nearest_candidate(
     """Add `match` to each probe: the nearest candidate of its block, or null if none is near.
 
     `match` is a struct of the Levenshtein `distance` and the candidate's `prefer` columns, whose
-    least values break ties. Rows with a null text or block column match nothing.
+    least values break ties. Rows with a null text or block column match nothing. Both inputs are
+    read more than once.
     """
-    key = [*block, text]
-    offered = candidates.dropna(subset=key).groupBy(*key).agg(F.min(F.struct(*prefer)).alias("own"))
-    crowded = offered.groupBy(*block).count().where(F.col("count") > few)
-    uncrowded, value = F.col("count").isNull(), F.col(text)
-    constant = F.array(F.struct(F.lit(""), F.lit(None))).cast(_SIGNATURES)
-
-    filed_under = F.when(uncrowded, constant).otherwise(_candidate_signatures(value, max_distance))
-    index = (
-        lookup(offered, crowded, block)
-        .select(*key, "own", F.inline(filed_under))
-        .groupBy(*block, "signature", "cuts", F.when(F.isnull("cuts"), value))
-        .agg(F.min(F.struct("own", value.alias("text"))).alias("candidate"))
-        .select(*block, "signature", "candidate")
-    )
-    sought = F.when(uncrowded, F.array(F.lit(""))).otherwise(_probe_signatures(value, max_distance))
-    wanted = lookup(probes.select(*key).dropna().distinct(), crowded, block).select(
-        *key, F.explode(sought).alias("signature")
+    key, bucket = [*block, text], [*block, "_bucket"]
+    unsplit = {"_bucket": F.lit(0).cast("bigint"), "_rest": F.col(text)}
+    wanted = probes.select(*key).dropna().distinct().withColumns(unsplit)
+    offered = (
+        candidates.dropna(subset=key)
+        .groupBy(*key)
+        .agg(F.min(F.struct(*prefer)).alias("_preferred"))
+        .withColumns(unsplit)
+        .withColumnRenamed(text, "_candidate")
     )
 
-    # Size estimates don't see the expansion to signatures, so a broadcast is ruled out.
-    distance = F.levenshtein(value, "candidate.text", max_distance)
+    pairs = []
+    while not (crowded := _crowded(offered, bucket, few, max_distance)).isEmpty():
+        pairs.append(_pair_up(wanted, lookup(offered, crowded, bucket, "left_anti"), bucket))
+        offered = materialize(lookup(offered, crowded, bucket, "left_semi"))
+        wanted = materialize(lookup(wanted, crowded, bucket, "left_semi").distinct())
+        offered = _split(offered, max_distance, edited=False)
+        wanted = _split(wanted, max_distance, edited=True)
+    pairs.append(_pair_up(wanted, offered, bucket))
+
     nearest = (
-        wanted.join(index.hint("merge"), [*block, "signature"])
-        .withColumn("distance", distance)
+        reduce(DataFrame.unionByName, pairs)
+        .withColumn("distance", F.levenshtein(text, "_candidate", max_distance))
         .where(F.col("distance") >= 0)
         .groupBy(*key)
-        .agg(F.min(F.struct("distance", "candidate.own.*")).alias("match"))
+        .agg(F.min(F.struct("distance", "_preferred.*")).alias("match"))
     )
     return lookup(probes, nearest, key)
 
 
-def _deletions(text: Column, up_to: int) -> Column:
-    """Every remainder after at most `up_to` deletions, with the places where they were made."""
-
-    def one_more(variant: Column) -> Column:
-        rest, cuts = variant["signature"], variant["cuts"]
-        first = F.coalesce(F.array_max(cuts), F.lit(1))
-        places = F.when(first <= F.length(rest), F.sequence(first, F.length(rest)))
-        shorter = F.transform(
-            places, lambda at: F.struct(F.overlay(rest, F.lit(""), at, 1), F.array_append(cuts, at))
-        )
-        return F.coalesce(shorter.cast(_SIGNATURES), F.array())
-
-    levels = [F.array(F.struct(text, F.array())).cast(_SIGNATURES)]
-    for _ in range(up_to):
-        levels.append(F.flatten(F.transform(levels[-1], one_more)))
-    return F.concat(*levels)
-
-
-def _segments(text: Column, length: Column, parts: int, shift: Column) -> Column:
-    """Signatures of the `parts` segments of a text of `length`, looked for `shift` places on."""
-
-    def signature(part: Column) -> Column:
-        start, end = quotient(part * length, parts), quotient((part + 1) * length, parts)
-        segment = F.substr(text, start + shift + 1, end - start)
-        return F.xxhash64(length, part, segment).cast("string")
-
-    return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), signature)
+def _crowded(offered: DataFrame, bucket: Sequence[str], few: int, max_distance: int) -> DataFrame:
+    """The buckets to split. Those whose remainders are too short are bounded by the alphabet."""
+    sizes = offered.groupBy(*bucket).agg(
+        F.count("*").alias("_candidates"), F.max(F.length("_rest")).alias("_longest")
+    )
+    splittable = sizes.where((F.col("_candidates") > few) & (F.col("_longest") > max_distance))
+    return materialize(splittable.select(*bucket))
 
 
-def _candidate_signatures(text: Column, max_distance: int) -> Column:
-    segments = _segments(text, F.length(text), max_distance + 1, shift=F.lit(0))
-    uncut = F.transform(segments, lambda one: F.struct(one, F.lit(None))).cast(_SIGNATURES)
-    return F.when(F.length(text) <= _SHORT_TEXT, _deletions(text, max_distance)).otherwise(uncut)
+def _pair_up(wanted: DataFrame, offered: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    # Size estimates don't see that splitting multiplies rows, so a broadcast is ruled out.
+    return lookup(wanted.drop("_rest"), offered.drop("_rest").hint("merge"), bucket, "inner")
 
 
-def _probe_signatures(text: Column, max_distance: int) -> Column:
-    """A probe whose length is near the boundary may match short and long candidates."""
-    length = F.length(text)
-    offsets = F.sequence(F.lit(-max_distance), F.lit(max_distance))
+def _split(rows: DataFrame, max_distance: int, edited: bool) -> DataFrame:
+    """List each row under its segments, with that segment cut out of `_rest`.
 
-    def for_length(growth: Column) -> Column:
-        return F.flatten(
-            F.transform(offsets, lambda at: _segments(text, length + growth, max_distance + 1, at))
+    An `edited` text may have grown or shrunk on both sides of a segment. For segment i it is enough
+    to try i edits before and the others after (Li et al., "Pass-Join", VLDB 2012).
+    """
+    parts = max_distance + 1
+
+    def growths(edits: int) -> range:
+        return range(-edits, edits + 1) if edited else range(1)
+
+    placements = [
+        [part, before, after]
+        for part in range(parts)
+        for before in growths(part)
+        for after in growths(max_distance - part)
+    ]
+    part, before, after = (F.col("_placement")[index] for index in range(3))
+    rest = F.col("_rest")
+    unedited_length = F.length(rest) - before - after
+    start = quotient(part * unedited_length, parts) + before
+    end = quotient((part + 1) * unedited_length, parts) + before
+    segment = F.substr(rest, start + 1, end - start)
+    return (
+        rows.withColumn("_placement", F.explode(F.lit(placements)))
+        .where((unedited_length >= 0) & (start >= 0) & (end <= F.length(rest)))
+        .withColumns(
+            {
+                "_bucket": F.xxhash64("_bucket", unedited_length, part, segment),
+                "_rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),
+            }
         )
-
-    short = F.when(length - max_distance <= _SHORT_TEXT, _deletions(text, max_distance)["signature"])
-    long = F.when(length + max_distance > _SHORT_TEXT, F.flatten(F.transform(offsets, for_length)))
-    return F.array_distinct(F.flatten(F.array_compact(F.array(short, long))))
+        .drop("_placement")
+    )

@@ -1,4 +1,8 @@
-"""Turning repeated observations into versions with validity periods."""
+"""Turning repeated observations into changes, and into versions with validity periods.
+
+Times must be distinct within a key. Repeats are first dropped within blocks of time, so that the
+observations of a much-observed key are spread over tasks.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,6 +11,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pendopo.functions.clock import period_number
+from pendopo.operators.joins import lookup
+
+_BLOCK = timedelta(days=7)
+
+
+def _without_repeats(
+    rows: DataFrame, keys: Sequence[str], time: str, state: str, initial: object = None
+) -> DataFrame:
+    before = F.lag(state, default=initial).over(Window.partitionBy(*keys).orderBy(time))
+    compared = rows.withColumn("_repeats", F.col(state).eqNullSafe(before))
+    return compared.where(~F.col("_repeats")).drop("_repeats")
+
+
+def state_changes(
+    observations: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    state: str,
+    initial: object,
+    block: timedelta = _BLOCK,
+) -> DataFrame:
+    """The observations whose non-null `state` differs from the one before, or from `initial`."""
+    blocked = observations.withColumn("_block", period_number(F.col(time), block))
+    candidates = _without_repeats(blocked, [*keys, "_block"], time, state)
+    return _without_repeats(candidates, keys, time, state, initial).drop("_block")
 
 
 def versions(
@@ -14,43 +43,34 @@ def versions(
     keys: Sequence[str],
     time: str,
     values: Sequence[str],
-    carry: Sequence[str] = (),
-    block: timedelta = timedelta(days=7),
+    block: timedelta = _BLOCK,
 ) -> DataFrame:
     """One row per run of equal `values`, with `version_no`, `valid_from` and `valid_to`.
 
-    Times must be distinct within a key. Nulls are equal, and the last version has no `valid_to`.
-    The `carry` columns aren't compared, and come from the version's first observation.
-
-    Changes are found and numbered within blocks of time, so a much-observed key is spread over
-    tasks. Only one summary per block is then lined up per key, to stitch the blocks together.
+    Nulls are equal, and the last version has no `valid_to`. Changes are numbered within their
+    block. Only one summary per block is then lined up per key, to stitch the blocks together.
     """
     block_key = [*keys, "_block"]
     in_block = Window.partitionBy(*block_key).orderBy("valid_from")
-    changes = (
-        observations.select(
-            *keys,
-            period_number(F.col(time), block).alias("_block"),
-            F.col(time).alias("valid_from"),
-            F.struct(*values).alias("_state"),
-            *carry,
-        )
-        .withColumn("_repeats", F.col("_state").eqNullSafe(F.lag("_state").over(in_block)))
-        .where(~F.col("_repeats"))
-        .withColumn("_number", F.row_number().over(in_block))
-        .withColumn("_next_change", F.lead("valid_from").over(in_block))
+    blocked = observations.select(
+        *keys,
+        period_number(F.col(time), block).alias("_block"),
+        F.col(time).alias("valid_from"),
+        F.struct(*values).alias("_state"),
+    )
+    changes = _without_repeats(blocked, block_key, "valid_from", "_state").withColumns(
+        {
+            "_number": F.row_number().over(in_block),
+            "_next_change": F.lead("valid_from").over(in_block),
+        }
     )
-    seams = _seams(changes, keys)
-    same_block = [F.col(f"change.{name}").eqNullSafe(F.col(f"seam.{name}")) for name in block_key]
     return (
-        changes.alias("change")
-        .join(seams.alias("seam"), same_block)
+        lookup(changes, _seams(changes, keys), block_key, "inner")
         .where((F.col("_number") > 1) | ~F.col("_continues"))
         .select(
-            *[F.col(f"change.{name}") for name in keys],
+            *keys,
             (F.col("_offset") + F.col("_number")).cast("int").alias("version_no"),
             "_state.*",
-            *carry,
             "valid_from",
             F.coalesce("_next_change", "_change_after_block").alias("valid_to"),
         )

@@ -1,23 +1,20 @@
 """Cutting a table into successive loads."""
 
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pendopo.functions.clock import wall_clock
 
 
-def time_slices(rows: DataFrame, time: str, count: int) -> list[Column]:
-    """Conditions that split rows into `count` slices of similar size, oldest first.
+def time_slice(rows: DataFrame, time: str, count: int) -> Column:
+    """The number, from 0, of a row's slice when the rows' time span is cut into `count` equal ones.
 
-    Every row falls into exactly one slice, equal times stay together, and null times come first.
+    Equal times stay together, and null times fall into the first slice.
     """
-    if count == 1:
-        return [F.lit(True)]
-    shares = [index / count for index in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(time, shares, accuracy=100)).first()[0]
-    if cuts is None:
-        return [F.lit(index == 0) for index in range(count)]
-    up_to = [F.isnull(time) | (F.col(time) <= wall_clock(cut)) for cut in cuts]
-    return [~before & until for before, until in pairwise([F.lit(False), *up_to, F.lit(True)])]
+    number = F.lit(0)
+    if count > 1:
+        first, last = rows.agg(F.min(time), F.max(time)).first()
+        for index in range(1, count) if first else []:
+            begins = wall_clock(first + (last - first) * index / count)
+            number = F.when(F.col(time) > begins, index).otherwise(number)
+    return number

@@ -86,7 +86,7 @@ class GoldPublisher:
         self._kept: deque[GoldVersion] = deque(maxlen=keep + 1)
         self._own_builds: set[int] = set()
 
-    def writer(self) -> DataStreamWriter:
+    def writers(self) -> list[DataStreamWriter]:
         """A stream that publishes whenever bronze has new files; start it with `run_every`.
 
         A trigger that overruns is followed by one that takes all files since, so missed ticks are
@@ -100,7 +100,7 @@ class GoldPublisher:
         def tick(files: DataFrame, _batch_id: int) -> None:
             self.publish([dataset for (dataset,) in files.distinct().collect()])
 
-        return for_each_batch(reduce(DataFrame.union, arrivals), self._root, tick)
+        return [for_each_batch(reduce(DataFrame.union, arrivals), self._root, tick)]
 
     def publish(self, changed: Collection[str]) -> GoldVersion:
         """Rebuild what depends on the changed bronze datasets, and carry the rest over."""

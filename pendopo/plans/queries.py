@@ -1,7 +1,7 @@
 """One-call runs of the lake's jobs over a folder of input tables.
 
 Each builds what it needs in a scratch lake and returns rows read back from the files it wrote.
-To keep the result, call `refresh` or `build` on a lake of your own.
+To keep the result, use `chains` or `refresh` with a lake folder of your own.
 """
 
 from functools import partial
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pendopo.concurrency import run_together
 from pendopo.defaults import RUN_TIME, VILLAGE
 from pendopo.layers import analyst, landing
-from pendopo.plans import migration
+from pendopo.plans import chains, migration
 from pendopo.plans.catalog import TABLES, declare_schema, describe_tables
-from pendopo.plans.jobs import GOLD, RECEPTION_GOLD, WEATHER_GOLD, Run
+from pendopo.plans.jobs import GOLD, Run
 from pendopo.plans.live import GoldPublisher, latest_version
-from pendopo.plans.refresh import build, refresh, row_counts
+from pendopo.plans.refresh import build, jobs_for, refresh, row_counts
 from pendopo.schemas import GUEST_CELLS, GUEST_SHEET, INVITATION_SHEET
-from pendopo.sources.inputs import Inputs
+from pendopo.sources.inputs import BRONZE_TABLES, Inputs
 from pendopo.sources.lake import Lake
 from pendopo.sources.scratch import scratch_folder
 from pendopo.streaming.replay import Replay, replay
@@ -30,12 +30,8 @@ def _empty_lake(spark: SparkSession) -> Lake:
 
 def _built_on_history(spark: SparkSession, data_dir: str, *datasets: str) -> Lake:
     """Build datasets with the landed history, read in place, as the bronze layer."""
-    inputs = Inputs(spark, data_dir)
-    bronze = {
-        "bronze_weather": inputs.forecast_rows,
-        "bronze_guests": inputs.guest_rows,
-        "bronze_invitations": inputs.invitation_rows,
-    }
+    inputs, needed = Inputs(spark, data_dir), jobs_for(datasets)
+    bronze = {name: inputs.read(table) for name, table in BRONZE_TABLES.items() if name in needed}
     return build(Run(Lake(spark, scratch_folder(spark, "lake"), bronze)), *datasets)
 
 
@@ -149,31 +145,17 @@ def gold_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take new responses through raw, bronze and silver; return the daily weather fact."""
-    run = Run(_empty_lake(spark), Inputs(spark, data_dir))
-    migration.import_weather_history(run.lake, run.inputs)
-    return build(run, *WEATHER_GOLD).read("gold_daily_weather")
+    return chains.refresh_weather(Inputs(spark, data_dir), scratch_folder(spark, "lake"))
 
 
 def reception_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take new sheet rows through raw, bronze and silver; return the three facts side by side."""
-    run = Run(_empty_lake(spark), Inputs(spark, data_dir))
-    migration.import_sheet_history(run.lake, run.inputs)
-    lake = build(run, *RECEPTION_GOLD)
-    hours = lake.read("gold_hourly_arrivals").groupBy("date_key").count()
-    return (
-        lake.read("gold_attendance")
-        .join(lake.read("gold_gift_finance"), "date_key", "left")
-        .join(hours.withColumnRenamed("count", "arrival_hours"), "date_key", "left")
-        .fillna({"arrival_hours": 0})
-    )
+    return chains.refresh_receptions(Inputs(spark, data_dir), scratch_folder(spark, "lake"))
 
 
 def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every job of both chains; return the row count of each dataset."""
-    run = Run(_empty_lake(spark), Inputs(spark, data_dir))
-    migration.import_history(run.lake, run.inputs)
-    refresh(run)
-    return row_counts(run.lake)
+    return chains.refresh_all(Inputs(spark, data_dir), scratch_folder(spark, "lake"))
 
 
 def catalog_bronze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +212,7 @@ def live_refresh_consistent_reads(spark: SparkSession, data_dir: str) -> DataFra
     }
     inboxes = {dataset: feed.inbox for dataset, feed in feeds.items()}
     publisher = GoldPublisher(spark, root, inboxes, clock=lambda: RUN_TIME)
-    replay(feeds.values(), publisher.writer())
+    replay(list(feeds.values()), publisher.writers())
 
     version = latest_version(spark, root) or publisher.publish(inboxes)
     built_in = F.create_map(*[F.lit(part) for entry in version.builds.items() for part in entry])

@@ -15,9 +15,8 @@ def reconcile_facts(stored: Lake, current: Lake) -> DataFrame:
 
     The silver datasets stay registered as views, for following up on what this finds.
     """
-    spark = current.spark
-    current.register_views("silver_guests", "silver_invitations")
-    guests, invitations = spark.table("silver_guests"), spark.table("silver_invitations")
+    guests = current.spark.table(current.register_view("silver_guests"))
+    invitations = current.spark.table(current.register_view("silver_invitations"))
     marts = {
         "attendance": ("gold_attendance", gold.attendance(invitations, guests)),
         "finance": ("gold_gift_finance", gold.gift_finance(guests)),

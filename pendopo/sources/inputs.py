@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pendopo.schemas import GUEST_SHEET, INPUTS, INVITATION_SHEET, ddl
 
+# The input tables that can stand in for a lake's bronze datasets as they are.
+BRONZE_TABLES = {
+    "bronze_weather": "forecast_rows",
+    "bronze_guests": "guest_rows",
+    "bronze_invitations": "invitation_rows",
+}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -14,48 +21,51 @@ class Inputs:
     spark: SparkSession
     folder: str
 
-    def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(INPUTS[name])).parquet(f"{self.folder}/{name}.parquet")
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(ddl(INPUTS[name])).parquet(self.path(name))
 
     @property
     def forecast_docs(self) -> DataFrame:
         """Responses of the forecast service, one row per fetch."""
-        return self._read("forecast_docs")
+        return self.read("forecast_docs")
 
     @property
     def forecast_rows(self) -> DataFrame:
         """Bronze weather of earlier loads, one row per reading and load."""
-        return self._read("forecast_rows")
+        return self.read("forecast_rows")
 
     @property
     def guest_rows(self) -> DataFrame:
         """Guest-book rows as they landed; a sheet row may have been delivered several times."""
-        return self._read("guest_rows")
+        return self.read("guest_rows")
 
     @property
     def invitation_rows(self) -> DataFrame:
         """Invitation rows as they landed; a sheet row may have been delivered several times."""
-        return self._read("invitation_rows")
+        return self.read("invitation_rows")
 
     @property
     def sheet_cursors(self) -> DataFrame:
         """The last row of each sheet that is known to have landed."""
-        return self._read("sheet_cursors")
+        return self.read("sheet_cursors")
 
     @property
     def landed_lines(self) -> DataFrame:
         """Raw JSON lines of both sheets."""
-        return self._read("landed_lines")
+        return self.read("landed_lines")
 
     @property
     def receptions(self) -> DataFrame:
         """The day and venue of each workbook."""
-        return self._read("receptions")
+        return self.read("receptions")
 
     def live_sheet(self, sheet: str) -> DataFrame:
         """The present content of one sheet of all open workbooks."""
-        return self._read({GUEST_SHEET: "guest_sheet", INVITATION_SHEET: "invitation_sheet"}[sheet])
+        return self.read({GUEST_SHEET: "guest_sheet", INVITATION_SHEET: "invitation_sheet"}[sheet])
 
     def landed_rows(self, sheet: str) -> DataFrame:
         """`guest_rows` or `invitation_rows`, by sheet name."""
-        return self._read({GUEST_SHEET: "guest_rows", INVITATION_SHEET: "invitation_rows"}[sheet])
+        return self.read({GUEST_SHEET: "guest_rows", INVITATION_SHEET: "invitation_rows"}[sheet])

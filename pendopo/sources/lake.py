@@ -1,5 +1,6 @@
 """The folder layout of a lake."""
 
+import hashlib
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -54,10 +55,14 @@ class Lake:
             return self.mounted[dataset].select(*DATASETS[dataset])
         return read_parquet(self.spark, self.path(dataset), DATASETS[dataset])
 
-    def register_views(self, *datasets: str) -> None:
-        """Make datasets queryable by name in this session, without a catalog entry."""
-        for dataset in datasets:
-            self.read(dataset).createOrReplaceTempView(dataset)
+    def register_view(self, dataset: str, name: str | None = None) -> str:
+        """Make a dataset's present files queryable in this session, and return the view's name.
+
+        The default name ends in a digest of the root, so that views of several lakes don't clash.
+        """
+        name = name or f"{dataset}_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self.read(dataset).createOrReplaceTempView(name)
+        return name
 
     def replace(self, dataset: str, rows: DataFrame, version: str) -> None:
         """Overwrite a dataset, and then mark it as complete in the given version."""

@@ -17,6 +17,10 @@ from pendopo.sources.scratch import cached
 # Takes the stored rows of some partitions and the changes to them; gives their new content.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+BOOKS_PER_SHELF = 1024
+ROWS_PER_STRETCH = 1_000_000
+MAX_SHELVES = 4096
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -36,18 +40,18 @@ def by_hash(key: str, buckets: int) -> Partitioning:
     return Partitioning("bucket", "int", F.pmod(F.hash(key), F.lit(buckets)))
 
 
-def by_workbook(
-    books: int = 1024, rows: int | None = None, max_partitions: int = 4096
-) -> Partitioning:
-    """Shelves of neighbouring workbooks, so that shelves of closed ones are left alone.
+def _shelves(*ranges: Column) -> Partitioning:
+    return Partitioning("shelf", "int", F.pmod(F.hash(*ranges), F.lit(MAX_SHELVES)))
+
+
+def by_workbook(books: int = BOOKS_PER_SHELF) -> Partitioning:
+    """Shelves of neighbouring workbooks, so that shelves of closed ones are left alone."""
+    return _shelves(quotient(F.col("book_id"), books))
+
 
-    If `row_no` is part of the key, `rows` cuts long sheets too, and a hall that has been in use
-    for years has only its newest stretch rewritten.
-    """
-    shelf = [quotient(F.col("book_id"), books)]
-    if rows:
-        shelf.append(quotient(F.col("row_no"), rows))
-    return Partitioning("shelf", "int", F.pmod(F.hash(*shelf), F.lit(max_partitions)))
+def by_sheet_row(books: int = BOOKS_PER_SHELF, rows: int = ROWS_PER_STRETCH) -> Partitioning:
+    """Shelves that cut long sheets too: a hall in use for years has only its end rewritten."""
+    return _shelves(quotient(F.col("book_id"), books), quotient(F.col("row_no"), rows))
 
 
 @dataclass(frozen=True)
@@ -70,6 +74,7 @@ class PartitionedTable:
         return rows.select(*self.columns)
 
     def partitions_of(self, rows: DataFrame) -> list:
+        """The values of the partition column among some rows."""
         return [value for (value,) in rows.select(self.partitioning.value).distinct().collect()]
 
     def append(self, rows: DataFrame) -> None:
@@ -102,9 +107,17 @@ class PartitionedTable:
         self.recover()
         return touched
 
-    def upsert(self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> list:
-        """`merge` for an idempotent function that reduces rows to one per key."""
-        return self.merge(changes, lambda stored, new: reduce(stored.unionByName(new)))
+    def upsert(self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """`merge` for an idempotent function that reduces rows to one per key.
+
+        Returned is the new content of the partitions that were touched.
+        """
+        self.recover()
+        if not Location(self.spark, self.path).names():
+            # An empty table has nothing to lose, so its first rows need no saved copy.
+            self.append(reduce(changes))
+            return self.read()
+        return self.read(self.merge(changes, lambda stored, new: reduce(stored.unionByName(new))))
 
     def recover(self) -> int:
         """Complete a merge whose rows are staged, if there is one; return the last batch merged."""

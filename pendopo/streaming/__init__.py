@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Each job owns a folder. Its `writer` takes streaming DataFrames and isn't started yet: pass it to
+Each job owns a folder. Its `writers` take streaming DataFrames and aren't started yet: pass them to
 `running.run_every` or `running.run_available`. Its `read` gives the stored table.
 
 Rows may come arbitrarily late and times may be mistyped by decades, so no job can use a watermark.

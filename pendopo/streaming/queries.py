@@ -14,8 +14,8 @@ from pendopo.schemas import GUEST_SHEET
 from pendopo.sources.inputs import Inputs
 from pendopo.sources.scratch import scratch_folder
 from pendopo.streaming import receptions, weather
+from pendopo.streaming.job import StreamingJob
 from pendopo.streaming.replay import LineReplay, Replay, replay
-from pendopo.streaming.running import StreamingJob
 
 
 def _folder(spark: SparkSession) -> str:
@@ -23,7 +23,7 @@ def _folder(spark: SparkSession) -> str:
 
 
 def _replayed(job: StreamingJob, *feeds: Replay) -> DataFrame:
-    replay(feeds, job.writer(*[feed.stream() for feed in feeds]))
+    replay(feeds, job.writers(*[feed.stream() for feed in feeds]))
     return job.read()
 
 
@@ -93,6 +93,4 @@ def stream_gift_finance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finance fact, fed from raw guest lines through bronze and silver."""
     lines = Inputs(spark, data_dir).landed_lines.where(F.col("sheet") == GUEST_SHEET)
     feed = LineReplay(lines.withColumn("line", on_one_line("line")), "landed_at")
-    job = receptions.GiftFinance(spark, _folder(spark))
-    replay([feed], *job.writers(feed.stream()))
-    return job.read()
+    return _replayed(receptions.GiftFinance(spark, _folder(spark)), feed)

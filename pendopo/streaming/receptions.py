@@ -1,4 +1,4 @@
-"""Streams of the reception chain. The loader delivers at least once, so a sheet row may come again."""
+"""Streams of the reception chain. The loader delivers at least once, so a row may come again."""
 
 from datetime import timedelta
 from functools import partial
@@ -28,8 +28,8 @@ from pendopo.schemas import (
 )
 from pendopo.sources.files import write_parquet
 from pendopo.sources.loads import LoadFolder
-from pendopo.sources.scratch import cached
-from pendopo.sources.tables import PartitionedTable, by_week, by_workbook
+from pendopo.sources.tables import by_sheet_row, by_week, by_workbook
+from pendopo.streaming.job import MergingJob, StreamingJob
 from pendopo.streaming.running import for_each_batch, parquet_stream, to_parquet
 from pendopo.streaming.state import BATCH_ID, first_seen_in
 
@@ -37,32 +37,27 @@ GRACE_PERIOD = timedelta(hours=2)
 WAVE_GAP = timedelta(minutes=10)
 
 _ROW_KEY = list(SHEET_ROW)
-_ROWS_PER_STRETCH = 1_000_000
 
 
-def _sheet_row_table(spark: SparkSession, path: str, columns: dict[str, str]) -> PartitionedTable:
-    return PartitionedTable(spark, path, SHEET_ROW | columns, by_workbook(rows=_ROWS_PER_STRETCH))
-
-
-class SilverGuests:
+class SilverGuests(MergingJob):
     """Keeps the latest delivery of every guest-book row, cleaned."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = folder
-        self._guests = _sheet_row_table(spark, f"{folder}/guests", GUESTS | {"updated_at": TIME})
+        super().__init__(spark, folder)
+        columns = {**SHEET_ROW, **GUESTS, "updated_at": TIME}
+        self._guests = self._table("guests", columns, by_sheet_row())
 
-    def writer(self, guest_rows: DataFrame) -> DataStreamWriter:
-        return for_each_batch(guest_rows, self._folder, self.process)
+    def prepare(self, guest_rows: DataFrame) -> DataFrame:
+        return clean_guests(guest_rows).withColumnRenamed("landed_at", "updated_at")
 
-    def process(self, guest_rows: DataFrame, _batch_id: int) -> None:
-        cleaned = clean_guests(guest_rows).withColumnRenamed("landed_at", "updated_at")
-        self._guests.upsert(cleaned, partial(greatest_per_key, keys=_ROW_KEY, by=["updated_at"]))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._guests.upsert(batch, partial(greatest_per_key, keys=_ROW_KEY, by=["updated_at"]))
 
     def read(self) -> DataFrame:
         return self._guests.read()
 
 
-class GiftFinance:
+class GiftFinance(StreamingJob):
     """Takes raw guest lines through bronze and silver into the finance fact.
 
     Three chained streams, each exactly once. The last keeps one running total per date in Spark's
@@ -70,12 +65,10 @@ class GiftFinance:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._folder = folder
-        self._fact = PartitionedTable(spark, f"{folder}/finance", GIFT_FINANCE, by_week("date_key"))
+        super().__init__(spark, folder)
+        self._fact = self._table("finance", GIFT_FINANCE, by_week("date_key"))
 
     def writers(self, lines: DataFrame) -> list[DataStreamWriter]:
-        """The three streams; start them in this order."""
         bronze_path, silver_path = f"{self._folder}/bronze", f"{self._folder}/silver"
         bronze = parquet_stream(self._spark, bronze_path, DATASETS["bronze_guests"])
         silver = parquet_stream(self._spark, silver_path, GUESTS)
@@ -95,7 +88,7 @@ class GiftFinance:
         )
 
 
-class HourlyArrivals:
+class HourlyArrivals(MergingJob):
     """Counts each sheet row's first delivery under its hour, as on time or late.
 
     Deliveries must come in the order in which they landed. Lateness is judged from a row's own two
@@ -104,25 +97,22 @@ class HourlyArrivals:
 
     _HOUR = {"book_id": "bigint", "date_key": "date", "jam": "int"}
     _COUNTS = count_columns(["on_time", "late"])
-    _DELIVERY = {"landed_at": TIME, "kode_tamu": "string", "created_at": TIME}
+    _DELIVERY = {**SHEET_ROW, "landed_at": TIME, "kode_tamu": "string", "created_at": TIME}
 
     def __init__(self, spark: SparkSession, folder: str, grace: timedelta = GRACE_PERIOD) -> None:
-        self._folder = folder
+        super().__init__(spark, folder)
         self._grace = grace
-        self._seen = _sheet_row_table(spark, f"{folder}/seen", self._DELIVERY | BATCH_ID)
-        self._hours = PartitionedTable(
-            spark, f"{folder}/hours", self._HOUR | self._COUNTS, by_week("date_key")
-        )
+        self._seen = self._table("seen", self._DELIVERY | BATCH_ID, by_sheet_row())
+        self._hours = self._table("hours", self._HOUR | self._COUNTS, by_week("date_key"))
         self._late = LoadFolder(spark, f"{folder}/late")
 
-    def writer(self, guest_rows: DataFrame) -> DataStreamWriter:
-        needed = guest_rows.select(*_ROW_KEY, *self._DELIVERY)
-        return for_each_batch(needed, self._folder, self.process)
+    def prepare(self, guest_rows: DataFrame) -> DataFrame:
+        return guest_rows.withColumn("created_at", sheet_time("created_at")).select(*self._DELIVERY)
 
-    def process(self, guest_rows: DataFrame, batch_id: int) -> None:
-        earliest = top_per_group(guest_rows, _ROW_KEY, [F.asc("landed_at")], 1)
-        timed = earliest.withColumn("created_at", sheet_time("created_at"))
-        arrivals = first_seen_in(batch_id, self._seen, timed, _ROW_KEY).dropna()
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        earliest = top_per_group(batch, _ROW_KEY, [F.asc("landed_at")], 1)
+        first_deliveries = first_seen_in(batch_id, self._seen, earliest, _ROW_KEY)
+        arrivals = first_deliveries.dropna(subset=["kode_tamu", "created_at"])
 
         moment = F.col("created_at")
         is_late = F.col("landed_at") >= hour_start(moment) + (timedelta(hours=1) + self._grace)
@@ -130,7 +120,7 @@ class HourlyArrivals:
             "book_id", moment.cast("date").alias("date_key"), F.hour(moment).alias("jam")
         ).agg(F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late"))
         run_together(
-            guest_rows.sparkSession,
+            batch.sparkSession,
             partial(self._hours.merge, counts, self._add_up, batch_id),
             partial(write_parquet, arrivals.where(is_late), self._late.load_path(batch_id + 1)),
         )
@@ -139,14 +129,14 @@ class HourlyArrivals:
         return self._hours.read()
 
     def read_late_arrivals(self) -> DataFrame:
-        return self._late.read(SHEET_ROW | self._DELIVERY)
+        return self._late.read(self._DELIVERY)
 
     def _add_up(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         hours = stored.unionByName(new).groupBy(*self._HOUR)
         return hours.agg(*[F.sum(name).alias(name) for name in self._COUNTS])
 
 
-class Attendance:
+class Attendance(MergingJob):
     """Tracks which invitation codes have been issued and shown, whichever happens first.
 
     The two streams are united and counted per code. Unlike a stream-stream join, that needs no
@@ -154,22 +144,16 @@ class Attendance:
     """
 
     _CODE = {"book_id": "bigint", "kode_undangan": "string"}
-    _FIGURES = {"status": "string", **count_columns(["invitations", "guests"]), "first_arrival": TIME}
-    _SIGHTING = {"kode_undangan": "string", "is_guest": "boolean"}
+    _COUNTS = count_columns(["invitations", "guests"])
+    _SIGHTING = {**SHEET_ROW, "kode_undangan": "string", "is_guest": "boolean"}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = folder
-        self._seen = _sheet_row_table(spark, f"{folder}/seen", self._SIGHTING | BATCH_ID)
-        self._codes = PartitionedTable(
-            spark, f"{folder}/codes", self._CODE | self._FIGURES, by_workbook()
-        )
+        super().__init__(spark, folder)
+        columns = {**self._CODE, "status": "string", **self._COUNTS, "first_arrival": TIME}
+        self._codes = self._table("codes", columns, by_workbook())
+        self._seen = self._table("seen", self._SIGHTING | BATCH_ID, by_sheet_row())
 
-    def writer(self, invitation_rows: DataFrame, guest_rows: DataFrame) -> DataStreamWriter:
-        return for_each_batch(self.sightings(invitation_rows, guest_rows), self._folder, self.process)
-
-    @staticmethod
-    def sightings(invitation_rows: DataFrame, guest_rows: DataFrame) -> DataFrame:
-        """The deliveries of both sheets that have a code."""
+    def prepare(self, invitation_rows: DataFrame, guest_rows: DataFrame) -> DataFrame:
         coded = [*_ROW_KEY, blank_as_null("kode_undangan").alias("kode_undangan")]
         issued = invitation_rows.select(*coded, F.lit(False).alias("is_guest"))
         shown = guest_rows.select(
@@ -177,16 +161,16 @@ class Attendance:
         )
         return issued.unionByName(shown, allowMissingColumns=True).dropna(subset=["kode_undangan"])
 
-    def process(self, sightings: DataFrame, batch_id: int) -> None:
-        key = [*_ROW_KEY, *self._SIGHTING]
-        with cached(sightings):
-            fresh = first_seen_in(batch_id, self._seen, sightings.select(*key).distinct(), key)
-            guests = F.col("is_guest").cast("bigint")
-            counts = fresh.select(*self._CODE, (1 - guests).alias("invitations"), guests.alias("guests"))
-            # A replay doesn't count again, but it may have been edited to an earlier time.
-            times = sightings.select(*self._CODE, "first_arrival").dropna()
-            changes = counts.unionByName(times, allowMissingColumns=True)
-            self._codes.merge(changes, self._add_up, batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        key = list(self._SIGHTING)
+        guests = F.col("is_guest").cast("bigint")
+        counts = first_seen_in(batch_id, self._seen, batch.select(*key).distinct(), key).select(
+            *self._CODE, (1 - guests).alias("invitations"), guests.alias("guests")
+        )
+        # A replay doesn't count again, but it may have been edited to an earlier time.
+        times = batch.select(*self._CODE, "first_arrival").dropna()
+        changes = counts.unionByName(times, allowMissingColumns=True)
+        self._codes.merge(changes, self._add_up, batch_id)
 
     def read(self) -> DataFrame:
         return self._codes.read()
@@ -201,33 +185,31 @@ class Attendance:
             stored.unionByName(new, allowMissingColumns=True)
             .groupBy(*self._CODE)
             .agg(
-                *[F.zeroifnull(F.sum(name)).alias(name) for name in ("invitations", "guests")],
+                *[F.zeroifnull(F.sum(name)).alias(name) for name in self._COUNTS],
                 F.min("first_arrival").alias("first_arrival"),
             )
             .withColumn("status", status)
         )
 
 
-class ArrivalWaves:
-    """Groups each reception's arrivals into waves. A late row may join two stored waves into one."""
+class ArrivalWaves(MergingJob):
+    """Groups each reception's arrivals into waves. A late row may join two stored waves."""
 
     _WAVE = {"book_id": "bigint", "first_arrival": TIME, "last_arrival": TIME, "arrivals": "bigint"}
-    _ARRIVAL = [*_ROW_KEY, "created_at"]
+    _ARRIVAL = {**SHEET_ROW, "created_at": TIME}
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = WAVE_GAP) -> None:
-        self._folder = folder
+        super().__init__(spark, folder)
         self._gap = gap
-        self._seen = _sheet_row_table(spark, f"{folder}/seen", {"created_at": TIME} | BATCH_ID)
-        self._waves = PartitionedTable(spark, f"{folder}/waves", self._WAVE, by_workbook())
+        self._seen = self._table("seen", self._ARRIVAL | BATCH_ID, by_sheet_row())
+        self._waves = self._table("waves", self._WAVE, by_workbook())
 
-    def writer(self, guest_rows: DataFrame) -> DataStreamWriter:
-        return for_each_batch(guest_rows.select(*self._ARRIVAL), self._folder, self.process)
+    def prepare(self, guest_rows: DataFrame) -> DataFrame:
+        return with_arrival_time(guest_rows).select(*self._ARRIVAL)
 
-    def process(self, guest_rows: DataFrame, batch_id: int) -> None:
-        arrivals = with_arrival_time(guest_rows).select(*self._ARRIVAL).distinct()
-        waves_of_one = first_seen_in(batch_id, self._seen, arrivals, self._ARRIVAL).select(
-            "book_id", "created_at", "created_at", F.lit(1)
-        )
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        arrivals = first_seen_in(batch_id, self._seen, batch.distinct(), list(self._ARRIVAL))
+        waves_of_one = arrivals.select("book_id", "created_at", "created_at", F.lit(1))
         self._waves.merge(waves_of_one.toDF(*self._WAVE), self._join_up, batch_id)
 
     def read(self) -> DataFrame:

@@ -1,14 +1,12 @@
 """Playing a stored table through a streaming job, to backfill it or to check it against history."""
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pendopo.concurrency import run_together
-from pendopo.operators.slicing import time_slices
+from pendopo.operators.slicing import time_slice
 from pendopo.sources.filesystem import Location
 from pendopo.sources.scratch import scratch_folder
 from pendopo.streaming.running import line_stream, parquet_stream, run_available
@@ -30,8 +28,7 @@ class Replay:
 
     def prepare(self) -> None:
         """Write all batches, in one pass, to where the stream doesn't see them yet."""
-        slices = time_slices(self._rows, self._time, self.batches)
-        batch = reduce(F.coalesce, [F.when(chosen, index) for index, chosen in enumerate(slices)])
+        batch = time_slice(self._rows, self._time, self.batches)
         self._write(self._rows.withColumn("batch", batch))
 
     def deliver(self, batch: int) -> bool:
@@ -56,12 +53,10 @@ class LineReplay(Replay):
         batched.select("batch", "line").write.partitionBy("batch").text(self._waiting)
 
 
-def replay(feeds: Iterable[Replay], *jobs: DataStreamWriter) -> None:
-    """Deliver batch after batch; each time the jobs start from their saved progress, and stop."""
-    feeds = list(feeds)
+def replay(feeds: Sequence[Replay], writers: Sequence[DataStreamWriter]) -> None:
+    """Deliver batch after batch; each time the queries start from saved progress, and stop."""
     run_together(feeds[0].spark, *[feed.prepare for feed in feeds])
     for batch in range(max(feed.batches for feed in feeds)):
         delivered = [feed.deliver(batch) for feed in feeds]
         if any(delivered):
-            for job in jobs:
-                run_available(job)
+            run_available(writers)

@@ -1,8 +1,7 @@
 """File sources for streams, and the two ways to run a job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import timedelta
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -17,16 +16,6 @@ _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content
 _ANY_AGE = "36500d"
 
 
-class StreamingJob(Protocol):
-    """A job that keeps one stored table current."""
-
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The job over its input streams, not started yet."""
-
-    def read(self) -> DataFrame:
-        """What the job has stored so far."""
-
-
 def _watch(spark: SparkSession, folder: str, options: dict[str, str]) -> DataStreamReader:
     Location(spark, folder).make_folder()
     return spark.readStream.options(recursiveFileLookup="true", maxFileAge=_ANY_AGE, **options)
@@ -68,11 +57,15 @@ def read_sink(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return read_parquet(spark, path, columns)
 
 
-def run_available(job: DataStreamWriter) -> None:
-    """Process everything that has arrived since the saved progress, then stop."""
-    job.trigger(availableNow=True).start().awaitTermination()
+def run_available(writers: Iterable[DataStreamWriter]) -> None:
+    """Have each query in turn process all that has arrived since its saved progress, and stop."""
+    for writer in writers:
+        writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def run_every(job: DataStreamWriter, interval: timedelta = timedelta(minutes=1)) -> StreamingQuery:
-    """Start a job that keeps running. Batches never overlap, and missed ticks aren't made up."""
-    return job.trigger(processingTime=f"{interval.total_seconds()} seconds").start()
+def run_every(
+    writers: Iterable[DataStreamWriter], interval: timedelta = timedelta(minutes=1)
+) -> list[StreamingQuery]:
+    """Start queries that keep running. Batches never overlap, and missed ticks aren't made up."""
+    every = f"{interval.total_seconds()} seconds"
+    return [writer.trigger(processingTime=every).start() for writer in writers]

@@ -23,10 +23,14 @@ def append_unseen(table: PartitionedTable, rows: DataFrame, key: Sequence[str])
     return partitions
 
 
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
 def first_seen_in(
     batch_id: int, table: PartitionedTable, rows: DataFrame, key: Sequence[str]
 ) -> DataFrame:
-    """Record a batch's rows; return those that no earlier batch had, also if the batch is repeated."""
-    stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*table.columns)
+    """Record a batch's rows; return those that no earlier batch had, also when it is repeated."""
+    stamped = with_batch_id(rows, batch_id).select(*table.columns)
     recorded = table.read(append_unseen(table, stamped, key))
     return recorded.where(F.col("batch_id") == batch_id).drop("batch_id")

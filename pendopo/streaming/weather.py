@@ -6,59 +6,55 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pendopo.analytics.weather import village_daily_weather
 from pendopo.layers.bronze import response_readings
-from pendopo.layers.current import current_forecasts, newest_per_slot, slot_forecasts
+from pendopo.layers.current import newest_per_slot, slot_forecasts
 from pendopo.layers.silver import distinct_readings
-from pendopo.operators.history import versions
-from pendopo.operators.joins import lookup
-from pendopo.operators.ranking import greatest_per_key
+from pendopo.operators.history import state_changes
 from pendopo.schemas import (
     CURRENT_FORECASTS,
     DATASETS,
+    READING_FIELDS,
     SLOT_KEY,
     VILLAGE_DAILY_WEATHER,
     WEATHER,
 )
 from pendopo.sources.scratch import cached
-from pendopo.sources.tables import PartitionedTable, by_week
-from pendopo.streaming.running import for_each_batch, read_sink, to_parquet
-from pendopo.streaming.state import BATCH_ID, append_unseen
+from pendopo.sources.tables import by_week
+from pendopo.streaming.job import MergingJob, StreamingJob
+from pendopo.streaming.running import read_sink, to_parquet
+from pendopo.streaming.state import BATCH_ID, append_unseen, with_batch_id
 
 HEAVY_RAIN_MM = 10.0
 
 
-class BronzeWeather:
+class BronzeWeather(StreamingJob):
     """Flattens each forecast response into bronze exactly once."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._path = f"{folder}/readings"
-
-    def writer(self, responses: DataFrame) -> DataStreamWriter:
-        return to_parquet(response_readings(responses), self._path)
+    def writers(self, responses: DataFrame) -> list[DataStreamWriter]:
+        return [to_parquet(response_readings(responses), f"{self._folder}/readings")]
 
     def read(self) -> DataFrame:
-        return read_sink(self._spark, self._path, {"doc_id": "bigint", **DATASETS["bronze_weather"]})
+        columns = {"doc_id": "bigint", **DATASETS["bronze_weather"]}
+        return read_sink(self._spark, f"{self._folder}/readings", columns)
 
 
-class SilverWeather:
+class SilverWeather(MergingJob):
     """Appends the typed readings that silver doesn't have yet, as bronze grows."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = folder
-        weeks = by_week("local_datetime")
-        self._readings = PartitionedTable(spark, f"{folder}/readings", WEATHER, weeks)
+        super().__init__(spark, folder)
+        self._readings = self._table("readings", WEATHER, by_week("local_datetime"))
 
-    def writer(self, bronze: DataFrame) -> DataStreamWriter:
-        return for_each_batch(bronze, self._folder, self.process)
+    def prepare(self, bronze: DataFrame) -> DataFrame:
+        return bronze.select(*READING_FIELDS)
 
-    def process(self, bronze: DataFrame, _batch_id: int) -> None:
-        append_unseen(self._readings, distinct_readings(bronze), list(WEATHER))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        append_unseen(self._readings, distinct_readings(batch), list(WEATHER))
 
     def read(self) -> DataFrame:
         return self._readings.read()
 
 
-class DailyWeather:
+class DailyWeather(MergingJob):
     """Keeps every village's daily fact current.
 
     A revision can raise a minimum or change the mode, so figures can't be accumulated: the newest
@@ -66,76 +62,58 @@ class DailyWeather:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = folder
-        self._slots = PartitionedTable(
-            spark, f"{folder}/slots", CURRENT_FORECASTS, by_week("local_datetime")
-        )
-        self._days = PartitionedTable(
-            spark, f"{folder}/days", VILLAGE_DAILY_WEATHER, by_week("date_key")
-        )
+        super().__init__(spark, folder)
+        self._slots = self._table("slots", CURRENT_FORECASTS, by_week("local_datetime"))
+        self._days = self._table("days", VILLAGE_DAILY_WEATHER, by_week("date_key"))
 
-    def writer(self, responses: DataFrame) -> DataStreamWriter:
-        return for_each_batch(responses, self._folder, self.process)
+    def prepare(self, responses: DataFrame) -> DataFrame:
+        return slot_forecasts(response_readings(responses))
 
-    def process(self, responses: DataFrame, _batch_id: int) -> None:
-        touched = self._slots.upsert(current_forecasts(response_readings(responses)), newest_per_slot)
-        self._days.replace_partitions(village_daily_weather(self._slots.read(touched)))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        touched = self._slots.upsert(batch, newest_per_slot)
+        self._days.replace_partitions(village_daily_weather(touched))
 
     def read(self) -> DataFrame:
         return self._days.read()
 
 
-class RainAlerts:
+class RainAlerts(MergingJob):
     """Logs when a slot turns to heavy rain and when a revision takes that back.
 
     Loads must arrive in order, each whole within a batch. The log is its own state: a slot is
     heavy if its last alert says so.
     """
 
-    _LOAD = (*SLOT_KEY, "ingested_at")
-    _COLUMNS = {name: CURRENT_FORECASTS[name] for name in _LOAD} | {
+    _LOAD = [*SLOT_KEY, "ingested_at"]
+    _ALERT = {
+        **{name: CURRENT_FORECASTS[name] for name in _LOAD},
         "alert": "string",
         "precipitation": "double",
     }
 
     def __init__(self, spark: SparkSession, folder: str, heavy_from: float = HEAVY_RAIN_MM) -> None:
-        self._folder = folder
+        super().__init__(spark, folder)
         self._heavy_from = heavy_from
-        self._log = PartitionedTable(
-            spark, f"{folder}/alerts", self._COLUMNS | BATCH_ID, by_week("local_datetime")
-        )
+        self._log = self._table("alerts", self._ALERT | BATCH_ID, by_week("local_datetime"))
 
-    def writer(self, bronze: DataFrame) -> DataStreamWriter:
-        return for_each_batch(bronze, self._folder, self.process)
+    def prepare(self, bronze: DataFrame) -> DataFrame:
+        return slot_forecasts(bronze).select(*self._LOAD, "precipitation")
 
-    def process(self, bronze: DataFrame, batch_id: int) -> None:
-        raised = F.col("alert") == "raised"
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         heavy = F.col("precipitation") >= self._heavy_from
         loads = (
-            slot_forecasts(bronze)
+            batch.dropna()
             .groupBy(*self._LOAD)
             .agg(F.max("precipitation").alias("precipitation"))
-            .dropna(subset=["precipitation"])
             .withColumn("alert", F.when(heavy, "raised").otherwise("cleared"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
         with cached(loads):
             logged = self._log.read(self._log.partitions_of(loads))
             earlier = logged.where(F.col("batch_id") < batch_id)
-            still_raised = greatest_per_key(earlier, SLOT_KEY, ["ingested_at"]).where(raised)
-            states = loads.unionByName(still_raised)
-            # Most slots are never heavy, and needn't be put in order at all.
-            ever_heavy = states.where(raised).select(*SLOT_KEY).distinct()
-            changes = versions(
-                lookup(states, ever_heavy, SLOT_KEY, "left_semi"),
-                SLOT_KEY,
-                "ingested_at",
-                ["alert"],
-                carry=["precipitation", "batch_id"],
-            )
-            is_news = (F.col("batch_id") == batch_id) & (raised | (F.col("version_no") > 1))
-            alerts = changes.where(is_news).withColumnRenamed("valid_from", "ingested_at")
-            self._log.append(alerts.join(logged, list(self._LOAD), "left_anti"))
+            states = with_batch_id(loads, batch_id).unionByName(earlier)
+            changes = state_changes(states, SLOT_KEY, "ingested_at", "alert", initial="cleared")
+            # Earlier alerts drop out, and so do those that an interrupted attempt has logged.
+            self._log.append(changes.join(logged, self._LOAD, "left_anti"))
 
     def read(self) -> DataFrame:
-        return self._log.read().select(*self._COLUMNS)
+        return self._log.read().select(*self._ALERT)
