@@ -79,7 +79,7 @@ def invitation_status(invitation_rows: DataFrame, guest_rows: DataFrame) -> Data
 def match_walk_ins(
     invitation_rows: DataFrame, guest_rows: DataFrame, max_distance: int = 2
 ) -> DataFrame:
-    """For each guest without a valid code, the invitation to the same address with the nearest name.
+    """For each guest without a valid code, the invitation to their address with the nearest name.
 
     Ties go to the earlier sheet row. Walk-ins without such an invitation are listed with nulls.
     """

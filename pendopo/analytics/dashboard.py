@@ -1,8 +1,12 @@
-"""The dashboard's feed: all four facts on the calendar."""
+"""The dashboard's feed: all four facts on the calendar, and a calendar that fits the data."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pendopo.functions.parsing import iso_time, sheet_time
+from pendopo.operators.calendar import calendar_around
+from pendopo.operators.projection import with_costly_columns
+
 _ZERO_IF_ABSENT = ["total_tamu_hadir", "total_tamu_non_undangan", "total_semua_nominal"]
 _WEATHER = ["rata_rata_suhu", "kondisi_cuaca_dominan"]
 
@@ -31,3 +35,12 @@ def daily_dashboard(
         "peak_hour",
         *_WEATHER,
     )
+
+
+def activity_calendar(guest_rows: DataFrame, bronze: DataFrame, receptions: DataFrame) -> DataFrame:
+    """The calendar of every year with an arrival, a forecast or a reception."""
+    spellings = bronze.select("local_datetime").distinct()
+    slots = with_costly_columns(spellings, {"day": iso_time("local_datetime").cast("date")})
+    arrivals = guest_rows.select(sheet_time("created_at").cast("date"))
+    days = slots.select("day").union(arrivals).union(receptions.select("held_on"))
+    return calendar_around(days, "day")

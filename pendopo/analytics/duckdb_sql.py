@@ -9,7 +9,8 @@ from pendopo.layers.duckdb_sql import (
     VILLAGE,
 )
 
-_ARRIVALS = f"SELECT book_id, row_no, created_at FROM ({LATEST_GUESTS}) WHERE created_at IS NOT NULL"
+_ARRIVALS = f"""
+SELECT book_id, row_no, created_at FROM ({LATEST_GUESTS}) WHERE created_at IS NOT NULL"""
 _VENUES = f"SELECT book_id, held_on, {layers.CLEAN_VILLAGE} FROM receptions"
 
 
@@ -47,25 +48,26 @@ FROM (
 ) AS i LEFT JOIN ({LATEST_GUESTS}) AS g USING (book_id, kode_undangan)
 GROUP BY ALL"""
 
-# DuckDB's distance counts bytes, so each code point of a pair is first given a one-byte stand-in.
+
+def _edit_distance(one: str, other: str) -> str:
+    """DuckDB's distance counts bytes, so each code point is first given a one-byte stand-in."""
+    alphabet = f"array_to_string(list_sort(list_distinct(string_split({one} || {other}, ''))), '')"
+    stand_ins = "array_to_string(list_transform(range(1, 128), lambda n: chr(n::INTEGER)), '')"
+    one, other = (f"translate({text}, {alphabet}, {stand_ins})" for text in (one, other))
+    return f"levenshtein({one}, {other})::INTEGER"
+
+
 WALK_IN_MATCHES = f"""
 WITH i AS ({_comparable_rows("invitation_rows")}),
 walk_ins AS (
     FROM ({_comparable_rows("guest_rows")})
     ANTI JOIN (FROM i WHERE kode_undangan <> '') USING (book_id, kode_undangan)
-), pairs AS (
+), pairs AS MATERIALIZED (
     SELECT book_id, w.row_no, i.row_no AS invitation_row_no, i.kode_undangan,
-           w.nama AS shown, i.nama AS listed,
-           array_to_string(list_distinct(string_split(w.nama || i.nama, '')), '') AS alphabet,
-           array_to_string(list_transform(range(1, 128), lambda n: chr(n::INTEGER)), '') AS bytes
+           {_edit_distance("w.nama", "i.nama")} AS distance
     FROM walk_ins AS w JOIN i USING (book_id, alamat)
     WHERE abs(length(w.nama) - length(i.nama)) <= 2
-), candidates AS (
-    SELECT book_id, row_no, invitation_row_no, kode_undangan, levenshtein(
-        translate(shown, alphabet, bytes), translate(listed, alphabet, bytes)
-    )::INTEGER AS distance
-    FROM pairs WHERE distance <= 2
-)
+), candidates AS (FROM pairs WHERE distance <= 2)
 SELECT * FROM (SELECT book_id, row_no FROM walk_ins) LEFT JOIN candidates USING (book_id, row_no)
 QUALIFY row_number() OVER (PARTITION BY book_id, row_no ORDER BY distance, invitation_row_no) = 1"""
 
@@ -88,7 +90,7 @@ SELECT * FROM (
 )
 QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY peak_arrivals DESC, window_start) = 1"""
 
-REPAIRED_GIFT_AMOUNTS = rf"""
+_RUPIAH_READINGS = rf"""
 WITH stripped AS (
     SELECT *, regexp_replace(
         regexp_replace(replace(lower(nominal), ' ', ''), '^rp\.?', ''), '(,-|[.,]\d\d?)$', ''
@@ -98,7 +100,23 @@ WITH stripped AS (
 SELECT book_id, row_no, nominal AS raw_nominal, {layers.whole_number("nominal")} AS silver_amount,
        CASE WHEN regexp_full_match(bare, '(\d+|\d\d?\d?([.,]\d\d\d)+)(rb)?') AND len(digits) <= 12
             THEN digits::BIGINT * if(bare LIKE '%rb', 1000, 1) END AS repaired_amount
-FROM stripped WHERE silver_amount IS DISTINCT FROM repaired_amount"""
+FROM stripped"""
+
+REPAIRED_GIFT_AMOUNTS = f"""
+SELECT * FROM ({_RUPIAH_READINGS}) WHERE silver_amount IS DISTINCT FROM repaired_amount"""
+
+CORRECTED_GIFT_TOTALS = rf"""
+WITH delivered AS (
+    SELECT created_at::DATE AS date_key, nominal, coalesce(repaired_amount, nominal) AS repaired,
+           row_no = max(row_no) OVER (PARTITION BY book_id, kode_tamu)
+               OR regexp_matches(kode_tamu, '\w') IS NOT TRUE AS stands
+    FROM ({LATEST_GUESTS}) JOIN ({_RUPIAH_READINGS}) USING (book_id, row_no)
+)
+SELECT date_key, ifnull(total_semua_nominal, 0) AS published,
+       ifnull(sum(nominal), 0)::BIGINT AS without_replays,
+       ifnull(sum(nominal) FILTER (stands), 0)::BIGINT AS with_corrections,
+       ifnull(sum(repaired) FILTER (stands), 0)::BIGINT AS with_notation
+FROM ({layers.GIFT_FINANCE}) LEFT JOIN delivered USING (date_key) GROUP BY 1, 2"""
 
 GIFT_CALENDAR_ROLLUP = f"""
 SELECT CASE WHEN month IS NOT NULL THEN 'month' WHEN quarter IS NOT NULL THEN 'quarter'
@@ -187,6 +205,11 @@ LEFT JOIN (
 ) USING (date_key)
 LEFT JOIN (SELECT DISTINCT * EXCLUDE (lokasi_id) FROM ({layers.DAILY_WEATHER})) USING (date_key)"""
 
+ACTIVITY_CALENDAR = layers.calendar(f"""
+    SELECT year(created_at) FROM ({layers.CLEAN_GUEST_ROWS})
+    UNION SELECT year(local_datetime) FROM ({layers.WEATHER_DIMENSION})
+    UNION SELECT year(held_on) FROM receptions""")
+
 VILLAGE_DAILY_WEATHER = layers.village_daily_weather("FROM forecast_rows")
 
 CONDITION_RANKING = f"""
@@ -280,6 +303,23 @@ FROM ({layers.FORECAST_PER_LOAD}) AS early JOIN ({CURRENT_FORECASTS}) AS final U
 WHERE early.ingested_at < final.ingested_at AND early.datetime >= early.ingested_at
 GROUP BY ALL"""
 
+_FULL_NAME = f"array_to_string(list_transform([{VILLAGE}], lambda part: ifnull(part, '')), '|')"
+VENUE_MATCHES = f"""
+WITH typed AS (SELECT book_id, {_FULL_NAME} AS venue FROM ({_VENUES})),
+known AS (SELECT DISTINCT {VILLAGE}, {_FULL_NAME} AS village FROM (
+    SELECT {layers.CLEAN_VILLAGE} FROM forecast_rows GROUP BY ALL
+) WHERE provinsi <> '' AND kabupaten <> '' AND kecamatan <> '' AND desa <> ''),
+pairs AS MATERIALIZED (
+    SELECT book_id, {_edit_distance("venue", "village")} AS distance, {VILLAGE}
+    FROM typed JOIN known ON abs(length(venue) - length(village)) <= 2
+)
+SELECT book_id,
+       CASE WHEN distance = 0 THEN 'exact' WHEN distance > 0 THEN 'corrected' ELSE 'unknown' END
+           AS status,
+       distance, {VILLAGE}
+FROM typed LEFT JOIN (FROM pairs WHERE distance <= 2) USING (book_id)
+QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY distance, {VILLAGE}) = 1"""
+
 ARRIVAL_WEATHER = f"""
 SELECT book_id, row_no, created_at, local_datetime, temperature, precipitation, weather_desc
 FROM ({_ARRIVALS}) LEFT JOIN ({_VENUES}) AS v USING (book_id)

@@ -55,6 +55,7 @@ def weather_quantiles(bronze: DataFrame, rank_error: float = 0.002) -> DataFrame
         ).alias(name)
         for name in MEASURES
     ]
+    quantiles = F.col("summary.quantiles")
     return (
         keep_parsed(bronze, {"local_datetime": iso_time("local_datetime")})
         .withColumns(typed_measures())
@@ -67,14 +68,15 @@ def weather_quantiles(bronze: DataFrame, rank_error: float = 0.002) -> DataFrame
             "month_start",
             "measure",
             "summary.readings",
-            *[F.col("summary.quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)],
+            *[quantiles[index].alias(name) for index, name in enumerate(QUANTILES)],
         )
     )
 
 
 def frequent_addresses(guest_rows: DataFrame, share: float = 0.002) -> DataFrame:
     """The addresses that send at least `share` of all guests."""
-    return frequent_values(keep_parsed(guest_rows, {"alamat": comparable("alamat")}), "alamat", share)
+    addressed = keep_parsed(guest_rows, {"alamat": comparable("alamat")})
+    return frequent_values(addressed, "alamat", share)
 
 
 def _codes(landed: DataFrame) -> DataFrame:

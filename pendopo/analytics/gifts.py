@@ -1,17 +1,18 @@
 """What guests give."""
 
 from fractions import Fraction
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pendopo.functions.parsing import rupiah_amount, whole_number
-from pendopo.layers.current import latest_deliveries
+from pendopo.layers.current import latest_deliveries, with_arrival_time
 from pendopo.layers.silver import clean_guests
 from pendopo.operators.joins import lookup
 from pendopo.operators.projection import with_costly_columns
 from pendopo.operators.quantiles import exact_quantiles
-from pendopo.operators.ranking import top_per_group
+from pendopo.operators.ranking import greatest_per_key, top_per_group
 from pendopo.schemas import BRIDE_SIDE, GROOM_SIDE
 from pendopo.sources.scratch import materialize
 
@@ -32,7 +33,10 @@ def _gifts(guest_rows: DataFrame) -> DataFrame:
 
 def repair_amounts(guest_rows: DataFrame) -> DataFrame:
     """The sheet rows whose amount, read as rupiah notation, differs from what silver made of it."""
-    readings = {"silver_amount": whole_number("nominal"), "repaired_amount": rupiah_amount("nominal")}
+    readings = {
+        "silver_amount": whole_number("nominal"),
+        "repaired_amount": rupiah_amount("nominal"),
+    }
     return (
         with_costly_columns(latest_deliveries(guest_rows), readings)
         .where(~F.col("silver_amount").eqNullSafe(F.col("repaired_amount")))
@@ -40,6 +44,36 @@ def repair_amounts(guest_rows: DataFrame) -> DataFrame:
     )
 
 
+def corrected_totals(guest_rows: DataFrame) -> DataFrame:
+    """Per date, the gift total as the finance fact publishes it, and after each of three fixes.
+
+    The fixes add up: only a sheet row's latest delivery counts; then only the last row under a
+    guest code, which corrects the others; then amounts are read as rupiah notation where they are.
+    """
+    delivered = latest_deliveries(guest_rows)
+    # Rows without a real code, such as `-`, correct nothing and each stand for a guest.
+    guest = {
+        "code": F.trim("kode_tamu"),
+        "own_row": F.when(F.col("kode_tamu").rlike(r"\w"), None).otherwise(F.col("row_no")),
+    }
+    final = greatest_per_key(delivered.withColumns(guest), ["book_id", *guest], ["row_no"])
+
+    def amounts(rows: DataFrame, **figures: Column) -> DataFrame:
+        day = F.col("created_at").cast("date").alias("date_key")
+        return with_arrival_time(rows).withColumns(figures).select(day, *figures)
+
+    plain = whole_number("nominal")
+    repaired = F.coalesce(rupiah_amount("nominal"), plain)
+    stages = [
+        amounts(guest_rows, published=plain),
+        amounts(delivered, without_replays=plain),
+        amounts(final, with_corrections=plain, with_notation=repaired),
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stages)
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[1:]]
+    return rows.groupBy("date_key").agg(*totals)
+
+
 def distribution(guest_rows: DataFrame) -> DataFrame:
     """Per workbook and side: exact quartiles, and the gifts far above the upper one."""
     keys = ["book_id", "side"]
@@ -70,7 +104,8 @@ def top_addresses(guest_rows: DataFrame, limit: int = 10) -> DataFrame:
         .agg(F.count("*").alias("gifts"), F.sum("nominal").alias("total_nominal"))
     )
     totals = addresses.groupBy("book_id").agg(F.sum("total_nominal").alias("received"))
-    leaders = top_per_group(addresses, ["book_id"], [F.desc("total_nominal"), F.asc("alamat")], limit)
+    most_first = [F.desc("total_nominal"), F.asc("alamat")]
+    leaders = top_per_group(addresses, ["book_id"], most_first, limit)
     share = (F.col("total_nominal") / F.col("received")).alias("share")
     return leaders.join(totals, "book_id").select(
         "book_id", "place", "alamat", "gifts", "total_nominal", share

@@ -68,7 +68,11 @@ def resolve_identities(invitation_rows: DataFrame, guest_rows: DataFrame) -> Dat
     )
     named = mentions.dropna(subset=["node"])
     spellings = materialize(named.groupBy("node", *PERSON).agg(F.count("*").alias("uses")))
-    links = [_typo_links(spellings, named), _invitation_links(named), _sole_address_links(spellings)]
+    links = [
+        _typo_links(spellings, named),
+        _invitation_links(named),
+        _sole_address_links(spellings),
+    ]
     members = with_component(spellings, reduce(DataFrame.union, links))
 
     usual = F.struct(F.isnull("alamat"), -F.col("uses"), *PERSON, "node")

@@ -1,4 +1,7 @@
-"""One-call reports over a folder of input tables."""
+"""One-call reports over a folder of input tables.
+
+Those that store a table or summary put it in `folder`, or else in scratch space.
+"""
 
 from datetime import timedelta
 
@@ -22,7 +25,7 @@ from pendopo.operators.calendar import calendar
 from pendopo.schemas import VILLAGE_DAILY_WEATHER
 from pendopo.sources.files import read_partitioned, store, write_partitioned
 from pendopo.sources.inputs import Inputs
-from pendopo.sources.scratch import scratch_folder
+from pendopo.sources.scratch import output_path
 
 
 def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +71,11 @@ def gift_amount_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return gifts.repair_amounts(Inputs(spark, data_dir).guest_rows)
 
 
+def corrected_gift_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's published gift total, and what it is without replays, errors and misreadings."""
+    return gifts.corrected_totals(Inputs(spark, data_dir).guest_rows)
+
+
 def gift_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gifts by month, quarter, year, weekend or weekday, and overall."""
     finance = gold.gift_finance(silver.clean_guests(Inputs(spark, data_dir).guest_rows))
@@ -115,9 +123,17 @@ def daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def village_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A calendar dimension of just those years that have arrivals, forecasts or receptions."""
+    inputs = Inputs(spark, data_dir)
+    return dashboard.activity_calendar(inputs.guest_rows, inputs.forecast_rows, inputs.receptions)
+
+
+def village_daily_weather(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The daily weather fact of every village, as written with one partition per date."""
-    path = f"{scratch_folder(spark, 'table')}/village_daily_weather"
+    path = output_path(spark, folder, "village_daily_weather")
     write_partitioned(weather.village_daily_weather(_forecasts(spark, data_dir)), path, "date_key")
     return read_partitioned(spark, path, VILLAGE_DAILY_WEATHER)
 
@@ -152,10 +168,17 @@ def rain_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return rain.rain_areas(Inputs(spark, data_dir).forecast_rows)
 
 
+def venue_matching(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """The forecast village that each reception's hand-typed venue means, despite typos."""
+    inputs = Inputs(spark, data_dir)
+    return venues.match_venues(inputs.receptions, inputs.forecast_rows, max_distance)
+
+
 def arrival_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arrival with the forecast for that moment at the reception's village."""
-    receptions = Inputs(spark, data_dir).receptions
-    return venues.arrival_weather(_arrivals(spark, data_dir), receptions, _forecasts(spark, data_dir))
+    return venues.arrival_weather(
+        _arrivals(spark, data_dir), Inputs(spark, data_dir).receptions, _forecasts(spark, data_dir)
+    )
 
 
 def reception_eve_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,10 +196,13 @@ def turnout_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_guests(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """About how many different people came per day, per month and overall."""
     sketches = estimates.daily_person_sketches(Inputs(spark, data_dir).guest_rows)
-    return estimates.distinct_persons(store(sketches, f"{scratch_folder(spark, 'sketch')}/persons"))
+    stored = store(sketches, output_path(spark, folder, "daily_person_sketches"))
+    return estimates.distinct_persons(stored)
 
 
 def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,9 +215,11 @@ def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.frequent_addresses(Inputs(spark, data_dir).guest_rows)
 
 
-def approx_invitation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_invitation_check(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The codes shown at the door, screened against a stored summary of all invitations."""
     inputs = Inputs(spark, data_dir)
     summary = estimates.invitation_summary(inputs.invitation_rows)
-    stored = store(summary, f"{scratch_folder(spark, 'sketch')}/invitations")
+    stored = store(summary, output_path(spark, folder, "invitation_summary"))
     return estimates.screen_codes(inputs.guest_rows, stored)

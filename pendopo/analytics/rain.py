@@ -14,11 +14,11 @@ from pendopo.operators.components import with_component, with_first_member
 from pendopo.operators.projection import with_costly_columns
 from pendopo.operators.proximity import links_within
 from pendopo.operators.timeline import merge_spans
-from pendopo.schemas import PLACE_FIELDS, VILLAGE_KEY
+from pendopo.schemas import RAW_VILLAGE_KEY, SLOT_LENGTH, VILLAGE_KEY
 from pendopo.sources.scratch import materialize
 
 
-def rain_spells(forecasts: DataFrame, max_gap: timedelta = timedelta(hours=3)) -> DataFrame:
+def rain_spells(forecasts: DataFrame, max_gap: timedelta = SLOT_LENGTH) -> DataFrame:
     """Each village's longest runs of rainy slots that follow each other within `max_gap`."""
     figures = {"slots": F.sum, "total_precipitation": F.sum, "peak_precipitation": F.max}
     single_slots = forecasts.where(is_rainy()).select(
@@ -38,7 +38,7 @@ def village_positions(bronze: DataFrame) -> DataFrame:
     def valid(degrees: str, limit: int) -> Column:
         return F.min(F.when(F.abs(degrees) <= limit, F.col(degrees))).alias(degrees)
 
-    spellings = bronze.select(*PLACE_FIELDS).drop("timezone").distinct()
+    spellings = bronze.select(*RAW_VILLAGE_KEY, "lon", "lat").distinct()
     coordinates = {"longitude": decimal_number("lon"), "latitude": decimal_number("lat")}
     return (
         with_costly_columns(spellings, {**village_names(), **coordinates})

@@ -2,16 +2,20 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pendopo.analytics.weather import is_rainy, village_daily_weather
 from pendopo.functions.clock import period_number, weekend_flag
-from pendopo.layers.current import newest_per_slot, slot_forecasts
+from pendopo.functions.text import null_as_empty
+from pendopo.layers.current import names_a_village, newest_per_slot, slot_forecasts
 from pendopo.layers.silver import village_names
+from pendopo.operators.fuzzy import nearest_candidate
 from pendopo.operators.joins import lookup
+from pendopo.operators.projection import with_costly_columns
 from pendopo.operators.timeline import with_next
-from pendopo.schemas import VILLAGE_KEY
+from pendopo.schemas import RAW_VILLAGE_KEY, SLOT_LENGTH, VILLAGE_KEY
+from pendopo.sources.scratch import materialize
 
 _VENUE_DAY = [*VILLAGE_KEY, "held_on"]
 _HOUR = timedelta(hours=1)
@@ -22,11 +26,31 @@ def venues(receptions: DataFrame) -> DataFrame:
     return receptions.withColumns(village_names()).select("book_id", "held_on", *VILLAGE_KEY)
 
 
+def _full_name() -> Column:
+    return F.concat_ws("|", *[null_as_empty(F.col(part)) for part in VILLAGE_KEY])
+
+
+def match_venues(receptions: DataFrame, bronze: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Each reception's forecast village: `exact`, `corrected` for a typo, or `unknown`.
+
+    A typo is up to `max_distance` edits over the four names together. Of equally near villages,
+    the first by name is taken.
+    """
+    spellings = bronze.where(names_a_village()).select(*RAW_VILLAGE_KEY).distinct()
+    cleaned = with_costly_columns(spellings, village_names()).select(*VILLAGE_KEY).distinct()
+    villages = materialize(cleaned.withColumn("name", _full_name()))
+    typed = venues(receptions).select("book_id", _full_name().alias("name"))
+    matched = nearest_candidate(typed, villages, [], "name", VILLAGE_KEY, max_distance)
+    distance = F.col("match.distance")
+    status = F.when(distance == 0, "exact").when(distance > 0, "corrected").otherwise("unknown")
+    return matched.select("book_id", status.alias("status"), "match.*")
+
+
 def arrival_weather(
     arrivals: DataFrame,
     receptions: DataFrame,
     forecasts: DataFrame,
-    slot_length: timedelta = timedelta(hours=3),
+    slot_length: timedelta = SLOT_LENGTH,
 ) -> DataFrame:
     """Every arrival with its venue's latest slot that began less than `slot_length` before it.
 

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from pendopo.functions.clock import SECONDS_PER_HOUR, from_seconds, to_seconds
 from pendopo.functions.numbers import quotient, ratio_to_hundredths
 from pendopo.functions.parsing import iso_time
-from pendopo.layers.current import one_per_load, slot_forecasts
+from pendopo.layers.current import SLOT_SORT_KEY, slot_forecasts
 from pendopo.layers.gold import summarize_days
-from pendopo.operators.joins import lookup
+from pendopo.operators.history import with_final
 from pendopo.operators.timeline import with_next
-from pendopo.schemas import SLOT_KEY, VILLAGE_KEY
-from pendopo.sources.scratch import materialize
+from pendopo.schemas import FORECAST_VALUES, VILLAGE_KEY
 
 
 def local_date() -> Column:
@@ -105,18 +104,14 @@ def hourly_grid(forecasts: DataFrame, max_gap: timedelta = timedelta(hours=6)) -
 def drift_by_lead(bronze: DataFrame, step_hours: int = 12) -> DataFrame:
     """How far earlier forecasts were from their slot's final one, by province and lead time."""
     forecasts = slot_forecasts(bronze, keep=[iso_time("datetime").alias("starts_at")])
-    compared = ["ingested_at", "temperature", "weather_desc"]
-    loads = one_per_load(forecasts, then_by=["starts_at"])
-    loads = materialize(loads.select(*SLOT_KEY, *compared, "starts_at"))
-    finals = loads.groupBy(*SLOT_KEY).agg(F.max(F.struct(*compared)).alias("final"))
+    earlier = with_final(forecasts, SLOT_SORT_KEY, "ingested_at", [*FORECAST_VALUES, "starts_at"])
 
     lead_seconds = (F.col("starts_at") - F.col("ingested_at")).cast("bigint")
     lead_hours = quotient(lead_seconds, step_hours * SECONDS_PER_HOUR) * step_hours
     error = F.col("temperature").cast("bigint") - F.col("final.temperature")
     changed = ~F.col("weather_desc").eqNullSafe(F.col("final.weather_desc"))
     return (
-        lookup(loads.where(F.col("starts_at") >= F.col("ingested_at")), finals, SLOT_KEY, "inner")
-        .where(F.col("ingested_at") < F.col("final.ingested_at"))
+        earlier.where(F.col("starts_at") >= F.col("ingested_at"))
         .groupBy("provinsi", lead_hours.cast("int").alias("lead_hours"))
         .agg(
             F.count("*").alias("forecasts"),

@@ -4,7 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -62,6 +62,25 @@ STREAMS = {
 }
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
+# How the parameters of a query are read from its options, by type; all others are text.
+_PARAMETER_TYPES = {
+    int: (int, "NUMBER"),
+    float: (float, "NUMBER"),
+    date: (date.fromisoformat, "DATE"),
+    datetime: (datetime.fromisoformat, "TIME"),
+    timedelta: (_minutes, "MINUTES"),
+}
+
+
+def _parameters(query: Callable) -> list[inspect.Parameter]:
+    """What a query takes besides the session and the input folder."""
+    return list(inspect.signature(query).parameters.values())[2:]
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Land what is new and rebuild the layers of a lake."""
     inputs, run_time = Inputs(spark, options.inputs), options.run_time or datetime.now(UTC)
@@ -105,7 +124,9 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a report, audit, model or other one-call query over the input tables."""
-    _deliver(QUERIES[options.name](spark, options.inputs), options)
+    query = QUERIES[options.name]
+    arguments = {item.name: getattr(options, item.name) for item in _parameters(query)}
+    _deliver(query(spark, options.inputs, **arguments), options)
 
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:
@@ -130,6 +151,24 @@ def _option(*names: str, **details) -> ArgumentParser:
     return holder
 
 
+def _add_queries(parser: ArgumentParser, shared: Sequence[ArgumentParser]) -> None:
+    """One sub-command per query, with an option for each of its parameters."""
+    names = parser.add_subparsers(
+        dest="name", required=True, metavar="name", help="see `pendopo list`"
+    )
+    for name, query in QUERIES.items():
+        added = names.add_parser(name, description=inspect.getdoc(query), parents=shared)
+        for parameter in _parameters(query):
+            read, shape = _PARAMETER_TYPES.get(parameter.annotation, (str, None))
+            added.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                type=read,
+                metavar=shape,
+                default=parameter.default,
+                help="default: %(default)s",
+            )
+
+
 def _parser() -> ArgumentParser:
     lake = _option("--lake", required=True, help="root folder of the lake")
     inputs = _option("--inputs", required=True, help="folder of the input tables")
@@ -164,8 +203,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--source", action="append", required=True, help="folder to watch")
     stream.add_argument("--batch-bytes", type=int, help="most input to take per batch")
-    query = command("query", _query, inputs, *delivery)
-    query.add_argument("name", choices=QUERIES, metavar="name", help="see `pendopo list`")
+    _add_queries(command("query", _query), [inputs, *delivery])
     commands.add_parser("list", help="List the one-call queries.")
     return parser
 

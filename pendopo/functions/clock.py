@@ -21,6 +21,11 @@ def to_seconds(time: Column) -> Column:
     return (time - wall_clock(_ORIGIN)).cast("bigint")
 
 
+def to_fractional_seconds(time: Column) -> Column:
+    """`to_seconds` as a decimal that keeps the microseconds."""
+    return (time - wall_clock(_ORIGIN)).cast("decimal(20, 6)")
+
+
 def from_seconds(seconds: Column) -> Column:
     """The inverse of `to_seconds`."""
     return wall_clock(_ORIGIN) + seconds.cast("bigint").cast("interval second")

@@ -14,19 +14,29 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The end of a member name, then a number that a parser would respell. In JSON, a quote that follows
 # a letter or digit always closes a string, so this never matches inside one.
 _RESPELLED_MEMBER = (
-    r'("(?<=\w")\s*+:\s*+)'
+    r'"(?<=\w")\s*+:\s*+'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0)(?=\s*+[,}])"
 )
 _SEAL = "_seal"
 
 
 def parse_object(text: Column, fields: Columns) -> Column:
-    """The declared fields as a struct; null unless the text is exactly one JSON object.
+    """The declared fields as a struct; null unless the text is exactly one JSON object."""
+    return _parse_sealed(text, F.xxhash64(text), fields)
 
-    The text is parsed as the first element of a list whose second holds its checksum. The parser
-    reaches that seal only if nothing is cut off or left over, so one pass validates and extracts.
+
+def parse_text_fields(text: Column, fields: Columns) -> Column:
+    """`parse_object` for a schema whose leaves are strings: numbers keep their spelling."""
+    numbers_quoted = F.regexp_replace(text, _RESPELLED_MEMBER, '":"$1"')
+    return _parse_sealed(numbers_quoted, F.xxhash64(text), fields)
+
+
+def _parse_sealed(text: Column, checksum: Column, fields: Columns) -> Column:
+    """Parse the text as the first element of a list whose second holds its checksum.
+
+    The parser reaches that seal only if nothing is cut off or left over, so one pass validates
+    and extracts.
     """
-    checksum = F.xxhash64(text)
     seal = F.concat(F.lit(f'{{"{_SEAL}":'), checksum.cast("string"), F.lit("}"))
     sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
     elements = F.from_json(sealed, f"array<{struct_of({**fields, _SEAL: 'bigint'})}>", STRICT_JSON)
@@ -39,11 +49,6 @@ def parse_object(text: Column, fields: Columns) -> Column:
     return F.transform(F.array(elements), unsealed)[0]
 
 
-def parse_text_fields(text: Column, fields: Columns) -> Column:
-    """`parse_object` for a schema whose leaves are strings: numbers keep their spelling."""
-    return parse_object(F.regexp_replace(text, _RESPELLED_MEMBER, '$1"$2"'), fields)
-
-
 def on_one_line(text: Column | str) -> Column:
     """JSON text without line breaks.
 

@@ -1,4 +1,4 @@
-"""The analysts' variants of cleaning and summaries, which differ on purpose from the stored ones."""
+"""The analysts' cleaning and summaries, which differ on purpose from the stored ones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ def arrival_dates(guests: DataFrame) -> DataFrame:
         """
         SELECT day AS key_tanggal, year(day) AS tahun, month(day) AS bulan,
                date_format(day, 'MMMM') AS nama_bulan, dayofmonth(day) AS tanggal
-        FROM (SELECT date(created_at) AS day FROM {guests} WHERE created_at IS NOT NULL GROUP BY ALL)
+        FROM (SELECT DISTINCT date(created_at) AS day FROM {guests} WHERE created_at IS NOT NULL)
         ORDER BY key_tanggal
         """,
         guests=guests,

@@ -27,6 +27,6 @@ def response_readings(responses: DataFrame) -> DataFrame:
 
 
 def sheet_records(lines: DataFrame, sheet: str) -> DataFrame:
-    """The known cells of a sheet's raw lines. A broken line gives a row of nulls, a blank one none."""
+    """The known cells of raw sheet lines. A broken line gives a row of nulls, a blank one none."""
     record = parse_text_fields(F.col("line"), text_columns(SHEET_CELLS[sheet]))
     return lines.where(F.col("line").rlike(r"\S")).select(F.inline(F.array(record)))

@@ -3,7 +3,9 @@
 Silver keeps every replay and revision. Reports that must count each thing once start from here.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +15,13 @@ from pendopo.functions.text import comparable
 from pendopo.layers.silver import typed_measures, village_names
 from pendopo.operators.projection import keep_parsed
 from pendopo.operators.ranking import greatest_per_key
-from pendopo.schemas import FORECAST_VALUES, PLACE_FIELDS, SHEET_ROW, SLOT_KEY, VILLAGE_KEY
+from pendopo.schemas import FORECAST_VALUES, RAW_VILLAGE_KEY, SHEET_ROW, SLOT_KEY
 
 PERSON = ("nama", "alamat")
 
+# A window sorts by its keys, which is quickest if those that tell rows apart best come first.
+SLOT_SORT_KEY = SLOT_KEY[::-1]
+
 
 def latest_deliveries(landed: DataFrame) -> DataFrame:
     """The delivery of each sheet row that landed last."""
@@ -40,10 +45,7 @@ def with_person(rows: DataFrame) -> DataFrame:
 
 def names_a_village() -> Column:
     """Whether all four parts of a bronze row's village are filled in; null counts as not."""
-    first, *others = [F.trim(part) != "" for part in PLACE_FIELDS[: len(VILLAGE_KEY)]]
-    for filled in others:
-        first &= filled
-    return first
+    return reduce(operator.and_, [F.trim(part) != "" for part in RAW_VILLAGE_KEY])
 
 
 def slot_forecasts(bronze: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
@@ -56,12 +58,7 @@ def slot_forecasts(bronze: DataFrame, keep: Sequence[Column | str] = ()) -> Data
 
 def newest_per_slot(forecasts: DataFrame) -> DataFrame:
     """The forecast loaded last. The greatest values break ties, so row order never matters."""
-    return greatest_per_key(forecasts, SLOT_KEY, ["ingested_at", *FORECAST_VALUES])
-
-
-def one_per_load(forecasts: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
-    """One forecast per slot and load, with ties broken as in `newest_per_slot`."""
-    return greatest_per_key(forecasts, [*SLOT_KEY, "ingested_at"], [*FORECAST_VALUES, *then_by])
+    return greatest_per_key(forecasts, SLOT_SORT_KEY, ["ingested_at", *FORECAST_VALUES])
 
 
 def current_forecasts(bronze: DataFrame) -> DataFrame:

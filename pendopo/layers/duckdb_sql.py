@@ -104,7 +104,8 @@ BRONZE_WEATHER = f"""
 SELECT * EXCLUDE (doc_id) REPLACE ({RUN_TIME} AS ingested_at) FROM ({DOCUMENT_READINGS})"""
 
 HISTORY_AND_DOCUMENT_READINGS = f"""
-SELECT * FROM forecast_rows UNION ALL BY NAME SELECT * EXCLUDE (doc_id) FROM ({DOCUMENT_READINGS})"""
+SELECT * FROM forecast_rows
+UNION ALL BY NAME SELECT * EXCLUDE (doc_id) FROM ({DOCUMENT_READINGS})"""
 
 
 def _bronze_sheet(sheet: str, cells: str) -> str:
@@ -116,7 +117,9 @@ def _bronze_sheet(sheet: str, cells: str) -> str:
     )"""
 
 
-BRONZE_GUESTS = _bronze_sheet("Tamu", "kode_tamu kode_undangan created_at nama alamat nominal pihak")
+BRONZE_GUESTS = _bronze_sheet(
+    "Tamu", "kode_tamu kode_undangan created_at nama alamat nominal pihak"
+)
 BRONZE_INVITATIONS = _bronze_sheet("Undangan", "kode_undangan nama alamat jenis_kelamin")
 
 
@@ -179,7 +182,8 @@ LATEST_INVITATIONS = clean_invitations(latest("invitation_rows"))
 _STAMPS = f"{RUN_TIME} AS created_at, {RUN_TIME} AS updated_at"
 WEATHER_DIMENSION = distinct_readings("FROM forecast_rows")
 LOCATION_DIMENSION = distinct_locations("FROM forecast_rows")
-INVITATION_DIMENSION = f"SELECT * EXCLUDE (book_id, row_no, landed_at) FROM ({CLEAN_INVITATION_ROWS})"
+INVITATION_DIMENSION = f"""
+SELECT * EXCLUDE (book_id, row_no, landed_at) FROM ({CLEAN_INVITATION_ROWS})"""
 SILVER_WEATHER = f"SELECT *, {_STAMPS} FROM ({WEATHER_DIMENSION})"
 SILVER_LOCATIONS = f"SELECT *, {_STAMPS} FROM ({LOCATION_DIMENSION})"
 SILVER_INVITATIONS = f"SELECT *, {_STAMPS} FROM ({INVITATION_DIMENSION})"
@@ -252,13 +256,22 @@ HOURLY_ARRIVALS = hourly_arrivals(CLEAN_GUEST_ROWS)
 GIFT_FINANCE = gift_finance(CLEAN_GUEST_ROWS)
 DAILY_WEATHER = daily_weather("FROM forecast_rows")
 
-CALENDAR = """
-SELECT d::DATE AS date_key, year(d)::INTEGER AS year, quarter(d)::INTEGER AS quarter,
-       month(d)::INTEGER AS month, day(d)::INTEGER AS day_of_month,
-       dayofweek(d)::INTEGER + 1 AS day_of_week, strftime(d, '%B') AS month_name,
-       strftime(d, '%b') AS month_name_short, strftime(d, '%A') AS day_name,
-       strftime(d, '%a') AS day_name_short, if(isodow(d) > 5, 'Weekend', 'Weekday') AS weekend_flag
-FROM range(DATE '2025-01-01', DATE '2031-01-01', INTERVAL 1 DAY) AS days(d)"""
+
+def calendar(years: str) -> str:
+    return f"""
+    SELECT d::DATE AS date_key, year(d)::INTEGER AS year, quarter(d)::INTEGER AS quarter,
+           month(d)::INTEGER AS month, day(d)::INTEGER AS day_of_month,
+           dayofweek(d)::INTEGER + 1 AS day_of_week, strftime(d, '%B') AS month_name,
+           strftime(d, '%b') AS month_name_short, strftime(d, '%A') AS day_name,
+           strftime(d, '%a') AS day_name_short,
+           if(isodow(d) > 5, 'Weekend', 'Weekday') AS weekend_flag
+    FROM (
+        SELECT unnest(range(make_date(y, 1, 1), make_date(y + 1, 1, 1), INTERVAL 1 DAY)) AS d
+        FROM ({years}) AS years(y)
+    )"""
+
+
+CALENDAR = calendar("FROM range(2025, 2031)")
 
 ANALYST_DAILY_WEATHER = _under_each(
     f"""

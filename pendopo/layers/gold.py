@@ -1,4 +1,4 @@
-"""Silver rows to the date-grained facts that dashboards read."""
+"""Silver rows to the dimensions and date-grained facts that dashboards read."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,7 @@ from pendopo.functions.numbers import ratio_to_hundredths
 from pendopo.functions.text import blank_as_null
 from pendopo.operators.joins import repeat_days_for_each
 from pendopo.operators.ranking import most_frequent
-from pendopo.schemas import BRIDE_SIDE, GROOM_SIDE, WEATHER_FIGURES
+from pendopo.schemas import AUDIT_STAMPS, BRIDE_SIDE, GROOM_SIDE, WEATHER_FIGURES
 
 
 def _date_of(time: str) -> Column:
@@ -20,6 +20,11 @@ def _total_where(condition: Column, value: Column) -> Column:
     return F.sum(F.when(condition, value).otherwise(0))
 
 
+def dimension(silver_rows: DataFrame) -> DataFrame:
+    """Silver rows without `created_at` and `updated_at`. Nothing is filtered or merged."""
+    return silver_rows.drop(*AUDIT_STAMPS)
+
+
 def hourly_arrivals(guests: DataFrame) -> DataFrame:
     """Guests with a guest code, per date and hour of arrival."""
     return (

@@ -67,11 +67,15 @@ def land_responses(lake: Lake, responses: DataFrame) -> DataFrame:
 
 
 def land_new_responses(lake: Lake, responses: DataFrame) -> None:
-    """Land the responses that have no receipt yet, if there are any."""
+    """Land the responses that have no receipt yet, if there are any.
+
+    Ids are compared first, so that the bodies of older responses are neither read nor shuffled.
+    """
     seen = lake.receipts(RAW_FORECASTS).read({"doc_id": "bigint"})
     unseen = responses.join(seen, "doc_id", "left_anti")
-    if not unseen.isEmpty():
-        land_responses(lake, unseen)
+    first_unseen = unseen.agg(F.min("doc_id")).first()[0]
+    if first_unseen is not None:
+        land_responses(lake, unseen.where(F.col("doc_id") >= first_unseen))
 
 
 def saved_cursors(lake: Lake, sheet: str) -> DataFrame:

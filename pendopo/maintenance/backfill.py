@@ -18,7 +18,7 @@ def _finance(guests: DataFrame) -> DataFrame:
 
 
 def write_daily_close(guest_rows: DataFrame, path: str) -> None:
-    """Write the fact, partitioned by date, as each day's own close would have: without late rows."""
+    """Write the fact, partitioned by date, as each day's close would have: without late rows."""
     write_partitioned(_finance(clean_guests(guest_rows).where(~_is_late())), path, "date_key")
 
 

@@ -7,8 +7,7 @@ from pendopo.schemas import DATASETS, FORECAST_FIELDS, TIME
 from pendopo.sources.files import read_parquet, write_parquet
 from pendopo.sources.filesystem import Location
 from pendopo.sources.lake import Lake
-from pendopo.sources.lease import lease
-from pendopo.sources.loads import LoadFolder
+from pendopo.sources.loads import HISTORY_LOAD, LoadFolder
 
 _DATASET = "bronze_weather"
 
@@ -48,23 +47,23 @@ def compact_bronze_weather(lake: Lake) -> None:
     """Replace bronze weather with one row per distinct reading. Silver is the same afterwards.
 
     The compacted copy is written aside and checked before it takes the folder's place. The old
-    folder is kept as a numbered backup under `<root>/backups`. After a stop, call it again.
+    folder is kept as `<root>/compactions/<number>/original`. After a stop, call it again.
     """
-    spark = lake.spark
-    bronze = Location(spark, lake.path(_DATASET))
-    draft = Location(spark, f"{bronze.path}.compacted")
-    with lease(spark, lake.lease_folder):
-        # Bronze is missing only if a run stopped between the two moves, with its draft checked.
-        if bronze.exists():
-            _write_checked_draft(lake, draft.path)
-            backups = Location(spark, f"{lake.root}/backups/{_DATASET}")
-            backups.make_folder()
-            bronze.move_to(backups / str(max(map(int, backups.names()), default=0) + 1))
-        draft.move_to(bronze)
+    bronze = Location(lake.spark, lake.path(_DATASET))
+    attempts = Location(lake.spark, f"{lake.root}/compactions")
+    with lake.sole_writer():
+        number = max(map(int, attempts.names()), default=0)
+        # Bronze is missing if an attempt stopped between the two moves, with its draft checked.
+        if bronze.exists() or not number:
+            number += 1
+            _write_checked_draft(lake, f"{attempts.path}/{number}/draft")
+            bronze.move_to(attempts / f"{number}/original")
+        (attempts / f"{number}/draft").move_to(bronze)
 
 
 def _write_checked_draft(lake: Lake, draft: str) -> None:
-    last_load = lake.loads(_DATASET).last_load()
+    loads = lake.loads(_DATASET)
+    last_load = loads.last_load()
     if last_load is None or lake.version(_DATASET) is None:
         raise CompactionError("bronze weather is empty or has an unfinished load; refresh it first")
     original = _read(lake.spark, lake.path(_DATASET))
@@ -73,8 +72,12 @@ def _write_checked_draft(lake: Lake, draft: str) -> None:
         F.min("first_ingested_at").alias("first_ingested_at"),
         F.sum("copies").alias("copies"),
     )
-    # Under the last load's number, so that the refresh goes on with the next raw load.
-    write_parquet(collapsed, LoadFolder(lake.spark, draft).load_path(last_load))
+    # The load numbers tell the next refresh to go on with the next raw load, and whether it still
+    # has to import the history.
+    drafted = LoadFolder(lake.spark, draft)
+    if last_load != HISTORY_LOAD and loads.has_finished(HISTORY_LOAD):
+        write_parquet(collapsed.limit(0), drafted.load_path(HISTORY_LOAD))
+    write_parquet(collapsed, drafted.load_path(last_load))
     before, after = _readings_in(original), _readings_in(_read(lake.spark, draft))
     if before != after:
         raise CompactionError(f"{draft} accounts for {after} readings instead of {before}")

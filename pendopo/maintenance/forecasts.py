@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pendopo.layers.current import current_forecasts, one_per_load, slot_forecasts
+from pendopo.layers.current import SLOT_SORT_KEY, current_forecasts, slot_forecasts
 from pendopo.operators.history import versions
 from pendopo.schemas import CURRENT_FORECASTS, FORECAST_VALUES, SLOT_KEY, count_columns
+from pendopo.sources.filesystem import Location
 from pendopo.sources.tables import PartitionedTable, by_week
 
 _FIRST_LOAD = 0
@@ -14,7 +15,8 @@ _LOAD_STAMPS = count_columns(["inserted_by", "changed_by"])
 
 def revision_history(bronze: DataFrame) -> DataFrame:
     """Each slot's forecast as numbered versions, valid from one load until the next change."""
-    return versions(one_per_load(slot_forecasts(bronze)), SLOT_KEY, "ingested_at", FORECAST_VALUES)
+    history = versions(slot_forecasts(bronze), SLOT_SORT_KEY, "ingested_at", FORECAST_VALUES)
+    return history.select(*SLOT_KEY, "version_no", *FORECAST_VALUES, "valid_from", "valid_to")
 
 
 class ForecastTable:
@@ -23,14 +25,24 @@ class ForecastTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         columns = {**CURRENT_FORECASTS, **_LOAD_STAMPS}
         self._table = PartitionedTable(spark, path, columns, by_week("local_datetime"))
+        self._last_load = Location(spark, f"{path}.last_load")
+
+    def exists(self) -> bool:
+        return self._table.exists()
 
     def rebuild(self, bronze: DataFrame) -> None:
         """Replace the table with the current forecasts of some bronze rows, as load 0."""
         self._table.replace(_stamped(current_forecasts(bronze), _FIRST_LOAD))
 
-    def merge(self, bronze: DataFrame, load: int) -> None:
-        """Take in further bronze rows, in any order: an older forecast never replaces a newer."""
+    def merge(self, bronze: DataFrame) -> int:
+        """Take in further bronze rows, in any order: an older forecast never replaces a newer.
+
+        Returned is the number of this load. One that is stopped keeps its number when repeated.
+        """
+        load = int(self._last_load.read_text() or _FIRST_LOAD) + 1
         self._table.upsert(_stamped(current_forecasts(bronze), load), _newest_with_stamps)
+        self._last_load.write_text(str(load))
+        return load
 
     def read(self) -> DataFrame:
         return self._table.read().select(*CURRENT_FORECASTS)
@@ -50,11 +62,11 @@ def _stamped(forecasts: DataFrame, load: int) -> DataFrame:
 
 
 def _newest_with_stamps(forecasts: DataFrame) -> DataFrame:
-    """Of two identical forecasts the earlier load's stays, so a repeat doesn't count as a change."""
+    """Of two identical forecasts the earlier load's stays, so a repeat is no change."""
     earlier_load = (-F.col("changed_by")).alias("seniority")
     newest = F.max(F.struct("ingested_at", *FORECAST_VALUES, earlier_load, "changed_by"))
     return (
-        forecasts.groupBy(*SLOT_KEY)
+        forecasts.groupBy(*SLOT_SORT_KEY)
         .agg(newest.alias("newest"), F.min("inserted_by").alias("inserted_by"))
         .select(*SLOT_KEY, "newest.*", "inserted_by")
     )

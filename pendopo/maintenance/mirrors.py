@@ -47,6 +47,9 @@ class SheetMirror:
         self._table = PartitionedTable(spark, f"{folder}/rows", columns, by_workbook())
         self.change_log = LoadFolder(spark, f"{folder}/changes")
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def rebuild(self, landed_rows: DataFrame) -> None:
         """Start from the latest delivery of every landed row."""
         self._table.replace(latest_deliveries(landed_rows))

@@ -1,6 +1,7 @@
 """One-call runs of the maintenance jobs over a folder of input tables.
 
-Each starts a table in a scratch folder, applies the changes, and returns what is then stored.
+Each keeps its table in `folder`: the first call starts it from the landed history, and every call
+applies the changes. Without a folder, the table lies in scratch space until the application ends.
 """
 
 from functools import partial, reduce
@@ -18,42 +19,45 @@ from pendopo.maintenance.villages import VillageDimension
 from pendopo.operators.slicing import time_slice
 from pendopo.plans.migration import import_weather_history
 from pendopo.schemas import SHEET_CELLS
-from pendopo.sources.files import store
+from pendopo.sources.files import is_complete, store
 from pendopo.sources.inputs import Inputs
 from pendopo.sources.lake import Lake
-from pendopo.sources.scratch import scratch_folder
+from pendopo.sources.scratch import output_folder, output_path
 
 
-def _table_path(spark: SparkSession, name: str) -> str:
-    return f"{scratch_folder(spark, 'table')}/{name}"
-
-
-def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_forecasts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """One current forecast per village and time slot."""
-    table = ForecastTable(spark, _table_path(spark, "forecasts"))
+    table = ForecastTable(spark, output_path(spark, folder, "forecasts"))
     table.rebuild(Inputs(spark, data_dir).forecast_rows)
     return table.read()
 
 
-def forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The current forecasts after merging in the fetched documents, with what that did to each."""
-    inputs, table = Inputs(spark, data_dir), ForecastTable(spark, _table_path(spark, "forecasts"))
-    table.rebuild(inputs.forecast_rows)
-    table.merge(response_readings(inputs.forecast_docs), load=1)
-    return table.read_with_outcome(load=1)
+    inputs = Inputs(spark, data_dir)
+    table = ForecastTable(spark, output_path(spark, folder, "forecasts"))
+    if not table.exists():
+        table.rebuild(inputs.forecast_rows)
+    load = table.merge(response_readings(inputs.forecast_docs))
+    return table.read_with_outcome(load)
 
 
-def forecast_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_revision_history(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """What was forecast for each slot, and from when until when."""
     history = revision_history(Inputs(spark, data_dir).forecast_rows)
-    return store(history, _table_path(spark, "forecast_history"))
+    return store(history, output_path(spark, folder, "forecast_history"))
 
 
-def village_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def village_dimension_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The village dimension, built from history and then merged with the fetched documents."""
     inputs = Inputs(spark, data_dir)
-    dimension = VillageDimension(spark, _table_path(spark, "villages"))
-    dimension.rebuild(inputs.forecast_rows)
+    dimension = VillageDimension(spark, output_path(spark, folder, "villages"))
+    if not dimension.exists():
+        dimension.rebuild(inputs.forecast_rows)
     dimension.merge(response_readings(inputs.forecast_docs))
     return dimension.read()
 
@@ -62,30 +66,35 @@ def _merge_in_loads(
     register: GuestRegister | InvitationRegister, rows: DataFrame, loads: int
 ) -> DataFrame:
     landed_in = time_slice(rows, "landed_at", loads)
-    for index in range(loads):
-        register.merge(rows.where(landed_in == index), load=index + 1)
+    for load in range(loads):
+        register.merge(rows.where(landed_in == load))
     return register.read()
 
 
-def guest_upsert(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+def guest_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None, loads: int = 2
+) -> DataFrame:
     """One row per guest code, after merging the landed rows load by load."""
-    register = GuestRegister(spark, scratch_folder(spark, "guests"))
+    register = GuestRegister(spark, output_path(spark, folder, "guest_register"))
     return _merge_in_loads(register, Inputs(spark, data_dir).guest_rows, loads)
 
 
-def invitation_upsert(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+def invitation_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None, loads: int = 2
+) -> DataFrame:
     """One row per invitation code, after merging the landed rows load by load."""
-    register = InvitationRegister(spark, scratch_folder(spark, "invitations"))
+    register = InvitationRegister(spark, output_path(spark, folder, "invitation_register"))
     return _merge_in_loads(register, Inputs(spark, data_dir).invitation_rows, loads)
 
 
-def sheet_change_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_change_sync(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The inserts, updates and deletes that bring the landed rows in line with the live sheets."""
-    inputs = Inputs(spark, data_dir)
+    inputs, mirrors = Inputs(spark, data_dir), output_path(spark, folder, "mirrors")
 
     def sync(sheet: str) -> DataFrame:
-        mirror = SheetMirror(spark, scratch_folder(spark, "mirror"), sheet)
-        mirror.rebuild(inputs.landed_rows(sheet))
+        mirror = SheetMirror(spark, f"{mirrors}/{sheet}", sheet)
+        if not mirror.exists():
+            mirror.rebuild(inputs.landed_rows(sheet))
         return mirror.sync(inputs.live_sheet(sheet)).select(
             "book_id", F.lit(sheet).alias("sheet"), "row_no", "change_type", "changed_columns"
         )
@@ -94,17 +103,21 @@ def sheet_change_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, logs)
 
 
-def bronze_weather_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_weather_compaction(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Bronze weather after compaction: each distinct reading once, with its loads and copies."""
-    lake = Lake(spark, scratch_folder(spark, "lake"))
-    import_weather_history(lake, Inputs(spark, data_dir))
+    lake = Lake(spark, output_folder(spark, folder))
+    with lake.sole_writer():
+        import_weather_history(lake, Inputs(spark, data_dir))
     compaction.compact_bronze_weather(lake)
     return compaction.read_compacted(lake)
 
 
-def late_rows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_rows_backfill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The finance fact after its dates with late rows were rewritten."""
-    guest_rows, path = Inputs(spark, data_dir).guest_rows, _table_path(spark, "finance")
-    backfill.write_daily_close(guest_rows, path)
+    guest_rows, path = Inputs(spark, data_dir).guest_rows, output_path(spark, folder, "finance")
+    if not is_complete(spark, path):
+        backfill.write_daily_close(guest_rows, path)
     backfill.backfill_late_rows(guest_rows, path)
     return backfill.read_finance(spark, path)

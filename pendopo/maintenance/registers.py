@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from pendopo.concurrency import run_together
 from pendopo.functions.text import is_blank
 from pendopo.layers.silver import clean_guests, clean_invitations
-from pendopo.schemas import GUESTS, INVITATIONS, SHEET_ROW, TIME, without
-from pendopo.sources.files import write_parquet
-from pendopo.sources.loads import LoadFolder
-from pendopo.sources.tables import PartitionedTable, by_workbook
+from pendopo.schemas import GUESTS, INPUTS, INVITATIONS, SHEET_ROW, TIME, without
+from pendopo.sources.tables import PartitionedTable, by_sheet_row, by_workbook
 
 _DELIVERY = {**SHEET_ROW, "landed_at": TIME, "first_landed_at": TIME}
 _GUEST_KEY = ["book_id", "kode_tamu"]
@@ -43,8 +41,12 @@ def _coded(rows: DataFrame, code: str) -> DataFrame:
     return rows.where(~is_blank(code)).withColumn("first_landed_at", F.col("landed_at"))
 
 
-def _set_aside(rows: DataFrame, code: str, folder: LoadFolder, load: int) -> None:
-    write_parquet(rows.where(is_blank(code)), folder.load_path(load))
+def _side_table(spark: SparkSession, folder: str, source: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{folder}/set_aside", INPUTS[source], by_sheet_row())
+
+
+def _set_aside(rows: DataFrame, code: str, table: PartitionedTable) -> None:
+    table.append_unseen(rows.where(is_blank(code)), [*SHEET_ROW, "landed_at"])
 
 
 class GuestRegister:
@@ -58,13 +60,13 @@ class GuestRegister:
         shelves = by_workbook()
         self._entries = PartitionedTable(spark, f"{folder}/entries", _DELIVERY | GUESTS, shelves)
         self._guests = PartitionedTable(spark, f"{folder}/guests", _GUEST, shelves)
-        self.set_aside = LoadFolder(spark, f"{folder}/set_aside")
+        self.set_aside = _side_table(spark, folder, "guest_rows")
 
-    def merge(self, guest_rows: DataFrame, load: int) -> None:
+    def merge(self, guest_rows: DataFrame) -> None:
         run_together(
             guest_rows.sparkSession,
             partial(self._upsert, clean_guests(_coded(guest_rows, "kode_tamu"))),
-            partial(_set_aside, guest_rows, "kode_tamu", self.set_aside, load),
+            partial(_set_aside, guest_rows, "kode_tamu", self.set_aside),
         )
 
     def read(self) -> DataFrame:
@@ -82,15 +84,15 @@ class InvitationRegister:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         columns = _DELIVERY | INVITATIONS
         self._table = PartitionedTable(spark, f"{folder}/invitations", columns, by_workbook())
-        self.set_aside = LoadFolder(spark, f"{folder}/set_aside")
+        self.set_aside = _side_table(spark, folder, "invitation_rows")
 
-    def merge(self, invitation_rows: DataFrame, load: int) -> None:
+    def merge(self, invitation_rows: DataFrame) -> None:
         deliveries = clean_invitations(_coded(invitation_rows, "kode_undangan"))
         one_per_code = partial(_winners, keys=["book_id", "kode_undangan"])
         run_together(
             invitation_rows.sparkSession,
             partial(self._table.upsert, deliveries, one_per_code),
-            partial(_set_aside, invitation_rows, "kode_undangan", self.set_aside, load),
+            partial(_set_aside, invitation_rows, "kode_undangan", self.set_aside),
         )
 
     def read(self) -> DataFrame:

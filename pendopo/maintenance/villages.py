@@ -24,9 +24,14 @@ _STORED = {
 
 
 class VillageDimension:
+    """One stored row per village, with when it was first and last seen."""
+
     def __init__(self, spark: SparkSession, path: str, buckets: int = 8) -> None:
         self._table = PartitionedTable(spark, path, _STORED, by_hash("village_id", buckets))
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def rebuild(self, bronze: DataFrame) -> None:
         """Replace the dimension with the villages of some bronze rows."""
         self._table.replace(_one_per_village(_sightings(bronze)))

@@ -43,5 +43,6 @@ def score(rows: DataFrame, path: str) -> DataFrame:
     """Add `predicted_arrivals`."""
     # At most 24 rows.
     rates = F.broadcast(read_parquet(rows.sparkSession, path, _MODEL))
-    expected = F.coalesce(F.col("invitations") * F.col("per_invitation"), "per_reception", F.lit(0.0))
-    return rows.join(rates, "jam", "left").select(*rows.columns, expected.alias("predicted_arrivals"))
+    from_list = F.col("invitations") * F.col("per_invitation")
+    expected = F.coalesce(from_list, "per_reception", F.lit(0.0)).alias("predicted_arrivals")
+    return rows.join(rates, "jam", "left").select(*rows.columns, expected)

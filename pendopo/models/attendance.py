@@ -1,4 +1,4 @@
-"""How likely an invitation is to be used: a logistic regression on who is invited, where and when."""
+"""How likely an invitation is to be used: a logistic regression on invitee, venue and date."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array

@@ -19,7 +19,8 @@ _CLASSES = {"label": "string", "count": "bigint"}
 
 def examples(forecasts: DataFrame) -> DataFrame:
     """Each slot with its measures and its `label`, which is null if it came without a condition."""
-    return forecasts.select(*SLOT_KEY, *MEASURES, F.lower(blank_as_null("weather_desc")).alias("label"))
+    label = F.lower(blank_as_null("weather_desc")).alias("label")
+    return forecasts.select(*SLOT_KEY, *MEASURES, label)
 
 
 def _features() -> Column:

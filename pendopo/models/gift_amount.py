@@ -79,7 +79,8 @@ def score(rows: DataFrame, path: str) -> DataFrame:
     model = LinearRegressionModel.load(f"{path}/regression")
     scored = model.transform(rows.select("*", as_features("traits"))).drop("features")
     for key in _SHRINKAGE:
-        effects = read_parquet(rows.sparkSession, f"{path}/{key}", {key: "long", "effect": "double"})
+        columns = {key: "bigint", "effect": "double"}
+        effects = read_parquet(rows.sparkSession, f"{path}/{key}", columns)
         adjusted = F.col("prediction") + F.zeroifnull("effect")
         scored = lookup(scored, effects, [key]).withColumn("prediction", adjusted).drop("effect")
     return scored.select(*rows.columns, F.exp("prediction").alias("predicted_nominal"))

@@ -1,12 +1,13 @@
 """One-call runs of the models over a folder of input tables: train, save, and score every row.
 
 Rows from `holdout_from` on don't train, so that their scores show how well the model predicts.
+The model is saved in `folder`, or else in scratch space that lasts until the application ends.
 """
 
 from datetime import date
 from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pendopo.defaults import HOLDOUT_FROM
@@ -14,61 +15,67 @@ from pendopo.layers.current import current_forecasts
 from pendopo.models import arrival_load, attendance, climate, condition, gift_amount
 from pendopo.schemas import SLOT_KEY
 from pendopo.sources.inputs import Inputs
-from pendopo.sources.scratch import materialize, scratch_folder
+from pendopo.sources.scratch import materialize, output_path
 
 
-def _model_path(spark: SparkSession) -> str:
-    return f"{scratch_folder(spark, 'model')}/model"
-
-
-def _backtest(model: ModuleType, examples: DataFrame, time: str, holdout_from: date) -> DataFrame:
-    rows = materialize(examples.withColumn("is_holdout", F.col(time).cast("date") >= holdout_from))
-    path = _model_path(rows.sparkSession)
+def _backtest(model: ModuleType, examples: DataFrame, is_holdout: Column, path: str) -> DataFrame:
+    rows = materialize(examples.withColumn("is_holdout", is_holdout))
     model.train(rows.where(~F.col("is_holdout")), path)
     return model.score(rows, path)
 
 
+def _on_or_after(time: str, day: date) -> Column:
+    return F.col(time).cast("date") >= day
+
+
 def attendance_model(
-    spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM
+    spark: SparkSession, data_dir: str, folder: str | None = None, holdout_from: date = HOLDOUT_FROM
 ) -> DataFrame:
     """How likely each invitation is to be used, to plan seats and catering."""
     inputs = Inputs(spark, data_dir)
     examples = attendance.examples(inputs.invitation_rows, inputs.guest_rows, inputs.receptions)
-    scored = _backtest(attendance, examples, "held_on", holdout_from)
+    path = output_path(spark, folder, "attendance_model")
+    scored = _backtest(attendance, examples, _on_or_after("held_on", holdout_from), path)
     return scored.select("book_id", "kode_undangan", "is_holdout", "attended", "probability")
 
 
 def gift_amount_model(
-    spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM
+    spark: SparkSession, data_dir: str, folder: str | None = None, holdout_from: date = HOLDOUT_FROM
 ) -> DataFrame:
     """The expected gift of every guest, also where the amount is missing or unreadable."""
     examples = gift_amount.examples(Inputs(spark, data_dir).guest_rows)
-    scored = _backtest(gift_amount, examples, "created_at", holdout_from)
+    path = output_path(spark, folder, "gift_amount_model")
+    scored = _backtest(gift_amount, examples, _on_or_after("created_at", holdout_from), path)
     return scored.select("book_id", "row_no", "is_holdout", "nominal", "predicted_nominal")
 
 
 def condition_model(
-    spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM
+    spark: SparkSession, data_dir: str, folder: str | None = None, holdout_from: date = HOLDOUT_FROM
 ) -> DataFrame:
     """The condition that each slot's measures suggest, also where it came without one."""
     examples = condition.examples(current_forecasts(Inputs(spark, data_dir).forecast_rows))
-    scored = _backtest(condition, examples, "local_datetime", holdout_from)
+    path = output_path(spark, folder, "condition_model")
+    scored = _backtest(condition, examples, _on_or_after("local_datetime", holdout_from), path)
     return scored.select(*SLOT_KEY, "is_holdout", "label", "predicted_label")
 
 
 def arrival_load_forecast(
-    spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM
+    spark: SparkSession, data_dir: str, folder: str | None = None, holdout_from: date = HOLDOUT_FROM
 ) -> DataFrame:
     """Each reception's expected arrivals hour by hour, to plan staff and serving times."""
     inputs = Inputs(spark, data_dir)
     examples = arrival_load.examples(inputs.receptions, inputs.invitation_rows, inputs.guest_rows)
-    scored = _backtest(arrival_load, examples, "held_on", holdout_from)
+    path = output_path(spark, folder, "arrival_load_model")
+    scored = _backtest(arrival_load, examples, _on_or_after("held_on", holdout_from), path)
     return scored.select("book_id", "jam", "is_holdout", "arrivals", "predicted_arrivals")
 
 
-def village_climate_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+def village_climate_clusters(
+    spark: SparkSession, data_dir: str, folder: str | None = None, clusters: int = 4
+) -> DataFrame:
     """Every village's mean measures and its climate type."""
     forecasts = current_forecasts(Inputs(spark, data_dir).forecast_rows)
-    profiles, path = materialize(climate.examples(forecasts)), _model_path(spark)
+    profiles = materialize(climate.examples(forecasts))
+    path = output_path(spark, folder, "climate_model")
     climate.train(profiles, path, clusters)
     return climate.score(profiles, path)

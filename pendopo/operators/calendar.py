@@ -1,8 +1,8 @@
-"""The calendar dimension."""
+"""The calendar dimension. Weeks begin with Sunday as day 1, and names are English."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pendopo.defaults import CALENDAR_END, CALENDAR_START
@@ -12,10 +12,21 @@ from pendopo.functions.clock import weekend_flag
 def calendar(
     spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END
 ) -> DataFrame:
-    """One row per day from `start` to `end` inclusive, in order. Weeks begin with Sunday as 1."""
+    """One row per day from `start` to `end` inclusive, in order."""
     days = spark.range(max((end - start).days + 1, 0), numPartitions=1)
-    day = F.date_add(F.lit(start), F.col("id").cast("int"))
-    return days.select(
+    return days.select(*_attributes(F.date_add(F.lit(start), F.col("id").cast("int"))))
+
+
+def calendar_around(dates: DataFrame, column: str) -> DataFrame:
+    """One row per day of every year in which one of the dates falls."""
+    years = dates.select(F.year(column).alias("year")).distinct()
+    first, last = F.make_date("year", F.lit(1), F.lit(1)), F.make_date("year", F.lit(12), F.lit(31))
+    days = years.select(F.explode(F.sequence(first, last)).alias("day"))
+    return days.select(*_attributes(F.col("day")))
+
+
+def _attributes(day: Column) -> list[Column]:
+    return [
         day.alias("date_key"),
         F.year(day).alias("year"),
         F.quarter(day).alias("quarter"),
@@ -27,4 +38,4 @@ def calendar(
         F.date_format(day, "EEEE").alias("day_name"),
         F.dayname(day).alias("day_name_short"),
         weekend_flag(day).alias("weekend_flag"),
-    )
+    ]

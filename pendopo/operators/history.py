@@ -1,94 +1,120 @@
-"""Turning repeated observations into changes, and into versions with validity periods.
+"""Following what is observed about a key over time.
 
-Times must be distinct within a key. Repeats are first dropped within blocks of time, so that the
-observations of a much-observed key are spread over tasks.
+Of a key's observations at one time, that with the greatest values counts, null being least. An
+ordinary key is sorted in one piece, after a single shuffle. A crowded one is spread over tasks.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pendopo.functions.clock import period_number
+from pendopo.functions.clock import to_fractional_seconds
 from pendopo.operators.joins import lookup
+from pendopo.operators.ranking import greatest_per_key
+from pendopo.operators.skew import CROWDED_ROWS, crowded_keys, with_range_number
+from pendopo.sources.scratch import materialize
 
-_BLOCK = timedelta(days=7)
+_SALTS = 1024
 
 
-def _without_repeats(
-    rows: DataFrame, keys: Sequence[str], time: str, state: str, initial: object = None
-) -> DataFrame:
-    before = F.lag(state, default=initial).over(Window.partitionBy(*keys).orderBy(time))
-    compared = rows.withColumn("_repeats", F.col(state).eqNullSafe(before))
-    return compared.where(~F.col("_repeats")).drop("_repeats")
-
-
-def state_changes(
+def versions(
     observations: DataFrame,
     keys: Sequence[str],
     time: str,
-    state: str,
-    initial: object,
-    block: timedelta = _BLOCK,
+    values: Sequence[str],
+    carry: Sequence[str] = (),
+    crowded_from: int = CROWDED_ROWS,
 ) -> DataFrame:
-    """The observations whose non-null `state` differs from the one before, or from `initial`."""
-    blocked = observations.withColumn("_block", period_number(F.col(time), block))
-    candidates = _without_repeats(blocked, [*keys, "_block"], time, state)
-    return _without_repeats(candidates, keys, time, state, initial).drop("_block")
+    """One row per run of equal `values`, with `version_no`, `valid_from` and `valid_to`.
 
+    Nulls are equal, and the last version has no `valid_to`. The `carry` columns come from a
+    version's first observation; they break ties, but a change in them starts no version.
+    """
+    rows = observations.select(
+        *keys, F.col(time).alias("valid_from"), F.struct(*values).alias("_state"), *carry
+    )
+    rank = ["_state", *carry]
+    crowded = crowded_keys(rows, keys, crowded_from)
+    if crowded is None:
+        found = _versions_in_one_piece(rows, keys, rank)
+    else:
+        found = _versions_in_one_piece(rows.where(~crowded), keys, rank).unionByName(
+            _versions_in_blocks(rows.where(crowded), keys, rank, crowded_from)
+        )
+    return found.select(*keys, "version_no", "_state.*", *carry, "valid_from", "valid_to")
 
-def versions(
+
+def with_final(
     observations: DataFrame,
     keys: Sequence[str],
     time: str,
     values: Sequence[str],
-    block: timedelta = _BLOCK,
+    crowded_from: int = CROWDED_ROWS,
 ) -> DataFrame:
-    """One row per run of equal `values`, with `version_no`, `valid_from` and `valid_to`.
+    """The observations before a key's last, with the last's `time` and `values` as struct `final`.
 
-    Nulls are equal, and the last version has no `valid_to`. Changes are numbered within their
-    block. Only one summary per block is then lined up per key, to stitch the blocks together.
+    A crowded key is salted by time, and each part gets its own copy of the last observation.
     """
-    block_key = [*keys, "_block"]
-    in_block = Window.partitionBy(*block_key).orderBy("valid_from")
-    blocked = observations.select(
-        *keys,
-        period_number(F.col(time), block).alias("_block"),
-        F.col(time).alias("valid_from"),
-        F.struct(*values).alias("_state"),
-    )
-    changes = _without_repeats(blocked, block_key, "valid_from", "_state").withColumns(
-        {
-            "_number": F.row_number().over(in_block),
-            "_next_change": F.lead("valid_from").over(in_block),
-        }
+    rank = [time, *values]
+    rows = observations.select(*keys, *rank, F.lit(0).alias("_salt"))
+    crowded = crowded_keys(rows, keys, crowded_from)
+    if crowded is not None:
+        salt = F.when(crowded, F.pmod(F.hash(time), F.lit(_SALTS))).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+        finals = greatest_per_key(rows.where(crowded), keys, rank)
+        rows = rows.withColumn("_salt", salt).unionByName(finals.withColumn("_salt", every_salt))
+
+    last_first = Window.partitionBy(*keys, "_salt").orderBy(*map(F.desc, rank))
+    final = F.first(F.struct(*rank)).over(last_first.rowsBetween(Window.unboundedPreceding, 0))
+    one_per_time = _without_repeats(rows.withColumn("final", final), time, last_first)
+    return one_per_time.where(F.col(time) < F.col("final")[time]).drop("_salt")
+
+
+def _without_repeats(rows: DataFrame, column: str, order: WindowSpec) -> DataFrame:
+    compared = rows.withColumn("_repeats", F.col(column).eqNullSafe(F.lag(column).over(order)))
+    return compared.where(~F.col("_repeats")).drop("_repeats")
+
+
+def _versions_in_one_piece(rows: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> DataFrame:
+    in_time = Window.partitionBy(*keys).orderBy("valid_from")
+    greatest_first = Window.partitionBy(*keys).orderBy("valid_from", *map(F.desc, rank))
+    one_per_time = _without_repeats(rows, "valid_from", greatest_first)
+    return _without_repeats(one_per_time, "_state", in_time).withColumns(
+        {"version_no": F.row_number().over(in_time), "valid_to": F.lead("valid_from").over(in_time)}
     )
+
+
+def _versions_in_blocks(
+    rows: DataFrame, keys: Sequence[str], rank: Sequence[str], rows_per_block: int
+) -> DataFrame:
+    """Find the versions of each block of time, and line up only one summary per block."""
+    block_key = [*keys, "_block"]
+    one_per_time = materialize(greatest_per_key(rows, ["valid_from", *keys], rank))
+    moment = to_fractional_seconds(F.col("valid_from"))
+    blocked = with_range_number(one_per_time, moment, "_block", rows_per_block)
+    pieces = materialize(_versions_in_one_piece(blocked, block_key, rank))
     return (
-        lookup(changes, _seams(changes, keys), block_key, "inner")
-        .where((F.col("_number") > 1) | ~F.col("_continues"))
-        .select(
-            *keys,
-            (F.col("_offset") + F.col("_number")).cast("int").alias("version_no"),
-            "_state.*",
-            "valid_from",
-            F.coalesce("_next_change", "_change_after_block").alias("valid_to"),
-        )
+        lookup(pieces, _seams(pieces, keys), block_key, "inner")
+        .where((F.col("version_no") > 1) | ~F.col("_continues"))
+        .withColumn("version_no", (F.col("_offset") + F.col("version_no")).cast("int"))
+        .withColumn("valid_to", F.coalesce("valid_to", "_change_after_block"))
+        .select(*rows.columns, "version_no", "valid_to")
     )
 
 
-def _seams(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _seams(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What each block needs to know of the key's other blocks.
 
-    `_continues` says that its first row only repeats the state before it, `_offset` turns its own
-    numbers into version numbers, and `_change_after_block` is the first change in a later block.
+    `_continues` says that its first version only repeats the state before it, `_offset` turns its
+    own numbers into the key's, and `_change_after_block` is the first change in a later block.
     """
-    blocks = changes.groupBy(*keys, "_block").agg(
+    blocks = pieces.groupBy(*keys, "_block").agg(
         F.count("*").alias("rows"),
-        F.min_by("_state", "_number").alias("opening_state"),
-        F.max_by("_state", "_number").alias("closing_state"),
+        F.min_by("_state", "version_no").alias("opening_state"),
+        F.max_by("_state", "version_no").alias("closing_state"),
         F.min("valid_from").alias("first_time"),
-        F.min("_next_change").alias("second_time"),
+        F.min("valid_to").alias("second_time"),
     )
     forwards = Window.partitionBy(*keys).orderBy("_block")
     backwards = Window.partitionBy(*keys).orderBy(F.desc("_block"))

@@ -12,13 +12,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     """Join many rows to a table that has one row, or a few, per key. Null keys are equal.
 
     Adaptive execution splits a hot key over many tasks, but only if both sides arrive straight
-    from a shuffle, which isn't so when the table was just aggregated by the same key. Joining on a
-    struct of the key columns gives each side that shuffle. Whether the table is small enough to be
-    broadcast instead is left to Spark's own size check.
+    from a shuffle, which isn't so when the table was just aggregated by the same key. Leading the
+    join with a hash of the key gives each side that shuffle, and a number to sort by. Whether the
+    table is small enough to be broadcast instead is left to Spark's own size check.
     """
-    key = F.struct(*on).alias("_key")
-    payload = [name for name in table.columns if name not in on]
-    return rows.select("*", key).join(table.select(key, *payload), "_key", how).drop("_key")
+    hashed_rows, hashed_table = (side.withColumn("_hash", F.hash(*on)) for side in (rows, table))
+    in_table = {name: f"_table_{name}" for name in ("_hash", *on)}
+    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in in_table.items()]
+    joined = hashed_rows.join(hashed_table.withColumnsRenamed(in_table), same_key, how)
+    return joined.drop("_hash", *in_table.values())
 
 
 def repeat_days_for_each(days: DataFrame, day: str, labels: DataFrame) -> DataFrame:

@@ -74,6 +74,8 @@ def frequent_values(rows: DataFrame, value: str, share: float) -> DataFrame:
         .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
         .groupBy("merger")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Spark can't combine zero sketches; with a constant key, no rows simply give no group.
+        .groupBy(F.lit("all"))
         .agg(leaders.alias("leaders"), F.sum("rows").alias("total_rows"))
         .select(F.inline("leaders").alias(value, "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * reported_from)

@@ -85,7 +85,7 @@ def refresh_tables(lake: Lake, dataset: str) -> None:
 
 
 def describe_tables(spark: SparkSession, tables: Iterable[ExternalTable]) -> DataFrame:
-    """Query each table by name: per column its position, type, counts and, for integers, its sum."""
+    """Query each table by name: per column its position, type, counts and, if integer, its sum."""
     return reduce(DataFrame.union, [_describe(spark, table) for table in tables])
 
 
@@ -99,7 +99,7 @@ def _describe(spark: SparkSession, table: ExternalTable) -> DataFrame:
             F.lit(kind).alias("data_type"),
             F.count("*").alias("row_count"),
             F.count(name).alias("filled_count"),
-            (F.sum(name) if kind in ("int", "bigint") else F.lit(None)).cast("bigint").alias("total"),
+            F.sum(name if kind in ("int", "bigint") else F.lit(None).cast("int")).alias("total"),
         )
         for position, (name, kind) in enumerate(rows.dtypes, start=1)
     ]

@@ -4,34 +4,25 @@ The first call on a lake folder imports the landed history; later ones land only
 a stop or failure, make the same call again: finished work is skipped, and nothing lands twice.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from pendopo.defaults import RUN_TIME, VILLAGE
-from pendopo.plans import migration
 from pendopo.plans.jobs import RECEPTION_GOLD, WEATHER_GOLD, Run
 from pendopo.plans.refresh import build, refresh, row_counts
 from pendopo.schemas import DATASETS
 from pendopo.sources.inputs import Inputs
 from pendopo.sources.lake import Lake
-from pendopo.sources.lease import lease
-
-
-def _open_lake(inputs: Inputs, folder: str, import_history: Callable[[Lake, Inputs], None]) -> Lake:
-    lake = Lake(inputs.spark, folder)
-    with lease(lake.spark, lake.lease_folder):
-        import_history(lake, inputs)
-    return lake
 
 
 def refresh_weather(
     inputs: Inputs, lake_folder: str, village: str = VILLAGE, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Take fetched responses through raw, bronze and silver to gold; return the daily fact."""
-    lake = _open_lake(inputs, lake_folder, migration.import_weather_history)
-    build(Run(lake, inputs, run_time, village), *WEATHER_GOLD)
+    lake = Lake(inputs.spark, lake_folder)
+    build(Run(lake, inputs, run_time, village, import_history=True), *WEATHER_GOLD)
     return lake.read("gold_daily_weather")
 
 
@@ -39,8 +30,8 @@ def refresh_receptions(
     inputs: Inputs, lake_folder: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Take new sheet rows through raw, bronze and silver to gold; return the facts by date."""
-    lake = _open_lake(inputs, lake_folder, migration.import_sheet_history)
-    build(Run(lake, inputs, run_time), *RECEPTION_GOLD)
+    lake = Lake(inputs.spark, lake_folder)
+    build(Run(lake, inputs, run_time, import_history=True), *RECEPTION_GOLD)
     hours = lake.read("gold_hourly_arrivals").groupBy("date_key").count()
     return (
         lake.read("gold_attendance")
@@ -58,6 +49,6 @@ def refresh_all(
     jobs: Collection[str] | None = None,
 ) -> DataFrame:
     """Run all jobs of both chains, or the named ones; count the rows of every complete dataset."""
-    lake = _open_lake(inputs, lake_folder, migration.import_history)
-    refresh(Run(lake, inputs, run_time, village), jobs)
+    lake = Lake(inputs.spark, lake_folder)
+    refresh(Run(lake, inputs, run_time, village, import_history=True), jobs)
     return row_counts(lake, [dataset for dataset in DATASETS if lake.version(dataset)])

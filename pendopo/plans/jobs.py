@@ -8,14 +8,18 @@ import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pendopo.defaults import RUN_TIME, VILLAGE
+from pendopo import __version__
+from pendopo.concurrency import run_together
+from pendopo.defaults import CALENDAR_END, CALENDAR_START, RUN_TIME, VILLAGE
 from pendopo.functions.clock import wall_clock
 from pendopo.layers import bronze, gold, landing, silver
 from pendopo.layers.landing import RAW_FORECASTS, RAW_SHEETS
 from pendopo.operators.calendar import calendar
+from pendopo.plans import migration
 from pendopo.schemas import FORECAST_DOCUMENT, GUEST_SHEET, INVITATION_SHEET
 from pendopo.sources.files import read_json, read_lines, write_parquet
 from pendopo.sources.inputs import Inputs
@@ -24,12 +28,17 @@ from pendopo.sources.lake import Lake, layer_of
 
 @dataclass(frozen=True)
 class Run:
-    """The parameters of a refresh. Only landing jobs need `inputs`."""
+    """The parameters of a refresh.
+
+    Only landing jobs need `inputs`. With `import_history`, they also start a chain that has no
+    data yet from what an earlier loader has landed.
+    """
 
     lake: Lake
     inputs: Inputs | None = None
     run_time: datetime = RUN_TIME
     village: str = VILLAGE
+    import_history: bool = False
 
 
 @dataclass(frozen=True)
@@ -43,15 +52,16 @@ class Job:
 
 def _land_forecasts(run: Run) -> None:
     run.lake.loads(RAW_FORECASTS).create()
-    landing.land_new_responses(run.lake, run.inputs.forecast_docs)
+    steps = [partial(landing.land_new_responses, run.lake, run.inputs.forecast_docs)]
+    if run.import_history:
+        steps.append(partial(migration.import_weather_history, run.lake, run.inputs))
+    run_together(run.lake.spark, *steps)
 
 
-def _land_sheet(sheet: str) -> Job:
-    return Job(
-        RAW_SHEETS[sheet],
-        needs=[],
-        action=lambda run: landing.land_sheet(run.lake, sheet, run.inputs.live_sheet(sheet)),
-    )
+def _land_sheet(run: Run, sheet: str) -> None:
+    if run.import_history:
+        migration.import_sheet_history(run.lake, run.inputs, sheet)
+    landing.land_sheet(run.lake, sheet, run.inputs.live_sheet(sheet))
 
 
 def _append_bronze_weather(run: Run) -> None:
@@ -65,41 +75,47 @@ def _append_bronze_weather(run: Run) -> None:
         write_parquet(bronze.flatten_documents(documents, [stamp]), target.load_path(load))
 
 
+def _fingerprint(*built_from: object) -> str:
+    return hashlib.sha256(repr([__version__, *built_from]).encode()).hexdigest()
+
+
+def _replace_calendar(run: Run) -> None:
+    version = _fingerprint(CALENDAR_START, CALENDAR_END)
+    if run.lake.version("gold_calendar") != version:
+        run.lake.replace("gold_calendar", calendar(run.lake.spark), version)
+
+
 def _read(lake: Lake, dataset: str) -> DataFrame:
     if layer_of(dataset) == "raw":
         return read_lines(lake.spark, lake.path(dataset))
     return lake.read(dataset)
 
 
-def _replace(
+def _replacing(
     dataset: str,
     needs: Sequence[str],
     transform: Callable[..., DataFrame],
+    parameters: Sequence[str] = (),
     order_by: Sequence[str] = (),
 ) -> Job:
-    """A job that replaces `dataset` with `transform(run, *needed_rows)`."""
+    """A job that replaces `dataset` with `transform` of its needs and the run's `parameters`."""
 
     def action(run: Run) -> None:
-        built_from = [run.run_time.isoformat(), run.village, *map(run.lake.version, needs)]
-        version = hashlib.sha256(repr(built_from).encode()).hexdigest()
+        arguments = {name: getattr(run, name) for name in parameters}
+        version = _fingerprint(arguments, *map(run.lake.version, needs))
         if run.lake.version(dataset) != version:
-            rows = transform(run, *[_read(run.lake, need) for need in needs])
+            rows = transform(*[_read(run.lake, need) for need in needs], **arguments)
             run.lake.replace(dataset, rows.orderBy(*order_by) if order_by else rows, version)
 
     return Job(dataset, needs, action)
 
 
-def _bronze_sheet(dataset: str, sheet: str) -> Job:
-    return _replace(dataset, [RAW_SHEETS[sheet]], lambda _, raw: bronze.sheet_records(raw, sheet))
-
-
-def _silver(dataset: str, source: str, clean: Callable[[DataFrame, datetime], DataFrame]) -> Job:
-    return _replace(dataset, [source], lambda run, rows: clean(rows, run.run_time))
-
-
-def _dimension(dataset: str, source: str) -> Job:
-    """A dimension is its silver dataset, cut down to the dimension's declared columns."""
-    return _replace(dataset, [source], lambda _, rows: rows)
+def _sheet_jobs(sheet: str, bronze_dataset: str) -> list[Job]:
+    raw = RAW_SHEETS[sheet]
+    return [
+        Job(raw, [], partial(_land_sheet, sheet=sheet)),
+        _replacing(bronze_dataset, [raw], partial(bronze.sheet_records, sheet=sheet)),
+    ]
 
 
 # Listed so that every job comes after those that it needs.
@@ -107,42 +123,38 @@ JOBS = {
     job.dataset: job
     for job in [
         Job(RAW_FORECASTS, [], _land_forecasts),
-        _land_sheet(GUEST_SHEET),
-        _land_sheet(INVITATION_SHEET),
         Job("bronze_weather", [RAW_FORECASTS], _append_bronze_weather),
-        _bronze_sheet("bronze_guests", GUEST_SHEET),
-        _bronze_sheet("bronze_invitations", INVITATION_SHEET),
-        _silver("silver_weather", "bronze_weather", silver.weather),
-        _silver("silver_locations", "bronze_weather", silver.locations),
-        _silver("silver_guests", "bronze_guests", silver.guests),
-        _silver("silver_invitations", "bronze_invitations", silver.invitations),
-        _replace("gold_calendar", [], lambda run: calendar(run.lake.spark)),
-        _dimension("gold_dim_weather", "silver_weather"),
-        _dimension("gold_dim_locations", "silver_locations"),
-        _dimension("gold_dim_guests", "silver_guests"),
-        _dimension("gold_dim_invitations", "silver_invitations"),
-        _replace(
+        *_sheet_jobs(GUEST_SHEET, "bronze_guests"),
+        *_sheet_jobs(INVITATION_SHEET, "bronze_invitations"),
+        _replacing("silver_weather", ["bronze_weather"], silver.weather, ["run_time"]),
+        _replacing("silver_locations", ["bronze_weather"], silver.locations, ["run_time"]),
+        _replacing("silver_guests", ["bronze_guests"], silver.guests, ["run_time"]),
+        _replacing("silver_invitations", ["bronze_invitations"], silver.invitations, ["run_time"]),
+        Job("gold_calendar", [], _replace_calendar),
+        _replacing("gold_dim_weather", ["silver_weather"], gold.dimension),
+        _replacing("gold_dim_locations", ["silver_locations"], gold.dimension),
+        _replacing("gold_dim_guests", ["silver_guests"], gold.dimension),
+        _replacing("gold_dim_invitations", ["silver_invitations"], gold.dimension),
+        _replacing(
             "gold_attendance",
             ["silver_invitations", "silver_guests"],
-            lambda _, invitations, guests: gold.attendance(invitations, guests),
+            gold.attendance,
             order_by=["date_key"],
         ),
-        _replace(
+        _replacing(
             "gold_hourly_arrivals",
             ["silver_guests"],
-            lambda _, guests: gold.hourly_arrivals(guests),
+            gold.hourly_arrivals,
             order_by=["date_key", "jam"],
         ),
-        _replace(
-            "gold_gift_finance",
-            ["silver_guests"],
-            lambda _, guests: gold.gift_finance(guests),
-            order_by=["date_key"],
+        _replacing(
+            "gold_gift_finance", ["silver_guests"], gold.gift_finance, order_by=["date_key"]
         ),
-        _replace(
+        _replacing(
             "gold_daily_weather",
             ["silver_weather", "silver_locations"],
-            lambda run, weather, locations: gold.daily_weather(weather, locations, run.village),
+            gold.daily_weather,
+            parameters=["village"],
             order_by=["date_key", "lokasi_id"],
         ),
     ]

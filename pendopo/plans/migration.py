@@ -1,6 +1,7 @@
 """Starting a lake from what an earlier loader has landed.
 
-History becomes load 0 of a dataset that has no loads yet, so an import can safely be repeated.
+History becomes load 0 of a dataset. An import that has finished is skipped, and one that was cut
+short is made again.
 """
 
 from collections.abc import Callable
@@ -19,7 +20,7 @@ from pendopo.sources.loads import HISTORY_LOAD, LoadFolder
 
 
 def _import(write: Callable[[DataFrame, str], None], rows: DataFrame, folder: LoadFolder) -> None:
-    if folder.last_load() is None:
+    if not folder.has_finished(HISTORY_LOAD):
         write(rows, folder.load_path(HISTORY_LOAD))
 
 
@@ -28,32 +29,25 @@ def import_weather_history(lake: Lake, inputs: Inputs) -> None:
     _import(write_parquet, inputs.forecast_rows, lake.loads("bronze_weather"))
 
 
-def import_cursors(lake: Lake, inputs: Inputs, sheet: str) -> None:
-    """Take over the earlier loader's cursors for one sheet."""
-    cursors = inputs.sheet_cursors.where(F.col("sheet") == sheet).select(*CURSOR)
-    _import(write_parquet, cursors, lake.receipts(RAW_SHEETS[sheet]))
-
-
-def import_sheet_history(lake: Lake, inputs: Inputs) -> None:
-    """Start both raw sheet folders with the rows landed so far, and take over their cursors."""
-    imports = []
-    for sheet, raw in RAW_SHEETS.items():
-        rows = inputs.landed_rows(sheet).drop("landed_at")
-        imports.append(partial(_import, write_json, rows, lake.loads(raw)))
-        imports.append(partial(import_cursors, lake, inputs, sheet))
-    run_together(lake.spark, *imports)
+def import_sheet_rows(lake: Lake, inputs: Inputs, sheet: str) -> None:
+    """Start a raw sheet folder with the rows landed so far."""
+    rows = inputs.landed_rows(sheet).drop("landed_at")
+    _import(write_json, rows, lake.loads(RAW_SHEETS[sheet]))
 
 
 def import_sheet_lines(lake: Lake, inputs: Inputs, sheet: str) -> None:
-    """Start a raw sheet folder with unparsed JSON lines, broken ones included."""
+    """Start a raw sheet folder with unparsed JSON lines instead, broken ones included."""
     lines = inputs.landed_lines.where(F.col("sheet") == sheet).select(on_one_line("line"))
     _import(write_lines, lines, lake.loads(RAW_SHEETS[sheet]))
 
 
-def import_history(lake: Lake, inputs: Inputs) -> None:
-    """Import the history of both chains."""
-    run_together(
-        lake.spark,
-        partial(import_weather_history, lake, inputs),
-        partial(import_sheet_history, lake, inputs),
-    )
+def import_cursors(lake: Lake, inputs: Inputs, sheet: str) -> None:
+    """Take over the earlier loader's cursors for one sheet."""
+    cursors = inputs.sheet_cursors.where(F.col("sheet") == sheet).select(*CURSOR)
+    _import(write_parquet, cursors, lake.receipts(RAW_SHEETS[sheet]))
+
+
+def import_sheet_history(lake: Lake, inputs: Inputs, sheet: str) -> None:
+    """Import both the landed rows and the cursors of a sheet."""
+    steps = [partial(step, lake, inputs, sheet) for step in (import_sheet_rows, import_cursors)]
+    run_together(lake.spark, *steps)

@@ -1,9 +1,11 @@
 """One-call runs of the lake's jobs over a folder of input tables.
 
-Each builds what it needs in a scratch lake and returns rows read back from the files it wrote.
-To keep the result, use `chains` or `refresh` with a lake folder of your own.
+Each builds what it needs in the lake at `folder`, and returns rows read back from the files that it
+wrote. Without a folder, the lake lies in scratch space until the application ends.
 """
 
+from collections.abc import Iterable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,169 +19,229 @@ from pendopo.plans.catalog import TABLES, declare_schema, describe_tables
 from pendopo.plans.jobs import GOLD, Run
 from pendopo.plans.live import GoldPublisher, latest_version
 from pendopo.plans.refresh import build, jobs_for, refresh, row_counts
-from pendopo.schemas import GUEST_CELLS, GUEST_SHEET, INVITATION_SHEET
+from pendopo.schemas import DATASETS, GUEST_CELLS, GUEST_SHEET, INVITATION_SHEET, SHEET_CELLS
 from pendopo.sources.inputs import BRONZE_TABLES, Inputs
 from pendopo.sources.lake import Lake
-from pendopo.sources.scratch import scratch_folder
+from pendopo.sources.scratch import output_folder, scratch_folder
 from pendopo.streaming.replay import Replay, replay
 
 
-def _empty_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, scratch_folder(spark, "lake"))
+def _lake(spark: SparkSession, folder: str | None) -> Lake:
+    return Lake(spark, output_folder(spark, folder))
 
 
-def _built_on_history(spark: SparkSession, data_dir: str, *datasets: str) -> Lake:
+def _built_on_history(
+    spark: SparkSession, data_dir: str, folder: str | None, datasets: Iterable[str], **parameters
+) -> Lake:
     """Build datasets with the landed history, read in place, as the bronze layer."""
     inputs, needed = Inputs(spark, data_dir), jobs_for(datasets)
     bronze = {name: inputs.read(table) for name, table in BRONZE_TABLES.items() if name in needed}
-    return build(Run(Lake(spark, scratch_folder(spark, "lake"), bronze)), *datasets)
+    return build(Run(Lake(spark, output_folder(spark, folder), bronze), **parameters), *datasets)
 
 
-def _dataset(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    return _built_on_history(spark, data_dir, dataset).read(dataset)
+def _dataset(
+    spark: SparkSession, data_dir: str, folder: str | None, dataset: str, **parameters
+) -> DataFrame:
+    return _built_on_history(spark, data_dir, folder, [dataset], **parameters).read(dataset)
 
 
-def _bronze_sheet(spark: SparkSession, data_dir: str, sheet: str, dataset: str) -> DataFrame:
-    lake = _empty_lake(spark)
-    migration.import_sheet_lines(lake, Inputs(spark, data_dir), sheet)
+def _bronze_sheet(lake: Lake, inputs: Inputs, sheet: str, dataset: str) -> DataFrame:
+    with lake.sole_writer():
+        migration.import_sheet_lines(lake, inputs, sheet)
     refresh(Run(lake), [dataset])
     return lake.read(dataset)
 
 
-def land_forecast_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_forecast_documents(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Land the responses that are JSON documents, and report on every response."""
-    return landing.land_responses(_empty_lake(spark), Inputs(spark, data_dir).forecast_docs)
+    lake = _lake(spark, folder)
+    with lake.sole_writer():
+        return landing.land_responses(lake, Inputs(spark, data_dir).forecast_docs)
 
 
-def ingest_sheets_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_sheets_incremental(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Land the rows of both sheets that lie past the saved cursors, and return them."""
-    inputs, lake = Inputs(spark, data_dir), _empty_lake(spark)
+    inputs, lake = Inputs(spark, data_dir), _lake(spark, folder)
 
     def land(sheet: str) -> DataFrame:
         migration.import_cursors(lake, inputs, sheet)
         landed = landing.land_sheet(lake, sheet, inputs.live_sheet(sheet))
         return landed.withColumn("sheet", F.lit(sheet))
 
-    guests, invitations = run_together(
-        spark, partial(land, GUEST_SHEET), partial(land, INVITATION_SHEET)
-    )
+    with lake.sole_writer():
+        guests, invitations = run_together(
+            spark, partial(land, GUEST_SHEET), partial(land, INVITATION_SHEET)
+        )
     both = guests.unionByName(invitations, allowMissingColumns=True)
     return both.select("book_id", "sheet", "row_no", *GUEST_CELLS, "jenis_kelamin")
 
 
-def bronze_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One text row per reading of the fetched forecast documents."""
-    run = Run(_empty_lake(spark), Inputs(spark, data_dir))
-    return build(run, "bronze_weather").read("bronze_weather")
+def bronze_weather(
+    spark: SparkSession, data_dir: str, folder: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Append a text row to bronze for each reading of the new documents, and return those rows."""
+    lake = _lake(spark, folder)
+    loads = lake.loads("bronze_weather")
+    first_new = loads.next_load()
+    build(Run(lake, Inputs(spark, data_dir), run_time), "bronze_weather")
+    return loads.read_since(first_new, DATASETS["bronze_weather"])
 
 
-def bronze_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_guests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The seven known cells of every raw guest-book line."""
-    return _bronze_sheet(spark, data_dir, GUEST_SHEET, "bronze_guests")
+    lake, inputs = _lake(spark, folder), Inputs(spark, data_dir)
+    return _bronze_sheet(lake, inputs, GUEST_SHEET, "bronze_guests")
 
 
-def bronze_invitations(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_invitations(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The four known cells of every raw invitation line."""
-    return _bronze_sheet(spark, data_dir, INVITATION_SHEET, "bronze_invitations")
+    lake, inputs = _lake(spark, folder), Inputs(spark, data_dir)
+    return _bronze_sheet(lake, inputs, INVITATION_SHEET, "bronze_invitations")
 
 
-def silver_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_weather(
+    spark: SparkSession, data_dir: str, folder: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Each distinct reading, typed and keyed."""
-    return _dataset(spark, data_dir, "silver_weather")
+    return _dataset(spark, data_dir, folder, "silver_weather", run_time=run_time)
 
 
-def silver_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_locations(
+    spark: SparkSession, data_dir: str, folder: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Each distinct place, cleaned and keyed."""
-    return _dataset(spark, data_dir, "silver_locations")
+    return _dataset(spark, data_dir, folder, "silver_locations", run_time=run_time)
 
 
-def silver_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_guests(
+    spark: SparkSession, data_dir: str, folder: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """The guest book, cleaned and typed."""
-    return _dataset(spark, data_dir, "silver_guests")
+    return _dataset(spark, data_dir, folder, "silver_guests", run_time=run_time)
 
 
-def silver_invitations(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_invitations(
+    spark: SparkSession, data_dir: str, folder: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """The invitation list, cleaned and stamped with the run time."""
-    return _dataset(spark, data_dir, "silver_invitations")
+    return _dataset(spark, data_dir, folder, "silver_invitations", run_time=run_time)
 
 
-def gold_dim_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dim_weather(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The silver readings without audit stamps."""
-    return _dataset(spark, data_dir, "gold_dim_weather")
+    return _dataset(spark, data_dir, folder, "gold_dim_weather")
 
 
-def gold_dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dim_locations(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The silver locations without audit stamps."""
-    return _dataset(spark, data_dir, "gold_dim_locations")
+    return _dataset(spark, data_dir, folder, "gold_dim_locations")
 
 
-def gold_dim_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dim_guests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The silver guests without arrival time and audit stamp."""
-    return _dataset(spark, data_dir, "gold_dim_guests")
+    return _dataset(spark, data_dir, folder, "gold_dim_guests")
 
 
-def gold_dim_invitations(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dim_invitations(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The silver invitations without audit stamps."""
-    return _dataset(spark, data_dir, "gold_dim_invitations")
+    return _dataset(spark, data_dir, folder, "gold_dim_invitations")
 
 
-def gold_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_attendance(
+    spark: SparkSession, data_dir: str, folder: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Per date: invited, arrived, not yet arrived and uninvited."""
-    return _dataset(spark, data_dir, "gold_attendance")
+    return _dataset(spark, data_dir, folder, "gold_attendance", run_time=run_time)
 
 
-def gold_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_hourly_arrivals(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Guest arrivals per date and hour."""
-    return _dataset(spark, data_dir, "gold_hourly_arrivals")
+    return _dataset(spark, data_dir, folder, "gold_hourly_arrivals")
 
 
-def gold_gift_finance(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_gift_finance(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Gift envelopes and amounts per date, for each side and overall."""
-    return _dataset(spark, data_dir, "gold_gift_finance")
+    return _dataset(spark, data_dir, folder, "gold_gift_finance")
 
 
-def gold_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_daily_weather(
+    spark: SparkSession, data_dir: str, folder: str | None = None, village: str = VILLAGE
+) -> DataFrame:
     """Each day's temperature range, means and dominant condition, under the village's ids."""
-    return _dataset(spark, data_dir, "gold_daily_weather")
+    return _dataset(spark, data_dir, folder, "gold_daily_weather", village=village)
 
 
-def weather_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    village: str = VILLAGE,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
     """Take new responses through raw, bronze and silver; return the daily weather fact."""
-    return chains.refresh_weather(Inputs(spark, data_dir), scratch_folder(spark, "lake"))
+    inputs = Inputs(spark, data_dir)
+    return chains.refresh_weather(inputs, output_folder(spark, folder), village, run_time)
 
 
-def reception_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def reception_end_to_end(
+    spark: SparkSession, data_dir: str, folder: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Take new sheet rows through raw, bronze and silver; return the three facts side by side."""
-    return chains.refresh_receptions(Inputs(spark, data_dir), scratch_folder(spark, "lake"))
+    inputs = Inputs(spark, data_dir)
+    return chains.refresh_receptions(inputs, output_folder(spark, folder), run_time)
 
 
-def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_all_layers(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    village: str = VILLAGE,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
     """Run every job of both chains; return the row count of each dataset."""
-    return chains.refresh_all(Inputs(spark, data_dir), scratch_folder(spark, "lake"))
-
-
-def catalog_bronze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point the session's `bronze` schema at a scratch lake, and count through its tables."""
-    lake = _empty_lake(spark)
-    migration.import_history(lake, Inputs(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return chains.refresh_all(inputs, output_folder(spark, folder), village, run_time)
+
+
+def catalog_bronze_tables(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Point the `bronze` schema at the lake's raw sheets and readings, and count through it."""
+    inputs, lake = Inputs(spark, data_dir), _lake(spark, folder)
+    with lake.sole_writer():
+        run_together(
+            spark,
+            partial(migration.import_weather_history, lake, inputs),
+            *[partial(migration.import_sheet_rows, lake, inputs, sheet) for sheet in SHEET_CELLS],
+        )
     return describe_tables(spark, declare_schema(lake, "bronze")).drop("total")
 
 
-def catalog_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point the session's `silver` schema at a scratch lake, and count through its tables."""
-    lake = _built_on_history(spark, data_dir, *TABLES["silver"].values())
+def catalog_silver_tables(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Build silver, point the `silver` schema at it, and count through its tables."""
+    lake = _built_on_history(spark, data_dir, folder, TABLES["silver"].values())
     return describe_tables(spark, declare_schema(lake, "silver")).drop("total")
 
 
-def catalog_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point the session's `gold` schema at a scratch lake, and count and sum through its tables."""
-    lake = _built_on_history(spark, data_dir, *GOLD)
+def catalog_gold_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Build gold, point the `gold` schema at it, and count and sum through its tables."""
+    lake = _built_on_history(spark, data_dir, folder, GOLD)
     return describe_tables(spark, declare_schema(lake, "gold"))
 
 
 def sql_daily_weather(spark: SparkSession, data_dir: str, name_part: str = VILLAGE) -> DataFrame:
     """The analysts' daily weather: distinct daily values, villages matched by part of the name."""
-    lake = _built_on_history(spark, data_dir, "silver_weather", "silver_locations")
+    lake = _built_on_history(spark, data_dir, None, ["silver_weather", "silver_locations"])
     weather, locations = lake.read("silver_weather"), lake.read("silver_locations")
     return analyst.daily_weather(weather, locations, name_part)
 

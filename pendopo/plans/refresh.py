@@ -13,7 +13,6 @@ from pendopo.plans.catalog import refresh_tables
 from pendopo.plans.jobs import JOBS, Job, Run
 from pendopo.schemas import DATASETS
 from pendopo.sources.lake import Lake, layer_of
-from pendopo.sources.lease import lease
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +39,7 @@ def refresh(run: Run, jobs: Collection[str] | None = None) -> None:
         raise ValueError(f"no such jobs: {sorted(unknown)}; choose from {list(JOBS)}")
 
     started: dict[str, Future] = {}
-    with lease(lake.spark, lake.lease_folder), ThreadPoolExecutor(len(JOBS)) as pool:
+    with lake.sole_writer(), ThreadPoolExecutor(len(JOBS)) as pool:
         for name, job in JOBS.items():
             if name in chosen:
                 upstream = [started[need] for need in job.needs if need in started]
@@ -75,4 +74,6 @@ def row_counts(lake: Lake, datasets: Iterable[str] = DATASETS) -> DataFrame:
         )
         for dataset in datasets
     ]
+    if not counts:
+        return lake.spark.createDataFrame([], "dataset string, layer string, row_count bigint")
     return reduce(DataFrame.union, counts)

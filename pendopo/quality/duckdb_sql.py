@@ -82,6 +82,16 @@ SELECT load_date, rule_name, count(*) AS checked, count(*) FILTER (passed IS NOT
 FROM checks UNPIVOT INCLUDE NULLS (passed FOR rule_name IN (COLUMNS(* EXCLUDE (load_date))))
 GROUP BY ALL"""
 
+FORECAST_GAPS = f"""
+SELECT *, ceil(epoch(slot_after - slot_before) / 10800)::BIGINT - 1 AS missing_slots
+FROM (
+    SELECT {layers.VILLAGE}, local_datetime AS slot_before,
+           lead(local_datetime) OVER (PARTITION BY {layers.VILLAGE} ORDER BY local_datetime)
+               AS slot_after
+    FROM ({layers.CURRENT_FORECASTS})
+)
+WHERE missing_slots > 0"""
+
 _TEXT_COLUMNS = {
     "forecast_rows": "provinsi kotkab kecamatan desa lon lat timezone datetime local_datetime t "
     "weather_desc hu ws tp",
@@ -133,7 +143,9 @@ SELECT * FROM (
 JOIN_FANOUT = f"""
 SELECT *, invitations * guests AS pairs, pairs - invitations AS extra_invitations,
        pairs - guests AS extra_guests
-FROM (SELECT kode_undangan, count(*) AS invitations FROM ({layers.CLEAN_INVITATION_ROWS}) GROUP BY 1)
+FROM (
+    SELECT kode_undangan, count(*) AS invitations FROM ({layers.CLEAN_INVITATION_ROWS}) GROUP BY 1
+)
 JOIN (SELECT kode_undangan, count(*) AS guests FROM ({layers.CLEAN_GUEST_ROWS}) GROUP BY 1)
 USING (kode_undangan)
 WHERE pairs > 1"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pendopo.layers import silver
 from pendopo.operators.joins import lookup
 from pendopo.operators.projection import with_costly_columns
-from pendopo.schemas import VILLAGE_KEY
+from pendopo.schemas import RAW_VILLAGE_KEY, VILLAGE_KEY
 from pendopo.sources.scratch import materialize
 
 
@@ -54,7 +54,7 @@ def audit_location_keys(bronze: DataFrame) -> DataFrame:
     classes are matched. Such a set is small: its members are the ways to split one text in two.
     """
     keyed = bronze.dropna(subset=["provinsi", "kotkab"])
-    spellings = keyed.groupBy("provinsi", "kotkab", "kecamatan", "desa").count()
+    spellings = keyed.groupBy(*RAW_VILLAGE_KEY).count()
     cleaned = with_costly_columns(
         spellings,
         {

@@ -16,7 +16,7 @@ def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile(rows: DataFrame) -> DataFrame:
-    """One scan counts each distinct value of each column; every figure follows from those counts."""
+    """One scan counts each distinct value of each column; all figures follow from those counts."""
     names = [name for name, kind in rows.dtypes if kind == "string"]
     cells = rows.select(F.posexplode(F.array(*names)).alias("position", "value"))
     histogram = cells.groupBy("position", "value").count()

@@ -1,4 +1,7 @@
-"""One-call audits of a folder of input tables. Quarantines go to a scratch folder."""
+"""One-call audits of a folder of input tables.
+
+Quarantines are written to `folder`, or else to scratch space that lasts until the application ends.
+"""
 
 from datetime import datetime
 from functools import partial
@@ -10,11 +13,11 @@ from pendopo.concurrency import run_together
 from pendopo.functions.clock import wall_clock
 from pendopo.plans.jobs import RECEPTION_FACTS, Run
 from pendopo.plans.refresh import build
-from pendopo.quality import integrity, json_drift, profiling, reconciliation, validation
+from pendopo.quality import coverage, integrity, json_drift, profiling, reconciliation, validation
 from pendopo.schemas import SHEET_CELLS
 from pendopo.sources.inputs import Inputs
 from pendopo.sources.lake import Lake
-from pendopo.sources.scratch import scratch_folder
+from pendopo.sources.scratch import output_path, scratch_folder
 
 LAST_BUILT_AT = datetime(2026, 2, 1)
 
@@ -27,25 +30,32 @@ def json_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_drift.field_inventory(forecasts.union(sheets).toDF("source", "seen_at", "text"))
 
 
-def forecast_document_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_document_audit(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The status of every forecast response, so that none is dropped or shortened unnoticed."""
     responses = Inputs(spark, data_dir).forecast_docs
-    return validation.audit_documents(responses, scratch_folder(spark, "document-audit"))
+    return validation.audit_documents(responses, output_path(spark, folder, "document_audit"))
 
 
-def guest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def guest_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The landed guest rows that have faults, each with the list of them."""
-    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "guest-validation")
-    quarantined = validation.validate_guests(inputs.guest_rows, inputs.invitation_rows, folder)
+    inputs, path = Inputs(spark, data_dir), output_path(spark, folder, "guest_validation")
+    quarantined = validation.validate_guests(inputs.guest_rows, inputs.invitation_rows, path)
     return quarantined.select("book_id", "row_no", "landed_at", "faults")
 
 
-def forecast_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per load date, how many readings fail each rule on places, times, zones and measures."""
-    quarantine = f"{scratch_folder(spark, 'forecast-validation')}/quarantine"
+    quarantine = output_path(spark, folder, "forecast_validation/quarantine")
     return validation.validate_forecasts(Inputs(spark, data_dir).forecast_rows, quarantine)
 
 
+def forecast_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a village has no forecast, and how many slots each one lacks."""
+    return coverage.forecast_gaps(Inputs(spark, data_dir).forecast_rows)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, padding, distinct values and lengths of every bronze text column."""
     inputs = Inputs(spark, data_dir)

@@ -28,7 +28,8 @@ def reconcile_facts(stored: Lake, current: Lake) -> DataFrame:
         for side, fact in (("stored", stored.read(dataset)), ("restated", restated))
     ]
     value_of = {
-        side: F.max(F.when(F.col("side") == side, F.col("value"))) for side in ("stored", "restated")
+        side: F.max(F.when(F.col("side") == side, F.col("value")))
+        for side in ("stored", "restated")
     }
     return (
         reduce(DataFrame.union, sides)
@@ -46,7 +47,7 @@ def _as_measures(fact: DataFrame) -> DataFrame:
 
 
 def dates_outside_calendar(facts: Mapping[str, DataFrame], calendar: DataFrame) -> DataFrame:
-    """Per named fact, the dates that the calendar lacks and that dashboards therefore never show."""
+    """Per named fact, the dates that the calendar lacks, which dashboards therefore never show."""
     dated = [rows.select(F.lit(name).alias("fact"), "date_key") for name, rows in facts.items()]
     return (
         reduce(DataFrame.union, dated)

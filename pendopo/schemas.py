@@ -4,6 +4,7 @@ Column names are those of the Indonesian sources; the README has a glossary.
 """
 
 from collections.abc import Iterable, Mapping
+from datetime import timedelta
 
 # Column name to SQL type, in stored order.
 Columns = Mapping[str, str]
@@ -54,7 +55,9 @@ FORECAST_DOCUMENT = {
 
 # Only all four parts together name a village; a slot is a village at a local time.
 VILLAGE_KEY = ("provinsi", "kabupaten", "kecamatan", "desa")
+RAW_VILLAGE_KEY = ("provinsi", "kotkab", "kecamatan", "desa")
 SLOT_KEY = (*VILLAGE_KEY, "local_datetime")
+SLOT_LENGTH = timedelta(hours=3)
 MEASURES = ("temperature", "humidity", "wind_speed", "precipitation")
 FORECAST_VALUES = (*MEASURES, "weather_desc")
 
@@ -67,7 +70,7 @@ INPUTS: Mapping[str, Columns] = {
     "invitation_sheet": {**SHEET_ROW, **text_columns(INVITATION_CELLS)},
     "sheet_cursors": {"book_id": "bigint", "sheet": "string", "last_row": "bigint"},
     "landed_lines": {"line_id": "bigint", "sheet": "string", "landed_at": TIME, "line": "string"},
-    "receptions": {"book_id": "bigint", "held_on": "date", **text_columns(PLACE_FIELDS[:4])},
+    "receptions": {"book_id": "bigint", "held_on": "date", **text_columns(RAW_VILLAGE_KEY)},
 }
 
 AUDIT_STAMPS = {"created_at": TIME, "updated_at": TIME}

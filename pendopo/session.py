@@ -1,6 +1,6 @@
 """Spark sessions with the settings that the jobs are tuned for.
 
-The settings affect speed only. Results depend neither on them, nor on ANSI mode or the session zone.
+The settings affect speed only. Results don't depend on them, on ANSI mode or on the session zone.
 """
 
 import os

@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Have a module's functions pickled by value, so executors don't need this package installed."""
+    """Have a module's functions pickled by value, so that executors don't need this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

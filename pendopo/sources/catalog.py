@@ -44,11 +44,10 @@ class ExternalTable:
 
     def drop(self, spark: SparkSession) -> None:
         """Forget the table, if it exists, and keep its files."""
-        if not spark.catalog.tableExists(self.full_name):
-            return
-        if spark.catalog.getTable(self.full_name).tableType != "EXTERNAL":
-            raise ValueError(f"{self.full_name} isn't external: dropping it could delete data")
-        spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
+        name = self.full_name
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} isn't external: dropping it could delete data")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def refresh(self, spark: SparkSession) -> None:
         """Have the table, if it is declared, show the files that its folder holds now."""

@@ -1,5 +1,7 @@
 """Parquet and JSON-lines folders, always read with a declared schema."""
 
+import secrets
+
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from pendopo.functions.json_text import STRICT_JSON
@@ -10,6 +12,10 @@ from pendopo.sources.filesystem import Location
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _SUCCESS_MARKER = "_SUCCESS"
 
+# A job commits whatever lies in the staging folder that this number names. Were it always the same,
+# an append would also publish the finished tasks of an earlier one that was killed.
+_STAGING_NUMBER = "mapreduce.job.application.attempt.id"
+
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the last write of a folder ran to its end."""
@@ -41,7 +47,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
-    return rows.write.mode(mode).options(**_MARK_SUCCESS)
+    writer = rows.write.mode(mode).options(**_MARK_SUCCESS)
+    return writer.option(_STAGING_NUMBER, secrets.randbits(31)) if mode == "append" else writer
 
 
 def write_json(rows: DataFrame, path: str, mode: str = "overwrite") -> None:

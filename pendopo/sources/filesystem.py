@@ -1,4 +1,4 @@
-"""The few file-system calls that DataFrame readers and writers don't offer: markers and listings."""
+"""The few file-system calls that Spark's readers and writers don't offer: markers and listings."""
 
 from pyspark.sql import SparkSession
 

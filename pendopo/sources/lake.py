@@ -3,6 +3,7 @@
 import hashlib
 import uuid
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pendopo.schemas import DATASETS
 from pendopo.sources.files import read_parquet, write_parquet
 from pendopo.sources.filesystem import Location
-from pendopo.sources.loads import LoadFolder
+from pendopo.sources.lease import lease
+from pendopo.sources.loads import HISTORY_LOAD, LoadFolder
 
 _VERSION_MARKER = "_VERSION"
 
@@ -34,10 +36,9 @@ class Lake:
     root: str
     mounted: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    @property
-    def lease_folder(self) -> str:
-        """Whoever writes to the lake holds the lease of this folder."""
-        return f"{self.root}/leases"
+    def sole_writer(self) -> AbstractContextManager[None]:
+        """Keep all other writers out, or raise `LeaseHeldError` if one is at work."""
+        return lease(self.spark, f"{self.root}/leases")
 
     def path(self, dataset: str) -> str:
         return f"{self.root}/{dataset.replace('_', '/', 1)}"
@@ -76,7 +77,10 @@ class Lake:
         folder = Location(self.spark, self.path(dataset))
         if not is_append_only(dataset):
             return (folder / _VERSION_MARKER).read_text()
-        finished = self.receipts(dataset) if layer_of(dataset) == "raw" else self.loads(dataset)
-        if not folder.exists() or self.loads(dataset).has_begun(finished.next_load()):
+        loads = self.loads(dataset)
+        finished = self.receipts(dataset) if layer_of(dataset) == "raw" else loads
+        next_load, has_history = finished.next_load(), loads.has_finished(HISTORY_LOAD)
+        torn = loads.has_begun(next_load) or (loads.has_begun(HISTORY_LOAD) and not has_history)
+        if torn or not folder.exists():
             return None
-        return f"load {finished.last_load()}"
+        return f"before load {next_load}, {'with' if has_history else 'without'} history"

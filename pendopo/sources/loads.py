@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pendopo.schemas import Columns
+from pendopo.schemas import Columns, ddl
 from pendopo.sources.files import is_complete, read_parquet
 from pendopo.sources.filesystem import Location
 
@@ -45,13 +45,20 @@ class LoadFolder:
     def has_begun(self, number: int) -> bool:
         return Location(self.spark, self.load_path(number)).exists()
 
+    def has_finished(self, number: int) -> bool:
+        return is_complete(self.spark, self.load_path(number))
+
     def create(self) -> None:
         """Make the folder, so that it reads as empty until the first load."""
         Location(self.spark, self.path).make_folder()
 
-    def read(self, columns: Columns, skip_load: int | None = None) -> DataFrame:
-        """The Parquet rows of all loads but one: by default the next, which may be half written."""
+    def read(self, columns: Columns) -> DataFrame:
+        """The Parquet rows of all loads but the next, which may be half written."""
         self.create()
-        skipped = _load_name(self.next_load() if skip_load is None else skip_load)
-        rows = read_parquet(self.spark, self.path, columns)
-        return rows.where(~F.col("_metadata.file_path").contains(f"/{skipped}/")).select(*columns)
+        unfinished = F.col("_metadata.file_path").contains(f"/{_load_name(self.next_load())}/")
+        return read_parquet(self.spark, self.path, columns).where(~unfinished).select(*columns)
+
+    def read_since(self, first_load: int, columns: Columns) -> DataFrame:
+        """The Parquet rows of the finished loads from the given one on."""
+        paths = [self.load_path(number) for number in range(first_load, self.next_load())]
+        return self.spark.read.schema(ddl(columns)).parquet(*paths)

@@ -34,6 +34,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def output_folder(spark: SparkSession, folder: str | None) -> str:
+    """Where a job keeps what it writes: the caller's folder if there is one, else scratch space."""
+    return folder or scratch_folder(spark, "output")
+
+
+def output_path(spark: SparkSession, folder: str | None, name: str) -> str:
+    return f"{output_folder(spark, folder)}/{name}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them to a scratch table."""
     return store(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")

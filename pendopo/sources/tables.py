@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from pendopo.functions.clock import week_start
 from pendopo.functions.numbers import quotient
+from pendopo.operators.joins import lookup
 from pendopo.schemas import Columns
-from pendopo.sources.files import read_parquet, read_partitioned, write_parquet, write_partitioned
+from pendopo.sources.files import (
+    is_complete,
+    read_parquet,
+    read_partitioned,
+    write_parquet,
+    write_partitioned,
+)
 from pendopo.sources.filesystem import Location
 from pendopo.sources.scratch import cached
 
@@ -63,6 +70,10 @@ class PartitionedTable:
     columns: Columns
     partitioning: Partitioning
 
+    def exists(self) -> bool:
+        """Whether the table's first rows have been written to their end."""
+        return is_complete(self.spark, self.path)
+
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """All rows, or just those of the given partitions."""
         Location(self.spark, self.path).make_folder()
@@ -70,7 +81,7 @@ class PartitionedTable:
         rows = read_partitioned(self.spark, self.path, {**self.columns, name: kind})
         if partitions is not None:
             named = F.col(name).isin([value for value in partitions if value is not None])
-            rows = rows.where(named | F.col(name).isNull() if None in partitions else named)
+            rows = rows.where((named | F.isnull(name)) if None in partitions else named)
         return rows.select(*self.columns)
 
     def partitions_of(self, rows: DataFrame) -> list:
@@ -80,8 +91,19 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         self._write(rows, mode="append")
 
+    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> list:
+        """Append the rows whose `key` the table lacks, which is safe to repeat.
+
+        Only the partitions that the rows fall into are searched; they are returned.
+        """
+        with cached(rows):
+            partitions = self.partitions_of(rows)
+            self.append(lookup(rows, self.read(partitions), key, "left_anti"))
+        return partitions
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
+        self.recover()
         self._write(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:

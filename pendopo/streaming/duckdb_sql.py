@@ -46,7 +46,8 @@ FROM (
 WHERE kode_undangan <> '' GROUP BY book_id, kode_undangan"""
 
 _DISTINCT_ARRIVALS = f"""
-SELECT DISTINCT book_id, row_no, created_at FROM ({CLEAN_GUEST_ROWS}) WHERE created_at IS NOT NULL"""
+SELECT DISTINCT book_id, row_no, created_at FROM ({CLEAN_GUEST_ROWS})
+WHERE created_at IS NOT NULL"""
 
 ARRIVAL_WAVES = f"""
 SELECT book_id, min(created_at) AS first_arrival, max(created_at) AS last_arrival,

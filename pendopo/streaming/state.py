@@ -5,24 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pendopo.operators.joins import lookup
-from pendopo.sources.scratch import cached
 from pendopo.sources.tables import PartitionedTable
 
 BATCH_ID = {"batch_id": "bigint"}
 
 
-def append_unseen(table: PartitionedTable, rows: DataFrame, key: Sequence[str]) -> list:
-    """Append those of the rows, which are unique by `key`, that the table lacks.
-
-    Only the partitions that the rows fall into are searched; they are returned.
-    """
-    with cached(rows):
-        partitions = table.partitions_of(rows)
-        table.append(lookup(rows, table.read(partitions), key, "left_anti"))
-    return partitions
-
-
 def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
@@ -32,5 +19,5 @@ def first_seen_in(
 ) -> DataFrame:
     """Record a batch's rows; return those that no earlier batch had, also when it is repeated."""
     stamped = with_batch_id(rows, batch_id).select(*table.columns)
-    recorded = table.read(append_unseen(table, stamped, key))
+    recorded = table.read(table.append_unseen(stamped, key))
     return recorded.where(F.col("batch_id") == batch_id).drop("batch_id")

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pendopo.analytics.weather import village_daily_weather
 from pendopo.layers.bronze import response_readings
-from pendopo.layers.current import newest_per_slot, slot_forecasts
+from pendopo.layers.current import SLOT_SORT_KEY, newest_per_slot, slot_forecasts
 from pendopo.layers.silver import distinct_readings
-from pendopo.operators.history import state_changes
+from pendopo.operators.history import versions
 from pendopo.schemas import (
     CURRENT_FORECASTS,
     DATASETS,
@@ -21,7 +21,7 @@ from pendopo.sources.scratch import cached
 from pendopo.sources.tables import by_week
 from pendopo.streaming.job import MergingJob, StreamingJob
 from pendopo.streaming.running import read_sink, to_parquet
-from pendopo.streaming.state import BATCH_ID, append_unseen, with_batch_id
+from pendopo.streaming.state import BATCH_ID, with_batch_id
 
 HEAVY_RAIN_MM = 10.0
 
@@ -48,7 +48,7 @@ class SilverWeather(MergingJob):
         return bronze.select(*READING_FIELDS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        append_unseen(self._readings, distinct_readings(batch), list(WEATHER))
+        self._readings.append_unseen(distinct_readings(batch), list(WEATHER))
 
     def read(self) -> DataFrame:
         return self._readings.read()
@@ -97,23 +97,23 @@ class RainAlerts(MergingJob):
         self._log = self._table("alerts", self._ALERT | BATCH_ID, by_week("local_datetime"))
 
     def prepare(self, bronze: DataFrame) -> DataFrame:
-        return slot_forecasts(bronze).select(*self._LOAD, "precipitation")
+        heavy = F.col("precipitation") >= self._heavy_from
+        alert = F.when(heavy, "raised").otherwise("cleared")
+        return slot_forecasts(bronze).withColumn("alert", alert).select(*self._ALERT)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        heavy = F.col("precipitation") >= self._heavy_from
-        loads = (
-            batch.dropna()
-            .groupBy(*self._LOAD)
-            .agg(F.max("precipitation").alias("precipitation"))
-            .withColumn("alert", F.when(heavy, "raised").otherwise("cleared"))
-        )
-        with cached(loads):
-            logged = self._log.read(self._log.partitions_of(loads))
-            earlier = logged.where(F.col("batch_id") < batch_id)
-            states = with_batch_id(loads, batch_id).unionByName(earlier)
-            changes = state_changes(states, SLOT_KEY, "ingested_at", "alert", initial="cleared")
+        with cached(batch):
+            logged = self._log.read(self._log.partitions_of(batch))
+            earlier = logged.where(F.col("batch_id") < batch_id).select(*self._ALERT)
+            states = batch.dropna().unionByName(earlier)
+            changes = (
+                versions(states, SLOT_SORT_KEY, "ingested_at", ["alert"], carry=["precipitation"])
+                .where((F.col("version_no") > 1) | (F.col("alert") == "raised"))
+                .withColumnRenamed("valid_from", "ingested_at")
+            )
             # Earlier alerts drop out, and so do those that an interrupted attempt has logged.
-            self._log.append(changes.join(logged, self._LOAD, "left_anti"))
+            unlogged = changes.join(logged, self._LOAD, "left_anti")
+            self._log.append(with_batch_id(unlogged, batch_id))
 
     def read(self) -> DataFrame:
         return self._log.read().select(*self._ALERT)

@@ -122,7 +122,8 @@ def _forecast_docs(random: Random, history: list[dict]) -> list[dict]:
         bodies.append(body(dict(zip(PLACE_FIELDS, random.choice(PLACES))), days))
     fetches = [(_load_time(random), text) for text in bodies + bodies[-3:]]
     for row in history[:40]:
-        place, reading = ({name: row[name] for name in part} for part in (PLACE_FIELDS, READING_FIELDS))
+        place = {name: row[name] for name in PLACE_FIELDS}
+        reading = {name: row[name] for name in READING_FIELDS}
         fetches.append((row["ingested_at"], body(place, [[reading]])))
     return [
         {"doc_id": number, "fetched_at": fetched_at, "body": text}
@@ -132,7 +133,8 @@ def _forecast_docs(random: Random, history: list[dict]) -> list[dict]:
 
 def _cells(random: Random) -> dict:
     arrival = random.choice(DAYS) + timedelta(
-        hours=random.choice([9, 26, 47]), seconds=300 * random.randrange(20) + random.choice([0, 0, 1])
+        hours=random.choice([9, 26, 47]),
+        seconds=300 * random.randrange(20) + random.choice([0, 0, 1]),
     )
     written = f"{arrival:%d/%m/%Y} {arrival.hour}:{arrival:%M:%S}"
     delay = timedelta(hours=random.choice([0, 1, 1, 3, 30, 900]))
@@ -177,7 +179,8 @@ def _landed_lines(random: Random) -> list[dict]:
     for sheet, names in [("Tamu", GUEST_CELLS), ("Undangan", INVITATION_CELLS), ("tamu", ["nama"])]:
         records = [_cells(random) for _ in range(50)]
         texts = [json.dumps({name: record[name] for name in names}) for record in records]
-        texts += [*BROKEN_JSON, *texts[:3], "{}", '{"Nama":"x","no meja":{"a":[[1]]},"nominal":5.50}']
+        texts += [*BROKEN_JSON, *texts[:3]]
+        texts += ["{}", '{"Nama":"x","no meja":{"a":[[1]]},"nominal":5.50}']
         lines += [(sheet, text) for text in texts]
     return [
         {"line_id": number, "sheet": sheet, "landed_at": _load_time(random), "line": text}

@@ -47,6 +47,7 @@ EXPECTED = {
     quality.forecast_document_audit: quality_sql.DOCUMENT_STATUSES,
     quality.guest_validation: quality_sql.GUEST_FAULTS,
     quality.forecast_validation: quality_sql.FORECAST_RULE_FAILURES,
+    quality.forecast_coverage_gaps: quality_sql.FORECAST_GAPS,
     quality.column_profile: quality_sql.COLUMN_PROFILE,
     quality.landing_audit: quality_sql.LANDING_AUDIT,
     quality.surrogate_key_audit: quality_sql.LOCATION_KEY_AUDIT,
@@ -68,12 +69,14 @@ EXPECTED = {
     analytics.arrival_curve: analytics_sql.ARRIVAL_CURVE,
     analytics.peak_arrival_window: analytics_sql.PEAK_ARRIVAL_WINDOWS,
     analytics.gift_amount_repair: analytics_sql.REPAIRED_GIFT_AMOUNTS,
+    analytics.corrected_gift_totals: analytics_sql.CORRECTED_GIFT_TOTALS,
     analytics.gift_calendar_rollup: analytics_sql.GIFT_CALENDAR_ROLLUP,
     analytics.gift_distribution: analytics_sql.GIFT_DISTRIBUTION,
     analytics.top_gift_addresses: analytics_sql.TOP_GIFT_ADDRESSES,
     analytics.returning_guests: analytics_sql.RETURNING_GUESTS,
     analytics.guest_circles: analytics_sql.GUEST_CIRCLES,
     analytics.daily_dashboard: analytics_sql.DAILY_DASHBOARD,
+    analytics.activity_calendar: analytics_sql.ACTIVITY_CALENDAR,
     analytics.village_daily_weather: analytics_sql.VILLAGE_DAILY_WEATHER,
     analytics.condition_ranking: analytics_sql.CONDITION_RANKING,
     analytics.regional_weather_rollup: analytics_sql.REGIONAL_WEATHER_ROLLUP,
@@ -81,6 +84,7 @@ EXPECTED = {
     analytics.forecast_drift_by_lead: analytics_sql.FORECAST_DRIFT,
     analytics.rain_spells: analytics_sql.RAIN_SPELLS,
     analytics.rain_areas: analytics_sql.RAIN_AREAS,
+    analytics.venue_matching: analytics_sql.VENUE_MATCHES,
     analytics.arrival_weather: analytics_sql.ARRIVAL_WEATHER,
     analytics.reception_eve_forecast: analytics_sql.EVE_FORECASTS,
     analytics.turnout_by_weather: analytics_sql.TURNOUT_BY_WEATHER,
