@@ -49,16 +49,11 @@ def compact_bronze_weather(lake: Lake) -> None:
     The compacted copy is written aside and checked before it takes the folder's place. The old
     folder is kept as `<root>/compactions/<number>/original`. After a stop, call it again.
     """
-    bronze = Location(lake.spark, lake.path(_DATASET))
     attempts = Location(lake.spark, f"{lake.root}/compactions")
     with lake.sole_writer():
-        number = max(map(int, attempts.names()), default=0)
-        # Bronze is missing if an attempt stopped between the two moves, with its draft checked.
-        if bronze.exists() or not number:
-            number += 1
-            _write_checked_draft(lake, f"{attempts.path}/{number}/draft")
-            bronze.move_to(attempts / f"{number}/original")
-        (attempts / f"{number}/draft").move_to(bronze)
+        attempt = f"{attempts.path}/{max(map(int, attempts.names()), default=0) + 1}"
+        _write_checked_draft(lake, f"{attempt}/draft")
+        lake.swap(_DATASET, f"{attempt}/draft", backup=f"{attempt}/original")
 
 
 def _write_checked_draft(lake: Lake, draft: str) -> None:

@@ -27,12 +27,15 @@ def examples(forecasts: DataFrame) -> DataFrame:
     return forecasts.groupBy(*VILLAGE_KEY).agg(*means).dropna(subset=list(PROFILE))
 
 
-def _standardised(scaling: Row) -> Column:
-    def scaled(name: str) -> Column:
-        mean, spread = scaling[name]
-        return (F.col(name) - mean) / spread if spread > _NOISE * abs(mean) else F.lit(0.0)
+def _varying(scaling: Row) -> dict[str, Row]:
+    """The mean and spread of the measures in which villages differ at all."""
+    moments = {name: scaling[name] for name in PROFILE} if scaling.villages else {}
+    return {name: of for name, of in moments.items() if of.spread > _NOISE * abs(of.mean)}
+
 
-    return as_features(F.array(*map(scaled, PROFILE)))
+def _standardised(scaling: Row) -> Column:
+    scaled = [(F.col(name) - mean) / spread for name, (mean, spread) in _varying(scaling).items()]
+    return as_features(F.array(*scaled))
 
 
 def train(profiles: DataFrame, path: str, clusters: int = 4, restarts: int = 4) -> None:
@@ -43,7 +46,7 @@ def train(profiles: DataFrame, path: str, clusters: int = 4, restarts: int = 4)
     ]
     summary = profiles.agg(F.count("*").alias("villages"), *moments)
     scaling = store(summary, f"{path}/scaling").first()
-    if not scaling.villages:
+    if not _varying(scaling):
         return
     # Seeding draws from each partition in order, so the layout is made to depend on the data alone.
     tasks = 2 + scaling.villages // _VILLAGES_PER_TASK
@@ -56,9 +59,9 @@ def train(profiles: DataFrame, path: str, clusters: int = 4, restarts: int = 4)
 
 
 def score(profiles: DataFrame, path: str) -> DataFrame:
-    """Add the `cluster` whose centre is nearest; null if the model was trained on no villages."""
+    """Add the `cluster` whose centre is nearest; always 0 if no two training villages differed."""
     scaling = read_parquet(profiles.sparkSession, f"{path}/scaling", _SCALING).first()
-    if not scaling.villages:
-        return profiles.withColumn("cluster", F.lit(None).cast("int"))
+    if not _varying(scaling):
+        return profiles.withColumn("cluster", F.lit(0))
     model = KMeansModel.load(f"{path}/centres").setPredictionCol("cluster")
     return model.transform(profiles.select("*", _standardised(scaling))).drop("features")

@@ -16,6 +16,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     join with a hash of the key gives each side that shuffle, and a number to sort by. Whether the
     table is small enough to be broadcast instead is left to Spark's own size check.
     """
+    row_types, table_types = ([dict(side.dtypes)[name] for name in on] for side in (rows, table))
+    if row_types != table_types:
+        raise TypeError(f"the keys {list(on)} are {row_types}, but {table_types} in the table")
+
     hashed_rows, hashed_table = (side.withColumn("_hash", F.hash(*on)) for side in (rows, table))
     in_table = {name: f"_table_{name}" for name in ("_hash", *on)}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in in_table.items()]

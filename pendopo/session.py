@@ -27,6 +27,11 @@ _SINGLE_MACHINE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.ui.showConsoleProgress": "false",
+    # Short tasks would otherwise spend much of their time on taking and clearing memory.
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
 }
 
 

@@ -1,9 +1,10 @@
 """The folder layout of a lake."""
 
 import hashlib
+import json
 import uuid
-from collections.abc import Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +37,12 @@ class Lake:
     root: str
     mounted: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    def sole_writer(self) -> AbstractContextManager[None]:
+    @contextmanager
+    def sole_writer(self) -> Iterator[None]:
         """Keep all other writers out, or raise `LeaseHeldError` if one is at work."""
-        return lease(self.spark, f"{self.root}/leases")
+        with lease(self.spark, f"{self.root}/leases"):
+            self._complete_swap()
+            yield
 
     def path(self, dataset: str) -> str:
         return f"{self.root}/{dataset.replace('_', '/', 1)}"
@@ -70,6 +74,16 @@ class Lake:
         write_parquet(rows.select(*DATASETS[dataset]), self.path(dataset))
         Location(self.spark, f"{self.path(dataset)}/{_VERSION_MARKER}").write_text(version)
 
+    def swap(self, dataset: str, draft: str, backup: str) -> None:
+        """Move a dataset's folder to `backup`, and the folder `draft` into its place.
+
+        The moves are noted first. If this stops between them, the next writer makes the second
+        before anything else, instead of taking the dataset for empty.
+        """
+        self._swap_note.write_text(json.dumps([draft, self.path(dataset)]))
+        Location(self.spark, self.path(dataset)).move_to(Location(self.spark, backup))
+        self._complete_swap()
+
     def version(self, dataset: str) -> str | None:
         """Text that changes whenever the dataset may have; None while it is missing or torn."""
         if dataset in self.mounted:
@@ -84,3 +98,14 @@ class Lake:
         if torn or not folder.exists():
             return None
         return f"before load {next_load}, {'with' if has_history else 'without'} history"
+
+    @property
+    def _swap_note(self) -> Location:
+        return Location(self.spark, f"{self.root}/_SWAP")
+
+    def _complete_swap(self) -> None:
+        if note := self._swap_note.read_text():
+            draft, target = (Location(self.spark, path) for path in json.loads(note))
+            if not target.exists():
+                draft.move_to(target)
+            self._swap_note.write_text("")

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from pendopo.session import local_session
 from pendopo.sources.inputs import Inputs
-from tests import awkward
+from tests import awkward, season
 from tests.support import write_tables
 
 
@@ -45,6 +45,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def season_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("season"), **season.tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,16 +1,18 @@
 """Helpers for building small tables and comparing results."""
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from pendopo.concurrency import run_together
 from pendopo.schemas import INPUTS, Columns, ddl
 
 _ARROW_TYPES = {
@@ -78,6 +80,28 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def expected_by(sql: str, data_dir: str) -> list[tuple]:
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def results_on(spark: SparkSession, query: Callable, *data_dirs: str) -> list[list[Row]]:
+    """The rows of a query on each of several folders, computed side by side."""
+
+    def rows_on(data_dir: str) -> list[Row]:
+        return query(spark, data_dir).collect()
+
+    return run_together(spark, *[partial(rows_on, data_dir) for data_dir in data_dirs])
+
+
+def grouped(pairs: Iterable[tuple]) -> dict[object, list]:
+    """The values of (key, value) pairs by key."""
+    groups = defaultdict(list)
+    for key, value in pairs:
+        groups[key].append(value)
+    return dict(groups)
+
+
 def files_under(folder: Path | str) -> dict[Path, int]:
     """The data files of a folder, with the times at which they were written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
@@ -98,7 +122,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:
