@@ -6,7 +6,7 @@ of evidence, and each connected group is a person:
 * a name one slip of the finger away from a better attested one at the same address, unless some
   reception invited the two separately, which makes them relatives;
 * the same name on an invitation and in the guest book under its code, whatever the addresses;
-* a name without an address that is known at exactly one address.
+* a name without an address that is known at exactly one address, if need be with a slip.
 
 A shared code alone links nobody, so stand-ins and companions stay themselves. A shared name alone
 doesn't either, so namesakes at different addresses stay apart.
@@ -24,6 +24,7 @@ from pendopo.layers.current import PERSON, latest_deliveries
 from pendopo.operators.components import with_component
 from pendopo.operators.joins import lookup
 from pendopo.operators.projection import with_costly_columns
+from pendopo.operators.ranking import greatest_per_key
 from pendopo.schemas import GUEST_SHEET, INVITATION_SHEET
 from pendopo.sources.scratch import materialize
 
@@ -31,11 +32,13 @@ from pendopo.sources.scratch import materialize
 TITLES = "bapak bpk bp pak ibu bu sdr sdri h hj haji hajjah dr dra drs ir prof".split()
 # What is written instead of a name by those who give anonymously.
 PLACEHOLDER_NAMES = ["tanpa nama", "hamba allah", "anonim", "nn"]
+# Words that end a name and begin a mention of companions: "together with", "and family".
+COMPANION_WORDS = ["beserta", "sekeluarga"]
 # Words of an address that only say what kind of place follows.
 PLACE_KINDS = "dusun dsn desa ds jalan jln jl".split()
 
 _ACCENTED, _PLAIN = "àáâäèéêëìíîïòóôöùúûüñç'’", "aaaaeeeeiiiioooouuuunc"
-_NICKNAME_OR_COMPANIONS = r"\([^()]*+\)|\bbeserta\b(?s:.*)"
+_NICKNAME_OR_COMPANIONS = rf"\([^()]*+\)|\b(?:{'|'.join(COMPANION_WORDS)})\b(?s:.*)"
 _DIRECTIONS = r",\s*+lewat\b(?s:.*)"
 _SEPARATORS = r"[^\p{L}\p{N}]++"
 
@@ -68,10 +71,11 @@ def resolve_identities(invitation_rows: DataFrame, guest_rows: DataFrame) -> Dat
     )
     named = mentions.dropna(subset=["node"])
     spellings = materialize(named.groupBy("node", *PERSON).agg(F.count("*").alias("uses")))
+    addressed = spellings.dropna(subset=["alamat"])
     links = [
-        _typo_links(spellings, named),
+        _typo_links(addressed, named),
         _invitation_links(named),
-        _sole_address_links(spellings),
+        _sole_address_links(spellings.where(F.isnull("alamat")), addressed),
     ]
     members = with_component(spellings, reduce(DataFrame.union, links))
 
@@ -103,26 +107,35 @@ def _mentions(landed: DataFrame, sheet: str) -> DataFrame:
     return rows.withColumn("node", F.when(F.isnotnull("nama"), node))
 
 
-def _typo_links(spellings: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Two names are a slip apart if dropping at most one letter from each makes them equal.
+def _remainders(spellings: DataFrame) -> DataFrame:
+    """List each spelling under the hash of its `whole` name, and of the name less each letter.
 
-    Each such remainder keeps only its best attested name, so a spelling gets at most one link.
+    Two names are a slip apart if they share such a `remainder`. A lower `rank` is better attested.
     """
     name = F.col("nama")
     remainders = F.transform(
         F.sequence(F.lit(1), F.length(name) + 1),
         lambda place: F.xxhash64(F.overlay(name, F.lit(""), place, 1)),
     )
-    key = ["alamat", "remainder"]
-    variants = spellings.select("*", F.explode(F.array_distinct(remainders)).alias("remainder"))
+    return spellings.withColumn("remainder", F.explode(F.array_distinct(remainders))).select(
+        "remainder",
+        (F.col("remainder") == F.xxhash64(name)).alias("whole"),
+        F.xxhash64("alamat").alias("address"),
+        F.struct(-F.col("uses"), "node").alias("rank"),
+    )
+
+
+def _typo_links(addressed: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each remainder keeps only its best attested name, so a spelling gets at most one link."""
+    key, remainders = ["remainder", "address"], _remainders(addressed)
     shared = (
-        variants.groupBy(*key)
-        .agg(F.min(F.struct(-F.col("uses"), "nama", "node")).alias("best"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
+        remainders.groupBy(*key)
+        .agg(F.min("rank").alias("best"), F.count("*").alias("spellings"))
+        .where(F.col("spellings") > 1)
     )
     links = (
-        lookup(variants, shared, key, "inner")
-        .groupBy(F.col("node").alias("dst"))
+        lookup(remainders, shared, key, "inner")
+        .groupBy(F.col("rank.node").alias("dst"))
         .agg(F.min("best")["node"].alias("src"))
         .where(F.col("src") != F.col("dst"))
     )
@@ -154,12 +167,24 @@ def _invitation_links(mentions: DataFrame) -> DataFrame:
     return matched.where(F.col("src") != F.col("node")).select("src", F.col("node").alias("dst"))
 
 
-def _sole_address_links(spellings: DataFrame) -> DataFrame:
-    unmistakable = (
-        spellings.dropna(subset=["alamat"])
-        .groupBy("nama")
-        .agg(F.min("node").alias("src"), F.count("*").alias("addresses"))
-        .where(F.col("addresses") == 1)
+def _sole_address_links(unaddressed: DataFrame, addressed: DataFrame) -> DataFrame:
+    """Names a slip away are considered only if the name itself is known nowhere."""
+    wanted = _remainders(unaddressed).withColumnRenamed("whole", "wanted_whole")
+    asked_for = materialize(wanted.select("remainder").distinct())
+    known = (
+        lookup(_remainders(addressed), asked_for, ["remainder"], "left_semi")
+        .groupBy("remainder", "whole")
+        .agg(
+            F.min("rank").alias("best"),
+            F.min("address").alias("first_address"),
+            F.max("address").alias("last_address"),
+        )
+    )
+    exact = F.col("whole") & F.col("wanted_whole")
+    one_address = F.min("first_address") == F.max("last_address")
+    matches = (
+        lookup(wanted, known, ["remainder"], "inner")
+        .groupBy(F.col("rank.node").alias("dst"), exact.alias("exact"))
+        .agg(F.min("best")["node"].alias("src"), one_address.alias("one_address"))
     )
-    matched = lookup(spellings.where(F.isnull("alamat")), unmistakable, ["nama"], "inner")
-    return matched.select("src", F.col("node").alias("dst"))
+    return greatest_per_key(matches, ["dst"], ["exact"]).where("one_address").select("src", "dst")

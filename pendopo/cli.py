@@ -18,7 +18,7 @@ from pendopo.plans import chains
 from pendopo.plans import queries as lake_queries
 from pendopo.plans.catalog import TABLES, declare_schema
 from pendopo.plans.jobs import JOBS
-from pendopo.plans.live import GoldPublisher
+from pendopo.plans.live import GoldPublisher, latest_version
 from pendopo.plans.refresh import IncompleteInputError
 from pendopo.quality import queries as quality_queries
 from pendopo.schemas import INPUTS
@@ -107,6 +107,14 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     _run(spark, GoldPublisher(spark, options.folder, folders, options.village).writers(), options)
 
 
+def _read_published(spark: SparkSession, options: Namespace) -> None:
+    """Run a statement on the newest complete version of gold that `publish` has made."""
+    version = latest_version(spark, options.folder)
+    if version is None:
+        raise SystemExit(f"nothing has been published in {options.folder}")
+    _deliver(version.open_session().sql(options.statement), options)
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from folders in which files keep arriving."""
     job, kinds = STREAMS[options.name]
@@ -199,6 +207,7 @@ def _parser() -> ArgumentParser:
     command("sql", _sql, lake, *delivery).add_argument("statement")
     command("compact", _compact, lake)
     command("publish", _publish, inputs, folder, village, *timing)
+    command("read", _read_published, folder, *delivery).add_argument("statement")
     stream = command("stream", _stream, folder, *timing)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--source", action="append", required=True, help="folder to watch")

@@ -7,7 +7,7 @@ from pendopo.layers.current import SLOT_SORT_KEY, current_forecasts, slot_foreca
 from pendopo.operators.history import versions
 from pendopo.schemas import CURRENT_FORECASTS, FORECAST_VALUES, SLOT_KEY, count_columns
 from pendopo.sources.filesystem import Location
-from pendopo.sources.tables import PartitionedTable, by_week
+from pendopo.sources.tables import WeeklyTable
 
 _FIRST_LOAD = 0
 _LOAD_STAMPS = count_columns(["inserted_by", "changed_by"])
@@ -24,7 +24,7 @@ class ForecastTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         columns = {**CURRENT_FORECASTS, **_LOAD_STAMPS}
-        self._table = PartitionedTable(spark, path, columns, by_week("local_datetime"))
+        self._table = WeeklyTable(spark, path, columns, SLOT_KEY, "local_datetime")
         self._last_load = Location(spark, f"{path}.last_load")
 
     def exists(self) -> bool:

@@ -1,18 +1,21 @@
 """Change capture for sheets: the edits and deletions that a row cursor never sees."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pendopo.defaults import RUN_TIME
+from pendopo.functions.clock import wall_clock
 from pendopo.functions.flags import names_that_hold
 from pendopo.functions.text import null_as_empty
 from pendopo.layers.current import latest_deliveries
 from pendopo.operators.joins import lookup
-from pendopo.schemas import SHEET_CELLS, SHEET_ROW, text_columns
+from pendopo.schemas import SHEET_CELLS, SHEET_ROW, TIME, text_columns
 from pendopo.sources.files import store
 from pendopo.sources.loads import LoadFolder
-from pendopo.sources.tables import PartitionedTable, by_workbook
+from pendopo.sources.tables import WeeklyTable
 
 _KEY = list(SHEET_ROW)
 
@@ -43,8 +46,8 @@ class SheetMirror:
 
     def __init__(self, spark: SparkSession, folder: str, sheet: str) -> None:
         self._cells = SHEET_CELLS[sheet]
-        columns = SHEET_ROW | text_columns(self._cells)
-        self._table = PartitionedTable(spark, f"{folder}/rows", columns, by_workbook())
+        columns = {**SHEET_ROW, **text_columns(self._cells), "landed_at": TIME}
+        self._table = WeeklyTable(spark, f"{folder}/rows", columns, _KEY, "landed_at")
         self.change_log = LoadFolder(spark, f"{folder}/changes")
 
     def exists(self) -> bool:
@@ -54,14 +57,15 @@ class SheetMirror:
         """Start from the latest delivery of every landed row."""
         self._table.replace(latest_deliveries(landed_rows))
 
-    def sync(self, live: DataFrame) -> DataFrame:
-        """Log the differences from the live sheet, apply them, and return them.
+    def sync(self, live: DataFrame, run_time: datetime = RUN_TIME) -> DataFrame:
+        """Log the differences from the live sheet, apply them as of `run_time`, and return them.
 
         The log comes first, so a change that a stop kept from being applied is logged again.
         """
         self._table.recover()
         found = sheet_changes(live, self._table.read(), self._cells)
-        changes = store(found, self.change_log.load_path(self.change_log.next_load()))
+        stamped = found.withColumn("landed_at", wall_clock(run_time))
+        changes = store(stamped, self.change_log.load_path(self.change_log.next_load()))
         self._table.merge(changes, _apply)
         return changes
 

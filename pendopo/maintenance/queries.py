@@ -4,17 +4,19 @@ Each keeps its table in `folder`: the first call starts it from the landed histo
 applies the changes. Without a folder, the table lies in scratch space until the application ends.
 """
 
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pendopo.concurrency import run_together
+from pendopo.defaults import RUN_TIME
 from pendopo.layers.bronze import response_readings
 from pendopo.maintenance import backfill, compaction
 from pendopo.maintenance.forecasts import ForecastTable, revision_history
 from pendopo.maintenance.mirrors import SheetMirror
-from pendopo.maintenance.registers import GuestRegister, InvitationRegister
+from pendopo.maintenance.registers import GuestRegister, InvitationRegister, Register
 from pendopo.maintenance.villages import VillageDimension
 from pendopo.operators.slicing import time_slice
 from pendopo.plans.migration import import_weather_history
@@ -62,9 +64,7 @@ def village_dimension_upsert(
     return dimension.read()
 
 
-def _merge_in_loads(
-    register: GuestRegister | InvitationRegister, rows: DataFrame, loads: int
-) -> DataFrame:
+def _merge_in_loads(register: Register, rows: DataFrame, loads: int) -> DataFrame:
     landed_in = time_slice(rows, "landed_at", loads)
     for load in range(loads):
         register.merge(rows.where(landed_in == load))
@@ -87,7 +87,9 @@ def invitation_upsert(
     return _merge_in_loads(register, Inputs(spark, data_dir).invitation_rows, loads)
 
 
-def sheet_change_sync(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def sheet_change_sync(
+    spark: SparkSession, data_dir: str, folder: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """The inserts, updates and deletes that bring the landed rows in line with the live sheets."""
     inputs, mirrors = Inputs(spark, data_dir), output_path(spark, folder, "mirrors")
 
@@ -95,7 +97,7 @@ def sheet_change_sync(spark: SparkSession, data_dir: str, folder: str | None = N
         mirror = SheetMirror(spark, f"{mirrors}/{sheet}", sheet)
         if not mirror.exists():
             mirror.rebuild(inputs.landed_rows(sheet))
-        return mirror.sync(inputs.live_sheet(sheet)).select(
+        return mirror.sync(inputs.live_sheet(sheet), run_time).select(
             "book_id", F.lit(sheet).alias("sheet"), "row_no", "change_type", "changed_columns"
         )
 

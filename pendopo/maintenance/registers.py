@@ -4,7 +4,7 @@ A correction is a later sheet row with the same code, and a replay is a later de
 sheet row. The highest row wins, and its latest delivery. Merges can be repeated and reordered.
 """
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,93 +13,96 @@ from pyspark.sql import functions as F
 from pendopo.concurrency import run_together
 from pendopo.functions.text import is_blank
 from pendopo.layers.silver import clean_guests, clean_invitations
-from pendopo.schemas import GUESTS, INPUTS, INVITATIONS, SHEET_ROW, TIME, without
-from pendopo.sources.tables import PartitionedTable, by_sheet_row, by_workbook
+from pendopo.schemas import GUESTS, INPUTS, INVITATIONS, SHEET_ROW, TIME, Columns, without
+from pendopo.sources.tables import WeeklyTable
 
-_DELIVERY = {**SHEET_ROW, "landed_at": TIME, "first_landed_at": TIME}
-_GUEST_KEY = ["book_id", "kode_tamu"]
-_GUEST = {
-    "book_id": "bigint",
-    "kode_tamu": "string",
-    "row_no": "bigint",
-    **without(GUESTS, "kode_tamu"),
-    "entries": "bigint",
-    "first_landed_at": TIME,
-}
+_DELIVERY = {**SHEET_ROW, "landed_at": TIME}
+_FIRST_LANDING = {"first_landed_at": TIME}
 
 
-def _winners(deliveries: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
-    """Per key, the winning delivery and the time at which the key first landed."""
-    order = [name for name in ("row_no", "landed_at") if name not in keys]
-    cells = [name for name in deliveries.columns if name not in (*keys, *_DELIVERY)]
-    winner = F.max(F.struct(*order, *cells)).alias("winner")
-    first = F.min("first_landed_at").alias("first_landed_at")
-    return deliveries.groupBy(*keys).agg(winner, first, *further).select("*", "winner.*")
+class Register(ABC):
+    """One row per workbook and code. Rows without a code go, raw, to the table `set_aside`."""
 
+    def __init__(self, spark: SparkSession, folder: str, landed: Columns, code: str) -> None:
+        self._code = code
+        self._key = ["book_id", code]
+        self._cells = list(without(landed, *_DELIVERY, code))
+        self.set_aside = WeeklyTable(
+            spark, f"{folder}/set_aside", landed, list(_DELIVERY), "landed_at"
+        )
 
-def _coded(rows: DataFrame, code: str) -> DataFrame:
-    return rows.where(~is_blank(code)).withColumn("first_landed_at", F.col("landed_at"))
-
+    def merge(self, landed_rows: DataFrame) -> None:
+        """Take in a load."""
+        uncoded = is_blank(self._code)
+        coded = landed_rows.where(~uncoded).withColumn("first_landed_at", F.col("landed_at"))
+        run_together(
+            landed_rows.sparkSession,
+            partial(self._upsert, coded),
+            partial(self.set_aside.append_unseen, landed_rows.where(uncoded)),
+        )
 
-def _side_table(spark: SparkSession, folder: str, source: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{folder}/set_aside", INPUTS[source], by_sheet_row())
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The cleaned winning row of every code."""
 
+    @abstractmethod
+    def _upsert(self, deliveries: DataFrame) -> None: ...
 
-def _set_aside(rows: DataFrame, code: str, table: PartitionedTable) -> None:
-    table.append_unseen(rows.where(is_blank(code)), [*SHEET_ROW, "landed_at"])
+    def _winners(self, deliveries: DataFrame, *further: Column) -> DataFrame:
+        """Per code, the winning delivery and the time at which the code first landed."""
+        winner = F.max(F.struct("row_no", "landed_at", *self._cells)).alias("winner")
+        first = F.min("first_landed_at").alias("first_landed_at")
+        return deliveries.groupBy(*self._key).agg(winner, first, *further).select("*", "winner.*")
 
 
-class GuestRegister:
-    """One row per workbook and guest code. Rows without a code go, raw, to `set_aside`.
+class GuestRegister(Register):
+    """The register of guest codes, each with its number of `entries` in the guest book.
 
     Counting a code's sheet rows across replays takes a record of those already seen. It is a table
     of its own rather than a list per code, since one placeholder code may have very many rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        shelves = by_workbook()
-        self._entries = PartitionedTable(spark, f"{folder}/entries", _DELIVERY | GUESTS, shelves)
-        self._guests = PartitionedTable(spark, f"{folder}/guests", _GUEST, shelves)
-        self.set_aside = _side_table(spark, folder, "guest_rows")
-
-    def merge(self, guest_rows: DataFrame) -> None:
-        run_together(
-            guest_rows.sparkSession,
-            partial(self._upsert, clean_guests(_coded(guest_rows, "kode_tamu"))),
-            partial(_set_aside, guest_rows, "kode_tamu", self.set_aside),
-        )
+        super().__init__(spark, folder, INPUTS["guest_rows"], "kode_tamu")
+        guest = {**_DELIVERY, **GUESTS, "entries": "bigint", **_FIRST_LANDING}
+        entry, entry_key = {**_DELIVERY, "kode_tamu": "string"}, [*self._key, "row_no"]
+        self._guests = WeeklyTable(spark, f"{folder}/guests", guest, self._key, "landed_at")
+        self._entries = WeeklyTable(spark, f"{folder}/entries", entry, entry_key, "landed_at")
 
     def read(self) -> DataFrame:
-        return self._guests.read()
+        return self._guests.read().select(
+            *self._key, "row_no", *self._cells, "entries", "first_landed_at"
+        )
 
     def _upsert(self, deliveries: DataFrame) -> None:
-        entries = self._entries.upsert(deliveries, partial(_winners, keys=[*_GUEST_KEY, "row_no"]))
-        guests = _winners(entries, _GUEST_KEY, F.count("*").alias("entries"))
-        self._guests.replace_partitions(guests)
+        guests = clean_guests(deliveries)
+        self._entries.append_unseen(
+            guests.groupBy(*self._entries.key).agg(F.min("landed_at").alias("landed_at"))
+        )
+        entries = self._entries.matching(guests, self._key).groupBy(*self._key)
+        counts = entries.agg(F.count("*").alias("entries"))
+        self._guests.upsert(
+            guests.unionByName(counts, allowMissingColumns=True),
+            lambda rows: self._winners(rows, F.max("entries").alias("entries")),
+        )
 
 
-class InvitationRegister:
-    """One row per workbook and invitation code. Rows without a code go, raw, to `set_aside`."""
+class InvitationRegister(Register):
+    """The register of invitation codes, with stamps that don't move with every refresh."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        columns = _DELIVERY | INVITATIONS
-        self._table = PartitionedTable(spark, f"{folder}/invitations", columns, by_workbook())
-        self.set_aside = _side_table(spark, folder, "invitation_rows")
-
-    def merge(self, invitation_rows: DataFrame) -> None:
-        deliveries = clean_invitations(_coded(invitation_rows, "kode_undangan"))
-        one_per_code = partial(_winners, keys=["book_id", "kode_undangan"])
-        run_together(
-            invitation_rows.sparkSession,
-            partial(self._table.upsert, deliveries, one_per_code),
-            partial(_set_aside, invitation_rows, "kode_undangan", self.set_aside),
-        )
+        super().__init__(spark, folder, INPUTS["invitation_rows"], "kode_undangan")
+        columns = {**_DELIVERY, **INVITATIONS, **_FIRST_LANDING}
+        self._table = WeeklyTable(spark, f"{folder}/invitations", columns, self._key, "landed_at")
 
     def read(self) -> DataFrame:
         """`created_at` is when the code first landed, `updated_at` when its winning row did."""
         return self._table.read().select(
-            "book_id",
-            *INVITATIONS,
+            *self._key,
+            *self._cells,
             F.col("first_landed_at").alias("created_at"),
             F.col("landed_at").alias("updated_at"),
         )
+
+    def _upsert(self, deliveries: DataFrame) -> None:
+        self._table.upsert(clean_invitations(deliveries), self._winners)

@@ -9,7 +9,7 @@ from pendopo.layers.current import names_a_village
 from pendopo.layers.silver import village_names
 from pendopo.operators.projection import with_costly_columns
 from pendopo.schemas import AUDIT_STAMPS, PLACE_FIELDS, TIME, VILLAGE_KEY, text_columns
-from pendopo.sources.tables import PartitionedTable, by_hash
+from pendopo.sources.tables import WeeklyTable
 
 # Attributes of a village, and the bronze columns that they come from.
 _ATTRIBUTES = {"longitude": "lon", "latitude": "lat", "timezone": "timezone"}
@@ -26,8 +26,8 @@ _STORED = {
 class VillageDimension:
     """One stored row per village, with when it was first and last seen."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8) -> None:
-        self._table = PartitionedTable(spark, path, _STORED, by_hash("village_id", buckets))
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = WeeklyTable(spark, path, _STORED, ["village_id"], "updated_at")
 
     def exists(self) -> bool:
         return self._table.exists()

@@ -8,7 +8,7 @@ one manifest and so sees all tables as of the same moment.
 import json
 from collections import deque
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pendopo.defaults import VILLAGE
+from pendopo.plans.catalog import TABLES
 from pendopo.plans.jobs import GOLD, JOBS, Run
 from pendopo.plans.refresh import build, jobs_for
 from pendopo.schemas import DATASETS
@@ -44,6 +45,13 @@ class GoldVersion:
         }
         return Lake(self.spark, self.root, mounted=datasets)
 
+    def open_session(self) -> SparkSession:
+        """A session of its own, in which each gold table's name is a view of this version."""
+        lake = replace(self, spark=self.spark.newSession()).as_lake()
+        for name, dataset in TABLES["gold"].items():
+            lake.register_view(dataset, name)
+        return lake.spark
+
 
 def _build_path(root: str, number: int) -> str:
     return f"{root}/builds/{number:09d}"

@@ -1,6 +1,7 @@
 """Parquet and JSON-lines folders, always read with a declared schema."""
 
 import secrets
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
@@ -31,6 +32,11 @@ def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return _with_subfolders(spark).schema(ddl(columns)).parquet(path)
 
 
+def read_folders(spark: SparkSession, paths: Iterable[str], columns: Columns) -> DataFrame:
+    """The Parquet files of any number of folders, none included."""
+    return spark.read.schema(ddl(columns)).parquet(*sorted(paths))
+
+
 def read_partitioned(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """A Parquet folder with `column=value` subfolders, which filters on that column prune."""
     return spark.read.schema(ddl(columns)).parquet(path).select(*columns)

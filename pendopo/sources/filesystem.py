@@ -32,6 +32,11 @@ class Location:
         """Seconds since the Unix epoch."""
         return self._fs.getFileStatus(self._path).getModificationTime() / 1000
 
+    def files_and_bytes(self) -> tuple[int, int]:
+        """How many files lie under this folder, and their total size."""
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self) -> None:
         if not self.exists():
             self._fs.mkdirs(self._path)

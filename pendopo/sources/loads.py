@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pendopo.schemas import Columns, ddl
-from pendopo.sources.files import is_complete, read_parquet
+from pendopo.schemas import Columns
+from pendopo.sources.files import is_complete, read_folders, read_parquet
 from pendopo.sources.filesystem import Location
 
 # Load 0 is kept for imported history; appends count from 1.
@@ -61,4 +61,4 @@ class LoadFolder:
     def read_since(self, first_load: int, columns: Columns) -> DataFrame:
         """The Parquet rows of the finished loads from the given one on."""
         paths = [self.load_path(number) for number in range(first_load, self.next_load())]
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
+        return read_folders(self.spark, paths, columns)

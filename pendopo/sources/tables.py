@@ -1,155 +1,165 @@
-"""Keyed Parquet tables in which a change rewrites only the partitions that it touches."""
+"""Keyed Parquet tables in which a change rewrites only the weeks that it touches.
+
+Changes cluster in time: forecasts are revised for the coming days, and sheet rows are replayed or
+corrected soon after they land. They don't cluster by workbook or village, so buckets of keys would
+all be touched by every load.
+"""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pendopo.functions.clock import week_start
-from pendopo.functions.numbers import quotient
 from pendopo.operators.joins import lookup
 from pendopo.schemas import Columns
 from pendopo.sources.files import (
     is_complete,
+    read_folders,
     read_parquet,
-    read_partitioned,
+    store,
     write_parquet,
     write_partitioned,
 )
 from pendopo.sources.filesystem import Location
 from pendopo.sources.scratch import cached
 
-# Takes the stored rows of some partitions and the changes to them; gives their new content.
+# Takes the stored rows of some weeks and the changes to them; gives those weeks' new content.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-BOOKS_PER_SHELF = 1024
-ROWS_PER_STRETCH = 1_000_000
-MAX_SHELVES = 4096
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """A partition column, computed from key columns, that has a bounded number of values."""
-
-    name: str
-    kind: str
-    value: Column
-
-
-def by_week(time: str) -> Partitioning:
-    """For tables whose changes cluster in time, as forecasts for the coming days do."""
-    return Partitioning("week", "date", week_start(F.col(time)))
-
-
-def by_hash(key: str, buckets: int) -> Partitioning:
-    return Partitioning("bucket", "int", F.pmod(F.hash(key), F.lit(buckets)))
+# A week is worth compacting from this many files on, if they are this small on average.
+MANY_FILES = 32
+SMALL_FILE_BYTES = 4 * 2**20
 
-
-def _shelves(*ranges: Column) -> Partitioning:
-    return Partitioning("shelf", "int", F.pmod(F.hash(*ranges), F.lit(MAX_SHELVES)))
-
-
-def by_workbook(books: int = BOOKS_PER_SHELF) -> Partitioning:
-    """Shelves of neighbouring workbooks, so that shelves of closed ones are left alone."""
-    return _shelves(quotient(F.col("book_id"), books))
-
-
-def by_sheet_row(books: int = BOOKS_PER_SHELF, rows: int = ROWS_PER_STRETCH) -> Partitioning:
-    """Shelves that cut long sheets too: a hall in use for years has only its end rewritten."""
-    return _shelves(quotient(F.col("book_id"), books), quotient(F.col("row_no"), rows))
+# How Spark spells a null value in the name of a partition's folder.
+_NO_WEEK = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class PartitionedTable:
-    """A plain partitioned Parquet folder that any engine can read. One writer at a time."""
+class WeeklyTable:
+    """A plain Parquet folder, partitioned by the week of `time`. One writer at a time.
+
+    If `time` is part of the `key`, a change says itself which week it touches. If it isn't, the
+    key columns of the stored weeks are searched, and a row whose time changes moves to its new
+    week. Weeks are passed around as the names of their folders.
+    """
 
     spark: SparkSession
     path: str
     columns: Columns
-    partitioning: Partitioning
+    key: Sequence[str]
+    time: str
 
     def exists(self) -> bool:
         """Whether the table's first rows have been written to their end."""
         return is_complete(self.spark, self.path)
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """All rows, or just those of the given partitions."""
-        Location(self.spark, self.path).make_folder()
-        name, kind = self.partitioning.name, self.partitioning.kind
-        rows = read_partitioned(self.spark, self.path, {**self.columns, name: kind})
-        if partitions is not None:
-            named = F.col(name).isin([value for value in partitions if value is not None])
-            rows = rows.where((named | F.isnull(name)) if None in partitions else named)
-        return rows.select(*self.columns)
-
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The values of the partition column among some rows."""
-        return [value for (value,) in rows.select(self.partitioning.value).distinct().collect()]
+    def weeks(self) -> set[str]:
+        names = Location(self.spark, self.path).names()
+        return {name for name in names if name.startswith("week=")}
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, mode="append")
+    def weeks_of(self, *tables: DataFrame) -> set[str]:
+        """The weeks that some rows fall into."""
+        mondays = reduce(DataFrame.union, [rows.select(self._week) for rows in tables])
+        return {f"week={monday or _NO_WEEK}" for (monday,) in mondays.distinct().collect()}
 
-    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> list:
-        """Append the rows whose `key` the table lacks, which is safe to repeat.
+    def read(self, weeks: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the given weeks, in which case no other's files are listed."""
+        chosen = self.weeks() if weeks is None else self.weeks().intersection(weeks)
+        return read_folders(self.spark, [f"{self.path}/{name}" for name in chosen], self.columns)
 
-        Only the partitions that the rows fall into are searched; they are returned.
-        """
-        with cached(rows):
-            partitions = self.partitions_of(rows)
-            self.append(lookup(rows, self.read(partitions), key, "left_anti"))
-        return partitions
+    def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows that share their key, or the given columns, with one of the rows."""
+        on = on or self.key
+        return lookup(self.read(), rows.select(*on).distinct(), on, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self.recover()
         self._write(rows)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall into. They mustn't be read from this table."""
+    def replace_weeks(self, rows: DataFrame) -> None:
+        """Replace the weeks that the rows fall into. They mustn't be read from this table."""
         self._write(rows, keep_others=True)
 
-    def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> list:
-        """Fold changes into the partitions that they fall into, and return those partitions.
+    def append(self, rows: DataFrame) -> None:
+        self.recover()
+        self._write(rows, mode="append")
 
-        Overwriting a partition isn't atomic, so the new content is first saved beside the table.
-        A merge that stops midway is completed from that copy by the next one.
+    def append_unseen(self, rows: DataFrame) -> set[str]:
+        """Append the rows whose key is new, which is safe to repeat; return the rows' weeks."""
+        self.recover()
+        with cached(rows):
+            weeks = self.weeks_of(rows)
+            seen = self.matching(rows) if self._needs_search() else self.read(weeks)
+            self.append(lookup(rows, seen, self.key, "left_anti"))
+        return weeks
+
+    def upsert(self, changes: DataFrame, one_per_key: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """`merge` for an idempotent function that reduces rows to one per key."""
+        self.recover()
+        if not self.weeks():
+            # An empty table has nothing to lose, so its first rows need no saved copy.
+            self.append(one_per_key(changes))
+            return self.weeks()
+        return self.merge(changes, lambda stored, new: one_per_key(stored.unionByName(new)))
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Combine,
+        batch_id: int | None = None,
+        affected: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> set[str]:
+        """Fold changes into the weeks that they touch, and return those weeks.
+
+        Overwriting a week isn't atomic, so the new content is first saved beside the table. A merge
+        that stops midway is completed from that copy by the next write.
 
         If `combine` isn't idempotent, pass an increasing `batch_id`: a repeated one is skipped.
-        `combine` may delete rows, but not every row of a partition.
+        `affected` finds the stored rows that changes may alter, if not those with the same key.
         """
         merged_up_to = self.recover()
         with cached(changes):
-            touched = self.partitions_of(changes)
+            replaced = [(affected or self.matching)(changes)] if self._needs_search() else []
+            touched = self.weeks_of(changes, *replaced)
             if touched and (batch_id is None or batch_id > merged_up_to):
                 merged = combine(self.read(touched), changes)
-                write_parquet(merged.select(*self.columns), self._staged_rows)
-                self._save_state(merged_up_to if batch_id is None else batch_id, pending=True)
+                self._stage(merged, touched, merged_up_to if batch_id is None else batch_id)
         self.recover()
         return touched
 
-    def upsert(self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """`merge` for an idempotent function that reduces rows to one per key.
+    def compact(self, many_files: int = MANY_FILES) -> None:
+        """Rewrite the weeks that appends have left in many small files."""
 
-        Returned is the new content of the partitions that were touched.
-        """
-        self.recover()
-        if not Location(self.spark, self.path).names():
-            # An empty table has nothing to lose, so its first rows need no saved copy.
-            self.append(reduce(changes))
-            return self.read()
-        return self.read(self.merge(changes, lambda stored, new: reduce(stored.unionByName(new))))
+        def is_scattered(week: str) -> bool:
+            files, size = Location(self.spark, f"{self.path}/{week}").files_and_bytes()
+            return files >= many_files and size < files * SMALL_FILE_BYTES
+
+        merged_up_to = self.recover()
+        if scattered := set(filter(is_scattered, self.weeks())):
+            self._stage(self.read(scattered), scattered, merged_up_to)
+            self.recover()
 
     def recover(self) -> int:
-        """Complete a merge whose rows are staged, if there is one; return the last batch merged."""
+        """Complete a rewrite whose rows are staged, if any; return the last batch merged."""
         saved = self._state_file.read_text()
-        state = json.loads(saved) if saved else {"batch_id": -1, "pending": False}
-        if state["pending"]:
-            self.replace_partitions(read_parquet(self.spark, self._staged_rows, self.columns))
-            self._save_state(state["batch_id"], pending=False)
+        state = json.loads(saved) if saved else {"batch_id": -1, "staged": False}
+        if state["staged"]:
+            staged = read_parquet(self.spark, self._staged_rows, self.columns)
+            self.replace_weeks(staged)
+            for week in state["emptied"]:
+                write_parquet(staged.limit(0), f"{self.path}/{week}")
+            self._state_file.write_text(json.dumps(state | {"staged": False}))
         return state["batch_id"]
 
+    @property
+    def _week(self) -> Column:
+        return week_start(F.col(self.time)).alias("week")
+
     @property
     def _staged_rows(self) -> str:
         return f"{self.path}.merge/rows"
@@ -158,10 +168,15 @@ class PartitionedTable:
     def _state_file(self) -> Location:
         return Location(self.spark, f"{self.path}.merge/state.json")
 
-    def _save_state(self, batch_id: int, pending: bool) -> None:
-        self._state_file.write_text(json.dumps({"batch_id": batch_id, "pending": pending}))
+    def _needs_search(self) -> bool:
+        return self.time not in self.key and bool(self.weeks())
+
+    def _stage(self, rows: DataFrame, weeks: set[str], batch_id: int) -> None:
+        """Save the new content of some weeks, and note those that all rows have moved out of."""
+        staged = store(rows.select(*self.columns), self._staged_rows)
+        emptied = (weeks & self.weeks()) - self.weeks_of(staged) if self._needs_search() else []
+        state = {"batch_id": batch_id, "staged": True, "emptied": sorted(emptied)}
+        self._state_file.write_text(json.dumps(state))
 
     def _write(self, rows: DataFrame, **options) -> None:
-        name = self.partitioning.name
-        placed = rows.select(*self.columns).withColumn(name, self.partitioning.value)
-        write_partitioned(placed, self.path, name, **options)
+        write_partitioned(rows.select(*self.columns, self._week), self.path, "week", **options)

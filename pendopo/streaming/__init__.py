@@ -4,6 +4,6 @@ Each job owns a folder. Its `writers` take streaming DataFrames and aren't start
 `running.run_every` or `running.run_available`. Its `read` gives the stored table.
 
 Rows may come arbitrarily late and times may be mistyped by decades, so no job can use a watermark.
-State that would grow without one is kept in partitioned tables, of which a batch touches only the
-partitions it concerns, rather than in the executors' state stores.
+State that would grow without one is kept in stored tables, of which a batch rewrites only the weeks
+that it concerns, rather than in the executors' state stores.
 """

@@ -1,14 +1,18 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pendopo.schemas import Columns
-from pendopo.sources.tables import PartitionedTable, Partitioning
+from pendopo.sources.tables import WeeklyTable
 from pendopo.streaming.running import for_each_batch
 
+# At a batch a minute, tables are compacted every two hours.
+COMPACT_EVERY = 120
+
 
 class StreamingJob(ABC):
     """Keeps a stored table current. Its tables and its saved progress lie in `folder`."""
@@ -16,6 +20,7 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        self._tables: list[WeeklyTable] = []
 
     @abstractmethod
     def writers(self, *streams: DataFrame) -> list[DataStreamWriter]:
@@ -25,15 +30,17 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def _table(self, name: str, columns: Columns, partitioning: Partitioning) -> PartitionedTable:
-        return PartitionedTable(self._spark, f"{self._folder}/{name}", columns, partitioning)
+    def _table(self, name: str, columns: Columns, key: Iterable[str], time: str) -> WeeklyTable:
+        table = WeeklyTable(self._spark, f"{self._folder}/{name}", columns, list(key), time)
+        self._tables.append(table)
+        return table
 
 
 class MergingJob(StreamingJob):
     """A job of one query that folds each micro-batch into its tables."""
 
     def writers(self, *streams: DataFrame) -> list[DataStreamWriter]:
-        return [for_each_batch(self.prepare(*streams), self._folder, self.process)]
+        return [for_each_batch(self.prepare(*streams), self._folder, self._run_batch)]
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -42,3 +49,9 @@ class MergingJob(StreamingJob):
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch of prepared rows. After a stop, the same batch may come again."""
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(batch, batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            for table in self._tables:
+                table.compact()

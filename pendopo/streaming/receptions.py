@@ -15,6 +15,7 @@ from pendopo.layers.bronze import sheet_records
 from pendopo.layers.current import with_arrival_time
 from pendopo.layers.gold import gift_finance
 from pendopo.layers.silver import clean_guests
+from pendopo.operators.joins import lookup
 from pendopo.operators.ranking import greatest_per_key, top_per_group
 from pendopo.operators.timeline import merge_spans
 from pendopo.schemas import (
@@ -28,7 +29,6 @@ from pendopo.schemas import (
 )
 from pendopo.sources.files import write_parquet
 from pendopo.sources.loads import LoadFolder
-from pendopo.sources.tables import by_sheet_row, by_week, by_workbook
 from pendopo.streaming.job import MergingJob, StreamingJob
 from pendopo.streaming.running import for_each_batch, parquet_stream, to_parquet
 from pendopo.streaming.state import BATCH_ID, first_seen_in
@@ -45,7 +45,7 @@ class SilverGuests(MergingJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         columns = {**SHEET_ROW, **GUESTS, "updated_at": TIME}
-        self._guests = self._table("guests", columns, by_sheet_row())
+        self._guests = self._table("guests", columns, _ROW_KEY, "updated_at")
 
     def prepare(self, guest_rows: DataFrame) -> DataFrame:
         return clean_guests(guest_rows).withColumnRenamed("landed_at", "updated_at")
@@ -66,7 +66,7 @@ class GiftFinance(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._fact = self._table("finance", GIFT_FINANCE, by_week("date_key"))
+        self._fact = self._table("finance", GIFT_FINANCE, ["date_key"], "date_key")
 
     def writers(self, lines: DataFrame) -> list[DataStreamWriter]:
         bronze_path, silver_path = f"{self._folder}/bronze", f"{self._folder}/silver"
@@ -102,8 +102,8 @@ class HourlyArrivals(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, grace: timedelta = GRACE_PERIOD) -> None:
         super().__init__(spark, folder)
         self._grace = grace
-        self._seen = self._table("seen", self._DELIVERY | BATCH_ID, by_sheet_row())
-        self._hours = self._table("hours", self._HOUR | self._COUNTS, by_week("date_key"))
+        self._seen = self._table("seen", self._DELIVERY | BATCH_ID, _ROW_KEY, "landed_at")
+        self._hours = self._table("hours", self._HOUR | self._COUNTS, self._HOUR, "date_key")
         self._late = LoadFolder(spark, f"{folder}/late")
 
     def prepare(self, guest_rows: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ class HourlyArrivals(MergingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         earliest = top_per_group(batch, _ROW_KEY, [F.asc("landed_at")], 1)
-        first_deliveries = first_seen_in(batch_id, self._seen, earliest, _ROW_KEY)
+        first_deliveries = first_seen_in(batch_id, self._seen, earliest)
         arrivals = first_deliveries.dropna(subset=["kode_tamu", "created_at"])
 
         moment = F.col("created_at")
@@ -145,16 +145,18 @@ class Attendance(MergingJob):
 
     _CODE = {"book_id": "bigint", "kode_undangan": "string"}
     _COUNTS = count_columns(["invitations", "guests"])
+    _STATUS = {**_CODE, "status": "string", **_COUNTS, "first_arrival": TIME}
     _SIGHTING = {**SHEET_ROW, "kode_undangan": "string", "is_guest": "boolean"}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        columns = {**self._CODE, "status": "string", **self._COUNTS, "first_arrival": TIME}
-        self._codes = self._table("codes", columns, by_workbook())
-        self._seen = self._table("seen", self._SIGHTING | BATCH_ID, by_sheet_row())
+        landed = {"landed_at": TIME}
+        self._codes = self._table("codes", self._STATUS | landed, self._CODE, "landed_at")
+        sightings = self._SIGHTING | landed | BATCH_ID
+        self._seen = self._table("seen", sightings, self._SIGHTING, "landed_at")
 
     def prepare(self, invitation_rows: DataFrame, guest_rows: DataFrame) -> DataFrame:
-        coded = [*_ROW_KEY, blank_as_null("kode_undangan").alias("kode_undangan")]
+        coded = [*_ROW_KEY, "landed_at", blank_as_null("kode_undangan").alias("kode_undangan")]
         issued = invitation_rows.select(*coded, F.lit(False).alias("is_guest"))
         shown = guest_rows.select(
             *coded, F.lit(True).alias("is_guest"), sheet_time("created_at").alias("first_arrival")
@@ -162,18 +164,18 @@ class Attendance(MergingJob):
         return issued.unionByName(shown, allowMissingColumns=True).dropna(subset=["kode_undangan"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        key = list(self._SIGHTING)
+        sightings = batch.groupBy(*self._SIGHTING).agg(F.min("landed_at").alias("landed_at"))
         guests = F.col("is_guest").cast("bigint")
-        counts = first_seen_in(batch_id, self._seen, batch.select(*key).distinct(), key).select(
-            *self._CODE, (1 - guests).alias("invitations"), guests.alias("guests")
+        counts = first_seen_in(batch_id, self._seen, sightings).select(
+            *self._CODE, "landed_at", (1 - guests).alias("invitations"), guests.alias("guests")
         )
         # A replay doesn't count again, but it may have been edited to an earlier time.
-        times = batch.select(*self._CODE, "first_arrival").dropna()
+        times = batch.select(*self._CODE, "landed_at", "first_arrival").dropna()
         changes = counts.unionByName(times, allowMissingColumns=True)
         self._codes.merge(changes, self._add_up, batch_id)
 
     def read(self) -> DataFrame:
-        return self._codes.read()
+        return self._codes.read().select(*self._STATUS)
 
     def _add_up(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         status = (
@@ -187,6 +189,7 @@ class Attendance(MergingJob):
             .agg(
                 *[F.zeroifnull(F.sum(name)).alias(name) for name in self._COUNTS],
                 F.min("first_arrival").alias("first_arrival"),
+                F.max("landed_at").alias("landed_at"),
             )
             .withColumn("status", status)
         )
@@ -201,20 +204,28 @@ class ArrivalWaves(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = WAVE_GAP) -> None:
         super().__init__(spark, folder)
         self._gap = gap
-        self._seen = self._table("seen", self._ARRIVAL | BATCH_ID, by_sheet_row())
-        self._waves = self._table("waves", self._WAVE, by_workbook())
+        self._seen = self._table("seen", self._ARRIVAL | BATCH_ID, self._ARRIVAL, "created_at")
+        self._waves = self._table("waves", self._WAVE, ["book_id", "first_arrival"], "last_arrival")
 
     def prepare(self, guest_rows: DataFrame) -> DataFrame:
         return with_arrival_time(guest_rows).select(*self._ARRIVAL)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = first_seen_in(batch_id, self._seen, batch.distinct(), list(self._ARRIVAL))
+        arrivals = first_seen_in(batch_id, self._seen, batch.distinct())
         waves_of_one = arrivals.select("book_id", "created_at", "created_at", F.lit(1))
-        self._waves.merge(waves_of_one.toDF(*self._WAVE), self._join_up, batch_id)
+        self._waves.merge(waves_of_one.toDF(*self._WAVE), self._join_up, batch_id, self._nearby)
 
     def read(self) -> DataFrame:
         return self._waves.read()
 
+    def _nearby(self, new: DataFrame) -> DataFrame:
+        """The stored waves that reach into a day on which their workbook has a new arrival."""
+        first, last = F.col("first_arrival"), F.col("last_arrival")
+        days = F.sequence((first - self._gap).cast("date"), (last + self._gap).cast("date"))
+        reaching = self._waves.read().withColumn("day", F.explode(days))
+        busy = new.select("book_id", first.cast("date").alias("day")).distinct()
+        return lookup(reaching, busy, ["book_id", "day"], "left_semi")
+
     def _join_up(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         waves = stored.unionByName(new)
         return merge_spans(

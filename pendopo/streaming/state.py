@@ -1,11 +1,9 @@
-"""Stream state in partitioned tables, with steps that are safe to repeat after a stop."""
-
-from collections.abc import Sequence
+"""Stream state in stored tables, with steps that are safe to repeat after a stop."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pendopo.sources.tables import PartitionedTable
+from pendopo.sources.tables import WeeklyTable
 
 BATCH_ID = {"batch_id": "bigint"}
 
@@ -14,10 +12,7 @@ def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
-def first_seen_in(
-    batch_id: int, table: PartitionedTable, rows: DataFrame, key: Sequence[str]
-) -> DataFrame:
+def first_seen_in(batch_id: int, table: WeeklyTable, rows: DataFrame) -> DataFrame:
     """Record a batch's rows; return those that no earlier batch had, also when it is repeated."""
-    stamped = with_batch_id(rows, batch_id).select(*table.columns)
-    recorded = table.read(table.append_unseen(stamped, key))
-    return recorded.where(F.col("batch_id") == batch_id).drop("batch_id")
+    weeks = table.append_unseen(with_batch_id(rows, batch_id).select(*table.columns))
+    return table.read(weeks).where(F.col("batch_id") == batch_id).drop("batch_id")

@@ -15,10 +15,10 @@ from pendopo.schemas import (
     READING_FIELDS,
     SLOT_KEY,
     VILLAGE_DAILY_WEATHER,
+    VILLAGE_KEY,
     WEATHER,
 )
 from pendopo.sources.scratch import cached
-from pendopo.sources.tables import by_week
 from pendopo.streaming.job import MergingJob, StreamingJob
 from pendopo.streaming.running import read_sink, to_parquet
 from pendopo.streaming.state import BATCH_ID, with_batch_id
@@ -42,13 +42,13 @@ class SilverWeather(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._readings = self._table("readings", WEATHER, by_week("local_datetime"))
+        self._readings = self._table("readings", WEATHER, key=WEATHER, time="local_datetime")
 
     def prepare(self, bronze: DataFrame) -> DataFrame:
         return bronze.select(*READING_FIELDS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._readings.append_unseen(distinct_readings(batch), list(WEATHER))
+        self._readings.append_unseen(distinct_readings(batch))
 
     def read(self) -> DataFrame:
         return self._readings.read()
@@ -58,20 +58,21 @@ class DailyWeather(MergingJob):
     """Keeps every village's daily fact current.
 
     A revision can raise a minimum or change the mode, so figures can't be accumulated: the newest
-    forecast per slot is stored, and the days of the partitions that a batch touched are restated.
+    forecast per slot is stored, and the days of the weeks that a batch touched are restated.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._slots = self._table("slots", CURRENT_FORECASTS, by_week("local_datetime"))
-        self._days = self._table("days", VILLAGE_DAILY_WEATHER, by_week("date_key"))
+        self._slots = self._table("slots", CURRENT_FORECASTS, SLOT_KEY, "local_datetime")
+        village_day = [*VILLAGE_KEY, "date_key"]
+        self._days = self._table("days", VILLAGE_DAILY_WEATHER, village_day, "date_key")
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         return slot_forecasts(response_readings(responses))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         touched = self._slots.upsert(batch, newest_per_slot)
-        self._days.replace_partitions(village_daily_weather(touched))
+        self._days.replace_weeks(village_daily_weather(self._slots.read(touched)))
 
     def read(self) -> DataFrame:
         return self._days.read()
@@ -94,7 +95,7 @@ class RainAlerts(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, heavy_from: float = HEAVY_RAIN_MM) -> None:
         super().__init__(spark, folder)
         self._heavy_from = heavy_from
-        self._log = self._table("alerts", self._ALERT | BATCH_ID, by_week("local_datetime"))
+        self._log = self._table("alerts", self._ALERT | BATCH_ID, self._LOAD, "local_datetime")
 
     def prepare(self, bronze: DataFrame) -> DataFrame:
         heavy = F.col("precipitation") >= self._heavy_from
@@ -102,8 +103,9 @@ class RainAlerts(MergingJob):
         return slot_forecasts(bronze).withColumn("alert", alert).select(*self._ALERT)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._log.recover()
         with cached(batch):
-            logged = self._log.read(self._log.partitions_of(batch))
+            logged = self._log.read(self._log.weeks_of(batch))
             earlier = logged.where(F.col("batch_id") < batch_id).select(*self._ALERT)
             states = batch.dropna().unionByName(earlier)
             changes = (

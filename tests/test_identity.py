@@ -26,7 +26,11 @@ SHEETS = {
         ("stand-in", 1, "U3", "Wahyu Pratama", HOME),
         ("joko", 1, " U4", "Joko Susilo", "Sukorejo"),
         ("rene", 3, None, "Rene\xa0Maruf", "-"),
+        ("rene", 4, None, "Rene Mrauf sekeluarga", ""),
+        ("darmo", 4, None, "Darmo", ""),
         ("unplaced", 3, "", "Siti Aminah", None),
+        ("namesake", 2, "V2", "Siti Aminah", None),
+        ("aminah", 2, "V1", "Siti Aminah", None),
         (None, 3, "", "Tanpa Nama", "-"),
         (None, 3, "U1", None, HOME),
     ],
@@ -72,4 +76,4 @@ def test_nameless_rows_get_no_identity(resolved):
 
 def test_person_goes_by_their_usual_spelling(resolved):
     described = {(r.person_nama, r.person_alamat, r.person_rows) for r in resolved["aminah"]}
-    assert described == {("siti aminah", "wetan rt 1 rw 2 sukorejo", 4)}
+    assert described == {("siti aminah", "wetan rt 1 rw 2 sukorejo", 5)}

@@ -15,9 +15,8 @@ from tests.support import Interrupted, frame, interrupt
 
 
 def guests_and_envelopes(version: GoldVersion) -> tuple[int, int]:
-    lake = version.as_lake()
-    finance = lake.read("gold_gift_finance").first()
-    return lake.read("gold_dim_guests").count(), finance.total_semua_amplop
+    counts = "SELECT (SELECT count(*) FROM tamu), sum(total_semua_amplop) FROM fact_keuangan"
+    return version.open_session().sql(counts).first()
 
 
 def test_versions_appear_whole_and_stay_readable_while_kept(spark, tmp_path, monkeypatch):

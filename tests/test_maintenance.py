@@ -19,13 +19,13 @@ from pendopo.schemas import GUEST_SHEET
 from pendopo.sources.files import write_parquet
 from pendopo.sources.filesystem import Location
 from pendopo.sources.lake import Lake
-from pendopo.sources.tables import PartitionedTable
+from pendopo.sources.tables import WeeklyTable
 from tests.support import Interrupted, assert_same_rows, expected_by, files_under, interrupt
 
 
 def merge_after_a_stop(monkeypatch, table, rows):
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(PartitionedTable, "replace_partitions", interrupt)
+        patch.setattr(WeeklyTable, "replace_weeks", interrupt)
         table.merge(rows)
     table.merge(rows)
 

@@ -14,7 +14,7 @@ from pendopo.sources.filesystem import Location
 from pendopo.sources.lease import LeaseHeldError, lease
 from pendopo.sources.loads import LoadFolder
 from pendopo.sources.scratch import materialize, shared_folder
-from pendopo.sources.tables import PartitionedTable, by_week
+from pendopo.sources.tables import WeeklyTable
 from tests.support import Interrupted, assert_same_rows, files_under, frame, settings
 
 COLUMNS = {"day": "date", "total": "bigint"}
@@ -26,13 +26,13 @@ def add_up(stored, changes):
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> PartitionedTable:
-    table = PartitionedTable(spark, str(tmp_path / "table"), COLUMNS, by_week("day"))
+def table(spark, tmp_path) -> WeeklyTable:
+    table = WeeklyTable(spark, str(tmp_path / "table"), COLUMNS, key=["day"], time="day")
     table.replace(frame(spark, COLUMNS, [(JANUARY, 1), (FEBRUARY, 2), (None, 3)]))
     return table
 
 
-def test_merge_rewrites_only_the_partitions_it_touches(spark, table):
+def test_merge_rewrites_only_the_weeks_it_touches(spark, table):
     january = files_under(f"{table.path}/week={JANUARY}")
     table.merge(frame(spark, COLUMNS, [(FEBRUARY, 10), (None, 10)]), add_up)
 
@@ -40,29 +40,55 @@ def test_merge_rewrites_only_the_partitions_it_touches(spark, table):
     assert january and files_under(f"{table.path}/week={JANUARY}") == january
 
 
-def test_merge_that_dies_with_a_partition_gone_is_completed_once(spark, table, monkeypatch):
-    def lose_partition(*_):
+def test_merge_that_dies_with_a_week_gone_is_completed_once(spark, table, monkeypatch):
+    def lose_week(*_):
         shutil.rmtree(f"{table.path}/week={FEBRUARY}")
         raise Interrupted
 
     changes = frame(spark, COLUMNS, [(FEBRUARY, 10)])
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(PartitionedTable, "replace_partitions", lose_partition)
+        patch.setattr(WeeklyTable, "replace_weeks", lose_week)
         table.merge(changes, add_up, batch_id=4)
     table.merge(changes, add_up, batch_id=4)
 
     assert_same_rows(table.read(), [(JANUARY, 1), (FEBRUARY, 12), (None, 3)])
 
 
+def test_row_whose_time_changes_moves_and_can_leave_its_week_empty(spark, tmp_path):
+    columns, march = {"id": "int", "day": "date"}, date(2026, 3, 2)
+    table = WeeklyTable(spark, str(tmp_path / "table"), columns, key=["id"], time="day")
+    table.replace(frame(spark, columns, [(1, JANUARY), (2, FEBRUARY), (None, None)]))
+    january = files_under(f"{table.path}/week={JANUARY}")
+
+    changes = frame(spark, columns, [(2, march), (None, march), (3, march)])
+    table.upsert(changes, lambda rows: rows.groupBy("id").agg(F.max("day").alias("day")))
+
+    plain_parquet = spark.read.parquet(table.path).select(*columns)
+    assert_same_rows(plain_parquet, [(1, JANUARY), (2, march), (3, march), (None, march)])
+    assert files_under(f"{table.path}/week={JANUARY}") == january
+
+
 def test_append_leaves_out_the_finished_tasks_of_a_killed_one(spark, table):
     left_behind = f"{table.path}/_temporary/0/task_202601010000_0001_m_000000/week=2026-03-02"
     shutil.copytree(f"{table.path}/week={JANUARY}", left_behind)
 
-    table.append_unseen(frame(spark, COLUMNS, [(None, 8), (date(2026, 1, 6), 9)]), ["day"])
+    table.append_unseen(frame(spark, COLUMNS, [(None, 8), (date(2026, 1, 6), 9)]))
 
     assert_same_rows(table.read(), [(JANUARY, 1), (FEBRUARY, 2), (None, 3), (date(2026, 1, 6), 9)])
 
 
+def test_compaction_joins_the_small_files_of_scattered_weeks_only(spark, table):
+    for total in (4, 5):
+        table.append(frame(spark, COLUMNS, [(FEBRUARY, total)]))
+    rows, january = table.read().collect(), files_under(f"{table.path}/week={JANUARY}")
+
+    table.compact(many_files=3)
+
+    assert_same_rows(table.read(), rows)
+    assert len(files_under(f"{table.path}/week={FEBRUARY}")) == 1
+    assert files_under(f"{table.path}/week={JANUARY}") == january
+
+
 def test_unfinished_load_is_hidden_and_keeps_its_number(spark, tmp_path):
     loads = LoadFolder(spark, str(tmp_path / "loads"))
     for number in (1, 2):
