@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from pendopo.functions.clock import wall_clock
 
+# Cuts lie within a hundredth of the rows from where they should.
+_ACCURACY = 100
+
 
 def time_slice(rows: DataFrame, time: str, count: int) -> Column:
-    """The number, from 0, of a row's slice when the rows' time span is cut into `count` equal ones.
+    """The number, from 0, of a row's slice when rows are cut by time into `count` similar ones.
 
     Equal times stay together, and null times fall into the first slice.
     """
+    shares = [index / count for index in range(1, count)]
+    ends = rows.agg(F.percentile_approx(time, shares, _ACCURACY)).first()[0] if shares else None
     number = F.lit(0)
-    if count > 1:
-        first, last = rows.agg(F.min(time), F.max(time)).first()
-        for index in range(1, count) if first else []:
-            begins = wall_clock(first + (last - first) * index / count)
-            number = F.when(F.col(time) > begins, index).otherwise(number)
+    for index, end in enumerate(ends or [], start=1):
+        number = F.when(F.col(time) > wall_clock(end), index).otherwise(number)
     return number

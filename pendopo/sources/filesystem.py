@@ -10,11 +10,11 @@ class Location:
         self.spark = spark
         self.path = path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._hadoop_class("Path")(path)
+        self._path = self._hadoop_class("fs.Path")(path)
         self._fs = self._path.getFileSystem(self._configuration)
 
     def _hadoop_class(self, name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
@@ -26,7 +26,12 @@ class Location:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        paths = self._hadoop_class("fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        if not paths:
+            return []
+        # One text of the form `{path,path}`: fetching entry by entry is slow for large folders.
+        listing = self.spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
     def modified_at(self) -> float:
         """Seconds since the Unix epoch."""
@@ -60,16 +65,17 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Write a small file under a hidden name and rename it, so that it is never seen torn."""
-        draft = self._hadoop_class("Path")(self._path.getParent(), f"_{self._path.getName()}.draft")
+        hidden_name = f"_{self._path.getName()}.draft"
+        draft = self._hadoop_class("fs.Path")(self._path.getParent(), hidden_name)
         stream = self._fs.create(draft, True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        rename_option = self._hadoop_class("Options$Rename")
+        rename_option = self._hadoop_class("fs.Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename_option, 1)
         options[0] = rename_option.OVERWRITE
-        context = self._hadoop_class("FileContext").getFileContext(
+        context = self._hadoop_class("fs.FileContext").getFileContext(
             self._fs.getUri(), self._configuration
         )
         context.rename(self._fs.makeQualified(draft), self._fs.makeQualified(self._path), options)

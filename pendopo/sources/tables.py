@@ -64,7 +64,8 @@ class WeeklyTable:
     def weeks_of(self, *tables: DataFrame) -> set[str]:
         """The weeks that some rows fall into."""
         mondays = reduce(DataFrame.union, [rows.select(self._week) for rows in tables])
-        return {f"week={monday or _NO_WEEK}" for (monday,) in mondays.distinct().collect()}
+        spelled = mondays.distinct().select(F.col("week").cast("string"))
+        return {f"week={monday or _NO_WEEK}" for (monday,) in spelled.collect()}
 
     def read(self, weeks: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given weeks, in which case no other's files are listed."""

@@ -16,7 +16,7 @@ def spark() -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, where any slip into session time shows."""
     settings = {
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "4g",
+        # Short jobs are over before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = local_session(settings=settings)

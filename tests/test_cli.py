@@ -1,6 +1,7 @@
 """The `pendopo` command, run in the tests' own session."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +19,11 @@ def test_list_says_what_each_query_does(capsys):
     assert list(listed) == list(QUERIES)
 
 
+def test_every_query_is_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in guide] == []
+
+
 def test_query_takes_its_parameters_as_options(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     options = ["--inputs", awkward_dir, "--limit", "2", "--output", output]

@@ -1,12 +1,12 @@
 """Every query whose result SQL can state, against DuckDB: on sample, awkward and empty tables."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from pendopo.analytics import duckdb_sql as analytics_sql
 from pendopo.analytics import queries as analytics
-from pendopo.concurrency import run_together
+from pendopo.concurrency import submit
 from pendopo.layers import duckdb_sql as layers_sql
 from pendopo.maintenance import duckdb_sql as maintenance_sql
 from pendopo.maintenance import queries as maintenance
@@ -18,6 +18,8 @@ from pendopo.streaming import duckdb_sql as streaming_sql
 from pendopo.streaming import queries as streaming
 from tests.support import assert_same_rows, duckdb_over
 
+SIDE_BY_SIDE = 8
+
 EXPECTED = {
     plans.land_forecast_documents: layers_sql.LANDED_RESPONSES,
     plans.ingest_sheets_incremental: layers_sql.NEW_SHEET_ROWS,
@@ -107,7 +109,7 @@ EXPECTED_OF_CATALOG = {
 }
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def data_dirs(sample_dir, awkward_dir, empty_dir):
     return [sample_dir, awkward_dir, empty_dir]
 
@@ -124,10 +126,27 @@ def assert_agrees(spark, query, sql, data_dir):
             raise
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dirs):
+    """The comparisons of all selected tests, run side by side since each leaves most cores idle."""
+    selected = [
+        item.callspec.params["query"]
+        for item in request.session.items
+        if item.function is test_query_agrees_with_sql
+    ]
+    pool = ThreadPoolExecutor(SIDE_BY_SIDE)
+
+    def start(query, data_dir):
+        return submit(spark, pool, assert_agrees, spark, query, EXPECTED[query], data_dir)
+
+    yield {query: [start(query, data_dir) for data_dir in data_dirs] for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_agrees_with_sql(spark, data_dirs, query):
-    check = partial(assert_agrees, spark, query, EXPECTED[query])
-    run_together(spark, *[partial(check, data_dir) for data_dir in data_dirs])
+def test_query_agrees_with_sql(comparisons, query):
+    for comparison in comparisons[query]:
+        comparison.result()
 
 
 @pytest.mark.parametrize("query", EXPECTED_OF_CATALOG, ids=lambda query: query.__name__)

@@ -130,6 +130,14 @@ def test_small_files_are_replaced_whole_and_moves_never_overwrite(spark, tmp_pat
     assert (folder / "a").read_text() == "é" and folder.names() == ["a", "b"]
 
 
+def test_listing_keeps_odd_names_whole(spark, tmp_path):
+    folder, names = tmp_path / "a, b", [",", "week=2026-01-05", "x,y", "{é %20}"]
+    for name in names:
+        (folder / name).mkdir(parents=True)
+    assert Location(spark, str(folder)).names() == names
+    assert Location(spark, f"{folder}/x,y").names() == Location(spark, f"{folder}/z").names() == []
+
+
 def test_lineage_is_cut_in_the_folder_that_the_cluster_names(spark, tmp_path):
     named = {
         "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
