@@ -18,7 +18,7 @@ from pendopo.maintenance.forecasts import ForecastTable, revision_history
 from pendopo.maintenance.mirrors import SheetMirror
 from pendopo.maintenance.registers import GuestRegister, InvitationRegister, Register
 from pendopo.maintenance.villages import VillageDimension
-from pendopo.operators.slicing import time_slice
+from pendopo.operators.slicing import time_slices
 from pendopo.plans.migration import import_weather_history
 from pendopo.schemas import SHEET_CELLS
 from pendopo.sources.files import is_complete, store
@@ -65,9 +65,8 @@ def village_dimension_upsert(
 
 
 def _merge_in_loads(register: Register, rows: DataFrame, loads: int) -> DataFrame:
-    landed_in = time_slice(rows, "landed_at", loads)
-    for load in range(loads):
-        register.merge(rows.where(landed_in == load))
+    for load in time_slices(rows, "landed_at", loads):
+        register.merge(load)
     return register.read()
 
 

@@ -1,6 +1,8 @@
 """Cutting a table into successive loads."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pendopo.functions.clock import wall_clock
@@ -9,14 +11,16 @@ from pendopo.functions.clock import wall_clock
 _ACCURACY = 100
 
 
-def time_slice(rows: DataFrame, time: str, count: int) -> Column:
-    """The number, from 0, of a row's slice when rows are cut by time into `count` similar ones.
+def time_slices(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
+    """All rows, cut by time into `count` slices of similar size; into one if no row has a time.
 
-    Equal times stay together, and null times fall into the first slice.
+    Equal times stay together, and null times fall into the first slice. Each slice is a range
+    filter, which lets a scan skip the files of the others.
     """
     shares = [index / count for index in range(1, count)]
-    ends = rows.agg(F.percentile_approx(time, shares, _ACCURACY)).first()[0] if shares else None
-    number = F.lit(0)
-    for index, end in enumerate(ends or [], start=1):
-        number = F.when(F.col(time) > wall_clock(end), index).otherwise(number)
-    return number
+    cuts = rows.agg(F.percentile_approx(time, shares, _ACCURACY)).first()[0] if shares else None
+    if not cuts:
+        return [rows]
+    after = [F.col(time) > wall_clock(cut) for cut in cuts]
+    between = [after_start & ~after_end for after_start, after_end in pairwise(after)]
+    return list(map(rows.where, [F.isnull(time) | ~after[0], *between, after[-1]]))

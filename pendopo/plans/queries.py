@@ -276,7 +276,7 @@ def live_refresh_consistent_reads(spark: SparkSession, data_dir: str) -> DataFra
     publisher = GoldPublisher(spark, root, inboxes, clock=lambda: RUN_TIME)
     replay(list(feeds.values()), publisher.writers())
 
-    version = latest_version(spark, root) or publisher.publish(inboxes)
+    version = latest_version(spark, root)
     built_in = F.create_map(*[F.lit(part) for entry in version.builds.items() for part in entry])
     return row_counts(version.as_lake(), GOLD).select(
         F.lit(version.number).alias("version"),

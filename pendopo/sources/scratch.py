@@ -4,12 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pendopo.sources.files import store
 from pendopo.sources.filesystem import Location
 
+# The tables that `materialize` has made within the current `temporary_steps` block, if any.
+_temporary_steps: ContextVar[list[Location]] = ContextVar("temporary_steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -45,7 +49,22 @@ def output_path(spark: SparkSession, folder: str | None, name: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them to a scratch table."""
-    return store(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+    folder = Location(rows.sparkSession, scratch_folder(rows.sparkSession, "step"))
+    _temporary_steps.get([]).append(folder)
+    return store(rows, f"{folder.path}/rows")
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove what this block materializes when it ends, so that a stream doesn't fill the disk."""
+    made: list[Location] = []
+    outer = _temporary_steps.set(made)
+    try:
+        yield
+    finally:
+        _temporary_steps.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 @contextmanager

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pendopo.schemas import Columns
+from pendopo.sources.scratch import temporary_steps
 from pendopo.sources.tables import WeeklyTable
 from pendopo.streaming.running import for_each_batch
 
@@ -51,7 +52,8 @@ class MergingJob(StreamingJob):
         """Take in a batch of prepared rows. After a stop, the same batch may come again."""
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(batch, batch_id)
+        with temporary_steps():
+            self.process(batch, batch_id)
         if (batch_id + 1) % COMPACT_EVERY == 0:
             for table in self._tables:
                 table.compact()

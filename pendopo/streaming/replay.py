@@ -1,12 +1,14 @@
 """Playing a stored table through a streaming job, to backfill it or to check it against history."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from pendopo.concurrency import run_together
-from pendopo.operators.slicing import time_slice
+from pendopo.operators.slicing import time_slices
+from pendopo.sources.files import write_lines, write_parquet
 from pendopo.sources.filesystem import Location
 from pendopo.sources.scratch import scratch_folder
 from pendopo.streaming.running import line_stream, parquet_stream, run_available
@@ -21,26 +23,27 @@ class Replay:
         self.inbox = scratch_folder(self.spark, "inbox")
         self._rows = rows
         self._time = time
-        self._waiting = f"{scratch_folder(self.spark, 'replay')}/batches"
+        self._waiting = scratch_folder(self.spark, "replay")
 
     def stream(self) -> DataFrame:
         return parquet_stream(self.spark, self.inbox, dict(self._rows.dtypes))
 
     def prepare(self) -> None:
-        """Write all batches, in one pass, to where the stream doesn't see them yet."""
-        batch = time_slice(self._rows, self._time, self.batches)
-        self._write(self._rows.withColumn("batch", batch))
+        """Write all batches to where the stream doesn't see them yet."""
+        writes = [
+            partial(self._write, rows, f"{self._waiting}/batch-{batch}")
+            for batch, rows in enumerate(time_slices(self._rows, self._time, self.batches))
+        ]
+        run_together(self.spark, *writes)
 
-    def deliver(self, batch: int) -> bool:
-        """Move a batch into the inbox, and tell whether it had any rows."""
-        files = Location(self.spark, f"{self._waiting}/batch={batch}")
-        if not files.exists():
-            return False
-        files.move_to(Location(self.spark, f"{self.inbox}/batch-{batch}"))
-        return True
+    def deliver(self, batch: int) -> None:
+        """Move a batch into the inbox, if there is one of that number."""
+        files = Location(self.spark, f"{self._waiting}/batch-{batch}")
+        if files.exists():
+            files.move_to(Location(self.spark, f"{self.inbox}/batch-{batch}"))
 
-    def _write(self, batched: DataFrame) -> None:
-        batched.write.partitionBy("batch").parquet(self._waiting)
+    def _write(self, rows: DataFrame, path: str) -> None:
+        write_parquet(rows, path)
 
 
 class LineReplay(Replay):
@@ -49,14 +52,14 @@ class LineReplay(Replay):
     def stream(self) -> DataFrame:
         return line_stream(self.spark, self.inbox)
 
-    def _write(self, batched: DataFrame) -> None:
-        batched.select("batch", "line").write.partitionBy("batch").text(self._waiting)
+    def _write(self, rows: DataFrame, path: str) -> None:
+        write_lines(rows.select("line"), path)
 
 
 def replay(feeds: Sequence[Replay], writers: Sequence[DataStreamWriter]) -> None:
     """Deliver batch after batch; each time the queries start from saved progress, and stop."""
     run_together(feeds[0].spark, *[feed.prepare for feed in feeds])
     for batch in range(max(feed.batches for feed in feeds)):
-        delivered = [feed.deliver(batch) for feed in feeds]
-        if any(delivered):
-            run_available(writers)
+        for feed in feeds:
+            feed.deliver(batch)
+        run_available(writers)

@@ -13,7 +13,7 @@ from pendopo.sources.files import write_parquet
 from pendopo.sources.filesystem import Location
 from pendopo.sources.lease import LeaseHeldError, lease
 from pendopo.sources.loads import LoadFolder
-from pendopo.sources.scratch import materialize, shared_folder
+from pendopo.sources.scratch import materialize, shared_folder, temporary_steps
 from pendopo.sources.tables import WeeklyTable
 from tests.support import Interrupted, assert_same_rows, files_under, frame, settings
 
@@ -148,6 +148,13 @@ def test_lineage_is_cut_in_the_folder_that_the_cluster_names(spark, tmp_path):
     assert rows.count() == 3 and all(str(tmp_path) in path for path in rows.inputFiles())
 
 
+def test_only_the_steps_of_a_temporary_block_are_removed(spark):
+    kept = materialize(spark.range(1)).inputFiles()[0]
+    with temporary_steps():
+        removed = materialize(spark.range(1)).inputFiles()[0]
+    assert Location(spark, kept).exists() and not Location(spark, removed).exists()
+
+
 def test_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

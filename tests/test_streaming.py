@@ -1,6 +1,6 @@
 """Streams give the batch answer when rows come out of order and a batch is run twice."""
 
-from functools import partial
+from functools import partial, partialmethod
 from pathlib import Path
 
 import pytest
@@ -10,10 +10,11 @@ from pendopo.functions.json_text import on_one_line
 from pendopo.layers import duckdb_sql as layers_sql
 from pendopo.schemas import GUEST_SHEET, INPUTS
 from pendopo.sources.files import write_lines, write_parquet
+from pendopo.sources.tables import WeeklyTable
 from pendopo.streaming import duckdb_sql as streaming_sql
 from pendopo.streaming import receptions, weather
 from pendopo.streaming.running import line_stream, parquet_stream, run_available
-from tests.support import assert_same_rows, expected_by, files_under
+from tests.support import assert_same_rows, expected_by, files_under, frame
 
 AT_RANDOM = "hash(*) % 2 = 0"
 
@@ -70,6 +71,19 @@ def test_rows_may_come_in_any_order(played, awkward_dir, kind):
     assert_same_rows(played(kind, tables, AT_RANDOM).read(), expected_by(sql, awkward_dir))
 
 
+def test_small_files_are_joined_up_as_a_stream_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pendopo.streaming.job.COMPACT_EVERY", 2)
+    monkeypatch.setattr(WeeklyTable, "compact", partialmethod(WeeklyTable.compact, many_files=2))
+    job, columns = weather.SilverWeather(spark, f"{tmp_path}/job"), INPUTS["forecast_rows"]
+    for temperature in ("20", "21"):
+        reading = {"local_datetime": "2026-01-10 10:00:00", "t": temperature}
+        write_parquet(frame(spark, columns, [reading]), f"{tmp_path}/bronze", "append")
+        run_available(job.writers(parquet_stream(spark, f"{tmp_path}/bronze", columns)))
+
+    assert_same_rows(job.read().select("temperature"), [(20,), (21,)])
+    assert len(files_under(tmp_path / "job" / "readings")) == 1
+
+
 def test_each_rain_alert_is_logged_once(played, awkward_dir):
     job = played(weather.RainAlerts, ["forecast_rows"], "date(ingested_at) < '2026-01-24'")
     assert_same_rows(job.read(), expected_by(streaming_sql.RAIN_ALERTS, awkward_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pendopo.operators.calendar import calendar, calendar_around
 from pendopo.operators.history import versions, with_final
 from pendopo.operators.skew import CROWDED_ROWS
+from pendopo.operators.slicing import time_slices
 from pendopo.operators.timeline import merge_spans, with_next, with_sum_ahead
 from tests.support import assert_same_rows, at, frame, grouped
 
@@ -116,6 +117,16 @@ def test_spans_merge_when_they_overlap_or_nearly_touch(spark, events, gap):
     assert_same_rows(merge_spans(rows, ["key"], "start", "end", gap, {"spans": F.sum}), expected)
 
 
+def test_slices_hold_every_row_once_and_stay_even_despite_an_outlier(spark, events):
+    rows = [*events, ("a", None, 0), ("a", at("2052-01-01"), 0)]
+    slices = [part.collect() for part in time_slices(frame(spark, OBSERVATION, rows), "time", 3)]
+
+    assert_same_rows([row for part in slices for row in part], rows)
+    assert all(abs(len(part) - len(rows) / 3) < 15 for part in slices)
+    first, second, third = ([row.time for row in part if row.time] for part in slices)
+    assert max(first) < min(second) and max(second) < min(third)
+
+
 def calendar_row(day: date) -> tuple:
     numbers = (day.year, (day.month + 2) // 3, day.month, day.day, day.isoweekday() % 7 + 1)
     names = f"{day:%B %b %A %a}".split()
