@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pendopo.functions.text import blank_as_null, comparable
-from pendopo.layers.current import PERSON, latest_deliveries, with_person
+from pendopo.layers.current import PERSON, latest_deliveries, with_known_code, with_person
 from pendopo.layers.silver import clean_guests, clean_invitations
 from pendopo.operators.fuzzy import nearest_candidate
 from pendopo.operators.joins import lookup
@@ -86,9 +86,9 @@ def match_walk_ins(
     columns = [*INVITATION_KEY, "row_no", *PERSON]
     invitations = latest_deliveries(invitation_rows).select(*columns)
     invitations = materialize(invitations.withColumn("kode_undangan", F.trim("kode_undangan")))
-    codes = invitations.where(F.col("kode_undangan") != "").select(*INVITATION_KEY).distinct()
+    guests = with_known_code(latest_deliveries(guest_rows), invitations)
     walk_ins = materialize(
-        lookup(_latest_with_code(guest_rows), codes, INVITATION_KEY, "left_anti").select(
+        guests.where(~F.col("code_is_known")).select(
             "book_id", "row_no", *[comparable(name).alias(name) for name in PERSON]
         )
     )

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pendopo.functions.parsing import iso_time, sheet_time
-from pendopo.functions.text import comparable
+from pendopo.functions.text import blank_as_null, comparable
 from pendopo.layers.silver import typed_measures, village_names
+from pendopo.operators.joins import lookup
 from pendopo.operators.projection import keep_parsed
 from pendopo.operators.ranking import greatest_per_key
 from pendopo.schemas import FORECAST_VALUES, RAW_VILLAGE_KEY, SHEET_ROW, SLOT_KEY
@@ -43,6 +44,16 @@ def with_person(rows: DataFrame) -> DataFrame:
     return keep_parsed(rows, {name: comparable(name) for name in PERSON})
 
 
+def with_known_code(guest_rows: DataFrame, invitation_rows: DataFrame) -> DataFrame:
+    """Add `code_is_known`: whether the guest shows a code that their workbook has issued."""
+    code = blank_as_null("kode_undangan")
+    issued = invitation_rows.select("book_id", code.alias("_code")).dropna().distinct()
+    # The many rows without a code are spread over tasks by a stand-in that no trimmed code equals.
+    shown = guest_rows.withColumn("_code", F.coalesce(code, F.concat(F.lit(" "), "row_no")))
+    checked = lookup(shown, issued.withColumn("code_is_known", F.lit(True)), ["book_id", "_code"])
+    return checked.drop("_code").fillna({"code_is_known": False})
+
+
 def names_a_village() -> Column:
     """Whether all four parts of a bronze row's village are filled in; null counts as not."""
     return reduce(operator.and_, [F.trim(part) != "" for part in RAW_VILLAGE_KEY])

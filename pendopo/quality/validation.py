@@ -10,11 +10,10 @@ from pendopo.concurrency import run_together
 from pendopo.functions.flags import names_that_hold
 from pendopo.functions.json_text import parse_object
 from pendopo.functions.parsing import iso_time, sheet_time, whole_number
-from pendopo.functions.text import blank_as_null, is_blank
+from pendopo.functions.text import is_blank
 from pendopo.layers import silver
-from pendopo.layers.current import names_a_village
+from pendopo.layers.current import names_a_village, with_known_code
 from pendopo.layers.landing import document_outline
-from pendopo.operators.joins import lookup
 from pendopo.operators.nested import concatenate_levels
 from pendopo.operators.projection import with_costly_columns
 from pendopo.schemas import BRIDE_SIDE, GROOM_SIDE
@@ -39,9 +38,7 @@ _SKELETON = {"lokasi": "string", "data": "array<struct<cuaca array<array<struct<
 
 def guest_faults(guest_rows: DataFrame, invitation_rows: DataFrame) -> DataFrame:
     """Every raw guest row with `faults`: what is wrong with it, alphabetically."""
-    code = blank_as_null("kode_undangan").alias("code")
-    issued = invitation_rows.select("book_id", code).distinct().withColumn("issued", F.lit(True))
-    guests = lookup(guest_rows.select("*", code), issued, ["book_id", "code"])
+    guests = with_known_code(guest_rows, invitation_rows)
     arrival = sheet_time("created_at")
     faults = {
         "bad_amount": ~is_blank("nominal") & (F.coalesce(whole_number("nominal"), F.lit(-1)) < 0),
@@ -50,7 +47,7 @@ def guest_faults(guest_rows: DataFrame, invitation_rows: DataFrame) -> DataFrame
         "future_time": arrival > F.col("landed_at"),
         "no_guest_code": is_blank("kode_tamu"),
         "no_name": is_blank("nama"),
-        "unknown_invitation": F.col("code").isNotNull() & F.col("issued").isNull(),
+        "unknown_invitation": ~is_blank("kode_undangan") & ~F.col("code_is_known"),
     }
     checked = with_costly_columns(guests, {"faults": names_that_hold(faults)})
     return checked.select(*guest_rows.columns, "faults")

@@ -7,7 +7,8 @@ import pytest
 
 from pendopo.analytics.duckdb_sql import TOP_GIFT_ADDRESSES
 from pendopo.cli import QUERIES, main
-from pendopo.layers.duckdb_sql import DOCUMENT_READINGS
+from pendopo.layers.duckdb_sql import DOCUMENT_READINGS, GIFT_FINANCE
+from pendopo.sources.inputs import BRONZE_TABLES
 from tests.support import assert_same_rows, expected_by
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -52,3 +53,21 @@ def test_stream_takes_what_has_arrived_and_stops(spark, awkward_dir, tmp_path):
     assert main(["stream", "bronze_weather", *options, "--batch-bytes", "1000"]) == 0
     stored = spark.read.parquet(f"{tmp_path}/job/readings")
     assert_same_rows(stored, expected_by(DOCUMENT_READINGS, awkward_dir))
+
+
+def test_published_gold_is_read_by_table_name(spark, awkward_dir, tmp_path):
+    for table in BRONZE_TABLES.values():
+        (tmp_path / f"{table}.parquet").mkdir()
+        shutil.copy(f"{awkward_dir}/{table}.parquet", tmp_path / f"{table}.parquet")
+    folder, output = ["--folder", f"{tmp_path}/gold"], f"{tmp_path}/result"
+    with pytest.raises(SystemExit, match="nothing has been published"):
+        main(["read", *folder, "SELECT 1"])
+
+    assert main(["publish", *folder, "--inputs", str(tmp_path), "--once"]) == 0
+    assert main(["read", *folder, "--output", output, "SELECT * FROM fact_keuangan"]) == 0
+    assert_same_rows(spark.read.parquet(output), expected_by(GIFT_FINANCE, awkward_dir))
+
+
+def test_empty_lake_is_not_compacted(tmp_path, caplog):
+    assert main(["compact", "--lake", str(tmp_path)]) == 1
+    assert "refresh it first" in caplog.text
