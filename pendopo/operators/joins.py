@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pendopo.operators.projection import unused_name
+
 _MONTHS = 12
 
 
@@ -20,11 +22,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     if row_types != table_types:
         raise TypeError(f"the keys {list(on)} are {row_types}, but {table_types} in the table")
 
-    hashed_rows, hashed_table = (side.withColumn("_hash", F.hash(*on)) for side in (rows, table))
-    in_table = {name: f"_table_{name}" for name in ("_hash", *on)}
+    digest = unused_name(rows, "_hash")
+    hashed_rows, hashed_table = (side.withColumn(digest, F.hash(*on)) for side in (rows, table))
+    in_table = {name: unused_name(rows, f"_table_{name}") for name in (digest, *on)}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in in_table.items()]
     joined = hashed_rows.join(hashed_table.withColumnsRenamed(in_table), same_key, how)
-    return joined.drop("_hash", *in_table.values())
+    return joined.drop(digest, *in_table.values())
 
 
 def repeat_days_for_each(days: DataFrame, day: str, labels: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Projections whose columns are too costly to compute more often than needed."""
+"""Working columns, and those too costly to compute more often than needed."""
 
 from collections.abc import Mapping
 
@@ -20,3 +20,11 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
 def keep_parsed(rows: DataFrame, parsed: Mapping[str, Column]) -> DataFrame:
     """Add parsed columns, and keep the rows in which none of them is null."""
     return with_costly_columns(rows, parsed).dropna(subset=list(parsed))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
