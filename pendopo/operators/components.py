@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from pendopo.operators.joins import lookup
 from pendopo.shipping import ship_with_tasks
-from pendopo.sources.scratch import materialize
+from pendopo.sources.scratch import keeping_only_its_result, materialize
 
 ship_with_tasks(__name__)
 
 EDGES_PER_TASK = 1_000_000
 
 
+@keeping_only_its_result
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each `node` of the undirected edges (`src`, `dst`) a `component`: one of its members."""
     layers = []

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from pendopo.functions.numbers import quotient
 from pendopo.operators.joins import lookup
-from pendopo.sources.scratch import materialize
+from pendopo.sources.scratch import keeping_only_its_result, materialize
 
 FEW_CANDIDATES = 256
 
 
+@keeping_only_its_result
 def nearest_candidate(
     probes: DataFrame,
     candidates: DataFrame,

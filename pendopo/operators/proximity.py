@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pendopo.operators.joins import lookup
-from pendopo.sources.scratch import materialize
+from pendopo.sources.scratch import keeping_only_its_result, materialize
 
 EARTH_RADIUS_KM = 6371.0
 FEW_COMPARISONS = 1024
@@ -25,6 +25,7 @@ _AXES = ("x", "y", "z")
 _HALVINGS = 40
 
 
+@keeping_only_its_result
 def links_within(
     points: DataFrame, group: str, distance_km: float, few: int = FEW_COMPARISONS
 ) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +68,18 @@ def temporary_steps() -> Iterator[None]:
             folder.remove()
 
 
+def keeping_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have an operator of many steps materialize its result, and remove the steps behind it."""
+
+    @wraps(operator)
+    def run(*arguments, **options) -> DataFrame:
+        callers_context = copy_context()
+        with temporary_steps():
+            return callers_context.run(materialize, operator(*arguments, **options))
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. Lineage stays, so lost blocks are simply recomputed."""
