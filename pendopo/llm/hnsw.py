@@ -2,6 +2,10 @@
 
 Nodes are numbered in a random order, and each layer holds the first sixteenth of the one below, so
 node 0 is the entry. All layers lie in one flat array with a fixed number of links per node.
+
+Inner products alone would link everything to the same few long vectors. So each node takes its
+links in turn by inner product and by angle (Liu et al., 2020); for vectors of equal length the two
+agree.
 """
 
 from typing import NamedTuple
@@ -21,13 +25,17 @@ class Graph(NamedTuple):
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, candidates: int) -> "Graph":
-        """Nodes choose half of their `degree` links; the rest lead back to nodes that chose them."""
-        vectors = _single_precision(vectors)
-        sizes = [len(vectors)]
+        """Nodes choose half of their `degree` links; the rest lead back to their choosers."""
+        directions = _single_precision(vectors, axis=1)
+        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+        vectors, sizes = _single_precision(vectors), [len(vectors)]
         while sizes[-1] >= 2 * _LAYER_RATIO:
             sizes.append(sizes[-1] // _LAYER_RATIO)
-        chosen = (_choose_links(vectors[:size], degree // 2, candidates) for size in sizes)
-        layers = [_with_links_back(links, degree) for links in chosen]
+        layers = []
+        for size in sizes:
+            views = directions[:size], vectors[:size]
+            choices = [_choose_links(view, degree // 2, candidates) for view in views]
+            layers.append(_with_links_back(_in_turn(*choices), degree))
         return cls(np.array(sizes, np.int32), np.concatenate(layers).ravel())
 
     def search(self, vectors: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
@@ -71,6 +79,13 @@ def _choose_links(vectors: np.ndarray, links: int, candidates: int) -> np.ndarra
     return chosen
 
 
+def _in_turn(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """As many links as either has, taken from the two in turn and without repeats."""
+    both = np.stack([first, second], axis=2).reshape(len(first), -1)
+    both[np.triu(both[:, :, None] == both[:, None, :], 1).any(axis=1)] = NO_LINK
+    return _take(both, np.argsort(both == NO_LINK, axis=1, kind="stable")[:, : first.shape[1]])
+
+
 def _with_links_back(chosen: np.ndarray, degree: int) -> np.ndarray:
     """A node that too many chose links back to those that chose it first."""
     links = np.full((len(chosen), degree), NO_LINK, np.int32)

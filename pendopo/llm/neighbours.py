@@ -55,9 +55,9 @@ class VectorIndex:
         """For each query (`vec_id`, `embedding`), the `k` nearest found under other ids.
 
         Returns `query_id`, `rank`, `vec_id` and `score`, the inner product of the original vectors
-        in double precision. Ties go to the smaller id. Queries are held to the same rules as indexed
-        rows, and meet only vectors of their own length. Where ids repeat, each pair of ids is listed
-        once, with its best score. Without queries or candidates there are no rows.
+        in double precision. Ties go to the smaller id. Queries are held to the same rules as
+        indexed rows, and meet only vectors of their own length. Where ids repeat, each pair of ids
+        is listed once, with its best score. Without queries or candidates there are no rows.
         """
         asked, blocks = _dealt(queries, "block", block_rows)
         shards = (self.shards.agg(F.max("shard")).first()[0] or 0) + 1
