@@ -10,9 +10,10 @@ from typing import NamedTuple
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-from pendopo.llm.texts import Words
+from pendopo.llm.texts import Words, code_points, map_code_points
 
 # Cyrillic, Greek and other letters that look like a Latin one, in lower or in upper case.
 _HOMOGLYPHS = {
@@ -40,13 +41,13 @@ _HOMOGLYPHS = {
     "y": "уУγΥ",
     "z": "Ζ",
 }
-_TO_LATIN = {ord(glyph): latin for latin, glyphs in _HOMOGLYPHS.items() for glyph in glyphs}
+_TO_LATIN = {glyph: latin for latin, glyphs in _HOMOGLYPHS.items() for glyph in glyphs}
 
 # Digits and signs that stand in for letters. Strokes become 1, which matches both i and l.
 _TO_LETTERS = str.maketrans("0345789@$!|", "oeastbgas11")
 
 _INVISIBLE = regex.compile(r"[\p{Mn}\p{Cf}]+")
-_BEYOND_ASCII = re.compile(r"[^\x00-\x7f]+")
+_HOMOGLYPH = re.compile(f"[{''.join(_TO_LATIN)}]")
 # Signs belong to a word where it goes on after them, or in ones and twos at its end.
 _WORD = regex.compile(r"(?:[@$!|]{0,2}+[\p{L}\p{Mc}\p{N}]++)+(?:[@$]{1,2}+(?![@$]))?")
 _UNPLAIN_LINE = re.compile(r"^(?![a-z]*+$).+", re.MULTILINE)
@@ -56,13 +57,18 @@ STEM_MARK = "*"
 
 
 def fold(texts: pa.Array) -> Words:
-    """Words in lower case, without accents or invisible characters, and with look-alikes undone."""
+    """Words in lower case, without invisible or piled-up marks, and with look-alikes undone."""
     return Words.of(texts).respelled(_fold_lines)
 
 
+def per_hit(words: Words) -> np.ndarray:
+    """What one hit of weight 1 adds to the density of each text."""
+    return 1 / np.sqrt(np.maximum(np.diff(words.bounds), 1))
+
+
 def _fold_lines(lines: str) -> str:
-    lines = _INVISIBLE.sub("", unicodedata.normalize("NFKD", lines))
-    lines = _BEYOND_ASCII.sub(lambda run: run[0].translate(_TO_LATIN), lines).casefold()
+    lines = _HOMOGLYPH.sub(lambda glyph: _TO_LATIN[glyph[0]], unicodedata.normalize("NFKC", lines))
+    lines = _INVISIBLE.sub("", lines.casefold())
     return _UNPLAIN_LINE.sub(_undo_substitutions, _CLOSING_PUNCTUATION.sub("", lines))
 
 
@@ -84,10 +90,11 @@ class Hit(NamedTuple):
 class Lexicon:
     """Weighted terms, and the phrases within which they don't count.
 
-    An entry is one or more whole words; a closing `*` lets the last one go on. A text's density is
+    An entry is one or more whole words; a closing `*` lets the last one go on. A plain letter in it
+    also matches that letter with any accent, but an accented one only itself. A text's density is
     the weight of its hits over the square root of its number of words, so a long text needs more
-    hits than a short one, but can't hide them by length alone. Its score rises from 0 towards 1, and
-    is one half where the density is `threshold`.
+    hits than a short one, but can't hide them by length alone. Its score rises from 0 towards 1,
+    and is one half where the density is `threshold`.
     """
 
     weights: Mapping[str, float]
@@ -97,10 +104,10 @@ class Lexicon:
     def hits(self, words: Words) -> Iterator[tuple[str, list[Hit]]]:
         """Each folded text, between two spaces, with the terms that no exception there covers."""
         terms, exceptions = _Automaton(list(self.weights)), _Automaton(self.exceptions)
-        for folded in words.joined():
-            text = f" {folded} "
-            hits = terms.find(text)
-            if hits and (excuses := exceptions.find(text)):
+        for folded, bare in zip(words.joined(), _skeletons(words)):
+            text, skeleton = f" {folded} ", f" {bare} "
+            hits = terms.find(text, skeleton)
+            if hits and (excuses := exceptions.find(text, skeleton)):
                 excused = np.zeros(len(text), bool)
                 for excuse in excuses:
                     excused[excuse.start : excuse.stop] = True
@@ -110,40 +117,47 @@ class Lexicon:
     def densities(self, texts: pa.Array) -> np.ndarray:
         words = fold(texts)
         weights = [sum(self.weights[hit.entry] for hit in hits) for _, hits in self.hits(words)]
-        return np.array(weights) / np.sqrt(np.maximum(np.diff(words.bounds), 1))
+        return np.array(weights) * per_hit(words)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         densities = self.densities(texts)
         return densities / (densities + self.threshold)
 
 
+def _bare(letter: str) -> str:
+    return unicodedata.normalize("NFD", letter)[0] if letter < "\u0250" else letter
+
+
+def _skeletons(words: Words) -> pa.Array:
+    """The joined texts, letter for letter without Latin accents, and with i for l and 1 too."""
+    points, _ = code_points(pc.binary_join_element_wise(words.vocabulary, "", " "))
+    bare = map_code_points(points, lambda letter: "i" if _bare(letter) in "l1" else _bare(letter))
+    spellings = pc.split_pattern(pa.array([bare.tobytes().decode("utf-32-le")]), " ").flatten()
+    return words._replace(vocabulary=spellings).joined()
+
+
 class _Automaton:
-    """Aho-Corasick over skeletons, in which i, l and 1 are one letter; hits then sort these out."""
+    """Aho-Corasick over skeletons. Each find is then held against the text's own letters."""
 
     def __init__(self, entries: Sequence[str]) -> None:
-        by_skeleton = defaultdict(list)
-        for entry, folded in zip(entries, fold(pa.array(entries, pa.string())).joined()):
+        words, by_skeleton = fold(pa.array(entries, pa.string())), defaultdict(list)
+        for entry, folded, skeleton in zip(entries, words.joined(), _skeletons(words)):
             if spelling := folded.as_py():
                 closing = "" if entry.endswith(STEM_MARK) else " "
-                by_skeleton[self._skeleton(f" {spelling}{closing}")].append((entry, spelling))
+                by_skeleton[f" {skeleton}{closing}"].append((entry, spelling))
         self._automaton = ahocorasick.Automaton()
         for skeleton, spellings in by_skeleton.items():
             self._automaton.add_word(skeleton, (len(skeleton), spellings))
         self._automaton.make_automaton()
 
-    def find(self, text: str) -> list[Hit]:
+    def find(self, text: str, skeleton: str) -> list[Hit]:
         if not len(self._automaton):
             return []
         hits = []
-        for last, (length, spellings) in self._automaton.iter(self._skeleton(text)):
+        for last, (length, spellings) in self._automaton.iter(skeleton):
             start = last + 2 - length
             for entry, spelling in spellings:
-                found = text[start : start + len(spelling)]
-                if all(seen in (wanted, "1") for seen, wanted in zip(found, spelling)):
+                letters = zip(text[start : start + len(spelling)], spelling)
+                if all(seen in (wanted, "1") or _bare(seen) == wanted for seen, wanted in letters):
                     hits.append(Hit(entry, start, start + len(spelling)))
-                    break
         return hits
-
-    @staticmethod
-    def _skeleton(text: str) -> str:
-        return text.replace("l", "i").replace("1", "i")

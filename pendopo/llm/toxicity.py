@@ -1,9 +1,9 @@
 """Toxicity scores from a weighted lexicon, and learning such a lexicon from labelled documents."""
 
-import heapq
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import replace
 from functools import partial
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -11,18 +11,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pendopo.llm.arrays import rows_of
-from pendopo.llm.lexicon import STEM_MARK, Lexicon, fold
+from pendopo.llm.arrays import rows_of, scramble
+from pendopo.llm.lexicon import STEM_MARK, Lexicon, fold, per_hit
 from pendopo.llm.texts import ids_and_texts, in_slices, map_texts
+from pendopo.llm.weighted_minhash import Shingles
 from pendopo.sources.scratch import materialize
 
-_STEM_LENGTHS = (4, 5, 6)
-# A term's weight is the share of toxic documents among those that hold it, one clean one added.
-_LEAST_WEIGHT = 0.7
-# A document that chosen terms already hit counts this much less for each further one.
-_DISCOUNT = 0.5
-# A term must add at least this much, which is one document that no other term hits.
-_LEAST_GAIN = _LEAST_WEIGHT
+_MIN_HASHES, _SHINGLE_WORDS = 16, 3
+
+_STEM_LENGTHS = range(3, 10)
+# A candidate is held by this many toxic examples, and by a share this many times that of the clean.
+_LEAST_TOXIC_HOLDERS = 2
+_LEAST_LIFT = 3
+
+# The weights and offsets that are tried, and in nats what a weight must explain to be worth it:
+# a fixed price for being in the lexicon at all, and a Gaussian prior.
+_WEIGHTS = np.append(0, np.geomspace(2, 64, 16))
+_PRICES = 10 * (_WEIGHTS > 0) + (_WEIGHTS / 40) ** 2 / 2
+_OFFSETS = np.arange(0.25, 8.25, 0.25)
+_PASSES = 4
+
 # An exception must occur in this many clean documents, and in no toxic one.
 _LEAST_EXCUSED = 3
 
@@ -37,16 +45,16 @@ def toxicity_score(lexicon: Lexicon, text: Column | str = "text") -> Column:
 
 
 def fit_lexicon(
-    documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000, max_entries: int = 5000
+    documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000, max_entries: int = 2000
 ) -> Lexicon:
     """Learn terms, weights, exceptions and the threshold from `labels` (`doc_id`, `toxic`).
 
     At most `sample_rows` labelled documents are used, drawn by a hash of their id, and at most
-    `max_entries` terms and as many exceptions are learned. Terms are words and stems that occur
-    mostly in toxic documents, chosen greedily so that those which merely accompany others stay out.
+    `max_entries` terms and as many exceptions are learned. Candidates are the words and stems that
+    toxic documents favour. A sparse logistic regression on their densities weighs them.
 
-    Null ids and labels are skipped. Equal texts count once, and as toxic if any label says so. Other
-    columns are ignored. Without toxic examples the lexicon is empty and scores every text 0.
+    Null ids and labels are skipped. Copies count once, equal ones as toxic if any label says so.
+    Other columns are ignored. Without toxic examples the lexicon is empty and scores every text 0.
     """
     drawn = (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean"))
@@ -63,31 +71,58 @@ def fit_lexicon(
         .agg(F.max("toxic").alias("toxic"))
         .withColumn("example", F.xxhash64("text"))
     )
-    candidates = _candidate_terms(examples, max_entries)
+    examples = _without_near_copies(examples)
+    candidates = Lexicon(dict.fromkeys(_candidate_terms(examples, max_entries), 1.0))
     hits = materialize(
         examples.mapInArrow(
-            partial(_hits_in_context, lexicon=Lexicon(candidates)),
-            "example long, toxic boolean, term string, contexts array<string>",
+            partial(_hits_in_context, lexicon=candidates),
+            "example long, toxic boolean, term string, density double, contexts array<string>",
         )
     )
-    weights = _choose_terms(hits, candidates)
+    weights, threshold = _regress(
+        examples.select("example", "toxic").toArrow().sort_by("example"),
+        hits.groupBy("term", "example").agg(F.sum("density").alias("density")).toArrow(),
+    )
     exceptions = _exceptions(hits.where(F.col("term").isin(*weights)), max_entries)
-    lexicon = Lexicon(weights, exceptions)
-    return replace(lexicon, threshold=_best_threshold(examples, lexicon))
+    return Lexicon(weights, exceptions, threshold)
 
 
-def _candidate_terms(examples: DataFrame, max_entries: int) -> dict[str, float]:
-    counts = (
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Every word of a much-copied toxic text would look toxic, so only its first copy is kept.
+
+    An example stays if it is the first under its label to have most of its MinHashes.
+    """
+    marks = F.posexplode(map_texts(_min_hashes, "text", "array<long>")).alias("seed", "mark")
+    originals = (
+        examples.select("example", "toxic", marks)
+        .groupBy("toxic", "seed", "mark")
+        .agg(F.min("example").alias("example"))
+        .groupBy("example")
+        .count()
+        .where(F.col("count") > _MIN_HASHES / 2)
+    )
+    return examples.join(F.broadcast(materialize(originals)), "example", "semi")
+
+
+def _min_hashes(texts: pa.Array) -> pa.Array:
+    hashes, codes, _, bounds = Shingles.of(texts, _SHINGLE_WORDS)
+    shingles, starts = hashes[codes], bounds[:-1]
+    least = [np.minimum.reduceat(scramble(shingles + seed), starts) for seed in range(_MIN_HASHES)]
+    return pa.array(list(np.column_stack(least).view(np.int64)))
+
+
+def _candidate_terms(examples: DataFrame, max_entries: int) -> list[str]:
+    sizes = Counter(dict(examples.groupBy("toxic").count().collect()))
+    toxic, clean = F.col("toxic"), F.col("holders") - F.col("toxic")
+    lift = toxic / (sizes[True] + 1) * (sizes[False] + 1) / (clean + 1)
+    favoured = (
         examples.mapInArrow(_count_terms, "term string, toxic long, holders long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("holders").alias("holders"))
+        .where((toxic >= _LEAST_TOXIC_HOLDERS) & (lift >= _LEAST_LIFT))
+        .orderBy((toxic * F.log(lift)).desc(), "term")
     )
-    likely = (
-        counts.withColumn("weight", F.col("toxic") / (F.col("holders") + 1))
-        .where(F.col("weight") >= _LEAST_WEIGHT)
-        .orderBy(F.desc("toxic"), "term")
-    )
-    return dict(likely.limit(max_entries).select("term", "weight").collect())
+    return [row.term for row in favoured.limit(max_entries).collect()]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,45 +154,68 @@ def _hits_in_context(
 ) -> Iterator[pa.RecordBatch]:
     """A hit's contexts are its whole word, alone and with the word before or after it."""
     for batch in in_slices(batches):
-        examples, rows = batch.select(["example", "toxic"]).to_pylist(), []
-        for example, (text, hits) in zip(examples, lexicon.hits(fold(batch["text"]))):
+        words, rows = fold(batch["text"]), []
+        examples = batch.select(["example", "toxic"]).to_pylist()
+        for example, density, (text, hits) in zip(examples, per_hit(words), lexicon.hits(words)):
             for term, start, stop in hits:
                 stop = text.index(" ", stop)
                 before, after = text.rfind(" ", 0, start - 1) + 1, text.find(" ", stop + 1)
                 phrases = text[start:stop], text[before:stop].strip(), text[start:after]
-                rows.append(example | {"term": term, "contexts": list(set(phrases))})
+                hit = {"term": term, "density": density, "contexts": list(set(phrases))}
+                rows.append(example | hit)
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
 
-def _choose_terms(hits: DataFrame, candidates: dict[str, float]) -> dict[str, float]:
-    """Greedy cover of the toxic examples. Among equals, words go before stems, long before short."""
-    holders = hits.where("toxic").groupBy("term").agg(F.collect_set("example")).toArrow()
-    examples = np.unique(holders[1].combine_chunks().flatten())
-    covered = {
-        term.as_py(): np.sort(np.searchsorted(examples, held.values))
-        for term, held in zip(*holders.columns)
-    }
-    worth, chosen = np.ones(len(examples)), {}
+def _regress(examples: pa.Table, densities: pa.Table) -> tuple[dict[str, float], float]:
+    """Weights and threshold. In the coordinate descent, log-odds are densities less an offset.
+
+    Each term is judged both beside the others and on its own, so that a sure one keeps its place
+    even if the examples never show it alone. Of terms that include each other, the most useful is
+    taken; among equals, words go before stems, and long before short.
+    """
+    densities = densities.sort_by([("term", "ascending"), ("example", "ascending")])
+    terms = pc.run_end_encode(densities["term"].combine_chunks())
+    rows = np.split(np.searchsorted(examples["example"], densities["example"]), terms.run_ends)
+    values = np.split(densities["density"].to_numpy(), terms.run_ends)
+    holders = dict(zip(terms.values.to_pylist(), zip(rows, values)))
+    signs = np.where(examples["toxic"], 1, -1)
+    totals, weights = np.zeros(len(signs)), Counter()
+
+    def losses(term: str) -> np.ndarray:
+        held, density = holders[term]
+        own, others = np.outer(_WEIGHTS, density), totals[held] - weights[term] * density
+        log_odds = np.stack([own + others - offset, own - base_offset])
+        return np.logaddexp(0, -signs[held] * log_odds).sum(axis=(0, 2)) + _PRICES
 
     def priority(term: str) -> tuple:
-        gain = candidates[term] * worth[covered[term]].sum()
-        return -gain, term.endswith(STEM_MARK), -len(term), term
+        without, *others = losses(term)
+        return min(others) - without, term.endswith(STEM_MARK), -len(term)
+
+    def best_offset() -> float:
+        loss = np.logaddexp(0, signs * (_OFFSETS[:, None] - totals)).sum(axis=1)
+        return float(_OFFSETS[loss.argmin()])
+
+    offset = base_offset = best_offset()
+    for _ in range(_PASSES):
+        for term in sorted(holders, key=priority):
+            weight, (held, density) = float(_WEIGHTS[losses(term).argmin()]), holders[term]
+            if weights[term] or weight and not any(_overlap(term, other) for other in +weights):
+                totals[held] += (weight - weights[term]) * density
+                weights[term] = weight
+        offset = best_offset()
+    return dict(+weights), _best_cut(totals.round(6), signs) if +weights else Lexicon.threshold
 
-    queue = sorted(map(priority, covered))
-    while queue and -queue[0][0] >= _LEAST_GAIN:
-        stale = heapq.heappop(queue)
-        term = stale[-1]
-        if (current := priority(term)) != stale:
-            heapq.heappush(queue, current)
-        elif not any(_includes(term, other) or _includes(other, term) for other in chosen):
-            chosen[term] = candidates[term]
-            worth[covered[term]] *= _DISCOUNT
-    return chosen
+
+def _best_cut(densities: np.ndarray, signs: np.ndarray) -> float:
+    """Midway between the two densities where a cut misjudges the fewest examples."""
+    levels, places = np.unique(np.append(0, densities), return_inverse=True)
+    last_clean = np.cumsum(np.bincount(places[1:], signs))[:-1].argmin()
+    return float(levels[last_clean : last_clean + 2].mean())
 
 
-def _includes(stem: str, term: str) -> bool:
-    return stem.endswith(STEM_MARK) and term.startswith(stem.removesuffix(STEM_MARK))
+def _overlap(*terms: str) -> bool:
+    return any(a.endswith(STEM_MARK) and b.startswith(a[:-1]) for a, b in permutations(terms))
 
 
 def _exceptions(hits: DataFrame, max_entries: int) -> tuple[str, ...]:
@@ -169,15 +227,3 @@ def _exceptions(hits: DataFrame, max_entries: int) -> tuple[str, ...]:
         .orderBy(F.desc("holders"), "phrase")
     )
     return tuple(row.phrase for row in harmless.limit(max_entries).collect())
-
-
-def _best_threshold(examples: DataFrame, lexicon: Lexicon) -> float:
-    """Midway between the two densities where a cut misjudges the fewest examples."""
-    density = map_texts(lambda texts: pa.array(lexicon.densities(texts)), "text", "double")
-    densities, toxic = map(np.asarray, examples.select(density, "toxic").toArrow().columns)
-    levels, places = np.unique(np.append(0, densities), return_inverse=True)
-    if len(levels) == 1:
-        return lexicon.threshold
-    errors = np.cumsum(np.bincount(places[1:], np.where(toxic, 1, -1), len(levels)))
-    last_clean = errors[:-1].argmin()
-    return float(levels[last_clean : last_clean + 2].mean())
