@@ -2,8 +2,9 @@
 
 Training runs from time 0 to 1. A source's schedule is the rate at which it supplies words, given at
 evenly spaced times and linear in between; its integral is the source's cumulative demand. The
-source's documents are shuffled and laid end to end, epoch after epoch, and each is shown at the time
-at which the demand reaches its middle. Sorting by that time interleaves the sources as scheduled.
+source's documents are shuffled and laid end to end, epoch after epoch, and each is shown at the
+time at which the demand reaches its middle. Sorting by that time interleaves the sources as
+scheduled.
 """
 
 from collections.abc import Sequence
@@ -11,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pendopo.llm.steps import unused_name, with_sums_before
+from pendopo.llm.steps import with_sums_before
 from pendopo.llm.texts import word_count
 from pendopo.operators.joins import lookup
+from pendopo.operators.projection import unused_name
 from pendopo.sources.scratch import materialize
 
 Schedule = Sequence[float]

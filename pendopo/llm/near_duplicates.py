@@ -3,11 +3,11 @@
 1. Shingles are weighted by their counts in the whole corpus. A text with too much of its weight in
    shingles of its own can't reach the threshold with any other, and leaves here, as most do.
 2. One copy of each remaining text is sampled, and its samples are banded into buckets.
-3. Each bucket names its best-connected member as its hub. The buckets of one hub form a circle, so a
-   family of texts is gathered about once, not once per band.
+3. Each bucket names its best-connected member as its hub. The buckets of one hub form a circle, so
+   a family of texts is gathered about once, not once per band.
 4. Tasks compare the texts of a circle that share a bucket, by exact weighted Jaccard similarity,
    and report just enough links to connect them. A crowded circle is cut into chunks that each get
-   the hub. Texts that then still stand apart from the hub meet all other chunks, so no link is lost.
+   the hub. Texts that then still stand apart from it meet all other chunks, so no link is lost.
 
 Words are split at white space and compared in lower case. A text of fewer words than a shingle is
 one shingle, so null, empty and blank texts form one class. Texts of any length are compared whole,
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pendopo.llm.arrays import binary_rows, row_sums, take_rows
 from pendopo.llm.counting import BLOCK_BYTES, apply_with_counts
-from pendopo.llm.steps import costly_groups, shuffle_partitions, unused_name
+from pendopo.llm.steps import costly_groups, shuffle_partitions
 from pendopo.llm.texts import ids_and_texts, whole_text
 from pendopo.llm.weighted_minhash import (
     PROFILE,
@@ -34,9 +34,10 @@ from pendopo.llm.weighted_minhash import (
     inverse_frequency,
     weighted_samples,
 )
-from pendopo.operators.components import connected_components
+from pendopo.operators.components import with_component
 from pendopo.operators.joins import lookup
-from pendopo.sources.scratch import materialize
+from pendopo.operators.projection import unused_name
+from pendopo.sources.scratch import keeping_only_its_result, materialize
 
 # What a text takes of a chunk besides its profile. This bounds the number of texts in a chunk.
 _BYTES_PER_TEXT = 4096
@@ -81,12 +82,13 @@ def without_duplicates(documents: DataFrame, settings: Settings = Settings()) ->
     return keyed.join(kept, row, "semi").dropDuplicates([row]).drop(row)
 
 
+@keeping_only_its_result
 def _members(documents: DataFrame, settings: Settings) -> DataFrame:
     """Each row's `doc_id`, the `node` that stands for its text, and the node's `component`."""
     texts = ids_and_texts(documents, _node().alias("node"))
     copies = materialize(texts.drop("text"))
     links = _links(_sampled_profiles(texts, copies, settings), settings)
-    return materialize(_with_components(copies, connected_components(links)))
+    return with_component(copies, links)
 
 
 def _sampled_profiles(texts: DataFrame, copies: DataFrame, settings: Settings) -> DataFrame:
@@ -139,8 +141,7 @@ def _links(profiles: DataFrame, settings: Settings) -> DataFrame:
     crowded = circles.where("chunks > 1")
     if crowded.isEmpty():
         return links
-    members = _with_components(crowded, connected_components(links))
-    seats = _seats_across_chunks(members, settings.chunk_bytes)
+    seats = _seats_across_chunks(with_component(crowded, links), settings.chunk_bytes)
     return links.union(materialize(_compare(seats, profiles, settings.threshold)))
 
 
@@ -229,8 +230,3 @@ def _chunk_among(chunks: Column) -> Column:
 
 def _below(count: Column) -> Column:
     return F.sequence(F.lit(0).cast("long"), count - 1)
-
-
-def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = lookup(rows, materialize(components), ["node"])
-    return labelled.withColumn("component", F.coalesce("component", "node"))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from pendopo.llm.arrays import binary_rows, bounds_of, rows_of
 from pendopo.llm.packing_plan import Slot, plan_runs, slots_of
-from pendopo.llm.steps import unused_name, with_sums_before
+from pendopo.llm.steps import with_sums_before
 from pendopo.llm.texts import ids_and_texts, in_slices
 from pendopo.llm.tokenizing import Encoder
+from pendopo.operators.projection import unused_name
 from pendopo.sources.scratch import materialize
 
 CAPACITY = 2048
@@ -30,7 +31,7 @@ def cut_into_pieces(
     capacity: int = CAPACITY,
     end_id: int = 0,
 ) -> DataFrame:
-    """Tokenise each row of `documents` (`doc_id`, `text`), append `end_id`, and cut what is too long.
+    """Tokenise each row of `documents` (`doc_id`, `text`), add `end_id`, and cut what is too long.
 
     All pieces of a document but the first have `capacity` tokens. Returns `doc_id`, `piece` from 0,
     `start` (the document's tokens before it), `length`, and `ids` as little-endian 32-bit numbers.
@@ -51,12 +52,12 @@ def pack_pieces(
 
     Pieces above `large_share` of the capacity are rounded up within `groups` groups of equally many
     and packed optimally; the actual pieces then take those places, and the small ones go where they
-    fit best. Only the histogram of lengths is collected, and only the plan made from it is broadcast;
-    the capacity bounds both.
+    fit best. Only the histogram of lengths is collected, and only the plan made from it is
+    broadcast; the capacity bounds both.
 
     Every row is placed, repeated ones too. Pieces of equal length take their places by `doc_id` and
-    `piece`. Other columns are carried along, but for older ones under the two new names. No rows give
-    no rows. A `length` that is null or doesn't lie between 1 and `capacity` is refused.
+    `piece`. Other columns are carried along, but for older ones under the two new names. No rows
+    give no rows. A `length` that is null or doesn't lie between 1 and `capacity` is refused.
     """
     rank, row, slot = (unused_name(pieces, name) for name in ("rank", "row", "slot"))
     pieces = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
@@ -74,16 +75,17 @@ def pack_pieces(
     place = Slot(*(F.col(slot)[name] for name in Slot._fields))
     nth = F.col(rank) - place.first_rank
     own_slot = (F.col("length") == place.length) & (nth >= 0) & (F.col(rank) < place.end_rank)
+    sequence = place.first_sequence + F.call_function("div", nth, place.repeats)
     return (
         ranked.join(F.broadcast(plan.select(F.struct("*").alias(slot))), own_slot)
-        .withColumn("sequence_id", place.first_sequence + F.call_function("div", nth, place.repeats))
+        .withColumn("sequence_id", sequence)
         .withColumn("offset", place.first_offset + nth % place.repeats * place.length)
         .drop(rank, row, slot)
     )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """A row per sequence, with its `ids`, and the `doc_ids` and `offsets` of its pieces in order."""
+    """A row per sequence, with its `ids` and its pieces' `doc_ids` and `offsets` in order."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

@@ -66,7 +66,7 @@ def weighted_samples(profile: np.ndarray, count: int) -> np.ndarray:
         level = np.floor(log_weights / r + beta)
         winners = (np.log(c) - r * (level - beta + 1)).argmin(axis=1)
         levels = level[np.arange(len(winners)), winners].astype(np.int64).view(np.uint64)
-        samples.append(shingles[winners] + levels)
+        samples.append(shingles[winners] ^ scramble(levels))
     return np.concatenate(samples)
 
 
