@@ -72,6 +72,10 @@ class Model(NamedTuple):
         """How many bits it takes to code each text and its end."""
         windows, bounds = windows_of(texts)
         windows, places = distinct(windows)
+        return row_sums(self.window_bits(windows)[places], bounds)
+
+    def window_bits(self, windows: np.ndarray) -> np.ndarray:
+        """How many bits it takes to code the last byte of each window."""
         costs = np.empty(len(windows), np.float32)
         for start in range(0, len(windows), _WINDOWS_PER_STEP):
             step = slice(start, start + _WINDOWS_PER_STEP)
@@ -80,11 +84,11 @@ class Model(NamedTuple):
             _, _, refined = _mix(self.parameters, self.log_odds.take(slots), gates, nodes)
             surprise = np.log1p(np.exp(np.where(bits, -refined, refined)))
             costs[step] = surprise.reshape(-1, 8).sum(axis=1)
-        return row_sums(costs[places], bounds) / np.log(2)
+        return costs / np.log(np.float32(2))
 
 
 class Learner:
-    """Learns online: each stretch of text is predicted, then learned from, and only then counted."""
+    """Learns online: each stretch of text is predicted, learned from, and only then counted."""
 
     def __init__(self, slots: int) -> None:
         self.counts = np.zeros((slots, 2), np.float32)
@@ -141,7 +145,7 @@ def grades_of(counts: np.ndarray) -> np.ndarray:
 
 
 def _locate(windows: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the eight bits of each window: their slot under each order, their node and their value."""
+    """For the eight bits of each window: their slot under each order, node and value."""
     values = (windows >> _CONTEXT_BITS).astype(np.intp)
     orders = np.array(ORDERS, np.uint64)[:, None]
     contexts = (windows & ((1 << _CONTEXT_BITS) - 1)) >> (_CONTEXT_BITS - 8 * orders)

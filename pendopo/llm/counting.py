@@ -20,7 +20,7 @@ from pendopo.llm.steps import shuffle_partitions
 
 BLOCK_BYTES = 8 << 20
 
-# Given a block: its distinct 64-bit hashes in ascending order, and what it adds to each one's count.
+# Given a block: its distinct 64-bit hashes in ascending order, and what it adds to their counts.
 Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 # Given a block and the corpus-wide counts of its keys, in that same order: its result rows.
 Finish = Callable[[pa.RecordBatch, np.ndarray], pa.Table]

@@ -27,7 +27,7 @@ _LEAST_VOTES = 0.2
 _WIDEST_BAND = 64
 _UNKNOWN = -1
 
-_MATCHES = "array<struct<license string, coverage double, matched_words long, start long, end long>>"
+_MATCH_FIELDS = "license string, coverage double, matched_words long, start long, end long"
 _MATCH_TYPE = pa.struct(
     {"license": pa.string(), "coverage": pa.float64()}
     | dict.fromkeys(["matched_words", "start", "end"], pa.int64())
@@ -57,11 +57,12 @@ def scan_licenses(
     `gram_words + window - 1` words shares a fingerprint. Of overlapping matches the best is kept,
     ties going to the first `license` by name.
 
-    A document without a match, such as a null or empty one, gets one row of nulls. Texts are scanned
-    whole, null ids and repeated rows are kept, other columns are ignored, and no rows give no rows.
+    A document without a match, such as a null or empty one, gets one row of nulls. Texts are
+    scanned whole, null ids and repeated rows are kept, other columns are ignored, and no rows give
+    no rows.
     """
     index = _TemplateIndex(templates, min_coverage, gram_words, window)
-    matches = map_texts(index.scan, "text", _MATCHES).alias("matches")
+    matches = map_texts(index.scan, "text", f"array<struct<{_MATCH_FIELDS}>>").alias("matches")
     return documents.select("doc_id", matches).select("doc_id", F.inline_outer("matches"))
 
 
@@ -174,7 +175,9 @@ class _TemplateIndex:
                 seeds[row][template].append(place - position)
         return seeds
 
-    def _alignments(self, template: int, words: np.ndarray, seeds: list[int]) -> Iterator[Alignment]:
+    def _alignments(
+        self, template: int, words: np.ndarray, seeds: list[int]
+    ) -> Iterator[Alignment]:
         """Bands are centred on the best-supported diagonals, and too narrow to hold two copies."""
         length = len(self.words[template])
         reach = min(length // 4, _WIDEST_BAND)

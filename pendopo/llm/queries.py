@@ -49,7 +49,6 @@ def archive_round_trip(spark: SparkSession, data_dir: str, folder: str | None =
         "response.payload_digest",
         "record_type",
         F.when(F.col("record_type") == "revisit", F.col("response.page_id")).alias("refers_to"),
-        "record_id",
     )
 
 

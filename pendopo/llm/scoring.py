@@ -61,8 +61,8 @@ def score_documents(
     `n_tokens` in the text, `n_known` of them seen in training, `train_tokens` there in all.
 
     A null text is empty and has the end only. A null `held_out` is false, and null ids are kept.
-    Repeated rows are each learned from and each returned. Long texts are scored whole, other columns
-    are ignored, and no rows give no rows.
+    Repeated rows are each learned from and each returned. Long texts are scored whole, other
+    columns are ignored, and no rows give no rows.
     """
     texts = ids_and_texts(documents, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     model = fit_context_mixer(texts.where(~F.col("held_out")), slots)

@@ -103,7 +103,7 @@ class Archive:
         records.mapInArrow(write, _INDEX).write.parquet(f"{self.folder}/index")
 
     def index(self) -> DataFrame:
-        """Each record's `bundle` and `frame`, and its `offset` and `length` in the unpacked frame."""
+        """Each record's `bundle` and `frame`, and its `offset` and `length` in that, unpacked."""
         return self.spark.read.schema(_INDEX).parquet(f"{self.folder}/index")
 
     def records(self, entries: DataFrame | None = None) -> DataFrame:
