@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes a session, the documents that its predecessor kept, and the folder of input
-tables. All but the last return rows with the columns that they were given. Null, empty and very long
-texts, repeated rows and empty tables are treated as the stages' operators describe.
+tables. All but the last return rows with the columns that they were given. Null, empty and very
+long texts, repeated rows and empty tables are treated as the stages' operators describe.
 """
 
 from pyspark.sql import DataFrame, SparkSession
