@@ -1,20 +1,41 @@
-"""The weather condition that goes with a slot's measures: a decision tree."""
+"""The weather condition that goes with a slot's measures: the commonest one among similar slots.
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+The measures are cut into bins of equal frequency, and the bins are combined into several grids:
+fine ones of single measures, coarser ones of pairs, and a coarse one of all. The model is the
+commonest label of every occupied cell. Of the cells that a slot falls into, the one surest of its
+label decides. Conditions are free text; labels are only ever counted and joined, so any number will
+do.
+"""
+
+from itertools import combinations
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pendopo.functions.text import blank_as_null
-from pendopo.models.features import as_features
+from pendopo.operators.joins import lookup
+from pendopo.operators.ranking import most_frequent
 from pendopo.schemas import MEASURES, SLOT_KEY
-from pendopo.sources.files import read_parquet, store
+from pendopo.sources.files import read_parquet, write_parquet
+
+_FEATURES = (*MEASURES, "hour")
+_BINS = [f"{name}_bin" for name in _FEATURES]
+_QUANTILES = 64
+
+# Each grid's features, and how many neighbouring bins make one cell. The first is a single cell.
+_GRIDS = [
+    (bins, width)
+    for count, width in [(0, 1), (1, 1), (1, 4), (2, 4), (len(_BINS), 16)]
+    for bins in combinations(_BINS, count)
+]
 
-# Conditions are free text. Beyond this many, the rarest share the last class.
-MAX_CLASSES = 64
+# A cell counts as having this many more rows that disagree, so that few rows don't make it sure.
+_DOUBT = 10
 
-# A missing measure lies below all others, where the tree can split it off.
+# A missing measure lies below all others, in a bin of its own.
 _MISSING = -1e6
-_CLASSES = {"label": "string", "count": "bigint"}
+_CELLS = {"cell": "bigint", "predicted_label": "string", "sureness": "double"}
 
 
 def examples(forecasts: DataFrame) -> DataFrame:
@@ -23,40 +44,50 @@ def examples(forecasts: DataFrame) -> DataFrame:
     return forecasts.select(*SLOT_KEY, *MEASURES, label)
 
 
-def _features() -> Column:
-    measures = [F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)) for name in MEASURES]
-    return as_features(F.array(*measures, F.hour("local_datetime").cast("double")))
+def train(rows: DataFrame, path: str) -> None:
+    """Fit on all rows that have a label."""
+    labelled = _with_features(rows.dropna(subset=["label"]))
+    binning = _binning(labelled)
+    binning.write().overwrite().save(f"{path}/bins")
+    counts = binning.transform(labelled).select("label", _cells()).groupBy("cell", "label").count()
+    cells = counts.groupBy("cell").agg(
+        most_frequent("label", "count").alias("predicted_label"),
+        (F.max("count") / (F.sum("count") + _DOUBT)).alias("sureness"),
+    )
+    write_parquet(cells, f"{path}/cells")
+
+
+def score(rows: DataFrame, path: str) -> DataFrame:
+    """Add `predicted_label`, which is null only if there was nothing to train on."""
+    binned = Bucketizer.load(f"{path}/bins").transform(_with_features(rows))
+    cells = read_parquet(rows.sparkSession, f"{path}/cells", _CELLS)
+    surest = F.max(F.struct("sureness", "predicted_label"))["predicted_label"]
+    verdicts = (
+        lookup(binned.select(*_BINS).distinct().select("*", _cells()), cells, ["cell"], "inner")
+        .groupBy(*_BINS)
+        .agg(surest.alias("predicted_label"))
+    )
+    return lookup(binned, verdicts, _BINS).select(*rows.columns, "predicted_label")
 
 
-def _in_class_order(classes: DataFrame) -> list[str]:
-    return [row.label for row in sorted(classes.collect(), key=lambda r: (-r["count"], r.label))]
+def _with_features(rows: DataFrame) -> DataFrame:
+    values = {**{name: F.col(name) for name in MEASURES}, "hour": F.hour("local_datetime")}
+    features = {f"{name}_value": value.cast("double") for name, value in values.items()}
+    return rows.withColumns(features).fillna(_MISSING, list(features))
 
 
-def train(rows: DataFrame, path: str, max_depth: int = 7) -> None:
-    """Fit on the rows that have a label."""
-    labelled = rows.dropna(subset=["label"])
-    commonest = labelled.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = _in_class_order(store(commonest.limit(MAX_CLASSES), f"{path}/classes"))
-    if len(labels) < 2:
-        return
-    # Position 0, which means not listed, wraps around to the last class.
-    number = F.pmod(F.array_position(F.lit(labels), F.col("label")) - 1, F.lit(len(labels)))
-    known_classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
-    training = labelled.select(
-        _features(), number.cast("double").alias("class", metadata=known_classes)
-    )
-    tree = DecisionTreeClassifier(
-        labelCol="class", maxDepth=max_depth, maxBins=128, minInstancesPerNode=5, seed=1
-    )
-    tree.fit(training).write().overwrite().save(f"{path}/tree")
+def _binning(rows: DataFrame) -> Bucketizer:
+    values = [f"{name}_value" for name in _FEATURES]
+    shares = [n / _QUANTILES for n in range(1, _QUANTILES)]
+    fixed = {-float("inf"), _MISSING + 1, float("inf")}
+    splits = [sorted(fixed.union(cuts)) for cuts in rows.approxQuantile(values, shares, 0.001)]
+    return Bucketizer(splitsArray=splits, inputCols=values, outputCols=_BINS)
 
 
-def score(rows: DataFrame, path: str) -> DataFrame:
-    """Add `predicted_label`, which is null only if there was nothing to train on."""
-    labels = _in_class_order(read_parquet(rows.sparkSession, f"{path}/classes", _CLASSES))
-    if len(labels) < 2:
-        return rows.withColumn("predicted_label", F.lit(next(iter(labels), None)).cast("string"))
-    tree = DecisionTreeClassificationModel.load(f"{path}/tree")
-    predicted = F.lit(labels)[F.col("prediction").cast("int")]
-    scored = tree.transform(rows.select("*", _features()))
-    return scored.select(*rows.columns, predicted.alias("predicted_label"))
+def _cells() -> Column:
+    """A row for each grid, with a hash that names the row's cell in it."""
+    cells = [
+        F.xxhash64(F.lit(number), *[F.floor(F.col(name) / width) for name in bins])
+        for number, (bins, width) in enumerate(_GRIDS)
+    ]
+    return F.explode(F.array(*cells)).alias("cell")

@@ -8,12 +8,13 @@ from statistics import fmean, median
 import numpy as np
 import pytest
 
+from pendopo import schemas
 from pendopo.analytics.duckdb_sql import ARRIVAL_CURVE, INVITATION_STATUS
 from pendopo.defaults import HOLDOUT_FROM
 from pendopo.layers.duckdb_sql import CURRENT_FORECASTS, LATEST_GUESTS, SLOT, VILLAGE
-from pendopo.models import queries
+from pendopo.models import condition, queries
 from tests import season
-from tests.support import assert_same_rows, expected_by, grouped, results_on, write_tables
+from tests.support import assert_same_rows, expected_by, frame, grouped, results_on, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +94,25 @@ def test_predicted_conditions_beat_the_commonest(backtest):
         assert {row.predicted_label for row in rows} <= set(labels)
 
 
+def test_any_number_of_one_off_conditions_leaves_the_common_ones_learnable(spark, tmp_path):
+    def slots(side: str):
+        common = [(20 + 5 * (n % 3), f"common {n % 3}") for n in range(600)]
+        one_off = [(18 + n % 15, f"{side} {n}") for n in range(900)]
+        rows = [{"temperature": degrees, "label": label} for degrees, label in common + one_off]
+        return frame(spark, {**schemas.CURRENT_FORECASTS, "label": "string"}, rows)
+
+    condition.train(slots("training"), str(tmp_path))
+    scored = condition.score(slots("held out"), str(tmp_path))
+    assert scored.where("predicted_label = label").count() == 600
+
+
+def test_every_one_of_many_conditions_can_be_predicted(spark, tmp_path):
+    rows = [{"temperature": n // 10, "humidity": n % 10, "label": str(n)} for n in range(100)] * 20
+    slots = frame(spark, {**schemas.CURRENT_FORECASTS, "label": "string"}, rows)
+    condition.train(slots, str(tmp_path))
+    assert condition.score(slots, str(tmp_path)).where("predicted_label = label").count() == 2000
+
+
 def test_expected_arrivals_beat_the_mean(backtest):
     rows_sql = f"""
         SELECT book_id, jam, date_key >= '{HOLDOUT_FROM}', arrivals
