@@ -4,7 +4,7 @@ On its own, `from_json` ignores whatever follows the first value and respells nu
 as text (`0.10` becomes `0.1`). The raw layer can afford neither.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pendopo.schemas import Columns, struct_of
@@ -27,8 +27,20 @@ def parse_object(text: Column, fields: Columns) -> Column:
 
 def parse_text_fields(text: Column, fields: Columns) -> Column:
     """`parse_object` for a schema whose leaves are strings: numbers keep their spelling."""
-    numbers_quoted = F.regexp_replace(text, _RESPELLED_MEMBER, '":"$1"')
-    return _parse_sealed(numbers_quoted, F.xxhash64(text), fields)
+    return _parse_sealed(numbers_quoted(text), F.xxhash64(text), fields)
+
+
+def salvage_member(text: Column, name: str, kind: str) -> Column:
+    """One member of a well-formed object, in which only the parts that don't fit `kind` are null.
+
+    `from_json` gives up a whole list for one stray element. This is slower, but keeps its siblings.
+    """
+    return F.try_variant_get(F.try_parse_json(text), f"$.{name}", kind)
+
+
+def numbers_quoted(text: Column) -> Column:
+    """JSON text with quotes around the members' numbers that a parser would respell."""
+    return F.regexp_replace(text, _RESPELLED_MEMBER, '":"$1"')
 
 
 def _parse_sealed(text: Column, checksum: Column, fields: Columns) -> Column:
@@ -49,6 +61,23 @@ def _parse_sealed(text: Column, checksum: Column, fields: Columns) -> Column:
     return F.transform(F.array(elements), unsealed)[0]
 
 
+def parse_members(text: Column) -> Column:
+    """A map of all members, as variants; null unless the text is exactly one JSON object."""
+    checksum = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+
+    def unsealed(parsed: Column) -> Column:
+        intact = (F.size(parsed) == 2) & (F.get(parsed, 1).try_cast("bigint") == checksum)
+        return F.when(intact, F.get(parsed, 0).try_cast("map<string, variant>"))
+
+    return F.transform(F.array(F.try_parse_json(sealed).try_cast("array<variant>")), unsealed)[0]
+
+
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Have the session's variants take the last of members with one name, as `from_json` does."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def on_one_line(text: Column | str) -> Column:
     """JSON text without line breaks.
 

@@ -1,19 +1,45 @@
 """Raw JSON to flat rows of untouched text."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pendopo.functions.json_text import parse_text_fields
+from pendopo.functions.json_text import (
+    accept_repeated_members,
+    numbers_quoted,
+    parse_object,
+    parse_text_fields,
+    salvage_member,
+)
 from pendopo.operators.nested import explode_levels
 from pendopo.operators.projection import with_costly_columns
 from pendopo.schemas import FORECAST_DOCUMENT, SHEET_CELLS, text_columns
 
 
-def flatten_documents(documents: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
-    """One row per reading of parsed forecast documents, with the document's place."""
-    return explode_levels(documents, F.col("data.cuaca"), depth=3, keep=[*keep, "lokasi.*"])
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Add the forecast `document` in a column of text; null unless that is one JSON object.
+
+    A list element of the wrong type counts as a null one. Only documents that seem to lack a list
+    are parsed a second time, to tell such an element from a list that is really missing.
+    """
+    accept_repeated_members(rows.sparkSession)
+    quoted, document, data = F.col("quoted"), F.col("document"), F.col("document.data")
+    lacks_a_list = data.isNull() | F.exists(data["cuaca"], F.isnull)
+    salvaged = F.when(lacks_a_list, salvage_member(quoted, "data", FORECAST_DOCUMENT["data"]))
+    steps = [
+        {"quoted": numbers_quoted(F.col(text))},
+        {"document": parse_object(quoted, FORECAST_DOCUMENT)},
+        {"document": document.withField("data", F.coalesce(salvaged, data))},
+    ]
+    return reduce(with_costly_columns, steps, rows).drop("quoted")
+
+
+def flatten_documents(rows: DataFrame, text: str, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """One row per reading of the forecast documents in a column of text, with their place."""
+    readings, place = F.col("document.data.cuaca"), "document.lokasi.*"
+    return explode_levels(with_document(rows, text), readings, depth=3, keep=[*keep, place])
 
 
 def response_readings(responses: DataFrame) -> DataFrame:
@@ -21,9 +47,8 @@ def response_readings(responses: DataFrame) -> DataFrame:
 
     Works on streams too. Bodies that aren't forecast documents give no rows.
     """
-    parsed = {"document": parse_text_fields(F.col("body"), FORECAST_DOCUMENT)}
-    documents = with_costly_columns(responses, parsed).select("doc_id", "fetched_at", "document.*")
-    return flatten_documents(documents, ["doc_id", F.col("fetched_at").alias("ingested_at")])
+    fetch = ["doc_id", F.col("fetched_at").alias("ingested_at")]
+    return flatten_documents(responses, "body", fetch)
 
 
 def sheet_records(lines: DataFrame, sheet: str) -> DataFrame:

@@ -34,7 +34,8 @@ SELECT doc_id,
             WHEN entries = 0 THEN 'no_data'
             WHEN len(kinds) = 0 THEN 'no_readings'
             WHEN coalesce(json_type(doc, '$.lokasi'), 'NULL') = 'NULL' THEN 'no_location'
-            WHEN len(days) < entries OR 0 IN days OR 0 IN slots OR 'NULL' IN kinds THEN 'partial'
+            WHEN len(days) < entries OR 0 IN days OR 0 IN slots THEN 'partial'
+            WHEN list_distinct(kinds) <> ['OBJECT'] THEN 'partial'
             ELSE 'ok' END AS status,
        coalesce(len(kinds), 0) AS readings
 FROM (

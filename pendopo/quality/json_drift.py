@@ -1,80 +1,82 @@
 """The schema of raw JSON as it actually occurs, and how it drifts."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pendopo.shipping import ship_with_tasks
+from pendopo.functions.json_text import accept_repeated_members, parse_members
+from pendopo.operators.projection import keep_parsed, with_costly_columns
 
-ship_with_tasks(__name__)
+_FIELDS = "array<struct<path string, json_type string>>"
 
+# JSON types by the first letters of Spark's names for them. All others are numbers.
 _JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
+    "OBJE": "object",
+    "ARRA": "array",
+    "STRI": "string",
+    "BOOL": "boolean",
+    "VOID": "null",
 }
-_FIELD_COUNTS = "source string, seen_at timestamp_ntz, path string, json_type string, count bigint"
 
 
 def field_inventory(documents: DataFrame) -> DataFrame:
     """Per source, path and JSON type: how often it occurs, in how many documents, and when.
 
-    `documents` has the columns `source`, `seen_at` and `text`; texts that aren't JSON objects are
-    skipped. A path looks like `data[].cuaca[][].t`.
+    `documents` has the columns `source`, `seen_at` and `text`. Texts that aren't JSON objects are
+    skipped, by the same parser that refuses them at landing. Of members that repeat a name, the
+    last counts. A path looks like `data[].cuaca[][].t`.
+
+    Each document is walked within its row, so only the counts per task and path are shuffled.
     """
-    per_document = documents.select("source", "seen_at", "text").mapInArrow(
-        _count_fields_per_document, _FIELD_COUNTS
+    accept_repeated_members(documents.sparkSession)
+    parsed = keep_parsed(documents, {"members": parse_members(F.col("text"))})
+    walked = with_costly_columns(parsed, {"fields": _fields_below(F.col("members"))})
+    # All fields are listed for the occurrences, and the distinct ones again for the documents.
+    lists = F.posexplode(F.array("fields", F.array_distinct("fields"))).alias("distinct", "fields")
+    return (
+        walked.select("source", "seen_at", lists)
+        .select("source", "seen_at", "distinct", F.inline("fields"))
+        .groupBy("source", "path", "json_type")
+        .agg(
+            F.count_if(F.col("distinct") == 0).alias("occurrences"),
+            F.count_if(F.col("distinct") == 1).alias("documents"),
+            F.min("seen_at").alias("first_seen"),
+            F.max("seen_at").alias("last_seen"),
+        )
     )
-    return per_document.groupBy("source", "path", "json_type").agg(
-        F.sum("count").alias("occurrences"),
-        F.count("*").alias("documents"),
-        F.min("seen_at").alias("first_seen"),
-        F.max("seen_at").alias("last_seen"),
+
+
+def _fields_below(members: Column) -> Column:
+    """The path and type of every value, level by level. No text has more levels than brackets."""
+
+    def state(found: Column, level: Column) -> Column:
+        return F.struct(found.alias("found"), level.alias("level"))
+
+    def descend(walk: Column, _: Column) -> Column:
+        level = walk["level"]
+        fields = F.arrays_zip(level["path"], level["json_type"]).cast(_FIELDS)
+        deeper = state(F.concat(walk["found"], fields), F.flatten(F.transform(level, _inside)))
+        return F.when(F.size(level) > 0, deeper).otherwise(walk)
+
+    start = state(F.array().cast(_FIELDS), _named(F.lit(""), members))
+    steps = F.sequence(F.lit(1), F.regexp_count("text", F.lit(r"[{\[]")))
+    return F.aggregate(steps, start, descend)["found"]
+
+
+def _inside(node: Column) -> Column:
+    path, kind, value = node["path"], node["json_type"], node["value"]
+    members = _named(F.concat(path, F.lit(".")), value.cast("map<string, variant>"))
+    elements = F.transform(
+        value.cast("array<variant>"), lambda element: _node(F.concat(path, F.lit("[]")), element)
     )
+    return F.when(kind == "object", members).when(kind == "array", elements).otherwise(F.array())
+
+
+def _named(prefix: Column, members: Column) -> Column:
+    nodes = F.transform_values(members, lambda name, value: _node(F.concat(prefix, name), value))
+    return F.map_values(nodes)
 
 
-def _count_fields_per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spark's expressions can't descend to an unknown depth, so this step is Python."""
-    for batch in batches:
-        found = [
-            (row, path, _JSON_TYPES[kind], count)
-            for row, text in enumerate(batch["text"])
-            for (path, kind), count in _count_fields(text.as_py()).items()
-        ]
-        if found:
-            rows, paths, kinds, counts = zip(*found)
-            yield (
-                batch.select(["source", "seen_at"])
-                .take(pa.array(rows))
-                .append_column("path", pa.array([p.encode(errors="replace") for p in paths], "str"))
-                .append_column("json_type", pa.array(kinds))
-                .append_column("count", pa.array(counts))
-            )
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} isn't JSON")
-
-
-_DECODER_OPTIONS = {"parse_int": float, "parse_constant": _refuse}
-
-
-def _count_fields(text: str | None) -> Counter:
-    try:
-        root = json.loads(text or "", **_DECODER_OPTIONS)
-    except (ValueError, RecursionError):
-        return Counter()
-    values = list(root.items()) if isinstance(root, dict) else []
-    for path, value in values:
-        if type(value) is dict:
-            values += [(f"{path}.{name}", member) for name, member in value.items()]
-        elif type(value) is list:
-            values += [(f"{path}[]", element) for element in value]
-    return Counter([(path, type(value)) for path, value in values])
+def _node(path: Column, value: Column) -> Column:
+    kinds = F.create_map(*[F.lit(part) for entry in _JSON_TYPES.items() for part in entry])
+    kind = F.coalesce(kinds[F.substring(F.schema_of_variant(value), 1, 4)], F.lit("number"))
+    return F.struct(path.alias("path"), kind.alias("json_type"), value.alias("value"))

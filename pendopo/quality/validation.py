@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from pendopo.concurrency import run_together
 from pendopo.functions.flags import names_that_hold
-from pendopo.functions.json_text import parse_object
 from pendopo.functions.parsing import iso_time, sheet_time, whole_number
 from pendopo.functions.text import is_blank
 from pendopo.layers import silver
+from pendopo.layers.bronze import with_document
 from pendopo.layers.current import names_a_village, with_known_code
 from pendopo.layers.landing import document_outline
 from pendopo.operators.nested import concatenate_levels
@@ -32,9 +32,6 @@ PLAUSIBLE_RANGES = {
 }
 FORECAST_RULES = ("village", "condition", "time", "zone", *PLAUSIBLE_RANGES)
 
-# A document's lists, without the values inside its place and readings.
-_SKELETON = {"lokasi": "string", "data": "array<struct<cuaca array<array<struct<t string>>>>>"}
-
 
 def guest_faults(guest_rows: DataFrame, invitation_rows: DataFrame) -> DataFrame:
     """Every raw guest row with `faults`: what is wrong with it, alphabetically."""
@@ -137,7 +134,7 @@ def document_statuses(responses: DataFrame) -> DataFrame:
         .when(whole, "ok")
         .otherwise("partial")
     )
-    parsed = responses.withColumn("document", parse_object(F.col("body"), _SKELETON))
+    parsed = with_document(responses, "body")
     return parsed.select(
         *responses.columns, status.alias("status"), readings.cast("bigint").alias("readings")
     )
