@@ -1,19 +1,20 @@
 """One identity per real person, across all invitation lists and guest books.
 
-Names and addresses are first reduced to what identifies. Spellings are then linked on three kinds
-of evidence, and each connected group is a person:
+Names and addresses are first reduced to what identifies, and a gender is read from the title or the
+invitation list. Spellings are then linked on these kinds of evidence:
 
-* a name one slip of the finger away from a better attested one at the same address, unless some
-  reception invited the two separately, which makes them relatives;
 * the same name on an invitation and in the guest book under its code, whatever the addresses;
+* a name one slip of the finger away from a better attested one at the same address;
+* an address one slip away from a better attested one, with the same name and the same numbers;
 * a name without an address that is known at exactly one address, if need be with a slip.
 
+The first is certain, and the others are guesses. No chain of guesses may join a man and a woman, or
+two people whom one reception invited separately: those are relatives.
+
 A shared code alone links nobody, so stand-ins and companions stay themselves. A shared name alone
 doesn't either, so namesakes at different addresses stay apart.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +26,14 @@ from pendopo.operators.components import with_component
 from pendopo.operators.joins import lookup
 from pendopo.operators.projection import with_costly_columns
 from pendopo.operators.ranking import greatest_per_key
+from pendopo.operators.slips import with_remainders
 from pendopo.schemas import GUEST_SHEET, INVITATION_SHEET
 from pendopo.sources.scratch import materialize
 
-# Forms of address and degrees that may precede a name.
-TITLES = "bapak bpk bp pak ibu bu sdr sdri h hj haji hajjah dr dra drs ir prof".split()
+# Forms of address and degrees that may precede a name: those of men, of women, and of either.
+MALE_TITLES = "bapak bpk bp pak h haji drs".split()
+FEMALE_TITLES = "ibu bu sdri hj hajjah dra".split()
+TITLES = [*MALE_TITLES, *FEMALE_TITLES, "sdr", "dr", "ir", "prof"]
 # What is written instead of a name by those who give anonymously.
 PLACEHOLDER_NAMES = ["tanpa nama", "hamba allah", "anonim", "nn"]
 # Words that end a name and begin a mention of companions: "together with", "and family".
@@ -41,6 +45,7 @@ _ACCENTED, _PLAIN = "àáâäèéêëìíîïòóôöùúûüñç'’", "aaaaeee
 _NICKNAME_OR_COMPANIONS = rf"\([^()]*+\)|\b(?:{'|'.join(COMPANION_WORDS)})\b(?s:.*)"
 _DIRECTIONS = r",\s*+lewat\b(?s:.*)"
 _SEPARATORS = r"[^\p{L}\p{N}]++"
+_MALE, _FEMALE = "laki-laki", "perempuan"
 
 
 def _words(text: Column | str, aside: str) -> Column:
@@ -61,23 +66,36 @@ def identifying_address(address: Column | str) -> Column:
     return F.regexp_replace(_words(address, _DIRECTIONS), filler, "")
 
 
+def stated_gender(name: Column | str, jenis_kelamin: Column) -> Column:
+    """What a name's titles say, or else the gender cell, however that is shortened; else null."""
+    words, cell = _words(name, _NICKNAME_OR_COMPANIONS), F.lower(F.trim(jenis_kelamin))
+
+    def has_title(titles: list[str]) -> Column:
+        return words.rlike(rf"\A(?:(?:{'|'.join(TITLES)}) ){{0,8}}(?:{'|'.join(titles)}) ")
+
+    return (
+        F.when(has_title(FEMALE_TITLES), _FEMALE)
+        .when(has_title(MALE_TITLES) | cell.startswith("l") | (cell == "pria"), _MALE)
+        .when(cell.startswith("p") | (cell == "wanita"), _FEMALE)
+    )
+
+
 def resolve_identities(invitation_rows: DataFrame, guest_rows: DataFrame) -> DataFrame:
     """Every sheet row with its `person_id`, that person's usual name and address, and their rows.
 
     The four are null for rows without a usable name.
     """
-    mentions = materialize(
-        _mentions(invitation_rows, INVITATION_SHEET).union(_mentions(guest_rows, GUEST_SHEET))
-    )
+    invited = _mentions(invitation_rows, INVITATION_SHEET, F.col("jenis_kelamin"))
+    arrived = _mentions(guest_rows, GUEST_SHEET, F.lit(None).cast("string"))
+    mentions = materialize(_with_nodes(invited.union(arrived)))
     named = mentions.dropna(subset=["node"])
-    spellings = materialize(named.groupBy("node", *PERSON).agg(F.count("*").alias("uses")))
-    addressed = spellings.dropna(subset=["alamat"])
-    links = [
-        _typo_links(addressed, named),
-        _invitation_links(named),
-        _sole_address_links(spellings.where(F.isnull("alamat")), addressed),
-    ]
-    members = with_component(spellings, reduce(DataFrame.union, links))
+    uses = named.groupBy("node", *PERSON, "gender").agg(F.count("*").alias("uses"))
+    certain = with_component(uses, _invitation_links(named))
+    spellings = materialize(certain.withColumnRenamed("component", "group"))
+
+    guesses = materialize(_best_guesses(spellings))
+    relatives = _relatives(_joined_by(guesses, spellings), named)
+    members = _joined_by(guesses.join(relatives.toDF("src"), "src", "left_anti"), spellings)
 
     usual = F.struct(F.isnull("alamat"), -F.col("uses"), *PERSON, "node")
     persons = members.groupBy("component").agg(
@@ -93,98 +111,134 @@ def resolve_identities(invitation_rows: DataFrame, guest_rows: DataFrame) -> Dat
     return lookup(rows, identities, ["node"]).drop("node")
 
 
-def _mentions(landed: DataFrame, sheet: str) -> DataFrame:
-    """Sheet rows with their `node`: the name and address, or the row itself without an address."""
-    reduced = {"nama": identifying_name("nama"), "alamat": identifying_address("alamat")}
-    rows = with_costly_columns(latest_deliveries(landed), reduced).select(
+def _mentions(landed: DataFrame, sheet: str, jenis_kelamin: Column) -> DataFrame:
+    reduced = {
+        "nama": identifying_name("nama"),
+        "alamat": identifying_address("alamat"),
+        "gender": stated_gender("nama", jenis_kelamin),
+    }
+    return with_costly_columns(latest_deliveries(landed), reduced).select(
         F.lit(sheet).alias("sheet"),
         "book_id",
         "row_no",
         *[blank_as_null(name).alias(name) for name in ("kode_undangan", *PERSON)],
+        "gender",
     )
-    this_row = row_key("sheet", "book_id", "row_no")
-    node = F.when(F.isnull("alamat"), this_row).otherwise(row_key(*PERSON))
-    return rows.withColumn("node", F.when(F.isnotnull("nama"), node))
 
 
-def _remainders(spellings: DataFrame) -> DataFrame:
-    """List each spelling under the hash of its `whole` name, and of the name less each letter.
+def _with_nodes(mentions: DataFrame) -> DataFrame:
+    """Add `node`: the name, address and gender, or the row itself without an address.
 
-    Two names are a slip apart if they share such a `remainder`. A lower `rank` is better attested.
+    A row that states no gender takes that of its invitation, or else the usual one of its spelling,
+    and passes that on to the other rows of its invitation.
     """
-    name = F.col("nama")
-    remainders = F.transform(
-        F.sequence(F.lit(1), F.length(name) + 1),
-        lambda place: F.xxhash64(F.overlay(name, F.lit(""), place, 1)),
-    )
-    return spellings.withColumn("remainder", F.explode(F.array_distinct(remainders))).select(
-        "remainder",
-        (F.col("remainder") == F.xxhash64(name)).alias("whole"),
-        F.xxhash64("alamat").alias("address"),
-        F.struct(-F.col("uses"), "node").alias("rank"),
-    )
+    gendered, invitee = mentions, [*INVITATION_KEY, "nama"]
+    for key in (invitee, list(PERSON), invitee):
+        known = materialize(gendered)
+        stated = known.dropna(subset=[*key, "gender"]).groupBy(*key)
+        usual = stated.agg(F.mode("gender", deterministic=True).alias("usual"))
+        gendered = lookup(known, usual, key)
+        gendered = gendered.withColumn("gender", F.coalesce("gender", "usual")).drop("usual")
+    this_row = row_key("sheet", "book_id", "row_no")
+    node = F.when(F.isnull("alamat"), this_row).otherwise(row_key(*PERSON, "gender"))
+    return gendered.withColumn("node", F.when(F.isnotnull("nama"), node))
 
 
-def _typo_links(addressed: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Each remainder keeps only its best attested name, so a spelling gets at most one link."""
-    key, remainders = ["remainder", "address"], _remainders(addressed)
-    shared = (
-        remainders.groupBy(*key)
-        .agg(F.min("rank").alias("best"), F.count("*").alias("spellings"))
-        .where(F.col("spellings") > 1)
-    )
-    links = (
-        lookup(remainders, shared, key, "inner")
-        .groupBy(F.col("rank.node").alias("dst"))
-        .agg(F.min("best")["node"].alias("src"))
-        .where(F.col("src") != F.col("dst"))
-    )
-    links = materialize(links.select("src", "dst"))
-    return links.join(_invited_separately(links, mentions), ["src", "dst"], "left_anti")
+def _invitation_links(mentions: DataFrame) -> DataFrame:
+    key = [*INVITATION_KEY, "nama", "gender"]
+    coded = mentions.dropna(subset=["kode_undangan"])
+    invitees = coded.where(F.col("sheet") == INVITATION_SHEET).groupBy(*key)
+    matched = lookup(coded, invitees.agg(F.min("node").alias("src")), key, "inner")
+    return matched.where(F.col("src") != F.col("node")).select("src", F.col("node").alias("dst"))
+
 
+def _best_guesses(spellings: DataFrame) -> DataFrame:
+    """For each group (`src`) at most one other (`dst`) that it is probably a part of.
 
-def _invited_separately(links: DataFrame, mentions: DataFrame) -> DataFrame:
-    """The links whose two ends hold different codes on one invitation list."""
-    codes = (
-        mentions.where(F.col("sheet") == INVITATION_SHEET)
-        .groupBy("node", "book_id")
-        .agg(F.min("kode_undangan"))
+    So whatever the guesses join has at most one group that makes no guess, and withdrawing those of
+    some groups parts them all from each other.
+    """
+    ranked = spellings.withColumns(
+        {
+            "rank": F.struct(-F.col("uses"), "node", "group"),
+            "address": F.xxhash64("alamat"),
+            "genders": F.when(F.isnull("gender"), F.lit([_MALE, _FEMALE])).otherwise(
+                F.array("gender")
+            ),
+        }
     )
+    addressed = ranked.dropna(subset=["alamat"])
+    numbers = F.regexp_extract_all("alamat", F.lit(r"(\d+)"))
+    names = materialize(_remainders(addressed, "nama", F.col("address")))
+    addresses = _remainders(addressed, "alamat", F.xxhash64("nama", numbers))
+    unplaced = _remainders(ranked.where(F.isnull("alamat")), "nama", F.col("address"))
+    guesses = _slips(names.union(addresses)).union(_sole_addresses(unplaced, names))
     return (
-        links.join(codes.toDF("dst", "book_id", "dst_code"), "dst")
-        .join(codes.toDF("src", "book_id", "src_code"), ["src", "book_id"])
-        .where(F.col("src_code") != F.col("dst_code"))
-        .select("src", "dst")
-        .distinct()
+        guesses.where(F.col("rank.group") != F.col("best.group"))
+        .groupBy(F.col("rank.group").alias("src"))
+        .agg(F.min("best")["group"].alias("dst"))
     )
 
 
-def _invitation_links(mentions: DataFrame) -> DataFrame:
-    key = [*INVITATION_KEY, "nama"]
-    coded = mentions.dropna(subset=["kode_undangan"])
-    invitees = coded.where(F.col("sheet") == INVITATION_SHEET).groupBy(*key)
-    matched = lookup(coded, invitees.agg(F.min("node").alias("src")), key, "inner")
-    return matched.where(F.col("src") != F.col("node")).select("src", F.col("node").alias("dst"))
+def _remainders(spellings: DataFrame, text: str, setting: Column) -> DataFrame:
+    """A lower `rank` is better attested. `setting` is what must be equal besides the text."""
+    narrow = spellings.select("rank", "genders", setting.alias("setting"), text)
+    remainders = with_remainders(narrow, text, ["rank.node"])
+    return remainders.withColumn("gender", F.explode("genders")).drop("genders")
+
+
+def _slips(remainders: DataFrame) -> DataFrame:
+    """Each remainder keeps only its `best` spelling, so no pairs are formed."""
+    keyed = remainders.select(F.xxhash64("remainder", "setting", "gender").alias("key"), "rank")
+    shared = (
+        keyed.groupBy("key")
+        .agg(F.min("rank").alias("best"), F.max("rank").alias("worst"))
+        .where(F.col("best") != F.col("worst"))
+    )
+    return lookup(keyed, shared, ["key"], "inner").select("rank", "best")
 
 
-def _sole_address_links(unaddressed: DataFrame, addressed: DataFrame) -> DataFrame:
+def _sole_addresses(unplaced: DataFrame, names: DataFrame) -> DataFrame:
     """Names a slip away are considered only if the name itself is known nowhere."""
-    wanted = _remainders(unaddressed).withColumnRenamed("whole", "wanted_whole")
-    asked_for = materialize(wanted.select("remainder").distinct())
+    key = ["remainder", "gender"]
+    wanted = materialize(unplaced.select(*key, "rank", F.col("whole").alias("wanted_whole")))
     known = (
-        lookup(_remainders(addressed), asked_for, ["remainder"], "left_semi")
-        .groupBy("remainder", "whole")
+        lookup(names, wanted.select(*key).distinct(), key, "left_semi")
+        .groupBy(*key, "whole")
         .agg(
             F.min("rank").alias("best"),
-            F.min("address").alias("first_address"),
-            F.max("address").alias("last_address"),
+            F.min("setting").alias("first_address"),
+            F.max("setting").alias("last_address"),
         )
     )
     exact = F.col("whole") & F.col("wanted_whole")
     one_address = F.min("first_address") == F.max("last_address")
     matches = (
-        lookup(wanted, known, ["remainder"], "inner")
-        .groupBy(F.col("rank.node").alias("dst"), exact.alias("exact"))
-        .agg(F.min("best")["node"].alias("src"), one_address.alias("one_address"))
+        lookup(wanted, known, key, "inner")
+        .groupBy("rank", exact.alias("exact"))
+        .agg(F.min("best").alias("best"), one_address.alias("one_address"))
+    )
+    closest = greatest_per_key(matches, ["rank"], ["exact"])
+    return closest.where("one_address").select("rank", "best")
+
+
+def _joined_by(guesses: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The spellings with the `component` that their group belongs to."""
+    groups = spellings.withColumnsRenamed({"node": "spelling", "group": "node"})
+    return with_component(groups, guesses).withColumnsRenamed({"node": "group", "spelling": "node"})
+
+
+def _relatives(members: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The groups that share a component with another gender, or another code on one list."""
+    invited = mentions.where(F.col("sheet") == INVITATION_SHEET).select("node", *INVITATION_KEY)
+    codes = lookup(invited.distinct(), members, ["node"]).select(
+        "component", "group", "book_id", F.col("kode_undangan").alias("trait")
     )
-    return greatest_per_key(matches, ["dst"], ["exact"]).where("one_address").select("src", "dst")
+    genders = members.select("component", "group", F.lit(None), "gender")
+    traits, scope = codes.union(genders).dropna(subset=["trait"]), ["component", "book_id"]
+
+    def varies(name: str) -> Column:
+        return F.min(name) != F.max(name)
+
+    clashes = traits.groupBy(*scope).agg((varies("group") & varies("trait")).alias("clash"))
+    return lookup(traits, clashes.where("clash"), scope, "left_semi").select("group").distinct()

@@ -1,14 +1,20 @@
 """Who is taken for the same person. All names and addresses are made up."""
 
+import random
+from collections import Counter
+from math import comb
+
 import pytest
 
-from pendopo.analytics.identity import resolve_identities
-from pendopo.schemas import GUEST_SHEET, INPUTS, INVITATION_SHEET
-from tests.support import at, frame, grouped
+from pendopo.analytics.queries import guest_identity_resolution
+from pendopo.operators.slips import with_remainders
+from pendopo.schemas import GUEST_SHEET, INVITATION_SHEET
+from tests.support import at, frame, grouped, write_tables
 
+NOTE = "Titipan dari keluarga " * 1000
 HOME, ELSEWHERE = "Dsn. Wetan RT 01/RW 02, Sukorejo", "Kota Lama"
 
-# Who it really is, then workbook, invitation code, name and address.
+# Who it really is, then workbook, invitation code, name, address and gender.
 SHEETS = {
     INVITATION_SHEET: [
         ("aminah", 1, "U1", "Hj. Siti Aminah", HOME),
@@ -18,6 +24,11 @@ SHEETS = {
         ("darmo", 1, "U3", "Darmo", HOME),
         ("joko", 1, "U4", "Bpk. Joko Susilo", HOME),
         ("rene", 1, "U5", "René Ma'ruf", ELSEWHERE),
+        ("joko's wife", 1, "U6", "Ibu Joko Susilo", HOME, "Perempuan"),
+        ("dian", 2, "V3", "Dian Lestari", HOME, "P"),
+        ("dion", 3, "W1", "Dion Lestari", HOME, "Laki-laki"),
+        ("karmi", 5, "X1", "Karmi", ELSEWHERE),
+        ("karmo", 5, "X2", "Karmo", ELSEWHERE),
     ],
     GUEST_SHEET: [
         ("aminah", 1, "U1", "ibu  SITI AMINAH (Mina) 🙏", "dusun wetan rt 1/rw 2 sukorejo"),
@@ -31,29 +42,38 @@ SHEETS = {
         ("unplaced", 3, "", "Siti Aminah", None),
         ("namesake", 2, "V2", "Siti Aminah", None),
         ("aminah", 2, "V1", "Siti Aminah", None),
+        ("joko's wife", 1, "U6", "Joko Susilo", HOME),
+        ("aminah", 6, "", "Siti Aminah", HOME.replace("Sukorejo", "Sukorjo")),
+        ("neighbour", 6, "", "Siti Aminah", HOME.replace("01", "03")),
+        *[("karma", book, "", "Karma", ELSEWHERE) for book in (6, 7)],
+        ("note", 6, "", NOTE + "Harjo", HOME),
+        ("note", 7, "", NOTE + "Hrajo", HOME),
+        ("other note", 7, "", NOTE + "Sastro", HOME),
         (None, 3, "", "Tanpa Nama", "-"),
         (None, 3, "U1", None, HOME),
     ],
 }
 
 
-@pytest.fixture(scope="module")
-def resolved(spark) -> dict[str | None, list]:
-    """The resolved rows of each real person. Every row is delivered twice."""
+def resolve(spark, folder, sheets: dict[str, list[tuple]]) -> list[tuple]:
+    """Who each resolved row really is, and the row. Every row is delivered twice."""
 
-    def landed(sheet: str, table: str):
-        rows = [
-            dict(zip(["book_id", "kode_undangan", "nama", "alamat"], cells))
+    def landed(sheet: str) -> list[dict]:
+        return [
+            dict(zip(["book_id", "kode_undangan", "nama", "alamat", "jenis_kelamin"], cells))
             | {"row_no": row_no, "landed_at": at(day)}
-            for row_no, (_, *cells) in enumerate(SHEETS[sheet])
+            for row_no, (_, *cells) in enumerate(sheets[sheet])
             for day in ("2026-01-01", "2026-01-02")
         ]
-        return frame(spark, INPUTS[table], rows)
 
-    rows = resolve_identities(
-        landed(INVITATION_SHEET, "invitation_rows"), landed(GUEST_SHEET, "guest_rows")
-    )
-    return grouped((SHEETS[row.sheet][row.row_no][0], row) for row in rows.collect())
+    tables = {"invitation_rows": landed(INVITATION_SHEET), "guest_rows": landed(GUEST_SHEET)}
+    rows = guest_identity_resolution(spark, write_tables(folder, **tables)).collect()
+    return [(sheets[row.sheet][row.row_no][0], row) for row in rows]
+
+
+@pytest.fixture(scope="module")
+def resolved(spark, tmp_path_factory) -> dict[str | None, list]:
+    return grouped(resolve(spark, tmp_path_factory.mktemp("people"), SHEETS))
 
 
 def test_every_sheet_row_is_listed_once(resolved):
@@ -76,4 +96,49 @@ def test_nameless_rows_get_no_identity(resolved):
 
 def test_person_goes_by_their_usual_spelling(resolved):
     described = {(r.person_nama, r.person_alamat, r.person_rows) for r in resolved["aminah"]}
-    assert described == {("siti aminah", "wetan rt 1 rw 2 sukorejo", 5)}
+    assert described == {("siti aminah", "wetan rt 1 rw 2 sukorejo", 6)}
+
+
+def generated_sheets(people: int) -> dict[str, list[tuple]]:
+    """People with namesakes and housemates, written with titles, slips and gaps."""
+    draw = random.Random(1)
+
+    def word() -> str:
+        return "".join(draw.choice("bdgjklmnprstw") + draw.choice("aeiou") for _ in range(3))
+
+    def slipped(text: str, chance: float) -> str:
+        place = draw.choice([n for n, letter in enumerate(text) if letter.islower()])
+        slip = draw.choice(["", "x", 2 * text[place]])
+        return text[:place] + slip + text[place + 1 :] if draw.random() < chance else text
+
+    names = [f"{word()} {word()}" for _ in range(people)]
+    homes = [f"{word()} RT {n % 9}/RW {n % 4}, {word()}" for n in range(people // 3)]
+    sheets = {INVITATION_SHEET: [], GUEST_SHEET: []}
+    for who in range(people):
+        name, home = draw.choice(names), draw.choice(homes)
+        title, gender = draw.choice([("Bpk. ", "Laki-laki"), ("Ibu ", "Perempuan")])
+        for book in draw.sample(range(20), 3):
+            invitation = f"U{who}", slipped(name, 0.05), slipped(home, 0.05), gender
+            sheets[INVITATION_SHEET].append((who, book, *invitation))
+            signature = draw.choice(["", title]) + slipped(name, 0.15)
+            address = slipped(home, 0.15) if draw.random() < 0.9 else ""
+            sheets[GUEST_SHEET].append(
+                (who, book, draw.choice([f"U{who}", ""]), signature, address)
+            )
+    return sheets
+
+
+def test_pairs_of_rows_are_matched_with_high_precision_and_recall(spark, tmp_path):
+    found = [(who, row.person_id) for who, row in resolve(spark, tmp_path, generated_sheets(600))]
+    right, true, claimed = (
+        sum(comb(rows, 2) for rows in Counter(labels).values()) for labels in (found, *zip(*found))
+    )
+    assert right / claimed >= 0.99 and right / true >= 0.92
+
+
+def test_remainders_are_equal_exactly_where_the_shortened_texts_are(spark):
+    texts = ["a", "b", "ab", "ba", "aab", "abc", "acb", "bca", "😀b", "abcd"]
+    rows = frame(spark, "id int, text string", enumerate(texts))
+    found = with_remainders(rows, "text", ["id"]).select("remainder", "id").collect()
+    shortened = [(t[:i] + t[i + 1 :], n) for n, t in enumerate(texts) for i in range(len(t) + 1)]
+    assert sorted(map(sorted, grouped(found).values())) == sorted(grouped(shortened).values())
