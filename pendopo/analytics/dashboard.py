@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pendopo.functions.parsing import iso_time, sheet_time
+from pendopo.layers import gold, silver
 from pendopo.operators.calendar import calendar_around
 from pendopo.operators.projection import with_costly_columns
 
@@ -11,19 +12,55 @@ _ZERO_IF_ABSENT = ["total_tamu_hadir", "total_tamu_non_undangan", "total_semua_n
 _WEATHER = ["rata_rata_suhu", "kondisi_cuaca_dominan"]
 
 
+def _reception_days(invitations: DataFrame, guests: DataFrame) -> DataFrame:
+    """The figures of the three reception facts from one pass: by code and hour, by hour, by day.
+
+    Invited guests without a time of arrival count under the date of their invitation.
+    """
+    moment, issued = F.col("created_at"), F.col("invitations")
+    codes = invitations.groupBy("kode_undangan", moment.cast("date").alias("issued_on")).agg(
+        F.count("*").alias("invitations")
+    )
+    return (
+        with_costly_columns(guests, {"date_key": moment.cast("date"), "jam": F.hour(moment)})
+        .groupBy("kode_undangan", "date_key", "jam")
+        .agg(
+            F.count("*").alias("guests"),
+            F.count("kode_tamu").alias("coded"),
+            F.sum("nominal").alias("nominal"),
+        )
+        .join(codes, "kode_undangan", "left")
+        .groupBy(F.coalesce("date_key", "issued_on").alias("date_key"), "jam")
+        .agg(
+            F.sum("coded").alias("coded"),
+            F.sum(F.col("coded") * F.coalesce(issued, F.lit(1))).alias("total_tamu_hadir"),
+            F.sum(F.when(issued.isNull(), F.col("guests"))).alias("total_tamu_non_undangan"),
+            F.sum("nominal").alias("total_semua_nominal"),
+        )
+        .groupBy("date_key")
+        .agg(
+            *[F.sum(name).alias(name) for name in _ZERO_IF_ABSENT],
+            F.min_by("jam", F.struct(F.isnull("jam"), -F.col("coded"), "jam")).alias("peak_hour"),
+        )
+    )
+
+
+def _weather_days(bronze: DataFrame, village: str) -> DataFrame:
+    """The daily weather fact without its ids. It has rows only if the village has any id."""
+    has_id = F.isnotnull("provinsi") & F.isnotnull("kotkab")
+    is_known = not bronze.where(has_id & (silver.village_names()["desa"] == village)).isEmpty()
+    return gold.summarize_days(silver.distinct_readings(bronze)).where(F.lit(is_known))
+
+
 def daily_dashboard(
-    calendar: DataFrame,
-    attendance: DataFrame,
-    finance: DataFrame,
-    hourly_arrivals: DataFrame,
-    daily_weather: DataFrame,
+    calendar: DataFrame, invitations: DataFrame, guests: DataFrame, bronze: DataFrame, village: str
 ) -> DataFrame:
-    """One row per calendar day. Each fact is brought to one row per date before it is joined."""
-    peak_hours = hourly_arrivals.groupBy("date_key").agg(
-        F.min_by("jam", F.struct(-F.col("tamu_datang"), "jam")).alias("peak_hour")
-    )
+    """One row per calendar day with the figures of the four gold facts.
+
+    It takes the silver sheets and bronze weather, and aggregates each of them once.
+    """
     days = calendar
-    for fact in (attendance, finance, peak_hours, daily_weather.dropDuplicates(["date_key"])):
+    for fact in (_reception_days(invitations, guests), _weather_days(bronze, village)):
         days = days.join(fact, "date_key", "left")
     # One row per calendar day, whatever the size of the data, so one partition is enough.
     to_date = Window.orderBy("date_key")

@@ -113,13 +113,9 @@ def daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per calendar day across all four facts, with running gift totals."""
     inputs = Inputs(spark, data_dir)
     guests = silver.guests(inputs.guest_rows, RUN_TIME)
-    readings = silver.weather(inputs.forecast_rows, RUN_TIME)
+    invitations = silver.invitations(inputs.invitation_rows, RUN_TIME)
     return dashboard.daily_dashboard(
-        calendar(spark),
-        gold.attendance(silver.invitations(inputs.invitation_rows, RUN_TIME), guests),
-        gold.gift_finance(guests),
-        gold.hourly_arrivals(guests),
-        gold.daily_weather(readings, silver.locations(inputs.forecast_rows, RUN_TIME), VILLAGE),
+        calendar(spark), invitations, guests, inputs.forecast_rows, VILLAGE
     )
 
 
@@ -176,8 +172,9 @@ def venue_matching(spark: SparkSession, data_dir: str, max_distance: int = 2) ->
 
 def arrival_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arrival with the forecast for that moment at the reception's village."""
+    inputs = Inputs(spark, data_dir)
     return venues.arrival_weather(
-        _arrivals(spark, data_dir), Inputs(spark, data_dir).receptions, _forecasts(spark, data_dir)
+        _arrivals(spark, data_dir), inputs.receptions, inputs.forecast_rows
     )
 
 
@@ -189,10 +186,9 @@ def reception_eve_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnout_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnout by the dominant weather at the venue, on weekends and weekdays."""
+    inputs = Inputs(spark, data_dir)
     return venues.turnout_by_weather(
-        Inputs(spark, data_dir).receptions,
-        attendance_by_reception(spark, data_dir),
-        _forecasts(spark, data_dir),
+        inputs.receptions, attendance_by_reception(spark, data_dir), inputs.forecast_rows
     )
 
 

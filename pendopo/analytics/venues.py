@@ -46,44 +46,63 @@ def match_venues(receptions: DataFrame, bronze: DataFrame, max_distance: int = 2
     return matched.select("book_id", status.alias("status"), "match.*")
 
 
+def _forecasts_for(venue_days: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The readings of some villages and days, so that no others need to be ranked.
+
+    Once the wanted days are stored, Spark knows their size and broadcasts them if that is small.
+    """
+    wanted = materialize(venue_days.select(*_VENUE_DAY).dropna().distinct())
+    dated = slot_forecasts(bronze).withColumn("held_on", F.col("local_datetime").cast("date"))
+    return lookup(dated, wanted, _VENUE_DAY, "left_semi")
+
+
 def arrival_weather(
     arrivals: DataFrame,
     receptions: DataFrame,
-    forecasts: DataFrame,
+    bronze: DataFrame,
     slot_length: timedelta = SLOT_LENGTH,
 ) -> DataFrame:
     """Every arrival with its venue's latest slot that began less than `slot_length` before it.
 
-    Each slot gets the period in which it is the latest, and is listed under the clock hours that
-    this touches. An arrival then meets only its own hour's slots, and at most one of them fits.
+    Each slot gets the period in which it is the latest, and is listed under those clock hours of
+    each workbook that this touches. An arrival then meets only its own hour's slots, of which at
+    most one fits, and the arrivals of a busy workbook are spread by their hours.
     """
-    begins = F.col("local_datetime")
+    moment, begins = F.col("created_at"), F.col("local_datetime")
+    timed = materialize(arrivals.withColumn("hour", period_number(moment, _HOUR)))
+    busy_hours = (
+        timed.groupBy("book_id", "hour")
+        .agg(F.min(moment).alias("created_at"))
+        .join(venues(receptions).drop("held_on"), "book_id")
+    )
+    days = F.sequence((moment - slot_length).cast("date"), moment.cast("date"))
+    forecasts = _forecasts_for(busy_hours.withColumn("held_on", F.explode(days)), bronze)
+
     ends = F.coalesce("next.local_datetime", begins + slot_length)
     hours = F.sequence(
         period_number(begins, _HOUR), period_number(ends - timedelta(microseconds=1), _HOUR)
     )
     shown = ["local_datetime", "temperature", "precipitation", "weather_desc"]
     slots = (
-        with_next(forecasts, VILLAGE_KEY, "local_datetime", slot_length)
+        with_next(newest_per_slot(forecasts), VILLAGE_KEY, "local_datetime", slot_length)
         .select("*", ends.alias("ends"), F.explode(hours).alias("hour"))
-        .select(F.struct(*VILLAGE_KEY, "hour").alias("covers"), "ends", *shown)
+        .join(busy_hours, [*VILLAGE_KEY, "hour"])
+        .select(F.struct("book_id", "hour").alias("covers"), "ends", *shown)
     )
-    moment = F.col("created_at")
-    placed = lookup(arrivals, venues(receptions), ["book_id"])
-    here_and_now = F.struct(*VILLAGE_KEY, period_number(moment, _HOUR).alias("hour"))
-    fits = (here_and_now == F.col("covers")) & (begins <= moment) & (moment < F.col("ends"))
-    return placed.join(slots, fits, "left").select(*arrivals.columns, *shown)
+    here_and_now = F.struct("book_id", "hour") == F.col("covers")
+    fits = here_and_now & (begins <= moment) & (moment < F.col("ends"))
+    return timed.join(slots, fits, "left").select(*arrivals.columns, *shown)
 
 
 def eve_forecast(receptions: DataFrame, bronze: DataFrame) -> DataFrame:
     """The reception day's weather as it was known when the day before began.
 
     The cutoff follows from a slot's own date, so later loads are filtered out before anything is
-    joined, and receptions that share a venue and day share the work.
+    ranked, and receptions that share a venue and day share the work.
     """
-    day = F.col("local_datetime").cast("date")
-    cutoff = F.date_sub(day, 1).cast("timestamp_ntz")
-    known = newest_per_slot(slot_forecasts(bronze).where(F.col("ingested_at") < cutoff))
+    dated = venues(receptions).dropna(subset=["held_on"])
+    cutoff = F.date_sub("held_on", 1).cast("timestamp_ntz")
+    known = newest_per_slot(_forecasts_for(dated, bronze).where(F.col("ingested_at") < cutoff))
     figures = {
         "slots": F.count("*"),
         "rainy_slots": F.count_if(is_rainy()),
@@ -91,10 +110,9 @@ def eve_forecast(receptions: DataFrame, bronze: DataFrame) -> DataFrame:
         "max_temperature": F.max("temperature"),
         "known_at": F.max("ingested_at"),
     }
-    outlooks = known.groupBy(*VILLAGE_KEY, day.alias("held_on")).agg(
+    outlooks = known.groupBy(*_VENUE_DAY).agg(
         *[figure.alias(name) for name, figure in figures.items()]
     )
-    dated = venues(receptions).dropna(subset=["held_on"])
     return (
         lookup(dated, outlooks, _VENUE_DAY)
         .fillna(0, ["slots", "rainy_slots"])
@@ -103,7 +121,7 @@ def eve_forecast(receptions: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def turnout_by_weather(
-    receptions: DataFrame, attendance: DataFrame, forecasts: DataFrame
+    receptions: DataFrame, attendance: DataFrame, bronze: DataFrame
 ) -> DataFrame:
     """Turnout by the venue's dominant weather, on weekends and weekdays.
 
@@ -112,6 +130,7 @@ def turnout_by_weather(
     held = attendance.where((F.col("invited") > 0) & (F.col("guests") > 0)).join(
         venues(receptions).dropna(subset=["held_on"]), "book_id"
     )
+    forecasts = newest_per_slot(_forecasts_for(venues(receptions), bronze))
     weather = village_daily_weather(forecasts).select(
         *VILLAGE_KEY,
         F.col("date_key").alias("held_on"),

@@ -13,7 +13,6 @@ from pendopo.defaults import RUN_TIME
 from pendopo.layers import bronze, current, gold, silver
 from pendopo.operators import components
 from pendopo.operators.joins import lookup
-from pendopo.quality import json_drift
 from tests.support import executed_plan, settings
 
 # Makes a few megabytes look as large to the planner as terabytes would.
@@ -78,8 +77,31 @@ def test_reports_force_nothing_onto_one_machine(spark, awkward_dir, query):
     assert not re.search("Cartesian|Broadcast|SinglePartition|Python", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [analytics.arrival_weather, analytics.turnout_by_weather, analytics.reception_eve_forecast],
+    ids=lambda query: query.__name__,
+)
+def test_forecasts_are_pruned_to_the_venues_days_before_any_shuffle(spark, sample_dir, query):
+    above_scan, _ = re.split(
+        r"FileScan parquet \[ingested_at", executed_plan(query(spark, sample_dir))
+    )
+    below_ranking = above_scan.rpartition("WindowGroupLimit")[2]
+    assert "LeftSemi" in below_ranking and "Exchange" not in below_ranking
+
+
+def test_arrivals_are_never_gathered_by_workbook_alone(spark, sample_dir):
+    with settings(spark, AS_IF_LARGE):
+        plan = executed_plan(analytics.arrival_weather(spark, sample_dir))
+    above_scan, _ = re.split(r"FileScan parquet \[book_id#\w+,row_no", plan)
+    assert "hour" in above_scan.rpartition("Exchange")[2].splitlines()[0]
+
+
+def test_dashboard_aggregates_each_table_once(spark, sample_dir):
+    assert executed_plan(analytics.daily_dashboard(spark, sample_dir)).count("FileScan") == 3
+
+
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
-    tasks = [components._contract_in_chunks, json_drift._count_fields_per_document]
-    shipped = cloudpickle.dumps(tasks)
+    shipped = cloudpickle.dumps(components._contract_in_chunks)
     load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'pendopo' not in sys.modules"
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
