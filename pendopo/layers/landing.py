@@ -1,12 +1,15 @@
 """Landing of forecast responses and sheet rows in the append-only raw folders.
 
-Each load is written first and its receipt second, and the next load's number comes from the
-receipts. A run that stops in between is therefore repeated in place: nothing is lost or doubled.
+Each load is written first and the loader's progress second, and the next load's number comes from
+that. A run that stops in between is therefore repeated in place: nothing is lost or doubled.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pendopo.functions.clock import wall_clock
 from pendopo.functions.json_text import on_one_line, parse_object
 from pendopo.functions.text import null_as_empty
 from pendopo.operators.joins import lookup
@@ -19,7 +22,7 @@ from pendopo.schemas import (
     count_columns,
     text_columns,
 )
-from pendopo.sources.files import read_json, read_parquet, write_json, write_lines, write_parquet
+from pendopo.sources.files import read_json, store, write_json, write_lines
 from pendopo.sources.lake import Lake
 from pendopo.sources.scratch import cached
 
@@ -35,6 +38,9 @@ RESPONSE_RECEIPT = {
 }
 CURSOR = count_columns(["book_id", "last_row"])
 
+# The ids of the responses taken so far, as a bit each in words of 64.
+_SEEN_IDS = count_columns(["word", "bits"])
+
 # Just enough of a document to describe it, with types that accept any JSON value.
 _OUTLINE = {"lokasi": "struct<desa variant>", "data": "array<string>"}
 
@@ -55,33 +61,54 @@ def describe_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def next_load(lake: Lake, raw_dataset: str) -> int:
+    """The number of the load to write now. Only that one may exist already, half written."""
+    loads, load = lake.loads(raw_dataset), lake.progress(raw_dataset).next_load()
+    loads.create()
+    if loads.has_begun(load + 1):
+        raise RuntimeError(f"the saved progress of {raw_dataset} is older than its loads")
+    return load
+
+
+def _id_word() -> Column:
+    return F.shiftright("doc_id", 6).alias("word")
+
+
+def _id_bit() -> Column:
+    return F.expr("shiftleft(1L, int(doc_id & 63))")
+
+
 def land_responses(lake: Lake, responses: DataFrame) -> DataFrame:
     """Append every body that is one JSON object as a line; return the receipt for all responses."""
-    receipts = lake.receipts(RAW_FORECASTS)
-    load = receipts.next_load()
+    load, progress = next_load(lake, RAW_FORECASTS), lake.progress(RAW_FORECASTS)
     with cached(describe_responses(responses)) as described:
         lines = described.where("landed").select(on_one_line("body"))
         write_lines(lines, lake.loads(RAW_FORECASTS).load_path(load))
-        write_parquet(described.select(*RESPONSE_RECEIPT), receipts.load_path(load))
-    return read_parquet(lake.spark, receipts.load_path(load), RESPONSE_RECEIPT)
+        receipt_path = lake.receipts(RAW_FORECASTS).load_path(load)
+        receipt = store(described.select(*RESPONSE_RECEIPT), receipt_path)
+    seen = progress.read(_SEEN_IDS).union(receipt.select(_id_word(), _id_bit()))
+    progress.save(seen.groupBy("word").agg(F.bit_or("bits").alias("bits")), load)
+    return receipt
 
 
 def land_new_responses(lake: Lake, responses: DataFrame) -> None:
-    """Land the responses that have no receipt yet, if there are any.
+    """Land the responses that no load has taken yet, if there are any.
 
     Ids are compared first, so that the bodies of older responses are neither read nor shuffled.
     """
-    seen = lake.receipts(RAW_FORECASTS).read({"doc_id": "bigint"})
-    unseen = responses.join(seen, "doc_id", "left_anti")
-    first_unseen = unseen.agg(F.min("doc_id")).first()[0]
-    if first_unseen is not None:
-        land_responses(lake, unseen.where(F.col("doc_id") >= first_unseen))
+    seen = lake.progress(RAW_FORECASTS).read(_SEEN_IDS)
+    ids = responses.select("doc_id", _id_word()).join(seen, "word", "left")
+    is_unseen = F.zeroifnull("bits").bitwiseAND(_id_bit()) == 0
+    with cached(ids.where(is_unseen).select("doc_id")) as unseen:
+        first = unseen.agg(F.min("doc_id")).first()[0]
+        if first is not None:
+            recent = responses.where(F.col("doc_id") >= first)
+            land_responses(lake, recent.join(unseen, "doc_id", "left_semi"))
 
 
 def saved_cursors(lake: Lake, sheet: str) -> DataFrame:
     """Per workbook, the last row of the sheet that has landed."""
-    saved = lake.receipts(RAW_SHEETS[sheet]).read(CURSOR)
-    return saved.groupBy("book_id").agg(F.max("last_row").alias("last_row"))
+    return lake.progress(RAW_SHEETS[sheet]).read(CURSOR)
 
 
 def rows_past_cursor(rows: DataFrame, cursors: DataFrame) -> DataFrame:
@@ -90,21 +117,33 @@ def rows_past_cursor(rows: DataFrame, cursors: DataFrame) -> DataFrame:
     return with_cursor.where(F.col("row_no") > F.coalesce("last_row", F.lit(0))).drop("last_row")
 
 
-def land_sheet(lake: Lake, sheet: str, rows: DataFrame) -> DataFrame:
+def append_sheet_rows(
+    lake: Lake, sheet: str, rows: DataFrame, load: int, landed_at: datetime | None = None
+) -> bool:
+    """Write sheet rows as JSON lines, stamped now by default, and tell whether a load was made.
+
+    Without rows none is, except to take the place of one that was cut short.
+    """
+    raw = lake.loads(RAW_SHEETS[sheet])
+    if rows.isEmpty() and not raw.has_begun(load):
+        return False
+    stamp = wall_clock(landed_at or datetime.now(UTC)).alias("landed_at")
+    cells = [null_as_empty(F.col(cell)).alias(cell) for cell in SHEET_CELLS[sheet]]
+    write_json(rows.select(*SHEET_ROW, stamp, *cells), raw.load_path(load))
+    return True
+
+
+def land_sheet(
+    lake: Lake, sheet: str, rows: DataFrame, landed_at: datetime | None = None
+) -> DataFrame:
     """Append a sheet's new rows as JSON lines, advance its cursors, and return what landed."""
-    cells = SHEET_CELLS[sheet]
-    raw, receipts = lake.loads(RAW_SHEETS[sheet]), lake.receipts(RAW_SHEETS[sheet])
-    raw.create()
-    new_rows = rows_past_cursor(rows, saved_cursors(lake, sheet)).select(
-        *SHEET_ROW, *[null_as_empty(F.col(cell)).alias(cell) for cell in cells]
-    )
-    if new_rows.isEmpty():
-        return new_rows.limit(0)
+    dataset, columns = RAW_SHEETS[sheet], {**SHEET_ROW, **text_columns(SHEET_CELLS[sheet])}
+    load, cursors = next_load(lake, dataset), saved_cursors(lake, sheet)
+    if not append_sheet_rows(lake, sheet, rows_past_cursor(rows, cursors), load, landed_at):
+        return rows.select(*columns).limit(0)
 
-    load = receipts.next_load()
-    write_json(new_rows, raw.load_path(load))
     # Cursors follow what was written, not the sheet, which may have grown in the meantime.
-    landed = read_json(lake.spark, raw.load_path(load), {**SHEET_ROW, **text_columns(cells)})
-    reached = landed.groupBy("book_id").agg(F.max("row_no").alias("last_row"))
-    write_parquet(reached, receipts.load_path(load))
+    landed = read_json(lake.spark, lake.loads(dataset).load_path(load), columns)
+    reached = cursors.union(landed.select(*SHEET_ROW)).groupBy("book_id")
+    lake.progress(dataset).save(reached.agg(F.max("last_row").alias("last_row")), load)
     return landed

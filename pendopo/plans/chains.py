@@ -47,8 +47,10 @@ def refresh_all(
     village: str = VILLAGE,
     run_time: datetime = RUN_TIME,
     jobs: Collection[str] | None = None,
+    keep_stamps: bool = False,
 ) -> DataFrame:
     """Run all jobs of both chains, or the named ones; count the rows of every complete dataset."""
     lake = Lake(inputs.spark, lake_folder)
-    refresh(Run(lake, inputs, run_time, village, import_history=True), jobs)
+    run = Run(lake, inputs, run_time, village, import_history=True, keep_stamps=keep_stamps)
+    refresh(run, jobs)
     return row_counts(lake, [dataset for dataset in DATASETS if lake.version(dataset)])

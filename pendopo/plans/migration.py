@@ -31,8 +31,7 @@ def import_weather_history(lake: Lake, inputs: Inputs) -> None:
 
 def import_sheet_rows(lake: Lake, inputs: Inputs, sheet: str) -> None:
     """Start a raw sheet folder with the rows landed so far."""
-    rows = inputs.landed_rows(sheet).drop("landed_at")
-    _import(write_json, rows, lake.loads(RAW_SHEETS[sheet]))
+    _import(write_json, inputs.landed_rows(sheet), lake.loads(RAW_SHEETS[sheet]))
 
 
 def import_sheet_lines(lake: Lake, inputs: Inputs, sheet: str) -> None:
@@ -43,8 +42,10 @@ def import_sheet_lines(lake: Lake, inputs: Inputs, sheet: str) -> None:
 
 def import_cursors(lake: Lake, inputs: Inputs, sheet: str) -> None:
     """Take over the earlier loader's cursors for one sheet."""
-    cursors = inputs.sheet_cursors.where(F.col("sheet") == sheet).select(*CURSOR)
-    _import(write_parquet, cursors, lake.receipts(RAW_SHEETS[sheet]))
+    progress = lake.progress(RAW_SHEETS[sheet])
+    if not progress.exists():
+        cursors = inputs.sheet_cursors.where(F.col("sheet") == sheet)
+        progress.save(cursors.select(*CURSOR), HISTORY_LOAD)
 
 
 def import_sheet_history(lake: Lake, inputs: Inputs, sheet: str) -> None:

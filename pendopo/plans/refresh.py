@@ -13,6 +13,7 @@ from pendopo.plans.catalog import refresh_tables
 from pendopo.plans.jobs import JOBS, Job, Run
 from pendopo.schemas import DATASETS
 from pendopo.sources.lake import Lake, layer_of
+from pendopo.sources.lease import Lease
 
 logger = logging.getLogger(__name__)
 
@@ -38,21 +39,28 @@ def refresh(run: Run, jobs: Collection[str] | None = None) -> None:
     if unknown := chosen - set(JOBS):
         raise ValueError(f"no such jobs: {sorted(unknown)}; choose from {list(JOBS)}")
 
+    with lake.sole_writer() as held:
+        run_jobs(run, chosen, held)
+
+
+def run_jobs(run: Run, jobs: Collection[str], held: Lease) -> None:
+    """`refresh` for a caller that holds the lake's lease. No job starts once that is lost."""
     started: dict[str, Future] = {}
-    with lake.sole_writer(), ThreadPoolExecutor(len(JOBS)) as pool:
+    with ThreadPoolExecutor(len(JOBS)) as pool:
         for name, job in JOBS.items():
-            if name in chosen:
+            if name in jobs:
                 upstream = [started[need] for need in job.needs if need in started]
-                started[name] = submit(lake.spark, pool, _run_after, upstream, job, run)
+                started[name] = submit(run.lake.spark, pool, _run_after, upstream, job, run, held)
     for outcome in started.values():
         outcome.result()
 
 
-def _run_after(upstream: Sequence[Future], job: Job, run: Run) -> None:
+def _run_after(upstream: Sequence[Future], job: Job, run: Run, held: Lease) -> None:
     for outcome in upstream:
         outcome.result()
     if incomplete := [need for need in job.needs if run.lake.version(need) is None]:
         raise IncompleteInputError(f"{job.dataset} needs {incomplete}; run those jobs first")
+    held.check()
     job.action(run)
     refresh_tables(run.lake, job.dataset)
     logger.info("%s is up to date", job.dataset)

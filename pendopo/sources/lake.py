@@ -10,10 +10,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from pendopo.schemas import DATASETS
-from pendopo.sources.files import read_parquet, write_parquet
+from pendopo.sources.files import read_lines, read_parquet, write_lines, write_parquet
 from pendopo.sources.filesystem import Location
-from pendopo.sources.lease import lease
+from pendopo.sources.lease import Lease, lease
 from pendopo.sources.loads import HISTORY_LOAD, LoadFolder
+from pendopo.sources.progress import Progress
 
 _VERSION_MARKER = "_VERSION"
 
@@ -30,31 +31,40 @@ def is_append_only(dataset: str) -> bool:
 class Lake:
     """Datasets under one root: `silver_guests` lies in `<root>/silver/guests`.
 
-    `mounted` datasets are kept elsewhere. They are read in place and never built or written.
+    `mounted` datasets are kept elsewhere. They are read in place and never built or written, and
+    count as ever changing unless `mounted_versions` says otherwise. Those in `other_roots` are
+    built as usual, but under another root.
     """
 
     spark: SparkSession
     root: str
     mounted: Mapping[str, DataFrame] = field(default_factory=dict)
+    mounted_versions: Mapping[str, str] = field(default_factory=dict)
+    other_roots: Mapping[str, str] = field(default_factory=dict)
 
     @contextmanager
-    def sole_writer(self) -> Iterator[None]:
+    def sole_writer(self) -> Iterator[Lease]:
         """Keep all other writers out, or raise `LeaseHeldError` if one is at work."""
-        with lease(self.spark, f"{self.root}/leases"):
+        with lease(self.spark, f"{self.root}/leases") as held:
             self._complete_swap()
-            yield
+            self._complete_rewrite()
+            yield held
 
     def path(self, dataset: str) -> str:
-        return f"{self.root}/{dataset.replace('_', '/', 1)}"
+        return f"{self.other_roots.get(dataset, self.root)}/{dataset.replace('_', '/', 1)}"
 
     def loads(self, dataset: str) -> LoadFolder:
         """An append-only dataset."""
         return LoadFolder(self.spark, self.path(dataset))
 
     def receipts(self, raw_dataset: str) -> LoadFolder:
-        """What each load of a raw dataset took from its source. A load counts once this exists."""
+        """A record, for audits, of what each load of a raw dataset took and refused."""
         return LoadFolder(self.spark, f"{self.root}/receipts/{raw_dataset}")
 
+    def progress(self, raw_dataset: str) -> Progress:
+        """How far a raw dataset's source has been taken. A load counts once this covers it."""
+        return Progress(self.spark, f"{self.root}/progress/{raw_dataset}")
+
     def read(self, dataset: str) -> DataFrame:
         if dataset in self.mounted:
             return self.mounted[dataset].select(*DATASETS[dataset])
@@ -72,7 +82,7 @@ class Lake:
     def replace(self, dataset: str, rows: DataFrame, version: str) -> None:
         """Overwrite a dataset, and then mark it as complete in the given version."""
         write_parquet(rows.select(*DATASETS[dataset]), self.path(dataset))
-        Location(self.spark, f"{self.path(dataset)}/{_VERSION_MARKER}").write_text(version)
+        self._mark(dataset, version)
 
     def swap(self, dataset: str, draft: str, backup: str) -> None:
         """Move a dataset's folder to `backup`, and the folder `draft` into its place.
@@ -84,20 +94,30 @@ class Lake:
         Location(self.spark, self.path(dataset)).move_to(Location(self.spark, backup))
         self._complete_swap()
 
+    def rewrite_load(self, raw_dataset: str, load: int, lines: DataFrame) -> None:
+        """Replace the lines of a raw load, which they may be read from, and keep no copy of either.
+
+        They are saved aside and noted first. If this stops later, the next writer completes it.
+        """
+        write_lines(lines, self._rewrite_draft)
+        self._rewrite_note.write_text(json.dumps([raw_dataset, load]))
+        self._complete_rewrite()
+
     def version(self, dataset: str) -> str | None:
         """Text that changes whenever the dataset may have; None while it is missing or torn."""
         if dataset in self.mounted:
-            return uuid.uuid4().hex
+            return self.mounted_versions.get(dataset) or uuid.uuid4().hex
         folder = Location(self.spark, self.path(dataset))
+        marked = (folder / _VERSION_MARKER).read_text()
         if not is_append_only(dataset):
-            return (folder / _VERSION_MARKER).read_text()
+            return marked
         loads = self.loads(dataset)
-        finished = self.receipts(dataset) if layer_of(dataset) == "raw" else loads
+        finished = self.progress(dataset) if layer_of(dataset) == "raw" else loads
         next_load, has_history = finished.next_load(), loads.has_finished(HISTORY_LOAD)
         torn = loads.has_begun(next_load) or (loads.has_begun(HISTORY_LOAD) and not has_history)
         if torn or not folder.exists():
             return None
-        return f"before load {next_load}, {'with' if has_history else 'without'} history"
+        return f"before load {next_load}, history: {has_history}, rewrite: {marked}"
 
     @property
     def _swap_note(self) -> Location:
@@ -109,3 +129,23 @@ class Lake:
             if not target.exists():
                 draft.move_to(target)
             self._swap_note.write_text("")
+
+    @property
+    def _rewrite_note(self) -> Location:
+        return Location(self.spark, f"{self.root}/_REWRITE")
+
+    @property
+    def _rewrite_draft(self) -> str:
+        return f"{self.root}/drafts/lines"
+
+    def _complete_rewrite(self) -> None:
+        if note := self._rewrite_note.read_text():
+            dataset, load = json.loads(note)
+            lines = read_lines(self.spark, self._rewrite_draft)
+            write_lines(lines, self.loads(dataset).load_path(load))
+            self._mark(dataset, uuid.uuid4().hex)
+            self._rewrite_note.write_text("")
+            write_lines(self.spark.range(0).selectExpr("string(id)"), self._rewrite_draft)
+
+    def _mark(self, dataset: str, version: str) -> None:
+        Location(self.spark, f"{self.path(dataset)}/{_VERSION_MARKER}").write_text(version)

@@ -1,15 +1,19 @@
 """One writer at a time, across processes, with nothing but the shared file system."""
 
+import logging
 import threading
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 from pendopo.sources.filesystem import Location
 
+logger = logging.getLogger(__name__)
+
 LEASE_TIMEOUT = timedelta(minutes=5)
 _RENEWALS_PER_TIMEOUT = 10
 
@@ -18,30 +22,58 @@ class LeaseHeldError(RuntimeError):
     """Another run is active."""
 
 
+class LeaseLostError(RuntimeError):
+    """This run's lease has lapsed, so another may have been writing too."""
+
+
+class Lease:
+    """A lease that is being held."""
+
+    def __init__(self, own: Location, successor: Location, timeout: timedelta) -> None:
+        self._own, self._successor = own, successor
+        self._timeout = timeout.total_seconds()
+        self._valid_until = time.monotonic() + self._timeout
+
+    def check(self) -> None:
+        """Raise `LeaseLostError` unless the lease has been held without a break."""
+        if time.monotonic() > self._valid_until or self._successor.exists():
+            raise LeaseLostError(f"the lease {self._own.path} has lapsed")
+
+    def renew_until(self, released: threading.Event) -> None:
+        """A failed renewal is tried again, but a lease that has lapsed is never revived."""
+        while not released.wait(self._timeout / _RENEWALS_PER_TIMEOUT):
+            if (began := time.monotonic()) > self._valid_until:
+                return
+            try:
+                self._own.touch()
+            except (OSError, Py4JError) as error:
+                logger.warning("can't renew %s: %s", self._own.path, error)
+            else:
+                self._valid_until = began + self._timeout
+
+
 @contextmanager
-def lease(spark: SparkSession, folder: str, timeout: timedelta = LEASE_TIMEOUT) -> Iterator[None]:
+def lease(spark: SparkSession, folder: str, timeout: timedelta = LEASE_TIMEOUT) -> Iterator[Lease]:
     """Hold the lease of `folder`, or raise `LeaseHeldError`.
 
     The holder keeps renewing a numbered file. One that a killed run left behind expires after
-    `timeout`, and whoever creates the next number takes over.
+    `timeout`, and whoever creates the next number takes over. A block that outlives its lease ends
+    in `LeaseLostError`; it can also check before each write.
     """
     leases = Location(spark, folder)
     newest = max((int(name) for name in leases.names() if name.isdigit()), default=0)
     active = newest and time.time() - (leases / str(newest)).modified_at() < timeout.total_seconds()
     own = leases / str(newest + 1)
+    held = Lease(own, leases / str(newest + 2), timeout)
     if active or not own.create_new():
         raise LeaseHeldError(f"another run holds the lease in {folder}")
 
     released = threading.Event()
-
-    def renew() -> None:
-        while not released.wait(timeout.total_seconds() / _RENEWALS_PER_TIMEOUT):
-            own.touch()
-
-    renewer = threading.Thread(target=renew, daemon=True)
+    renewer = threading.Thread(target=held.renew_until, args=[released], daemon=True)
     renewer.start()
     try:
-        yield
+        yield held
+        held.check()
     finally:
         released.set()
         renewer.join()

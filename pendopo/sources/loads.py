@@ -1,12 +1,13 @@
 """Append-only folders in which repeating an interrupted append does no harm."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pendopo.schemas import Columns
-from pendopo.sources.files import is_complete, read_folders, read_parquet
+from pendopo.sources.files import is_complete, read_folders, read_parquet, write_parquet
 from pendopo.sources.filesystem import Location
 
 # Load 0 is kept for imported history; appends count from 1.
@@ -18,6 +19,12 @@ def _load_name(number: int) -> str:
     return f"{_PREFIX}{number:09d}"
 
 
+def load_number() -> Column:
+    """The load that a row comes from, for rows read straight from a folder of loads."""
+    digits = F.regexp_extract("_metadata.file_path", rf"/{_PREFIX}(\d+)/[^/]*$", 1)
+    return digits.try_cast("bigint")
+
+
 @dataclass(frozen=True)
 class LoadFolder:
     """A folder that grows by one numbered subfolder per append.
@@ -33,7 +40,13 @@ class LoadFolder:
         return f"{self.path}/{_load_name(number)}"
 
     def last_load(self) -> int | None:
-        """The number of the newest finished load, if there is one."""
+        """The number of the newest finished load, if there is one.
+
+        The folder is listed only if the note that `append` leaves is missing or out of date.
+        """
+        noted = self._note.read_text()
+        if noted and self.has_finished(int(noted)) and not self.has_finished(int(noted) + 1):
+            return int(noted)
         for name in reversed(Location(self.spark, self.path).names()):
             if name.startswith(_PREFIX) and is_complete(self.spark, f"{self.path}/{name}"):
                 return int(name.removeprefix(_PREFIX))
@@ -42,6 +55,11 @@ class LoadFolder:
     def next_load(self) -> int:
         return (self.last_load() or HISTORY_LOAD) + 1
 
+    def append(self, rows: DataFrame, number: int) -> None:
+        """Write a load as Parquet, and note it as the newest."""
+        write_parquet(rows, self.load_path(number))
+        self._note.write_text(str(number))
+
     def has_begun(self, number: int) -> bool:
         return Location(self.spark, self.load_path(number)).exists()
 
@@ -52,13 +70,22 @@ class LoadFolder:
         """Make the folder, so that it reads as empty until the first load."""
         Location(self.spark, self.path).make_folder()
 
-    def read(self, columns: Columns) -> DataFrame:
-        """The Parquet rows of all loads but the next, which may be half written."""
+    def read(
+        self,
+        columns: Columns,
+        before: int | None = None,
+        reader: Callable[[SparkSession, str, Columns], DataFrame] = read_parquet,
+    ) -> DataFrame:
+        """The rows of the loads before a given one, or the next, which may be half written."""
         self.create()
-        unfinished = F.col("_metadata.file_path").contains(f"/{_load_name(self.next_load())}/")
-        return read_parquet(self.spark, self.path, columns).where(~unfinished).select(*columns)
+        finished = load_number() < (before or self.next_load())
+        return reader(self.spark, self.path, columns).where(finished).select(*columns)
 
     def read_since(self, first_load: int, columns: Columns) -> DataFrame:
         """The Parquet rows of the finished loads from the given one on."""
         paths = [self.load_path(number) for number in range(first_load, self.next_load())]
         return read_folders(self.spark, paths, columns)
+
+    @property
+    def _note(self) -> Location:
+        return Location(self.spark, f"{self.path}/_NEWEST")

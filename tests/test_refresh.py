@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from pendopo.defaults import RUN_TIME
@@ -13,12 +14,14 @@ from pendopo.layers import landing
 from pendopo.maintenance.compaction import compact_bronze_weather
 from pendopo.plans import chains, queries
 from pendopo.plans.duckdb_sql import REFRESHED_ROW_COUNTS
-from pendopo.plans.jobs import JOBS, Run
+from pendopo.plans.jobs import JOBS, RECEPTION_FACTS, Run
 from pendopo.plans.refresh import IncompleteInputError, refresh
-from pendopo.schemas import GUEST_SHEET, INPUTS
+from pendopo.schemas import DATASETS, GUEST_SHEET, INPUTS
+from pendopo.sources.filesystem import Location
 from pendopo.sources.inputs import Inputs
 from pendopo.sources.lake import Lake
-from pendopo.sources.lease import LeaseHeldError
+from pendopo.sources.lease import LeaseHeldError, LeaseLostError
+from pendopo.sources.progress import Progress
 from tests import awkward
 from tests.support import (
     Interrupted,
@@ -27,6 +30,7 @@ from tests.support import (
     files_under,
     frame,
     interrupt,
+    settings,
     write_tables,
 )
 
@@ -64,7 +68,7 @@ def test_sheet_rows_land_once_even_if_the_cursor_was_not_saved(spark, lake, monk
 
     land((1, 1, "a"), (2, 7, "b"))
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(landing, "write_parquet", interrupt)
+        patch.setattr(Progress, "save", interrupt)
         land((1, 1, "a"), (1, 2, "c"))
     assert lake.version("raw_guests") is None
     land((1, 1, "edited"), (1, 2, "c"), (1, 3, None), (2, 6, "shortened"))
@@ -136,3 +140,82 @@ def test_job_refuses_an_input_that_is_not_complete(lake):
 def test_only_one_refresh_is_active(lake):
     with lake.sole_writer(), pytest.raises(LeaseHeldError):
         refresh(Run(lake), ["gold_calendar"])
+
+
+def test_no_job_starts_once_another_run_has_taken_the_lease(lake, inputs, monkeypatch):
+    def overtaken(run: Run) -> None:
+        run.lake.loads("raw_guests").create()
+        Path(lake.root, "leases", "2").touch()
+
+    monkeypatch.setitem(JOBS, "raw_guests", replace(JOBS["raw_guests"], action=overtaken))
+    with pytest.raises(LeaseLostError):
+        refresh(Run(lake, inputs), ["raw_guests", "bronze_guests"])
+    assert lake.version("bronze_guests") is None
+
+
+def test_later_run_without_new_input_only_restamps_silver(lake, inputs):
+    def rewritten(later: timedelta, **options) -> set[str]:
+        before = {dataset: files_under(lake.path(dataset)) for dataset in DATASETS}
+        chains.refresh_all(inputs, lake.root, run_time=RUN_TIME + later, **options)
+        return {name for name, files in before.items() if files_under(lake.path(name)) != files}
+
+    silver = {dataset for dataset in DATASETS if dataset.startswith("silver")}
+    assert rewritten(timedelta(0)) == set(DATASETS)
+    guests = lake.read("silver_guests").drop("updated_at").collect()
+
+    assert rewritten(timedelta(minutes=1), keep_stamps=True) == set()
+    assert rewritten(timedelta(minutes=2)) == silver
+    assert rewritten(timedelta(days=1), keep_stamps=True) == silver | {"gold_attendance"}
+    assert_same_rows(lake.read("silver_guests"), [(*x, RUN_TIME + timedelta(1)) for x in guests])
+
+
+def test_saved_state_doesnt_grow_with_the_loads_and_no_load_is_listed(
+    spark, lake, tmp_path, monkeypatch
+):
+    listed, names, sizes = [], Location.names, []
+    monkeypatch.setattr(Location, "names", lambda self: listed.append(self.path) or names(self))
+    for loads in range(1, 6):
+        data_dir = write_tables(
+            tmp_path / str(loads),
+            guest_sheet=[(1, n + 1) for n in range(loads)],
+            forecast_docs=[
+                (-40 * n, RUN_TIME, '{"data":[{"cuaca":[[{}]]}]}') for n in range(loads)
+            ],
+        )
+        listed.clear()
+        refresh(
+            Run(lake, Inputs(spark, data_dir)), ["raw_guests", "raw_forecasts", "bronze_weather"]
+        )
+        sizes.append(len(files_under(f"{lake.root}/progress")))
+
+    assert len(set(sizes[1:])) == 1 and listed == [f"{lake.root}/leases"]
+    assert lake.read("bronze_weather").count() == len(raw_records(lake, "raw_guests")) == 5
+
+
+def test_landing_stops_if_its_saved_progress_is_older_than_its_loads(spark, lake):
+    Path(lake.loads("raw_guests").load_path(2)).mkdir(parents=True)
+    with pytest.raises(RuntimeError, match="older than its loads"):
+        landing.land_sheet(lake, GUEST_SHEET, frame(spark, INPUTS["guest_sheet"], [(1, 1)]))
+
+
+def test_files_have_the_declared_types_in_snappy_and_facts_are_in_order(spark, lake, sample_dir):
+    other_defaults = {
+        "spark.sql.parquet.compression.codec": "gzip",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, other_defaults):
+        chains.refresh_all(Inputs(spark, sample_dir), lake.root)
+
+    for dataset, columns in DATASETS.items():
+        files = files_under(lake.path(dataset))
+        assert spark.read.parquet(str(min(files))).dtypes == [*columns.items()]
+        footers = [pq.read_metadata(path) for path in files]
+        assert {x.row_group(0).column(0).compression for x in footers if x.num_rows} == {"SNAPPY"}
+
+    for fact in (*RECEPTION_FACTS, "gold_daily_weather"):
+        order = [name for name in ("date_key", "jam", "lokasi_id") if name in DATASETS[fact]]
+        stored = pq.read_table(sorted(files_under(lake.path(fact))), columns=order)
+        in_order = stored.sort_by(
+            [(name, "ascending") for name in order], null_placement="at_start"
+        )
+        assert stored.num_rows > 1 and stored == in_order

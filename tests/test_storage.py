@@ -3,7 +3,9 @@
 import os
 import shutil
 import time
+from contextlib import nullcontext
 from datetime import date, timedelta
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -11,11 +13,17 @@ from pyspark.sql import functions as F
 
 from pendopo.sources.files import write_parquet
 from pendopo.sources.filesystem import Location
-from pendopo.sources.lease import LeaseHeldError, lease
+from pendopo.sources.lease import LeaseHeldError, LeaseLostError, lease
 from pendopo.sources.loads import LoadFolder
-from pendopo.sources.scratch import materialize, shared_folder, temporary_steps
+from pendopo.sources.progress import Progress
+from pendopo.sources.scratch import (
+    keeping_only_its_result,
+    materialize,
+    shared_folder,
+    temporary_steps,
+)
 from pendopo.sources.tables import WeeklyTable
-from tests.support import Interrupted, assert_same_rows, files_under, frame, settings
+from tests.support import Interrupted, assert_same_rows, files_under, frame, interrupt, settings
 
 COLUMNS = {"day": "date", "total": "bigint"}
 JANUARY, FEBRUARY = date(2026, 1, 5), date(2026, 2, 2)
@@ -111,6 +119,34 @@ def test_lease_is_renewed_while_held_and_freed_by_a_failure(spark, tmp_path):
         pass
 
 
+@pytest.mark.parametrize("failures", [2, 100])
+def test_failed_renewals_are_retried_until_the_lease_is_lost(
+    spark, tmp_path, monkeypatch, failures
+):
+    attempts, touch = count(), Location.touch
+
+    def unreliable(location: Location) -> None:
+        if next(attempts) < failures:
+            raise OSError("the file system is away")
+        touch(location)
+
+    monkeypatch.setattr(Location, "touch", unreliable)
+    outcome = pytest.raises(LeaseLostError) if failures == 100 else nullcontext()
+    with outcome, lease(spark, str(tmp_path), timedelta(seconds=2)):
+        time.sleep(2.5)
+
+
+def test_progress_whose_save_is_cut_short_stays_as_it_was(spark, tmp_path, monkeypatch):
+    progress = Progress(spark, str(tmp_path))
+    for load in (1, 2):
+        progress.save(frame(spark, COLUMNS, [(JANUARY, load)]), load)
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(Location, "write_text", interrupt)
+        progress.save(frame(spark, COLUMNS, [(JANUARY, 3)]), 3)
+    assert progress.next_load() == 3
+    assert_same_rows(progress.read(COLUMNS), [(JANUARY, 2)])
+
+
 def test_lease_of_a_killed_run_expires_and_is_left_in_place(spark, tmp_path):
     stale = tmp_path / "1"
     stale.touch()
@@ -155,6 +191,18 @@ def test_only_the_steps_of_a_temporary_block_are_removed(spark):
     assert Location(spark, kept).exists() and not Location(spark, removed).exists()
 
 
+def test_operator_of_many_steps_leaves_only_its_result(spark):
+    steps = []
+
+    @keeping_only_its_result
+    def doubled(rows):
+        step = materialize(rows)
+        steps.extend(step.inputFiles())
+        return step.union(step)
+
+    assert doubled(spark.range(1)).count() == 2 and not Location(spark, steps[0]).exists()
+
+
 def test_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
