@@ -14,3 +14,9 @@ CALENDAR_END = date(2030, 12, 31)
 
 # Models train on what happened before this day and are judged on the rest.
 HOLDOUT_FROM = date(2026, 2, 1)
+
+# A replay of the streams in two stages stops at this time, and then resumes with the rest.
+RESUME_AT = datetime(2026, 2, 1)
+
+# Names and addresses are erased for receptions held before this day.
+EXPIRE_BEFORE = date(2026, 1, 1)

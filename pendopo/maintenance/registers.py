@@ -14,12 +14,17 @@ from pendopo.concurrency import run_together
 from pendopo.functions.text import is_blank
 from pendopo.layers.silver import clean_guests, clean_invitations
 from pendopo.schemas import GUESTS, INPUTS, INVITATIONS, SHEET_ROW, TIME, Columns, without
+from pendopo.sources.shelves import by_sheet_row, by_workbook
 from pendopo.sources.tables import WeeklyTable
 
 _DELIVERY = {**SHEET_ROW, "landed_at": TIME}
 _FIRST_LANDING = {"first_landed_at": TIME}
 
 
+def _by_workbook(spark: SparkSession, path: str, columns: Columns, key: list[str]) -> WeeklyTable:
+    return WeeklyTable(spark, path, columns, key, "landed_at", by_workbook)
+
+
 class Register(ABC):
     """One row per workbook and code. Rows without a code go, raw, to the table `set_aside`."""
 
@@ -28,7 +33,7 @@ class Register(ABC):
         self._key = ["book_id", code]
         self._cells = list(without(landed, *_DELIVERY, code))
         self.set_aside = WeeklyTable(
-            spark, f"{folder}/set_aside", landed, list(_DELIVERY), "landed_at"
+            spark, f"{folder}/set_aside", landed, list(_DELIVERY), "landed_at", by_sheet_row
         )
 
     def merge(self, landed_rows: DataFrame) -> None:
@@ -66,8 +71,8 @@ class GuestRegister(Register):
         super().__init__(spark, folder, INPUTS["guest_rows"], "kode_tamu")
         guest = {**_DELIVERY, **GUESTS, "entries": "bigint", **_FIRST_LANDING}
         entry, entry_key = {**_DELIVERY, "kode_tamu": "string"}, [*self._key, "row_no"]
-        self._guests = WeeklyTable(spark, f"{folder}/guests", guest, self._key, "landed_at")
-        self._entries = WeeklyTable(spark, f"{folder}/entries", entry, entry_key, "landed_at")
+        self._guests = _by_workbook(spark, f"{folder}/guests", guest, self._key)
+        self._entries = _by_workbook(spark, f"{folder}/entries", entry, entry_key)
 
     def read(self) -> DataFrame:
         return self._guests.read().select(
@@ -93,7 +98,7 @@ class InvitationRegister(Register):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, INPUTS["invitation_rows"], "kode_undangan")
         columns = {**_DELIVERY, **INVITATIONS, **_FIRST_LANDING}
-        self._table = WeeklyTable(spark, f"{folder}/invitations", columns, self._key, "landed_at")
+        self._table = _by_workbook(spark, f"{folder}/invitations", columns, self._key)
 
     def read(self) -> DataFrame:
         """`created_at` is when the code first landed, `updated_at` when its winning row did."""

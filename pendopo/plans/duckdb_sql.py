@@ -39,7 +39,7 @@ REFRESHED_ROW_COUNTS = " UNION ALL ".join(
 )
 
 
-def _described(tables: dict[str, str]) -> str:
+def described(tables: dict[str, str]) -> str:
     return " UNION ALL ".join(
         f"""
         SELECT '{name}' AS table_name, column_name, position, data_type, row_count,
@@ -93,6 +93,6 @@ _GOLD_TABLES = {
         FROM ({layers.GIFT_FINANCE})""",
     "fact_cuaca_harian": layers.DAILY_WEATHER,
 }
-BRONZE_TABLE_COLUMNS = f"SELECT * EXCLUDE (total) FROM ({_described(_BRONZE_TABLES)})"
-SILVER_TABLE_COLUMNS = f"SELECT * EXCLUDE (total) FROM ({_described(_SILVER_TABLES)})"
-GOLD_TABLE_COLUMNS = _described(_GOLD_TABLES)
+BRONZE_TABLE_COLUMNS = f"SELECT * EXCLUDE (total) FROM ({described(_BRONZE_TABLES)})"
+SILVER_TABLE_COLUMNS = f"SELECT * EXCLUDE (total) FROM ({described(_SILVER_TABLES)})"
+GOLD_TABLE_COLUMNS = described(_GOLD_TABLES)

@@ -70,15 +70,15 @@ def write_parquet(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_partitioned(
-    rows: DataFrame, path: str, by: str, mode: str = "overwrite", keep_others: bool = False
+    rows: DataFrame, path: str, *by: str, mode: str = "overwrite", keep_others: bool = False
 ) -> None:
     """Write one subfolder per value of `by`; `keep_others` spares those that get no rows.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
-    writer = _writer(rows.hint("rebalance", by), mode)
+    writer = _writer(rows.hint("rebalance", *by), mode)
     writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.parquet(path, partitionBy=by, compression="snappy")
+    writer.parquet(path, partitionBy=list(by), compression="snappy")
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

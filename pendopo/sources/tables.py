@@ -1,12 +1,13 @@
 """Keyed Parquet tables in which a change rewrites only the weeks that it touches.
 
 Changes cluster in time: forecasts are revised for the coming days, and sheet rows are replayed or
-corrected soon after they land. They don't cluster by workbook or village, so buckets of keys would
-all be touched by every load.
+corrected soon after they land. A table can also be divided into shelves by its key, such as ranges
+of workbooks or regencies. Each shelf then has weeks of its own, and a change lists, searches and
+rewrites nothing but its own shelves, however many others there are.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -35,7 +36,7 @@ MANY_FILES = 32
 SMALL_FILE_BYTES = 4 * 2**20
 
 # How Spark spells a null value in the name of a partition's folder.
-_NO_WEEK = "__HIVE_DEFAULT_PARTITION__"
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,8 @@ class WeeklyTable:
     """A plain Parquet folder, partitioned by the week of `time`. One writer at a time.
 
     If `time` is part of the `key`, a change says itself which week it touches. If it isn't, the
-    key columns of the stored weeks are searched, and a row whose time changes moves to its new
-    week. Weeks are passed around as the names of their folders.
+    key columns of its shelf's weeks are searched, and a row whose time changes moves to its new
+    week. `shelf` names a shelf by key columns. Weeks are passed around as their relative paths.
     """
 
     spark: SparkSession
@@ -52,30 +53,40 @@ class WeeklyTable:
     columns: Columns
     key: Sequence[str]
     time: str
+    shelf: Callable[[], Column] | None = None
 
     def exists(self) -> bool:
         """Whether the table's first rows have been written to their end."""
         return is_complete(self.spark, self.path)
 
-    def weeks(self) -> set[str]:
-        names = Location(self.spark, self.path).names()
-        return {name for name in names if name.startswith("week=")}
+    def weeks(self, shelves: Iterable[str] | None = None) -> set[str]:
+        """The stored weeks of all shelves, or of those whose paths begin as given."""
+        if shelves is None:
+            shelves = [f"{name}/" for name in self._folders("", "shelf=")] if self.shelf else [""]
+        return {shelf + week for shelf in shelves for week in self._folders(shelf, "week=")}
 
     def weeks_of(self, *tables: DataFrame) -> set[str]:
         """The weeks that some rows fall into."""
-        mondays = reduce(DataFrame.union, [rows.select(self._week) for rows in tables])
-        spelled = mondays.distinct().select(F.col("week").cast("string"))
-        return {f"week={monday or _NO_WEEK}" for (monday,) in spelled.collect()}
+        places = reduce(DataFrame.union, [rows.select(*self._partitions()) for rows in tables])
+        spelled = places.distinct().select(*[F.col(name).cast("string") for name in places.columns])
+        return {
+            "/".join(f"{name}={value or _NO_VALUE}" for name, value in place.asDict().items())
+            for place in spelled.collect()
+        }
 
     def read(self, weeks: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given weeks, in which case no other's files are listed."""
-        chosen = self.weeks() if weeks is None else self.weeks().intersection(weeks)
+        chosen = self.weeks() if weeks is None else self._beside(weeks).intersection(weeks)
         return read_folders(self.spark, [f"{self.path}/{name}" for name in chosen], self.columns)
 
+    def shelved_with(self, rows: DataFrame) -> DataFrame:
+        """The stored rows on the same shelves as the given ones."""
+        return self.read(self._beside(self.weeks_of(rows)) if self.shelf else None)
+
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that share their key, or the given columns, with one of the rows."""
+        """The stored rows that share their key, or the given part of it, with one of the rows."""
         on = on or self.key
-        return lookup(self.read(), rows.select(*on).distinct(), on, "left_semi")
+        return lookup(self.shelved_with(rows), rows.select(*on).distinct(), on, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -102,12 +113,16 @@ class WeeklyTable:
     def upsert(self, changes: DataFrame, one_per_key: Callable[[DataFrame], DataFrame]) -> set[str]:
         """`merge` for an idempotent function that reduces rows to one per key."""
         self.recover()
-        if not self.weeks():
+        if self._is_empty():
             # An empty table has nothing to lose, so its first rows need no saved copy.
             self.append(one_per_key(changes))
             return self.weeks()
         return self.merge(changes, lambda stored, new: one_per_key(stored.unionByName(new)))
 
+    def put(self, rows: DataFrame) -> None:
+        """Store rows of distinct keys, in place of those with the same keys."""
+        self.merge(rows, lambda old, new: lookup(old, new, self.key, "left_anti").unionByName(new))
+
     def merge(
         self,
         changes: DataFrame,
@@ -157,9 +172,20 @@ class WeeklyTable:
             self._state_file.write_text(json.dumps(state | {"staged": False}))
         return state["batch_id"]
 
-    @property
-    def _week(self) -> Column:
-        return week_start(F.col(self.time)).alias("week")
+    def _partitions(self) -> list[Column]:
+        week = week_start(F.col(self.time)).alias("week")
+        return [self.shelf().alias("shelf"), week] if self.shelf else [week]
+
+    def _folders(self, parent: str, prefix: str | tuple[str, ...]) -> list[str]:
+        names = Location(self.spark, f"{self.path}/{parent}").names()
+        return [name for name in names if name.startswith(prefix)]
+
+    def _is_empty(self) -> bool:
+        return not self._folders("", ("shelf=", "week="))
+
+    def _beside(self, weeks: Iterable[str]) -> set[str]:
+        """All stored weeks of the shelves that the given weeks are on."""
+        return self.weeks({week.partition("week=")[0] for week in weeks})
 
     @property
     def _staged_rows(self) -> str:
@@ -170,14 +196,16 @@ class WeeklyTable:
         return Location(self.spark, f"{self.path}.merge/state.json")
 
     def _needs_search(self) -> bool:
-        return self.time not in self.key and bool(self.weeks())
+        return self.time not in self.key and not self._is_empty()
 
     def _stage(self, rows: DataFrame, weeks: set[str], batch_id: int) -> None:
         """Save the new content of some weeks, and note those that all rows have moved out of."""
         staged = store(rows.select(*self.columns), self._staged_rows)
-        emptied = (weeks & self.weeks()) - self.weeks_of(staged) if self._needs_search() else []
+        stored = weeks & self._beside(weeks)
+        emptied = stored - self.weeks_of(staged) if self._needs_search() else []
         state = {"batch_id": batch_id, "staged": True, "emptied": sorted(emptied)}
         self._state_file.write_text(json.dumps(state))
 
     def _write(self, rows: DataFrame, **options) -> None:
-        write_partitioned(rows.select(*self.columns, self._week), self.path, "week", **options)
+        placed = rows.select(*self.columns, *self._partitions())
+        write_partitioned(placed, self.path, *placed.columns[len(self.columns) :], **options)

@@ -3,6 +3,7 @@
 from pendopo.analytics.duckdb_sql import numbered_runs
 from pendopo.layers import duckdb_sql as layers
 from pendopo.layers.duckdb_sql import CLEAN_GUEST_ROWS, SLOT
+from pendopo.plans.duckdb_sql import described
 
 DAILY_WEATHER_OF_DOCUMENTS = layers.village_daily_weather(layers.DOCUMENT_READINGS)
 
@@ -54,3 +55,26 @@ SELECT book_id, min(created_at) AS first_arrival, max(created_at) AS last_arriva
        count(*) AS arrivals
 FROM ({numbered_runs(_DISTINCT_ARRIVALS, "book_id", "created_at", "10 MINUTES")})
 GROUP BY book_id, run"""
+
+_LIVE_TABLES = {
+    "tamu": LATEST_GUEST_DELIVERIES,
+    "cuaca": layers.WEATHER_DIMENSION,
+    "fact_kehadiran": CODE_STATUSES,
+    "fact_grafik_kehadiran_perjam": ARRIVALS_BY_PUNCTUALITY,
+    "fact_keuangan": GIFT_FINANCE_OF_LINES,
+    "fact_cuaca_harian": DAILY_WEATHER_OF_DOCUMENTS,
+}
+LIVE_TABLE_COLUMNS = f"""
+SELECT stage, table_name, column_name, row_count, filled_count,
+       if(column_name = 'book_id', NULL, total) AS total
+FROM (
+    (
+        WITH guest_rows AS (FROM main.guest_rows WHERE landed_at < '2026-02-01'),
+             invitation_rows AS (FROM main.invitation_rows WHERE landed_at < '2026-02-01'),
+             landed_lines AS (FROM main.landed_lines WHERE landed_at < '2026-02-01'),
+             forecast_rows AS (FROM main.forecast_rows WHERE ingested_at < '2026-02-01'),
+             forecast_docs AS (FROM main.forecast_docs WHERE fetched_at < '2026-02-01')
+        SELECT 1 AS stage, * FROM ({described(_LIVE_TABLES)})
+    )
+    UNION ALL SELECT 2, * FROM ({described(_LIVE_TABLES)})
+)"""

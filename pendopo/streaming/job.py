@@ -1,12 +1,14 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pendopo.schemas import Columns
+from pendopo.sources.catalog import ExternalTable
+from pendopo.sources.filesystem import Location
 from pendopo.sources.scratch import temporary_steps
 from pendopo.sources.tables import WeeklyTable
 from pendopo.streaming.running import for_each_batch
@@ -18,10 +20,16 @@ COMPACT_EVERY = 120
 class StreamingJob(ABC):
     """Keeps a stored table current. Its tables and its saved progress lie in `folder`."""
 
+    # The subfolder that holds what `read` returns.
+    RESULT: str
+    # Whether a batch must never end in the middle of a load.
+    NEEDS_WHOLE_LOADS = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
         self._tables: list[WeeklyTable] = []
+        self._declared: list[ExternalTable] = []
 
     @abstractmethod
     def writers(self, *streams: DataFrame) -> list[DataStreamWriter]:
@@ -31,8 +39,28 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def _table(self, name: str, columns: Columns, key: Iterable[str], time: str) -> WeeklyTable:
-        table = WeeklyTable(self._spark, f"{self._folder}/{name}", columns, list(key), time)
+    def declare(self, schema: str, name: str) -> ExternalTable:
+        """Declare an external table over the job's result, and refresh it after every batch."""
+        location = Location(self._spark, f"{self._folder}/{self.RESULT}")
+        location.make_folder()
+        table = ExternalTable(schema, name, dict(self.read().dtypes), location.path)
+        table.declare(self._spark)
+        self._declared.append(table)
+        return table
+
+    def _refresh_declared(self) -> None:
+        for table in self._declared:
+            table.refresh(self._spark)
+
+    def _table(
+        self,
+        name: str,
+        columns: Columns,
+        key: Iterable[str],
+        time: str,
+        shelf: Callable[[], Column] | None = None,
+    ) -> WeeklyTable:
+        table = WeeklyTable(self._spark, f"{self._folder}/{name}", columns, list(key), time, shelf)
         self._tables.append(table)
         return table
 
@@ -57,3 +85,4 @@ class MergingJob(StreamingJob):
         if (batch_id + 1) % COMPACT_EVERY == 0:
             for table in self._tables:
                 table.compact()
+        self._refresh_declared()

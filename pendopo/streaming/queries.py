@@ -4,39 +4,60 @@ Every row is delivered, oldest first and in several batches, and the job is stop
 between batches. Returned is the table that the job has stored at the end.
 """
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pendopo.concurrency import run_together
+from pendopo.defaults import RESUME_AT
 from pendopo.functions.json_text import on_one_line
+from pendopo.plans.catalog import describe_tables
 from pendopo.schemas import GUEST_SHEET
 from pendopo.sources.inputs import Inputs
-from pendopo.sources.scratch import scratch_folder
+from pendopo.sources.scratch import materialize, scratch_folder
 from pendopo.streaming import receptions, weather
+from pendopo.streaming.catalog import declare_live_tables
 from pendopo.streaming.job import StreamingJob
 from pendopo.streaming.replay import LineReplay, Replay, replay
+from pendopo.streaming.running import run_available
 
 
 def _folder(spark: SparkSession) -> str:
     return scratch_folder(spark, "stream")
 
 
+def _catch_up(job: StreamingJob, feeds: Sequence[Replay]) -> None:
+    """Start a job from its saved progress, and stop it when it has taken all that has arrived."""
+    run_available(job.writers(*[feed.stream() for feed in feeds]))
+
+
 def _replayed(job: StreamingJob, *feeds: Replay) -> DataFrame:
-    replay(feeds, job.writers(*[feed.stream() for feed in feeds]))
+    replay(feeds, partial(_catch_up, job, feeds))
     return job.read()
 
 
-def _responses(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(Inputs(spark, data_dir).forecast_docs, "fetched_at")
+def _responses(spark: SparkSession, data_dir: str, cut_at: datetime | None = None) -> Replay:
+    return Replay(Inputs(spark, data_dir).forecast_docs, "fetched_at", cut_at=cut_at)
+
 
+def _readings(spark: SparkSession, data_dir: str, cut_at: datetime | None = None) -> Replay:
+    return Replay(Inputs(spark, data_dir).forecast_rows, "ingested_at", cut_at=cut_at)
 
-def _readings(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(Inputs(spark, data_dir).forecast_rows, "ingested_at")
 
+def _guests(spark: SparkSession, data_dir: str, cut_at: datetime | None = None) -> Replay:
+    return Replay(Inputs(spark, data_dir).guest_rows, "landed_at", cut_at=cut_at)
 
-def _guests(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(Inputs(spark, data_dir).guest_rows, "landed_at")
+
+def _invitations(spark: SparkSession, data_dir: str, cut_at: datetime | None = None) -> Replay:
+    return Replay(Inputs(spark, data_dir).invitation_rows, "landed_at", cut_at=cut_at)
+
+
+def _guest_lines(spark: SparkSession, data_dir: str, cut_at: datetime | None = None) -> Replay:
+    lines = Inputs(spark, data_dir).landed_lines.where(F.col("sheet") == GUEST_SHEET)
+    return LineReplay(lines.withColumn("line", on_one_line("line")), "landed_at", cut_at=cut_at)
 
 
 def stream_bronze_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +98,8 @@ def stream_hourly_arrivals(
 
 def stream_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invitation code as arrived, absent or uninvited."""
-    invitations = Replay(Inputs(spark, data_dir).invitation_rows, "landed_at")
     job = receptions.Attendance(spark, _folder(spark))
-    return _replayed(job, invitations, _guests(spark, data_dir))
+    return _replayed(job, _invitations(spark, data_dir), _guests(spark, data_dir))
 
 
 def stream_arrival_waves(
@@ -91,6 +111,43 @@ def stream_arrival_waves(
 
 def stream_gift_finance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finance fact, fed from raw guest lines through bronze and silver."""
-    lines = Inputs(spark, data_dir).landed_lines.where(F.col("sheet") == GUEST_SHEET)
-    feed = LineReplay(lines.withColumn("line", on_one_line("line")), "landed_at")
-    return _replayed(receptions.GiftFinance(spark, _folder(spark)), feed)
+    return _replayed(receptions.GiftFinance(spark, _folder(spark)), _guest_lines(spark, data_dir))
+
+
+def catalog_stream_tables(
+    spark: SparkSession, data_dir: str, resume_at: datetime = RESUME_AT
+) -> DataFrame:
+    """Declare the schema `live` over six streams' files, and count through it as those change.
+
+    In stage 1 the streams have taken what came before `resume_at`, and in stage 2 the rest too. The
+    tables are declared only once.
+    """
+    feeds = guests, invitations, lines, readings, responses = [
+        feed(spark, data_dir, resume_at)
+        for feed in (_guests, _invitations, _guest_lines, _readings, _responses)
+    ]
+    sources = {
+        receptions.SilverGuests: [guests],
+        weather.SilverWeather: [readings],
+        receptions.Attendance: [invitations, guests],
+        receptions.HourlyArrivals: [guests],
+        receptions.GiftFinance: [lines],
+        weather.DailyWeather: [responses],
+    }
+    jobs = {kind(spark, _folder(spark)): own for kind, own in sources.items()}
+    tables, stages = declare_live_tables(spark, jobs, _folder(spark)), []
+
+    def run_stage() -> None:
+        run_together(spark, *[partial(_catch_up, job, own) for job, own in jobs.items()])
+        described = describe_tables(spark, tables).select(
+            F.lit(len(stages) + 1).alias("stage"),
+            "table_name",
+            "column_name",
+            "row_count",
+            "filled_count",
+            F.when(F.col("column_name") != "book_id", F.col("total")).alias("total"),
+        )
+        stages.append(materialize(described))
+
+    replay(feeds, run_stage)
+    return reduce(DataFrame.union, stages)

@@ -27,8 +27,8 @@ from pendopo.schemas import (
     TIME,
     count_columns,
 )
-from pendopo.sources.files import write_parquet
 from pendopo.sources.loads import LoadFolder
+from pendopo.sources.shelves import by_sheet_row, by_workbook
 from pendopo.streaming.job import MergingJob, StreamingJob
 from pendopo.streaming.running import for_each_batch, parquet_stream, to_parquet
 from pendopo.streaming.state import BATCH_ID, first_seen_in
@@ -42,10 +42,12 @@ _ROW_KEY = list(SHEET_ROW)
 class SilverGuests(MergingJob):
     """Keeps the latest delivery of every guest-book row, cleaned."""
 
+    RESULT = "guests"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         columns = {**SHEET_ROW, **GUESTS, "updated_at": TIME}
-        self._guests = self._table("guests", columns, _ROW_KEY, "updated_at")
+        self._guests = self._table(self.RESULT, columns, _ROW_KEY, "updated_at", by_sheet_row)
 
     def prepare(self, guest_rows: DataFrame) -> DataFrame:
         return clean_guests(guest_rows).withColumnRenamed("landed_at", "updated_at")
@@ -64,9 +66,11 @@ class GiftFinance(StreamingJob):
     state store, which the calendar bounds, and writes only the dates that a batch changed.
     """
 
+    RESULT = "finance"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._fact = self._table("finance", GIFT_FINANCE, ["date_key"], "date_key")
+        self._fact = self._table(self.RESULT, GIFT_FINANCE, ["date_key"], "date_key")
 
     def writers(self, lines: DataFrame) -> list[DataStreamWriter]:
         bronze_path, silver_path = f"{self._folder}/bronze", f"{self._folder}/silver"
@@ -82,10 +86,8 @@ class GiftFinance(StreamingJob):
         return self._fact.read()
 
     def _save(self, changed_dates: DataFrame, _batch_id: int) -> None:
-        self._fact.merge(
-            changed_dates,
-            lambda stored, new: stored.join(new, "date_key", "left_anti").unionByName(new),
-        )
+        self._fact.put(changed_dates)
+        self._refresh_declared()
 
 
 class HourlyArrivals(MergingJob):
@@ -95,6 +97,7 @@ class HourlyArrivals(MergingJob):
     times rather than by a watermark, which one mistyped year would push past all later rows.
     """
 
+    RESULT = "hours"
     _HOUR = {"book_id": "bigint", "date_key": "date", "jam": "int"}
     _COUNTS = count_columns(["on_time", "late"])
     _DELIVERY = {**SHEET_ROW, "landed_at": TIME, "kode_tamu": "string", "created_at": TIME}
@@ -102,8 +105,9 @@ class HourlyArrivals(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, grace: timedelta = GRACE_PERIOD) -> None:
         super().__init__(spark, folder)
         self._grace = grace
-        self._seen = self._table("seen", self._DELIVERY | BATCH_ID, _ROW_KEY, "landed_at")
-        self._hours = self._table("hours", self._HOUR | self._COUNTS, self._HOUR, "date_key")
+        deliveries, hours = self._DELIVERY | BATCH_ID, self._HOUR | self._COUNTS
+        self._seen = self._table("seen", deliveries, _ROW_KEY, "landed_at", by_sheet_row)
+        self._hours = self._table(self.RESULT, hours, self._HOUR, "date_key", by_workbook)
         self._late = LoadFolder(spark, f"{folder}/late")
 
     def prepare(self, guest_rows: DataFrame) -> DataFrame:
@@ -122,7 +126,7 @@ class HourlyArrivals(MergingJob):
         run_together(
             batch.sparkSession,
             partial(self._hours.merge, counts, self._add_up, batch_id),
-            partial(write_parquet, arrivals.where(is_late), self._late.load_path(batch_id + 1)),
+            partial(self._late.append, arrivals.where(is_late), batch_id + 1),
         )
 
     def read(self) -> DataFrame:
@@ -143,6 +147,7 @@ class Attendance(MergingJob):
     time limit, and forms no pairs when many rows share a code.
     """
 
+    RESULT = "codes"
     _CODE = {"book_id": "bigint", "kode_undangan": "string"}
     _COUNTS = count_columns(["invitations", "guests"])
     _STATUS = {**_CODE, "status": "string", **_COUNTS, "first_arrival": TIME}
@@ -151,9 +156,9 @@ class Attendance(MergingJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         landed = {"landed_at": TIME}
-        self._codes = self._table("codes", self._STATUS | landed, self._CODE, "landed_at")
-        sightings = self._SIGHTING | landed | BATCH_ID
-        self._seen = self._table("seen", sightings, self._SIGHTING, "landed_at")
+        codes, sightings = self._STATUS | landed, self._SIGHTING | landed | BATCH_ID
+        self._codes = self._table(self.RESULT, codes, self._CODE, "landed_at", by_workbook)
+        self._seen = self._table("seen", sightings, self._SIGHTING, "landed_at", by_sheet_row)
 
     def prepare(self, invitation_rows: DataFrame, guest_rows: DataFrame) -> DataFrame:
         coded = [*_ROW_KEY, "landed_at", blank_as_null("kode_undangan").alias("kode_undangan")]
@@ -198,14 +203,16 @@ class Attendance(MergingJob):
 class ArrivalWaves(MergingJob):
     """Groups each reception's arrivals into waves. A late row may join two stored waves."""
 
+    RESULT = "waves"
     _WAVE = {"book_id": "bigint", "first_arrival": TIME, "last_arrival": TIME, "arrivals": "bigint"}
     _ARRIVAL = {**SHEET_ROW, "created_at": TIME}
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = WAVE_GAP) -> None:
         super().__init__(spark, folder)
         self._gap = gap
-        self._seen = self._table("seen", self._ARRIVAL | BATCH_ID, self._ARRIVAL, "created_at")
-        self._waves = self._table("waves", self._WAVE, ["book_id", "first_arrival"], "last_arrival")
+        arrivals, wave_key = self._ARRIVAL | BATCH_ID, ["book_id", "first_arrival"]
+        self._seen = self._table("seen", arrivals, self._ARRIVAL, "created_at", by_sheet_row)
+        self._waves = self._table(self.RESULT, self._WAVE, wave_key, "last_arrival", by_workbook)
 
     def prepare(self, guest_rows: DataFrame) -> DataFrame:
         return with_arrival_time(guest_rows).select(*self._ARRIVAL)
@@ -222,7 +229,7 @@ class ArrivalWaves(MergingJob):
         """The stored waves that reach into a day on which their workbook has a new arrival."""
         first, last = F.col("first_arrival"), F.col("last_arrival")
         days = F.sequence((first - self._gap).cast("date"), (last + self._gap).cast("date"))
-        reaching = self._waves.read().withColumn("day", F.explode(days))
+        reaching = self._waves.shelved_with(new).withColumn("day", F.explode(days))
         busy = new.select("book_id", first.cast("date").alias("day")).distinct()
         return lookup(reaching, busy, ["book_id", "day"], "left_semi")
 

@@ -1,28 +1,36 @@
 """Playing a stored table through a streaming job, to backfill it or to check it against history."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from pendopo.concurrency import run_together
+from pendopo.functions.clock import wall_clock
 from pendopo.operators.slicing import time_slices
 from pendopo.sources.files import write_lines, write_parquet
 from pendopo.sources.filesystem import Location
 from pendopo.sources.scratch import scratch_folder
-from pendopo.streaming.running import line_stream, parquet_stream, run_available
+from pendopo.streaming.running import line_stream, parquet_stream
 
 
 class Replay:
-    """Delivers all rows of a table to an inbox folder as Parquet, in batches ordered by `time`."""
+    """Delivers all rows of a table to an inbox folder as Parquet, in batches ordered by `time`.
 
-    def __init__(self, rows: DataFrame, time: str, batches: int = 3) -> None:
+    These are `batches` of about equal size, or else the two before and from the time `cut_at`.
+    """
+
+    def __init__(
+        self, rows: DataFrame, time: str, batches: int = 3, cut_at: datetime | None = None
+    ) -> None:
         self.spark = rows.sparkSession
-        self.batches = batches
+        self.batches = 2 if cut_at else batches
         self.inbox = scratch_folder(self.spark, "inbox")
         self._rows = rows
         self._time = time
+        self._cut_at = cut_at
         self._waiting = scratch_folder(self.spark, "replay")
 
     def stream(self) -> DataFrame:
@@ -32,7 +40,7 @@ class Replay:
         """Write all batches to where the stream doesn't see them yet."""
         writes = [
             partial(self._write, rows, f"{self._waiting}/batch-{batch}")
-            for batch, rows in enumerate(time_slices(self._rows, self._time, self.batches))
+            for batch, rows in enumerate(self._slices())
         ]
         run_together(self.spark, *writes)
 
@@ -42,6 +50,12 @@ class Replay:
         if files.exists():
             files.move_to(Location(self.spark, f"{self.inbox}/batch-{batch}"))
 
+    def _slices(self) -> Sequence[DataFrame]:
+        if not self._cut_at:
+            return time_slices(self._rows, self._time, self.batches)
+        early = (F.col(self._time) < wall_clock(self._cut_at)).eqNullSafe(True)
+        return self._rows.where(early), self._rows.where(~early)
+
     def _write(self, rows: DataFrame, path: str) -> None:
         write_parquet(rows, path)
 
@@ -56,10 +70,10 @@ class LineReplay(Replay):
         write_lines(rows.select("line"), path)
 
 
-def replay(feeds: Sequence[Replay], writers: Sequence[DataStreamWriter]) -> None:
-    """Deliver batch after batch; each time the queries start from saved progress, and stop."""
+def replay(feeds: Sequence[Replay], catch_up: Callable[[], object]) -> None:
+    """Deliver batch after batch, and after each have the job take what has arrived."""
     run_together(feeds[0].spark, *[feed.prepare for feed in feeds])
     for batch in range(max(feed.batches for feed in feeds)):
         for feed in feeds:
             feed.deliver(batch)
-        run_available(writers)
+        catch_up()

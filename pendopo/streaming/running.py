@@ -10,8 +10,6 @@ from pendopo.schemas import Columns, ddl
 from pendopo.sources.files import read_parquet
 from pendopo.sources.filesystem import Location
 
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-
 # By default Spark silently skips files a week older than the newest, as copied archives are.
 _ANY_AGE = "36500d"
 
@@ -31,10 +29,9 @@ def line_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return _watch(spark, folder, options).text(folder).toDF("line")
 
 
-def new_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` of each file that appears under a folder. The files aren't opened."""
-    files = _watch(spark, folder, {}).format("binaryFile").schema(_FILE_LISTING).load(folder)
-    return files.select("path")
+def ticks(spark: SparkSession) -> DataFrame:
+    """One row per trigger, for jobs that find out for themselves what is new."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
 
 def for_each_batch(

@@ -1,5 +1,7 @@
 """Streams of the weather chain."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,6 +11,7 @@ from pendopo.layers.bronze import response_readings
 from pendopo.layers.current import SLOT_SORT_KEY, newest_per_slot, slot_forecasts
 from pendopo.layers.silver import distinct_readings
 from pendopo.operators.history import versions
+from pendopo.operators.joins import lookup
 from pendopo.schemas import (
     CURRENT_FORECASTS,
     DATASETS,
@@ -19,6 +22,7 @@ from pendopo.schemas import (
     WEATHER,
 )
 from pendopo.sources.scratch import cached
+from pendopo.sources.shelves import by_regency
 from pendopo.streaming.job import MergingJob, StreamingJob
 from pendopo.streaming.running import read_sink, to_parquet
 from pendopo.streaming.state import BATCH_ID, with_batch_id
@@ -29,20 +33,24 @@ HEAVY_RAIN_MM = 10.0
 class BronzeWeather(StreamingJob):
     """Flattens each forecast response into bronze exactly once."""
 
+    RESULT = "readings"
+
     def writers(self, responses: DataFrame) -> list[DataStreamWriter]:
-        return [to_parquet(response_readings(responses), f"{self._folder}/readings")]
+        return [to_parquet(response_readings(responses), f"{self._folder}/{self.RESULT}")]
 
     def read(self) -> DataFrame:
         columns = {"doc_id": "bigint", **DATASETS["bronze_weather"]}
-        return read_sink(self._spark, f"{self._folder}/readings", columns)
+        return read_sink(self._spark, f"{self._folder}/{self.RESULT}", columns)
 
 
 class SilverWeather(MergingJob):
     """Appends the typed readings that silver doesn't have yet, as bronze grows."""
 
+    RESULT = "readings"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._readings = self._table("readings", WEATHER, key=WEATHER, time="local_datetime")
+        self._readings = self._table(self.RESULT, WEATHER, key=WEATHER, time="local_datetime")
 
     def prepare(self, bronze: DataFrame) -> DataFrame:
         return bronze.select(*READING_FIELDS)
@@ -58,21 +66,28 @@ class DailyWeather(MergingJob):
     """Keeps every village's daily fact current.
 
     A revision can raise a minimum or change the mode, so figures can't be accumulated: the newest
-    forecast per slot is stored, and the days of the weeks that a batch touched are restated.
+    forecast per slot is stored, and the village days that a batch touched are restated.
     """
 
+    RESULT = "days"
+    _DAY = [*VILLAGE_KEY, "date_key"]
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._slots = self._table("slots", CURRENT_FORECASTS, SLOT_KEY, "local_datetime")
-        village_day = [*VILLAGE_KEY, "date_key"]
-        self._days = self._table("days", VILLAGE_DAILY_WEATHER, village_day, "date_key")
+        regional = partial(self._table, shelf=by_regency)
+        self._slots = regional("slots", CURRENT_FORECASTS, SLOT_KEY, "local_datetime")
+        self._days = regional(self.RESULT, VILLAGE_DAILY_WEATHER, self._DAY, "date_key")
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         return slot_forecasts(response_readings(responses))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._slots.upsert(batch, newest_per_slot)
-        self._days.replace_weeks(village_daily_weather(self._slots.read(touched)))
+        day = F.col("local_datetime").cast("date")
+        with cached(batch):
+            slots = self._slots.read(self._slots.upsert(batch, newest_per_slot))
+            days = batch.withColumn("date_key", day).select(*self._DAY).distinct()
+            affected = lookup(slots.withColumn("date_key", day), days, self._DAY, "left_semi")
+            self._days.put(village_daily_weather(affected))
 
     def read(self) -> DataFrame:
         return self._days.read()
@@ -85,6 +100,8 @@ class RainAlerts(MergingJob):
     heavy if its last alert says so.
     """
 
+    RESULT = "alerts"
+    NEEDS_WHOLE_LOADS = True
     _LOAD = [*SLOT_KEY, "ingested_at"]
     _ALERT = {
         **{name: CURRENT_FORECASTS[name] for name in _LOAD},
@@ -95,7 +112,7 @@ class RainAlerts(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, heavy_from: float = HEAVY_RAIN_MM) -> None:
         super().__init__(spark, folder)
         self._heavy_from = heavy_from
-        self._log = self._table("alerts", self._ALERT | BATCH_ID, self._LOAD, "local_datetime")
+        self._log = self._table(self.RESULT, self._ALERT | BATCH_ID, self._LOAD, "local_datetime")
 
     def prepare(self, bronze: DataFrame) -> DataFrame:
         heavy = F.col("precipitation") >= self._heavy_from
