@@ -17,8 +17,8 @@ from pendopo.models import queries as model_queries
 from pendopo.plans import chains
 from pendopo.plans import queries as lake_queries
 from pendopo.plans.catalog import TABLES, declare_schema
-from pendopo.plans.jobs import JOBS
-from pendopo.plans.live import GoldPublisher, latest_version
+from pendopo.plans.jobs import JOBS, Run
+from pendopo.plans.live import GoldPublisher, bronze_snapshot, latest_version
 from pendopo.plans.refresh import IncompleteInputError
 from pendopo.quality import queries as quality_queries
 from pendopo.schemas import INPUTS
@@ -26,9 +26,10 @@ from pendopo.session import cluster_session, local_session
 from pendopo.sources.files import write_parquet
 from pendopo.sources.inputs import BRONZE_TABLES, Inputs
 from pendopo.sources.lake import Lake
-from pendopo.sources.lease import LeaseHeldError
+from pendopo.sources.lease import LeaseHeldError, LeaseLostError
 from pendopo.streaming import queries as stream_queries
 from pendopo.streaming import receptions, weather
+from pendopo.streaming.catalog import TABLE_NAMES, declare_live_tables
 from pendopo.streaming.running import line_stream, parquet_stream, run_available, run_every
 
 logger = logging.getLogger(__name__)
@@ -84,14 +85,20 @@ def _parameters(query: Callable) -> list[inspect.Parameter]:
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Land what is new and rebuild the layers of a lake."""
     inputs, run_time = Inputs(spark, options.inputs), options.run_time or datetime.now(UTC)
-    counts = chains.refresh_all(inputs, options.lake, options.village, run_time, options.job)
+    counts = chains.refresh_all(
+        inputs, options.lake, options.village, run_time, options.job, not options.run_time
+    )
     counts.show(truncate=False)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Declare the schemas bronze, silver and gold over a lake, and run a statement."""
+    """Declare bronze, silver and gold over a lake, and live over the streams; run a statement."""
     for schema in TABLES:
         declare_schema(Lake(spark, options.lake), schema)
+    if options.streams:
+        kinds = {name: job for name, (job, _) in STREAMS.items() if job in TABLE_NAMES}
+        jobs = [job(spark, f"{options.streams}/{name}") for name, job in kinds.items()]
+        declare_live_tables(spark, jobs, f"{options.lake}/schemas/live")
     _deliver(spark.sql(options.statement), options)
 
 
@@ -101,10 +108,23 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
-    """Publish a complete version of gold whenever the landed rows grow."""
+    """Publish a complete version of gold whenever the input has grown."""
     inputs = Inputs(spark, options.inputs)
-    folders = {dataset: inputs.path(table) for dataset, table in BRONZE_TABLES.items()}
-    _run(spark, GoldPublisher(spark, options.folder, folders, options.village).writers(), options)
+    history = {dataset: inputs.path(table) for dataset, table in BRONZE_TABLES.items()}
+
+    def next_run() -> Run:
+        if options.lake:
+            lake = Lake(spark, options.lake)
+        else:
+            lake = bronze_snapshot(spark, options.folder, history)
+        now = datetime.now(UTC)
+        return Run(lake, inputs, now, options.village, import_history=True, keep_stamps=True)
+
+    publisher = GoldPublisher(spark, options.folder, next_run)
+    if options.once:
+        publisher.publish()
+    else:
+        _run(spark, publisher.writers(), options)
 
 
 def _read_published(spark: SparkSession, options: Namespace) -> None:
@@ -120,6 +140,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     job, kinds = STREAMS[options.name]
     if len(options.source) != len(kinds):
         raise SystemExit(f"{options.name} needs one --source for each of: {', '.join(kinds)}")
+    if options.batch_bytes and job.NEEDS_WHOLE_LOADS:
+        raise SystemExit(f"{options.name} needs each load whole, so it takes no --batch-bytes")
     limit = {"maxBytesPerTrigger": str(options.batch_bytes)} if options.batch_bytes else {}
 
     def watch(folder: str, kind: str) -> DataFrame:
@@ -204,9 +226,13 @@ def _parser() -> ArgumentParser:
     refresh.add_argument(
         "--run-time", type=datetime.fromisoformat, help="audit stamp; by default now, in UTC"
     )
-    command("sql", _sql, lake, *delivery).add_argument("statement")
+    sql = command("sql", _sql, lake, *delivery)
+    sql.add_argument("statement")
+    sql.add_argument("--streams", help="folder with a subfolder named after each stream")
     command("compact", _compact, lake)
-    command("publish", _publish, inputs, folder, village, *timing)
+    command("publish", _publish, inputs, folder, village, *timing).add_argument(
+        "--lake", help="land new input in this lake at every tick, and publish from that"
+    )
     command("read", _read_published, folder, *delivery).add_argument("statement")
     stream = command("stream", _stream, folder, *timing)
     stream.add_argument("name", choices=STREAMS)
@@ -228,7 +254,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("pendopo").setLevel(logging.INFO)
     try:
         options.action(local_session() if options.local else cluster_session(), options)
-    except (CompactionError, IncompleteInputError, LeaseHeldError) as error:
+    except (CompactionError, IncompleteInputError, LeaseHeldError, LeaseLostError) as error:
         logger.error("%s", error)
         return 1
     return 0

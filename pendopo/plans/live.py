@@ -1,49 +1,47 @@
 """Publishing gold every minute while dashboards keep reading.
 
 Nothing that a reader may be using is overwritten. Each version's datasets are built in a new
-folder, and a manifest, written last, names the build that holds each of them. A dashboard opens
-one manifest and so sees all tables as of the same moment.
+folder, and a manifest, written last, names the build that holds each of them and the data that it
+was built from. A dashboard opens one manifest and so sees all tables as of the same moment.
+
+A version comes from one snapshot of bronze. That snapshot decides both which datasets are out of
+date and what they are rebuilt from, so a file that lands meanwhile waits for the next version.
 """
 
+import hashlib
 import json
 from collections import deque
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from pendopo.defaults import VILLAGE
 from pendopo.plans.catalog import TABLES
 from pendopo.plans.jobs import GOLD, JOBS, Run
-from pendopo.plans.refresh import build, jobs_for
+from pendopo.plans.refresh import jobs_for, run_jobs
 from pendopo.schemas import DATASETS
 from pendopo.sources.files import read_parquet
 from pendopo.sources.filesystem import Location
 from pendopo.sources.lake import Lake
-from pendopo.sources.lease import lease
-from pendopo.streaming.running import for_each_batch, new_files
+from pendopo.sources.lease import Lease, lease
+from pendopo.streaming.running import for_each_batch, ticks
 
 
 @dataclass(frozen=True)
 class GoldVersion:
-    """One complete set of gold datasets; `builds` says which version built each."""
+    """One complete set of gold datasets: which version built each, and from what data."""
 
     spark: SparkSession
     root: str
     number: int
     builds: Mapping[str, int]
+    fingerprints: Mapping[str, str]
 
     def as_lake(self) -> Lake:
-        """A read-only lake whose gold datasets stay those of this version."""
-        datasets = {
-            dataset: Lake(self.spark, _build_path(self.root, number)).read(dataset)
-            for dataset, number in self.builds.items()
-        }
-        return Lake(self.spark, self.root, mounted=datasets)
+        """A lake to read from, whose gold datasets stay those of this version."""
+        roots = {dataset: _build_path(self.root, number) for dataset, number in self.builds.items()}
+        return Lake(self.spark, self.root, other_roots=roots)
 
     def open_session(self) -> SparkSession:
         """A session of its own, in which each gold table's name is a view of this version."""
@@ -62,85 +60,88 @@ def _manifest(spark: SparkSession, root: str, number: int) -> Location:
 
 
 def latest_version(spark: SparkSession, root: str) -> GoldVersion | None:
-    """The newest published version, if there is one."""
-    names = Location(spark, f"{root}/manifests").names()
-    number = max((int(name) for name in names if name.isdigit()), default=None)
-    if number is None:
+    """The newest published version, if there is one. Numbers have no gaps, so none is listed."""
+    number, step = 0, 1
+    while _manifest(spark, root, number + step).exists():
+        number, step = number + step, 2 * step
+    while step := step // 2:
+        if _manifest(spark, root, number + step).exists():
+            number += step
+    if not number:
         return None
-    return GoldVersion(spark, root, number, json.loads(_manifest(spark, root, number).read_text()))
+    manifest = json.loads(_manifest(spark, root, number).read_text())
+    return GoldVersion(spark, root, number, **manifest)
+
+
+def bronze_snapshot(spark: SparkSession, root: str, folders: Mapping[str, str]) -> Lake:
+    """A lake whose bronze datasets are the files that some append-only folders hold right now."""
+    for folder in folders.values():
+        Location(spark, folder).make_folder()
+    bronze = {name: read_parquet(spark, path, DATASETS[name]) for name, path in folders.items()}
+    listings = {name: _digest(rows.inputFiles()) for name, rows in bronze.items()}
+    return Lake(spark, root, mounted=bronze, mounted_versions=listings)
+
+
+def _digest(files: Iterable[str]) -> str:
+    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
 
 
 class GoldPublisher:
-    """Publishes versions of gold under `root` from the three bronze folders, given by dataset.
+    """Publishes versions of gold under `root`.
+
+    `next_run` gives the refresh of each tick: one that lands new input in a lake, or one over a
+    `bronze_snapshot`. Its layers up to silver stay in its own lake and are carried from tick to
+    tick.
 
     A reader has `keep` further versions' time to finish. After that, builds which this publisher
     made and no kept version uses are removed; those of earlier processes are left alone.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        bronze_folders: Mapping[str, str],
-        village: str = VILLAGE,
-        keep: int = 60,
-        clock: Callable[[], datetime] = lambda: datetime.now(UTC),
+        self, spark: SparkSession, root: str, next_run: Callable[[], Run], keep: int = 60
     ) -> None:
         self._spark = spark
         self._root = root
-        self._bronze_folders = bronze_folders
-        self._village = village
-        self._clock = clock
+        self._next_run = next_run
         self._kept: deque[GoldVersion] = deque(maxlen=keep + 1)
         self._own_builds: set[int] = set()
 
     def writers(self) -> list[DataStreamWriter]:
-        """A stream that publishes whenever bronze has new files; start it with `run_every`.
-
-        A trigger that overruns is followed by one that takes all files since, so missed ticks are
-        skipped rather than queued, and a tick without new files costs only a listing.
-        """
-        arrivals = [
-            new_files(self._spark, folder).select(F.lit(dataset).alias("dataset"))
-            for dataset, folder in self._bronze_folders.items()
-        ]
-
-        def tick(files: DataFrame, _batch_id: int) -> None:
-            self.publish([dataset for (dataset,) in files.distinct().collect()])
-
-        return [for_each_batch(reduce(DataFrame.union, arrivals), self._root, tick)]
-
-    def publish(self, changed: Collection[str]) -> GoldVersion:
-        """Rebuild what depends on the changed bronze datasets, and carry the rest over."""
-        with lease(self._spark, f"{self._root}/leases"):
-            previous = latest_version(self._spark, self._root)
-            number, carried = (previous.number + 1, previous.builds) if previous else (1, {})
-            stale = [name for name in GOLD if name not in carried or _reads_any(name, changed)]
-            self._build(number, stale)
-            builds = {**carried, **dict.fromkeys(stale, number)}
-            _manifest(self._spark, self._root, number).write_text(json.dumps(builds))
-            self._kept.append(GoldVersion(self._spark, self._root, number, builds))
+        """A stream that publishes at every trigger; `run_every` skips those that it misses."""
+        return [for_each_batch(ticks(self._spark), self._root, lambda *_: self.publish())]
+
+    def publish(self) -> GoldVersion:
+        """Rebuild the gold datasets whose data has changed. If none has, the version stays."""
+        with lease(self._spark, f"{self._root}/publisher") as publishing:
+            run = self._next_run()
+            unpublished = GoldVersion(self._spark, self._root, 0, {}, {})
+            previous = latest_version(self._spark, self._root) or unpublished
+            with run.lake.sole_writer() as held:
+                run_jobs(run, jobs_for(GOLD, run.lake.mounted).difference(GOLD), held)
+                wanted = {dataset: JOBS[dataset].fingerprint(run) for dataset in GOLD}
+                stale = [name for name in GOLD if previous.fingerprints.get(name) != wanted[name]]
+                if not stale:
+                    return previous
+                number = previous.number + 1
+                self._build(run, number, stale, held)
+
+            builds = {**previous.builds, **dict.fromkeys(stale, number)}
+            manifest = {"builds": builds, "fingerprints": wanted}
+            publishing.check()
+            _manifest(self._spark, self._root, number).write_text(json.dumps(manifest))
+            self._kept.append(GoldVersion(self._spark, self._root, number, **manifest))
             self._remove_unused_builds()
         return self._kept[-1]
 
-    def _build(self, number: int, datasets: Collection[str]) -> None:
+    def _build(self, run: Run, number: int, datasets: Collection[str], held: Lease) -> None:
         folder = Location(self._spark, _build_path(self._root, number))
         if not folder.exists():
             self._own_builds.add(number)
-        # Each folder is listed once, here, so all jobs of a version see the same files.
-        bronze = {
-            dataset: read_parquet(self._spark, path, DATASETS[dataset])
-            for dataset, path in self._bronze_folders.items()
-        }
-        lake = Lake(self._spark, folder.path, mounted=bronze)
-        build(Run(lake, run_time=self._clock(), village=self._village), *datasets)
+        lake = replace(run.lake, other_roots=dict.fromkeys(datasets, folder.path))
+        run_jobs(replace(run, lake=lake), datasets, held)
 
     def _remove_unused_builds(self) -> None:
         used = {number for version in self._kept for number in version.builds.values()}
         for number in self._own_builds - used:
             Location(self._spark, _build_path(self._root, number)).remove()
         self._own_builds &= used
-
-
-def _reads_any(dataset: str, sources: Collection[str]) -> bool:
-    return not jobs_for(JOBS[dataset].needs).isdisjoint(sources)

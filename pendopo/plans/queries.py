@@ -17,7 +17,7 @@ from pendopo.layers import analyst, landing
 from pendopo.plans import chains, migration
 from pendopo.plans.catalog import TABLES, declare_schema, describe_tables
 from pendopo.plans.jobs import GOLD, Run
-from pendopo.plans.live import GoldPublisher, latest_version
+from pendopo.plans.live import GoldPublisher, bronze_snapshot, latest_version
 from pendopo.plans.refresh import build, jobs_for, refresh, row_counts
 from pendopo.schemas import DATASETS, GUEST_CELLS, GUEST_SHEET, INVITATION_SHEET, SHEET_CELLS
 from pendopo.sources.inputs import BRONZE_TABLES, Inputs
@@ -214,7 +214,10 @@ def refresh_all_layers(
 def catalog_bronze_tables(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Point the `bronze` schema at the lake's raw sheets and readings, and count through it."""
+    """Point the `bronze` schema at the lake's raw sheets and readings, and count through it.
+
+    The guest table is dropped and declared again first; its counts show that this kept its files.
+    """
     inputs, lake = Inputs(spark, data_dir), _lake(spark, folder)
     with lake.sole_writer():
         run_together(
@@ -222,7 +225,10 @@ def catalog_bronze_tables(
             partial(migration.import_weather_history, lake, inputs),
             *[partial(migration.import_sheet_rows, lake, inputs, sheet) for sheet in SHEET_CELLS],
         )
-    return describe_tables(spark, declare_schema(lake, "bronze")).drop("total")
+    tables = declare_schema(lake, "bronze")
+    tables[0].drop(spark)
+    tables[0].declare(spark)
+    return describe_tables(spark, tables).drop("total")
 
 
 def catalog_silver_tables(
@@ -273,8 +279,8 @@ def live_refresh_consistent_reads(spark: SparkSession, data_dir: str) -> DataFra
         "bronze_guests": Replay(inputs.guest_rows, "landed_at", batches=2),
     }
     inboxes = {dataset: feed.inbox for dataset, feed in feeds.items()}
-    publisher = GoldPublisher(spark, root, inboxes, clock=lambda: RUN_TIME)
-    replay(list(feeds.values()), publisher.writers())
+    publisher = GoldPublisher(spark, root, lambda: Run(bronze_snapshot(spark, root, inboxes)))
+    replay(list(feeds.values()), publisher.publish)
 
     version = latest_version(spark, root)
     built_in = F.create_map(*[F.lit(part) for entry in version.builds.items() for part in entry])

@@ -4,6 +4,7 @@ import pytest
 
 from pendopo.plans.catalog import declare_schema, tables_of
 from pendopo.plans.jobs import Run
+from pendopo.plans.queries import catalog_bronze_tables
 from pendopo.plans.refresh import build
 from pendopo.schemas import DATASETS
 from pendopo.sources.catalog import ExternalTable, create_schema
@@ -38,3 +39,18 @@ def test_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path):
     with pytest.raises(ValueError, match="isn't external"):
         ExternalTable("owned", "numbers", {"id": "bigint"}, str(tmp_path / "other")).declare(spark)
     assert_same_rows(spark.table("owned.numbers"), [(0,)])
+
+
+def test_bronze_tables_are_counted_after_one_was_dropped_and_declared_again(
+    spark, awkward_dir, monkeypatch
+):
+    spark.sql("DROP TABLE IF EXISTS bronze.tamu")
+    existed, drop = [], ExternalTable.drop
+
+    def watched(table: ExternalTable, session) -> None:
+        existed.append((table.name, session.catalog.tableExists(table.full_name)))
+        drop(table, session)
+
+    monkeypatch.setattr(ExternalTable, "drop", watched)
+    counted = catalog_bronze_tables(spark, awkward_dir).where("table_name = 'tamu'")
+    assert ("tamu", True) in existed and counted.first().row_count > 0

@@ -9,6 +9,7 @@ from pendopo.analytics.duckdb_sql import TOP_GIFT_ADDRESSES
 from pendopo.cli import QUERIES, main
 from pendopo.layers.duckdb_sql import DOCUMENT_READINGS, GIFT_FINANCE
 from pendopo.sources.inputs import BRONZE_TABLES
+from pendopo.streaming.duckdb_sql import LATEST_GUEST_DELIVERIES
 from tests.support import assert_same_rows, expected_by
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -71,3 +72,21 @@ def test_published_gold_is_read_by_table_name(spark, awkward_dir, tmp_path):
 def test_empty_lake_is_not_compacted(tmp_path, caplog):
     assert main(["compact", "--lake", str(tmp_path)]) == 1
     assert "refresh it first" in caplog.text
+
+
+def test_stream_that_needs_whole_loads_refuses_a_batch_limit(tmp_path):
+    options = ["--source", str(tmp_path), "--folder", str(tmp_path), "--batch-bytes", "1000"]
+    with pytest.raises(SystemExit, match="each load whole"):
+        main(["stream", "rain_alerts", *options])
+
+
+def test_table_that_a_stream_keeps_is_queried_by_name(spark, awkward_dir, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{awkward_dir}/guest_rows.parquet", tmp_path / "inbox")
+    job = ["--source", f"{tmp_path}/inbox", "--folder", f"{tmp_path}/live/silver_guests", "--once"]
+    assert main(["stream", "silver_guests", *job]) == 0
+
+    folders = ["--lake", f"{tmp_path}/lake", "--streams", f"{tmp_path}/live"]
+    assert main(["sql", *folders, "--output", f"{tmp_path}/result", "SELECT * FROM live.tamu"]) == 0
+    stored = spark.read.parquet(f"{tmp_path}/result")
+    assert_same_rows(stored, expected_by(LATEST_GUEST_DELIVERIES, awkward_dir))

@@ -1,52 +1,118 @@
 """Dashboards read one complete version of gold, whatever the publisher is doing."""
 
+import time
 from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
-from pendopo.plans.jobs import GOLD, JOBS
-from pendopo.plans.live import GoldPublisher, GoldVersion, latest_version
+from pendopo.layers.duckdb_sql import GIFT_FINANCE, GUEST_DIMENSION
+from pendopo.plans.jobs import GOLD, JOBS, Run
+from pendopo.plans.live import GoldPublisher, GoldVersion, bronze_snapshot, latest_version
+from pendopo.plans.queries import live_refresh_consistent_reads
 from pendopo.schemas import DATASETS
 from pendopo.sources.files import write_parquet
-from pendopo.sources.inputs import BRONZE_TABLES
+from pendopo.sources.inputs import BRONZE_TABLES, Inputs
+from pendopo.sources.lake import Lake
 from pendopo.streaming.running import run_every
-from tests.support import Interrupted, frame, interrupt
+from tests.support import Interrupted, expected_by, files_under, frame, interrupt, write_tables
 
+ROWS = {"bronze_guests": ("T", "U", "10/01/2026 9:00:00"), "bronze_invitations": ("V",)}
 
-def guests_and_envelopes(version: GoldVersion) -> tuple[int, int]:
-    counts = "SELECT (SELECT count(*) FROM tamu), sum(total_semua_amplop) FROM fact_keuangan"
-    return version.open_session().sql(counts).first()
 
+def guests_by_each_table(version: GoldVersion) -> set[int]:
+    counts = """
+        SELECT (SELECT count(*) FROM tamu),
+               (SELECT sum(total_semua_amplop) FROM fact_keuangan),
+               (SELECT sum(total_tamu_hadir) FROM fact_kehadiran),
+               (SELECT sum(tamu_datang) FROM fact_grafik_kehadiran_perjam)"""
+    return set(version.open_session().sql(counts).first())
 
-def test_versions_appear_whole_and_stay_readable_while_kept(spark, tmp_path, monkeypatch):
-    root = tmp_path / "gold"
+
+@pytest.fixture
+def root(tmp_path) -> str:
+    return str(tmp_path / "gold")
+
+
+@pytest.fixture
+def land(spark, tmp_path):
+    def append(dataset: str) -> None:
+        rows = frame(spark, DATASETS[dataset], [ROWS[dataset]])
+        write_parquet(rows, str(tmp_path / dataset), mode="append")
+
+    return append
+
+
+@pytest.fixture
+def snapshot(spark, tmp_path, root):
     bronze = {dataset: str(tmp_path / dataset) for dataset in BRONZE_TABLES}
-    publisher = GoldPublisher(spark, str(root), bronze, keep=1)
+    return lambda: Run(bronze_snapshot(spark, root, bronze))
 
-    def land_a_guest():
-        guest = frame(spark, DATASETS["bronze_guests"], [("T", "U", "10/01/2026 9:00:00")])
-        write_parquet(guest, bronze["bronze_guests"], mode="append")
 
-    land_a_guest()
-    assert latest_version(spark, str(root)) is None
-    (ticking,) = run_every(publisher.writers(), timedelta(seconds=0.2))
-    ticking.processAllAvailable()
+def test_versions_appear_whole_and_stay_readable_while_kept(
+    spark, tmp_path, root, land, snapshot, monkeypatch
+):
+    publisher = GoldPublisher(spark, root, snapshot, keep=1)
+    land("bronze_guests")
+    assert latest_version(spark, root) is None
+    (ticking,) = run_every(publisher.writers(), timedelta(hours=1))
+    while ticking.isActive and not ticking.lastProgress:
+        time.sleep(0.1)
     ticking.stop()
-    first = latest_version(spark, str(root))
+    first = latest_version(spark, root)
     assert first.builds == dict.fromkeys(GOLD, 1)
 
-    land_a_guest()
+    land("bronze_guests")
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
         broken = replace(JOBS["gold_gift_finance"], action=interrupt)
         patch.setitem(JOBS, "gold_gift_finance", broken)
-        publisher.publish(["bronze_guests"])
-    assert latest_version(spark, str(root)) == first
+        publisher.publish()
+    assert latest_version(spark, root) == first
 
-    second = publisher.publish(["bronze_guests"])
-    assert (guests_and_envelopes(first), guests_and_envelopes(second)) == ((1, 1), (2, 2))
+    second = publisher.publish()
+    assert (guests_by_each_table(first), guests_by_each_table(second)) == ({1}, {2})
     assert (second.builds["gold_attendance"], second.builds["gold_daily_weather"]) == (2, 1)
 
     for _ in range(2):
-        publisher.publish(["bronze_guests"])
-    assert sorted(int(build.name) for build in (root / "builds").iterdir()) == [1, 3, 4]
+        land("bronze_guests")
+        assert publisher.publish() == latest_version(spark, root)
+    assert sorted(int(build.name) for build in tmp_path.glob("gold/builds/*")) == [1, 3, 4]
+
+
+def test_guest_who_lands_during_a_tick_waits_for_the_next_version(spark, root, land, snapshot):
+    def snapshot_and_then_a_guest() -> Run:
+        run = snapshot()
+        land("bronze_guests")
+        return run
+
+    land("bronze_guests")
+    GoldPublisher(spark, root, snapshot).publish()
+    land("bronze_invitations")
+
+    during = GoldPublisher(spark, root, snapshot_and_then_a_guest).publish()
+    after = GoldPublisher(spark, root, snapshot).publish()
+
+    assert (during.number, guests_by_each_table(during)) == (2, {1})
+    assert (after.number, guests_by_each_table(after)) == (3, {2})
+
+
+def test_one_loop_lands_new_sheet_rows_and_publishes_them(spark, tmp_path, root):
+    inputs, lake = Inputs(spark, str(tmp_path / "inputs")), Lake(spark, str(tmp_path / "lake"))
+    publisher = GoldPublisher(spark, root, lambda: Run(lake, inputs))
+    for guests in (1, 2):
+        sheet = [(1, row_no + 1, *ROWS["bronze_guests"]) for row_no in range(guests)]
+        write_tables(tmp_path / "inputs", guest_sheet=sheet)
+        assert guests_by_each_table(publisher.publish()) == {guests}
+
+    files = files_under(tmp_path)
+    assert publisher.publish().number == 2 and files_under(tmp_path) == files
+
+
+def test_replayed_history_ends_in_a_version_that_holds_all_of_it(spark, awkward_dir):
+    listed = {
+        row.dataset: row for row in live_refresh_consistent_reads(spark, awkward_dir).collect()
+    }
+    assert set(listed) == set(GOLD) and {row.version for row in listed.values()} == {2}
+    assert listed["gold_dim_weather"].built_in_version == 1
+    for dataset, sql in [("gold_dim_guests", GUEST_DIMENSION), ("gold_gift_finance", GIFT_FINANCE)]:
+        assert listed[dataset].row_count == len(expected_by(sql, awkward_dir))
