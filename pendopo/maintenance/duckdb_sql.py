@@ -90,3 +90,39 @@ SELECT * FROM ({layers.GIFT_FINANCE}) JOIN (
            count(*) FILTER (landed_at::DATE > created_at::DATE) AS late_rows
     FROM ({layers.CLEAN_GUEST_ROWS}) GROUP BY ALL
 ) USING (date_key)"""
+
+
+def _erased(landed: str) -> str:
+    return f"""
+    SELECT {landed}.* REPLACE (if(expired, NULL, nama) AS nama, if(expired, NULL, alamat) AS alamat)
+    FROM main.{landed} LEFT JOIN receptions USING (book_id),
+         LATERAL (SELECT coalesce(held_on, landed_at::DATE) < '2026-01-01' AS expired)"""
+
+
+PEOPLE_AFTER_EXPIRY = f"""
+WITH guest_rows AS ({_erased("guest_rows")}), invitation_rows AS ({_erased("invitation_rows")})
+SELECT *, count(*) AS row_count FROM (
+    SELECT unnest(['raw', 'bronze']) AS layer, 'Tamu' AS sheet, nama, alamat FROM guest_rows
+    UNION ALL SELECT unnest(['raw', 'bronze']), 'Undangan', nama, alamat FROM invitation_rows
+    UNION ALL SELECT unnest(['silver', 'gold']), 'Tamu', nama, alamat FROM ({layers.SILVER_GUESTS})
+    UNION ALL SELECT unnest(['silver', 'gold']), 'Undangan', nama, alamat
+    FROM ({layers.SILVER_INVITATIONS})
+) GROUP BY ALL"""
+
+RECOVERED_CURSORS = """
+WITH landed AS (
+    SELECT book_id, 'Tamu' AS sheet, row_no FROM guest_rows
+    UNION SELECT book_id, 'Undangan', row_no FROM invitation_rows
+), live AS (
+    SELECT book_id, 'Tamu' AS sheet, row_no FROM guest_sheet
+    UNION SELECT book_id, 'Undangan', row_no FROM invitation_sheet
+), ever AS (
+    SELECT *, false AS now FROM landed UNION ALL SELECT *, true FROM (FROM live EXCEPT FROM landed)
+)
+SELECT book_id, sheet, old AS old_last_row, coalesce(max(row_no), 0) AS last_row,
+       count(*) FILTER (now AND row_no <= old) AS recovered_rows,
+       count(*) FILTER (now AND row_no > old) AS new_rows,
+       greatest(max(row_no), 0) - count(*) FILTER (row_no > 0) AS missing_rows
+FROM (
+    SELECT *, coalesce(last_row, 0) AS old FROM ever FULL JOIN sheet_cursors USING (book_id, sheet)
+) GROUP BY book_id, sheet, old"""

@@ -4,22 +4,24 @@ Each keeps its table in `folder`: the first call starts it from the landed histo
 applies the changes. Without a folder, the table lies in scratch space until the application ends.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pendopo.concurrency import run_together
-from pendopo.defaults import RUN_TIME
+from pendopo.defaults import EXPIRE_BEFORE, RUN_TIME
 from pendopo.layers.bronze import response_readings
-from pendopo.maintenance import backfill, compaction
+from pendopo.maintenance import backfill, compaction, expiry, recovery
 from pendopo.maintenance.forecasts import ForecastTable, revision_history
 from pendopo.maintenance.mirrors import SheetMirror
 from pendopo.maintenance.registers import GuestRegister, InvitationRegister, Register
 from pendopo.maintenance.villages import VillageDimension
 from pendopo.operators.slicing import time_slices
-from pendopo.plans.migration import import_weather_history
+from pendopo.plans.jobs import Run
+from pendopo.plans.migration import import_sheet_history, import_sheet_rows, import_weather_history
+from pendopo.plans.refresh import run_jobs
 from pendopo.schemas import SHEET_CELLS
 from pendopo.sources.files import is_complete, store
 from pendopo.sources.inputs import Inputs
@@ -122,3 +124,39 @@ def late_rows_backfill(spark: SparkSession, data_dir: str, folder: str | None =
         backfill.write_daily_close(guest_rows, path)
     backfill.backfill_late_rows(guest_rows, path)
     return backfill.read_finance(spark, path)
+
+
+def guest_data_expiry(
+    spark: SparkSession, data_dir: str, folder: str | None = None, before: date = EXPIRE_BEFORE
+) -> DataFrame:
+    """Erase the people of long-past receptions from all layers, and count who is still stored."""
+    inputs, run = Inputs(spark, data_dir), Run(Lake(spark, output_folder(spark, folder)))
+    imports = [partial(import_sheet_rows, run.lake, inputs, sheet) for sheet in SHEET_CELLS]
+    with run.lake.sole_writer() as held:
+        run_together(spark, *imports)
+        run_jobs(run, expiry.PERSONAL_JOBS, held)
+    expiry.expire_people(run, inputs.receptions, before)
+    return expiry.stored_people(run.lake)
+
+
+def sheet_cursor_recovery(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Land the sheet rows that lost loads left out, and set each cursor to what has really landed.
+
+    A cursor of the earlier loader under any other sheet name is reported, with nothing landed.
+    """
+    inputs, lake = Inputs(spark, data_dir), Lake(spark, output_folder(spark, folder))
+
+    def recover(sheet: str) -> DataFrame:
+        import_sheet_history(lake, inputs, sheet)
+        return recovery.recover_sheet(lake, sheet, inputs.live_sheet(sheet))
+
+    with lake.sole_writer():
+        reports = run_together(spark, *[partial(recover, sheet) for sheet in SHEET_CELLS])
+    strays = inputs.sheet_cursors.where(~F.col("sheet").isin(*SHEET_CELLS))
+    return (
+        reduce(DataFrame.union, reports)
+        .unionByName(strays.withColumnRenamed("last_row", "old_last_row"), allowMissingColumns=True)
+        .fillna(0)
+    )

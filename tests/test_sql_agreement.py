@@ -99,6 +99,8 @@ EXPECTED = {
     streaming.stream_attendance: streaming_sql.CODE_STATUSES,
     streaming.stream_arrival_waves: streaming_sql.ARRIVAL_WAVES,
     streaming.stream_gift_finance: streaming_sql.GIFT_FINANCE_OF_LINES,
+    maintenance.guest_data_expiry: maintenance_sql.PEOPLE_AFTER_EXPIRY,
+    maintenance.sheet_cursor_recovery: maintenance_sql.RECOVERED_CURSORS,
 }
 
 # These share the session's catalog, so their runs can't overlap.
@@ -106,6 +108,7 @@ EXPECTED_OF_CATALOG = {
     plans.catalog_bronze_tables: plans_sql.BRONZE_TABLE_COLUMNS,
     plans.catalog_silver_tables: plans_sql.SILVER_TABLE_COLUMNS,
     plans.catalog_gold_tables: plans_sql.GOLD_TABLE_COLUMNS,
+    streaming.catalog_stream_tables: streaming_sql.LIVE_TABLE_COLUMNS,
 }
 
 
