@@ -1,3 +1,3 @@
 """A PySpark medallion lake for wedding receptions and village weather forecasts."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
