@@ -1,30 +1,45 @@
 """Token ids of many texts, with each distinct word tokenised only once."""
 
+import string
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from pendopo.llm.arrays import binary_rows, bounds_of, take_rows
 
 _ID_TYPE = "<u4"
-_SPACE = ord(" ")
 _REMEMBERED_BYTES = 8 << 20
-_CHUNKS_PER_CALL = 256
+
+# Texts are cut where one of these follows a letter.
+_STOPS = " \n.,;:!?"
+_IS_STOP = np.isin(np.arange(256), list(_STOPS.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
+# A word of letters below U+0800, on which all Unicode versions in use agree, with its space.
+_PLAIN_WORD = r"^ ?[^\PL\x{800}-\x{10FFFF}]+$"
+
+# A byte-level vocabulary spells the bytes that Latin-1 doesn't print as U+0100, U+0101 and so on.
+_UNPRINTED_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = {byte: 0x100 + n for n, byte in enumerate(_UNPRINTED_BYTES)}
 
 
 class Encoder:
     """Gives the same ids as the tokenizer gives whole texts, without adding special tokens.
 
-    A byte-level pre-tokeniser always splits before a space that follows a visible character, and
-    looks neither back nor ahead across it. So texts are cut there into chunks, whose ids are
-    remembered. Under any other tokenizer, a chunk is a whole text.
+    A byte-level pre-tokeniser always splits between a letter and a stop, and before a space that
+    follows a visible character; it looks neither back nor ahead across these. So texts are cut
+    there into chunks, whose ids are remembered. Under any other tokenizer, a chunk is a whole text.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _splits_before_spaces(self._tokenizer)
+        self._model = self._tokenizer.model
+        self._by_words = _splits_into_words(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -35,7 +50,7 @@ class Encoder:
         known = len(self._chunks)
         encoded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
         self._chunks = encoded.dictionary
-        self._learn(self._chunks[known:].cast(pa.string()).to_pylist())
+        self._learn(self._chunks[known:])
         places, ends = take_rows(self._bounds, encoded.indices.to_numpy()[known:])
         return self._ids[places], ends[chunk_bounds]
 
@@ -48,35 +63,49 @@ class Encoder:
         data = np.frombuffer(b"".join(encoded), np.uint8)
         edges = bounds_of(list(map(len, encoded)))
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            is_cut[1:-1] = (data[1:] == _SPACE) & _ends_visible_character(data)[:-1]
+        if self._by_words:
+            is_cut[_word_ends(data)] = True
         is_cut[edges] = True
         cuts = np.flatnonzero(is_cut)
         return binary_rows(data, cuts), np.searchsorted(cuts, edges)
 
-    def _learn(self, chunks: list[str]) -> None:
-        ids, lengths = [self._ids], [np.diff(self._bounds)]
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks[start : start + _CHUNKS_PER_CALL]
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, _ID_TYPE))
-            lengths.append(np.bincount(np.array(found.word_ids, np.intp), minlength=len(some)))
-        self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
+    def _learn(self, chunks: pa.Array) -> None:
+        are_words = pc.match_substring_regex(chunks.cast(pa.string()), _PLAIN_WORD)
+        found = [
+            self._word_ids(chunk) if is_word and self._by_words else self._text_ids(chunk)
+            for chunk, is_word in zip(np.asarray(chunks), np.asarray(are_words))
+        ]
+        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(found), _ID_TYPE))
+        lengths = np.fromiter(map(len, found), np.int64)
+        self._bounds = bounds_of(np.append(np.diff(self._bounds), lengths))
+
+    def _word_ids(self, word: bytes) -> list[int]:
+        """Pre-tokenising would leave a plain word whole, so it goes straight to the model."""
+        spelled = word.decode("latin-1").translate(_BYTE_SPELLING)
+        return [token.id for token in self._model.tokenize(spelled)]
+
+    def _text_ids(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
 
 
-def _ends_visible_character(data: np.ndarray) -> np.ndarray:
-    """True only where that is sure: printable ASCII, and two-byte characters from U+00C0 on."""
-    visible = (data > _SPACE) & (data < 0x7F)
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    return visible
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Stops after ASCII letters, and spaces after visible ASCII or U+00C0 to U+07FF."""
+    stops = np.flatnonzero(_IS_STOP.take(data[2:])) + 2
+    last, lead = data[stops - 1], data[stops - 2]
+    is_visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+    return stops[_IS_LETTER.take(last) | is_visible & (data[stops] == ord(" "))]
 
 
-def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
+def _splits_into_words(tokenizer: Tokenizer) -> bool:
+    """Whether it is plainly byte-level, and has no added token that a cut or a word could hide."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(" " in token.content or token.rstrip for token in added)
+        and not any(
+            token.rstrip or token.content.isalpha() or set(token.content) & set(_STOPS)
+            for token in added
+        )
     )
