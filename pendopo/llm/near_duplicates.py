@@ -32,6 +32,7 @@ from pendopo.llm.weighted_minhash import (
     Shingles,
     band_keys,
     inverse_frequency,
+    term_frequency,
     weighted_samples,
 )
 from pendopo.operators.components import with_component
@@ -120,7 +121,7 @@ def _promising_profiles(
     block: pa.RecordBatch, holders: np.ndarray, documents: int, settings: Settings
 ) -> pa.Table:
     hashes, codes, repeats, bounds = Shingles.of(block["text"], settings.shingle_words)
-    weights = repeats.astype(np.float32) * inverse_frequency(holders, documents)[codes]
+    weights = term_frequency(repeats) * inverse_frequency(holders, documents)[codes]
     shared = row_sums(weights * (holders > 1)[codes], bounds)
     rows = np.flatnonzero(shared / row_sums(weights, bounds) >= settings.threshold)
     places, kept_bounds = take_rows(bounds, rows)

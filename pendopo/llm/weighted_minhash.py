@@ -47,6 +47,11 @@ class Shingles(NamedTuple):
         return cls(hashes, pairs & 0xFFFFFFFF, repeats, bounds)
 
 
+def term_frequency(repeats: np.ndarray) -> np.ndarray:
+    """Logarithmic, so that one line repeated over and over doesn't outweigh the rest of a text."""
+    return 1 + np.log(repeats, dtype=np.float32)
+
+
 def inverse_frequency(holders: np.ndarray, documents: int) -> np.ndarray:
     """From 2 for a shingle of one document down to 1 for a shingle of all, on a logarithmic scale.
 

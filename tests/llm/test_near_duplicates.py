@@ -52,7 +52,8 @@ def true_classes() -> list[list[tuple]]:
     words = [(text or "").lower().encode().split() for _, text, *_ in rows]
     counts = [Counter(tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))) for w in words]
     holders = Counter(shingle for own in counts for shingle in own)
-    weights = [{s: n * (2 - math.log(holders[s], len(rows))) for s, n in c.items()} for c in counts]
+    rarity = {shingle: 2 - math.log(n, len(rows)) for shingle, n in holders.items()}
+    weights = [{s: (1 + math.log(n)) * rarity[s] for s, n in own.items()} for own in counts]
     labels = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         if labels[a] != labels[b] and weighted_jaccard(weights[a], weights[b]) >= 0.8:
