@@ -17,7 +17,8 @@ from pendopo.models import queries as model_queries
 from pendopo.plans import chains
 from pendopo.plans import queries as lake_queries
 from pendopo.plans.catalog import TABLES, declare_schema
-from pendopo.plans.jobs import JOBS, Run
+from pendopo.plans.derived import Run
+from pendopo.plans.jobs import JOBS
 from pendopo.plans.live import GoldPublisher, bronze_snapshot, latest_version
 from pendopo.plans.refresh import IncompleteInputError
 from pendopo.quality import queries as quality_queries
@@ -83,10 +84,11 @@ def _parameters(query: Callable) -> list[inspect.Parameter]:
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
-    """Land what is new and rebuild the layers of a lake."""
+    """Land what is new and bring the layers of a lake up to date."""
     inputs, run_time = Inputs(spark, options.inputs), options.run_time or datetime.now(UTC)
+    incremental = options.run_time is None
     counts = chains.refresh_all(
-        inputs, options.lake, options.village, run_time, options.job, not options.run_time
+        inputs, options.lake, options.village, run_time, options.job, incremental
     )
     counts.show(truncate=False)
 
@@ -118,7 +120,7 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
         else:
             lake = bronze_snapshot(spark, options.folder, history)
         now = datetime.now(UTC)
-        return Run(lake, inputs, now, options.village, import_history=True, keep_stamps=True)
+        return Run(lake, inputs, now, options.village, import_history=True, incremental=True)
 
     publisher = GoldPublisher(spark, options.folder, next_run)
     if options.once:
@@ -224,7 +226,7 @@ def _parser() -> ArgumentParser:
     refresh = command("refresh", _refresh, lake, inputs, village)
     refresh.add_argument("--job", action="append", choices=JOBS, help="run only this job")
     refresh.add_argument(
-        "--run-time", type=datetime.fromisoformat, help="audit stamp; by default now, in UTC"
+        "--run-time", type=datetime.fromisoformat, help="rebuild in full, with this audit stamp"
     )
     sql = command("sql", _sql, lake, *delivery)
     sql.add_argument("statement")

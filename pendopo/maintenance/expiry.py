@@ -15,7 +15,7 @@ from pendopo.layers.current import PERSON
 from pendopo.layers.landing import RAW_SHEETS
 from pendopo.operators.joins import lookup
 from pendopo.operators.projection import with_costly_columns
-from pendopo.plans.jobs import Run
+from pendopo.plans.derived import Run
 from pendopo.plans.refresh import IncompleteInputError, run_jobs
 from pendopo.schemas import (
     GUEST_SHEET,

@@ -19,7 +19,7 @@ from pendopo.maintenance.mirrors import SheetMirror
 from pendopo.maintenance.registers import GuestRegister, InvitationRegister, Register
 from pendopo.maintenance.villages import VillageDimension
 from pendopo.operators.slicing import time_slices
-from pendopo.plans.jobs import Run
+from pendopo.plans.derived import Run
 from pendopo.plans.migration import import_sheet_history, import_sheet_rows, import_weather_history
 from pendopo.plans.refresh import run_jobs
 from pendopo.schemas import SHEET_CELLS

@@ -2,6 +2,7 @@
 
 The first call on a lake folder imports the landed history; later ones land only what is new. After
 a stop or failure, make the same call again: finished work is skipped, and nothing lands twice.
+Calls that come every minute should be `incremental`, so that they work on the new rows alone.
 """
 
 from collections.abc import Collection
@@ -10,7 +11,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from pendopo.defaults import RUN_TIME, VILLAGE
-from pendopo.plans.jobs import RECEPTION_GOLD, WEATHER_GOLD, Run
+from pendopo.plans.derived import Run
+from pendopo.plans.jobs import RECEPTION_GOLD, WEATHER_GOLD
 from pendopo.plans.refresh import build, refresh, row_counts
 from pendopo.schemas import DATASETS
 from pendopo.sources.inputs import Inputs
@@ -18,20 +20,26 @@ from pendopo.sources.lake import Lake
 
 
 def refresh_weather(
-    inputs: Inputs, lake_folder: str, village: str = VILLAGE, run_time: datetime = RUN_TIME
+    inputs: Inputs,
+    lake_folder: str,
+    village: str = VILLAGE,
+    run_time: datetime = RUN_TIME,
+    incremental: bool = False,
 ) -> DataFrame:
     """Take fetched responses through raw, bronze and silver to gold; return the daily fact."""
     lake = Lake(inputs.spark, lake_folder)
-    build(Run(lake, inputs, run_time, village, import_history=True), *WEATHER_GOLD)
+    run = Run(lake, inputs, run_time, village, import_history=True, incremental=incremental)
+    build(run, *WEATHER_GOLD)
     return lake.read("gold_daily_weather")
 
 
 def refresh_receptions(
-    inputs: Inputs, lake_folder: str, run_time: datetime = RUN_TIME
+    inputs: Inputs, lake_folder: str, run_time: datetime = RUN_TIME, incremental: bool = False
 ) -> DataFrame:
     """Take new sheet rows through raw, bronze and silver to gold; return the facts by date."""
     lake = Lake(inputs.spark, lake_folder)
-    build(Run(lake, inputs, run_time, import_history=True), *RECEPTION_GOLD)
+    run = Run(lake, inputs, run_time, import_history=True, incremental=incremental)
+    build(run, *RECEPTION_GOLD)
     hours = lake.read("gold_hourly_arrivals").groupBy("date_key").count()
     return (
         lake.read("gold_attendance")
@@ -47,10 +55,10 @@ def refresh_all(
     village: str = VILLAGE,
     run_time: datetime = RUN_TIME,
     jobs: Collection[str] | None = None,
-    keep_stamps: bool = False,
+    incremental: bool = False,
 ) -> DataFrame:
     """Run all jobs of both chains, or the named ones; count the rows of every complete dataset."""
     lake = Lake(inputs.spark, lake_folder)
-    run = Run(lake, inputs, run_time, village, import_history=True, keep_stamps=keep_stamps)
+    run = Run(lake, inputs, run_time, village, import_history=True, incremental=incremental)
     refresh(run, jobs)
     return row_counts(lake, [dataset for dataset in DATASETS if lake.version(dataset)])

@@ -1,65 +1,37 @@
 """The jobs of a refresh: what each one reads, and how it writes its dataset.
 
-Every job can be repeated. Appending jobs take only what is new, and replacing jobs do nothing if
-their dataset was already built from the same inputs and parameters. Audit stamps aren't inputs: a
-later run time alone restamps silver without cleaning bronze again, and leaves gold as it is.
+Every job can be repeated. Appending jobs take only what is new, and the others do nothing if their
+dataset was already built from the same inputs and parameters. Audit stamps aren't inputs: a later
+run time alone leaves gold as it is.
 """
 
-import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from pendopo import __version__
 from pendopo.concurrency import run_together
-from pendopo.defaults import CALENDAR_END, CALENDAR_START, RUN_TIME, VILLAGE
+from pendopo.defaults import CALENDAR_END, CALENDAR_START
 from pendopo.functions.clock import wall_clock
 from pendopo.layers import bronze, gold, landing, silver
 from pendopo.layers.landing import RAW_FORECASTS, RAW_SHEETS
 from pendopo.operators.calendar import calendar
 from pendopo.plans import migration
+from pendopo.plans.derived import DayByDay, Derivation, RowByRow, Run, Stamped
 from pendopo.schemas import AUDIT_STAMPS, GUEST_SHEET, INVITATION_SHEET
-from pendopo.sources.files import read_lines
-from pendopo.sources.inputs import Inputs
-from pendopo.sources.lake import Lake, layer_of
-from pendopo.sources.scratch import materialize, temporary_steps
-
-# A stamped dataset's version is its fingerprint, this, and the time in its stamps.
-_STAMPED_AT = " stamped "
-
-
-@dataclass(frozen=True)
-class Run:
-    """The parameters of a refresh.
-
-    Only landing jobs need `inputs`. With `import_history`, they also start a chain that has no data
-    yet from what an earlier loader has landed. With `keep_stamps`, silver whose rows haven't
-    changed keeps the audit stamps of an earlier run on the same date, so an idle run writes
-    nothing.
-    """
-
-    lake: Lake
-    inputs: Inputs | None = None
-    run_time: datetime = RUN_TIME
-    village: str = VILLAGE
-    import_history: bool = False
-    keep_stamps: bool = False
+from pendopo.sources.versions import Version, digest
 
 
 @dataclass(frozen=True)
 class Job:
     """A job is named after the dataset that it writes.
 
-    One that replaces its dataset has a `fingerprint` of all that the rows depend on, stamps aside.
+    One that derives its dataset can also tell which `version` that ought to have.
     """
 
     dataset: str
     needs: Sequence[str]
     action: Callable[[Run], object]
-    fingerprint: Callable[[Run], str] | None = None
+    version: Callable[[Run], Version] | None = None
 
 
 def _land_forecasts(run: Run) -> None:
@@ -78,146 +50,73 @@ def _land_sheet(run: Run, sheet: str) -> None:
 
 def _append_bronze_weather(run: Run) -> None:
     """Flatten each raw load once, into the bronze load of the same number."""
-    lake = run.lake
-    raw, target = lake.loads(RAW_FORECASTS), lake.loads("bronze_weather")
+    target = run.lake.loads("bronze_weather")
     target.create()
-    for load in range(target.next_load(), lake.progress(RAW_FORECASTS).next_load()):
-        lines = read_lines(lake.spark, raw.load_path(load))
-        stamp = wall_clock(run.run_time).alias("ingested_at")
+    stamp = wall_clock(run.run_time).alias("ingested_at")
+    for load in range(target.next_load(), run.lake.progress(RAW_FORECASTS).next_load()):
+        lines = run.lake.read(RAW_FORECASTS, [load])
         target.append(bronze.flatten_documents(lines, "line", [stamp]), load)
 
 
-def _fingerprint(*built_from: object) -> str:
-    return hashlib.sha256(repr([__version__, *built_from]).encode()).hexdigest()
-
-
-def _rows_and_stamp(lake: Lake, dataset: str) -> tuple[str, datetime | None]:
-    """The two halves of a dataset's version."""
-    rows, _, stamp = (lake.version(dataset) or "").partition(_STAMPED_AT)
-    return rows, datetime.fromisoformat(stamp) if stamp else None
-
-
-def _calendar_fingerprint(_run: Run) -> str:
-    return _fingerprint(CALENDAR_START, CALENDAR_END)
+def _calendar_version(_run: Run) -> Version:
+    return Version(digest(CALENDAR_START, CALENDAR_END))
 
 
 def _replace_calendar(run: Run) -> None:
-    version = _calendar_fingerprint(run)
-    if run.lake.version("gold_calendar") != version:
+    if run.lake.version("gold_calendar") != (version := _calendar_version(run)):
         run.lake.replace("gold_calendar", calendar(run.lake.spark), version)
 
 
-def _read(lake: Lake, dataset: str) -> DataFrame:
-    if layer_of(dataset) == "raw":
-        return read_lines(lake.spark, lake.path(dataset))
-    return lake.read(dataset)
-
-
-def _replacing(
-    dataset: str,
-    needs: Sequence[str],
-    transform: Callable[..., DataFrame],
-    parameters: Sequence[str] = (),
-    order_by: Sequence[str] = (),
-    dated_by: str | None = None,
-) -> Job:
-    """A job that replaces `dataset` with `transform` of its needs and the run's `parameters`.
-
-    `dated_by` is a need whose stamps do show in the result, by their date.
-    """
-
-    def arguments(run: Run) -> dict[str, object]:
-        return {name: getattr(run, name) for name in parameters}
-
-    def fingerprint(run: Run) -> str:
-        versions = {need: _rows_and_stamp(run.lake, need) for need in needs}
-        stamp = versions[dated_by][1] if dated_by else None
-        contents = [rows for rows, _ in versions.values()]
-        return _fingerprint(arguments(run), stamp and stamp.date(), *contents)
-
-    def action(run: Run) -> None:
-        version = fingerprint(run)
-        if run.lake.version(dataset) != version:
-            rows = transform(*[_read(run.lake, need) for need in needs], **arguments(run))
-            run.lake.replace(dataset, rows.orderBy(*order_by) if order_by else rows, version)
-
-    return Job(dataset, needs, action, fingerprint)
-
-
-def _stamping(
-    dataset: str,
-    source: str,
-    transform: Callable[[DataFrame, datetime], DataFrame],
-    stamps: Sequence[str] = AUDIT_STAMPS,
-) -> Job:
-    """A job that replaces `dataset` with `transform` of its source and the run time."""
-
-    def fingerprint(run: Run) -> str:
-        return _fingerprint(run.lake.version(source))
-
-    def action(run: Run) -> None:
-        lake, wanted, now = run.lake, fingerprint(run), run.run_time.replace(tzinfo=None)
-        version = f"{wanted}{_STAMPED_AT}{now}"
-        stored, stamped_at = _rows_and_stamp(lake, dataset)
-        if stored != wanted:
-            lake.replace(dataset, transform(lake.read(source), now), version)
-        elif stamped_at.date() != now.date() if run.keep_stamps else stamped_at != now:
-            with temporary_steps():
-                rows = materialize(lake.read(dataset).drop(*stamps))
-                restamped = rows.withColumns(dict.fromkeys(stamps, wall_clock(now)))
-                lake.replace(dataset, restamped, version)
-
-    return Job(dataset, [source], action, fingerprint)
-
-
-def _sheet_jobs(sheet: str, bronze_dataset: str) -> list[Job]:
-    raw = RAW_SHEETS[sheet]
-    return [
-        Job(raw, [], partial(_land_sheet, sheet=sheet)),
-        _replacing(bronze_dataset, [raw], partial(bronze.sheet_records, sheet=sheet)),
-    ]
-
+def _bronze_sheet(dataset: str, sheet: str) -> Derivation:
+    return RowByRow(dataset, [RAW_SHEETS[sheet]], partial(bronze.sheet_records, sheet=sheet))
+
+
+_distinct = partial(Stamped, stamps=AUDIT_STAMPS, distinct=True)
+
+_DERIVATIONS = [
+    _bronze_sheet("bronze_guests", GUEST_SHEET),
+    _bronze_sheet("bronze_invitations", INVITATION_SHEET),
+    _distinct("silver_weather", ["bronze_weather"], silver.weather),
+    _distinct("silver_locations", ["bronze_weather"], silver.locations),
+    Stamped("silver_guests", ["bronze_guests"], silver.guests, stamps=["updated_at"]),
+    Stamped("silver_invitations", ["bronze_invitations"], silver.invitations, stamps=AUDIT_STAMPS),
+    RowByRow("gold_dim_weather", ["silver_weather"], gold.dimension),
+    RowByRow("gold_dim_locations", ["silver_locations"], gold.dimension),
+    RowByRow("gold_dim_guests", ["silver_guests"], gold.dimension),
+    RowByRow("gold_dim_invitations", ["silver_invitations"], gold.dimension),
+    Derivation(
+        "gold_attendance",
+        ["silver_invitations", "silver_guests"],
+        gold.attendance,
+        order_by=["date_key"],
+        dated_by="silver_invitations",
+    ),
+    DayByDay(
+        "gold_hourly_arrivals",
+        ["silver_guests"],
+        gold.hourly_arrivals,
+        order_by=["date_key", "jam"],
+    ),
+    DayByDay("gold_gift_finance", ["silver_guests"], gold.gift_finance, order_by=["date_key"]),
+    DayByDay(
+        "gold_daily_weather",
+        ["silver_weather", "silver_locations"],
+        gold.daily_weather,
+        parameters=["village"],
+        order_by=["date_key", "lokasi_id"],
+        time="local_datetime",
+    ),
+]
 
 # Listed so that every job comes after those that it needs.
 JOBS = {
     job.dataset: job
     for job in [
         Job(RAW_FORECASTS, [], _land_forecasts),
+        *[Job(raw, [], partial(_land_sheet, sheet=sheet)) for sheet, raw in RAW_SHEETS.items()],
         Job("bronze_weather", [RAW_FORECASTS], _append_bronze_weather),
-        *_sheet_jobs(GUEST_SHEET, "bronze_guests"),
-        *_sheet_jobs(INVITATION_SHEET, "bronze_invitations"),
-        _stamping("silver_weather", "bronze_weather", silver.weather),
-        _stamping("silver_locations", "bronze_weather", silver.locations),
-        _stamping("silver_guests", "bronze_guests", silver.guests, stamps=["updated_at"]),
-        _stamping("silver_invitations", "bronze_invitations", silver.invitations),
-        Job("gold_calendar", [], _replace_calendar, _calendar_fingerprint),
-        _replacing("gold_dim_weather", ["silver_weather"], gold.dimension),
-        _replacing("gold_dim_locations", ["silver_locations"], gold.dimension),
-        _replacing("gold_dim_guests", ["silver_guests"], gold.dimension),
-        _replacing("gold_dim_invitations", ["silver_invitations"], gold.dimension),
-        _replacing(
-            "gold_attendance",
-            ["silver_invitations", "silver_guests"],
-            gold.attendance,
-            dated_by="silver_invitations",
-            order_by=["date_key"],
-        ),
-        _replacing(
-            "gold_hourly_arrivals",
-            ["silver_guests"],
-            gold.hourly_arrivals,
-            order_by=["date_key", "jam"],
-        ),
-        _replacing(
-            "gold_gift_finance", ["silver_guests"], gold.gift_finance, order_by=["date_key"]
-        ),
-        _replacing(
-            "gold_daily_weather",
-            ["silver_weather", "silver_locations"],
-            gold.daily_weather,
-            parameters=["village"],
-            order_by=["date_key", "lokasi_id"],
-        ),
+        Job("gold_calendar", [], _replace_calendar, _calendar_version),
+        *[Job(rule.dataset, rule.needs, rule.update, rule.version) for rule in _DERIVATIONS],
     ]
 }
 

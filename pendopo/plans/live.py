@@ -8,23 +8,24 @@ A version comes from one snapshot of bronze. That snapshot decides both which da
 date and what they are rebuilt from, so a file that lands meanwhile waits for the next version.
 """
 
-import hashlib
 import json
 from collections import deque
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pendopo.plans.catalog import TABLES
-from pendopo.plans.jobs import GOLD, JOBS, Run
+from pendopo.plans.derived import Run
+from pendopo.plans.jobs import GOLD, JOBS
 from pendopo.plans.refresh import jobs_for, run_jobs
 from pendopo.schemas import DATASETS
 from pendopo.sources.files import read_parquet
 from pendopo.sources.filesystem import Location
 from pendopo.sources.lake import Lake
 from pendopo.sources.lease import Lease, lease
+from pendopo.sources.versions import digest
 from pendopo.streaming.running import for_each_batch, ticks
 
 
@@ -78,14 +79,10 @@ def bronze_snapshot(spark: SparkSession, root: str, folders: Mapping[str, str])
     for folder in folders.values():
         Location(spark, folder).make_folder()
     bronze = {name: read_parquet(spark, path, DATASETS[name]) for name, path in folders.items()}
-    listings = {name: _digest(rows.inputFiles()) for name, rows in bronze.items()}
+    listings = {name: digest(sorted(rows.inputFiles())) for name, rows in bronze.items()}
     return Lake(spark, root, mounted=bronze, mounted_versions=listings)
 
 
-def _digest(files: Iterable[str]) -> str:
-    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
-
-
 class GoldPublisher:
     """Publishes versions of gold under `root`.
 
@@ -118,7 +115,7 @@ class GoldPublisher:
             previous = latest_version(self._spark, self._root) or unpublished
             with run.lake.sole_writer() as held:
                 run_jobs(run, jobs_for(GOLD, run.lake.mounted).difference(GOLD), held)
-                wanted = {dataset: JOBS[dataset].fingerprint(run) for dataset in GOLD}
+                wanted = {dataset: digest(JOBS[dataset].version(run)) for dataset in GOLD}
                 stale = [name for name in GOLD if previous.fingerprints.get(name) != wanted[name]]
                 if not stale:
                     return previous

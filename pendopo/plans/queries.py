@@ -16,7 +16,8 @@ from pendopo.defaults import RUN_TIME, VILLAGE
 from pendopo.layers import analyst, landing
 from pendopo.plans import chains, migration
 from pendopo.plans.catalog import TABLES, declare_schema, describe_tables
-from pendopo.plans.jobs import GOLD, Run
+from pendopo.plans.derived import Run
+from pendopo.plans.jobs import GOLD
 from pendopo.plans.live import GoldPublisher, bronze_snapshot, latest_version
 from pendopo.plans.refresh import build, jobs_for, refresh, row_counts
 from pendopo.schemas import DATASETS, GUEST_CELLS, GUEST_SHEET, INVITATION_SHEET, SHEET_CELLS

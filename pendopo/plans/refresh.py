@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from pendopo.concurrency import submit
 from pendopo.plans.catalog import refresh_tables
-from pendopo.plans.jobs import JOBS, Job, Run
+from pendopo.plans.derived import Run
+from pendopo.plans.jobs import JOBS, Job
 from pendopo.schemas import DATASETS
 from pendopo.sources.lake import Lake, layer_of
 from pendopo.sources.lease import Lease

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pendopo.concurrency import run_together
 from pendopo.functions.clock import wall_clock
-from pendopo.plans.jobs import RECEPTION_FACTS, Run
+from pendopo.plans.derived import Run
+from pendopo.plans.jobs import RECEPTION_FACTS
 from pendopo.plans.refresh import build
 from pendopo.quality import coverage, integrity, json_drift, profiling, reconciliation, validation
 from pendopo.schemas import SHEET_CELLS

@@ -27,9 +27,9 @@ def _with_subfolders(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", "true")
 
 
-def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str | list[str], columns: Columns) -> DataFrame:
     """All files under a folder. Stored columns are found by name; undeclared ones stay hidden."""
-    return _with_subfolders(spark).schema(ddl(columns)).parquet(path)
+    return _with_subfolders(spark).load(path, "parquet", ddl(columns))
 
 
 def read_folders(spark: SparkSession, paths: Iterable[str], columns: Columns) -> DataFrame:
@@ -47,7 +47,7 @@ def read_json(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return _with_subfolders(spark).schema(ddl(columns)).options(**STRICT_JSON).json(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Unparsed lines, in the column `line`."""
     return _with_subfolders(spark).text(path).toDF("line")
 

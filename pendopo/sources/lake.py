@@ -3,9 +3,9 @@
 import hashlib
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,7 @@ from pendopo.sources.filesystem import Location
 from pendopo.sources.lease import Lease, lease
 from pendopo.sources.loads import HISTORY_LOAD, LoadFolder
 from pendopo.sources.progress import Progress
+from pendopo.sources.versions import Version
 
 _VERSION_MARKER = "_VERSION"
 
@@ -65,10 +66,16 @@ class Lake:
         """How far a raw dataset's source has been taken. A load counts once this covers it."""
         return Progress(self.spark, f"{self.root}/progress/{raw_dataset}")
 
-    def read(self, dataset: str) -> DataFrame:
+    def read(self, dataset: str, loads: Iterable[int] | None = None) -> DataFrame:
+        """A dataset, or its subfolders of the given loads. A raw one comes as unparsed lines."""
         if dataset in self.mounted:
             return self.mounted[dataset].select(*DATASETS[dataset])
-        return read_parquet(self.spark, self.path(dataset), DATASETS[dataset])
+        folder, paths = self.loads(dataset), [self.path(dataset)]
+        if loads is not None:
+            paths = [folder.load_path(load) for load in loads if folder.has_finished(load)]
+        if layer_of(dataset) == "raw":
+            return read_lines(self.spark, paths)
+        return read_parquet(self.spark, paths, DATASETS[dataset])
 
     def register_view(self, dataset: str, name: str | None = None) -> str:
         """Make a dataset's present files queryable in this session, and return the view's name.
@@ -79,10 +86,20 @@ class Lake:
         self.read(dataset).createOrReplaceTempView(name)
         return name
 
-    def replace(self, dataset: str, rows: DataFrame, version: str) -> None:
+    def replace(self, dataset: str, rows: DataFrame, version: Version) -> None:
         """Overwrite a dataset, and then mark it as complete in the given version."""
         write_parquet(rows.select(*DATASETS[dataset]), self.path(dataset))
-        self._mark(dataset, version)
+        self._mark(dataset, replace(version, whole_up_to=version.next_load).as_text())
+
+    def extend(self, dataset: str, rows: DataFrame, version: Version) -> None:
+        """Add the rows of some loads, in a subfolder named after the first of them.
+
+        Meanwhile the dataset counts as torn, so after a stop it is rebuilt whole.
+        """
+        subfolder = self.loads(dataset).load_path(self.version(dataset).next_load)
+        self._mark(dataset, "")
+        write_parquet(rows.select(*DATASETS[dataset]), subfolder)
+        self._mark(dataset, version.as_text())
 
     def swap(self, dataset: str, draft: str, backup: str) -> None:
         """Move a dataset's folder to `backup`, and the folder `draft` into its place.
@@ -103,21 +120,21 @@ class Lake:
         self._rewrite_note.write_text(json.dumps([raw_dataset, load]))
         self._complete_rewrite()
 
-    def version(self, dataset: str) -> str | None:
-        """Text that changes whenever the dataset may have; None while it is missing or torn."""
+    def version(self, dataset: str) -> Version | None:
+        """This changes whenever the dataset may have; None while it is missing or torn."""
         if dataset in self.mounted:
-            return self.mounted_versions.get(dataset) or uuid.uuid4().hex
+            return Version(self.mounted_versions.get(dataset) or uuid.uuid4().hex)
         folder = Location(self.spark, self.path(dataset))
         marked = (folder / _VERSION_MARKER).read_text()
         if not is_append_only(dataset):
-            return marked
+            return Version.parse(marked)
         loads = self.loads(dataset)
         finished = self.progress(dataset) if layer_of(dataset) == "raw" else loads
         next_load, has_history = finished.next_load(), loads.has_finished(HISTORY_LOAD)
         torn = loads.has_begun(next_load) or (loads.has_begun(HISTORY_LOAD) and not has_history)
         if torn or not folder.exists():
             return None
-        return f"before load {next_load}, history: {has_history}, rewrite: {marked}"
+        return Version(f"history: {has_history}, rewrite: {marked}", next_load)
 
     @property
     def _swap_note(self) -> Location:

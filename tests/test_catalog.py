@@ -3,7 +3,7 @@
 import pytest
 
 from pendopo.plans.catalog import declare_schema, tables_of
-from pendopo.plans.jobs import Run
+from pendopo.plans.derived import Run
 from pendopo.plans.queries import catalog_bronze_tables
 from pendopo.plans.refresh import build
 from pendopo.schemas import DATASETS

@@ -7,7 +7,8 @@ from datetime import timedelta
 import pytest
 
 from pendopo.layers.duckdb_sql import GIFT_FINANCE, GUEST_DIMENSION
-from pendopo.plans.jobs import GOLD, JOBS, Run
+from pendopo.plans.derived import Run
+from pendopo.plans.jobs import GOLD, JOBS
 from pendopo.plans.live import GoldPublisher, GoldVersion, bronze_snapshot, latest_version
 from pendopo.plans.queries import live_refresh_consistent_reads
 from pendopo.schemas import DATASETS

@@ -13,8 +13,9 @@ from pendopo.layers import duckdb_sql as layers_sql
 from pendopo.layers import landing
 from pendopo.maintenance.compaction import compact_bronze_weather
 from pendopo.plans import chains, queries
+from pendopo.plans.derived import Run
 from pendopo.plans.duckdb_sql import REFRESHED_ROW_COUNTS
-from pendopo.plans.jobs import JOBS, RECEPTION_FACTS, Run
+from pendopo.plans.jobs import JOBS, RECEPTION_FACTS
 from pendopo.plans.refresh import IncompleteInputError, refresh
 from pendopo.schemas import DATASETS, GUEST_SHEET, INPUTS
 from pendopo.sources.filesystem import Location
@@ -163,12 +164,36 @@ def test_later_run_without_new_input_only_restamps_silver(lake, inputs):
     assert rewritten(timedelta(0)) == set(DATASETS)
     guests = lake.read("silver_guests").drop("updated_at").collect()
 
-    assert rewritten(timedelta(minutes=1), keep_stamps=True) == set()
+    assert rewritten(timedelta(minutes=1), incremental=True) == set()
     assert rewritten(timedelta(minutes=2)) == silver
-    assert rewritten(timedelta(days=1), keep_stamps=True) == silver | {"gold_attendance"}
+    assert rewritten(timedelta(days=1), incremental=True) == silver | {"gold_attendance"}
     assert_same_rows(lake.read("silver_guests"), [(*x, RUN_TIME + timedelta(1)) for x in guests])
 
 
+def test_incremental_runs_add_files_and_give_the_rows_of_a_full_rebuild(spark, lake, tmp_path):
+    tables, rebuilt = awkward.tables(), Lake(spark, str(tmp_path / "rebuilt"))
+    responses = list(tables["forecast_docs"])
+    revised = [
+        {**row, "doc_id": row["doc_id"] + 10_000, "body": row["body"].replace('"hu"', '"later"')}
+        for row in responses[:20]
+        if row["body"]
+    ]
+    for step, fetched in enumerate([responses[50:], responses, responses + revised]):
+        guest = {"kode_tamu": "T", "created_at": f"1{step}/01/2026 9:00:00", "nominal": "7"}
+        tables["guest_sheet"].append({"book_id": 77, "row_no": step + 1, **guest})
+        tables["invitation_sheet"].append({"book_id": 77, "row_no": step + 1})
+        tables["forecast_docs"] = fetched
+        inputs = Inputs(spark, write_tables(tmp_path / str(step), **tables))
+        before = {dataset: files_under(lake.path(dataset)).items() for dataset in DATASETS}
+        chains.refresh_all(inputs, lake.root, incremental=True)
+    chains.refresh_all(inputs, rebuilt.root)
+
+    for dataset in DATASETS:
+        assert_same_rows(lake.read(dataset), rebuilt.read(dataset))
+        is_by_date = "date_key" in DATASETS[dataset]
+        assert is_by_date or before[dataset] < files_under(lake.path(dataset)).items()
+
+
 def test_saved_state_doesnt_grow_with_the_loads_and_no_load_is_listed(
     spark, lake, tmp_path, monkeypatch
 ):
