@@ -33,7 +33,8 @@ _NOT_IN_A_WORD = regex.compile(r"[^\p{L}\p{M}\n][^\p{L}\n]*|^\p{M}[^\p{L}\n]*",
 class LanguageModel:
     """For each sorted feature hash, the languages that have it, and its log frequency in each.
 
-    Frequencies are stored as gains over `_MISSING`, so that absent entries are zeros.
+    Frequencies are stored as gains over `_MISSING`, so that absent entries are zeros. Scoring
+    takes memory for every word of a slice in every language, which suits a few hundred languages.
     """
 
     languages: list[str]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pendopo.llm import curriculum
+from pendopo.llm.fingerprints import fingerprint
 from pendopo.llm.language import LanguageModel, fit_language_model, identify_language
 from pendopo.llm.lexicon import Lexicon
 from pendopo.llm.licenses import scan_licenses
@@ -32,6 +33,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's multiset hash of paragraphs."""
+    documents = read_table(spark, data_dir, "documents")
+    return documents.select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def archive_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive all pages, and report each one's record and payload as the bundles give them back."""
     archive = Archive(spark, output_path(spark, folder, "archive"))
@@ -117,7 +124,7 @@ def scheduled_targets(sizes: DataFrame) -> DataFrame:
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes from each document, and at which times of training."""
+    """How many words the mix takes from each document and when, in order of first showing."""
     sizes = curriculum.measure(read_table(spark, data_dir, "documents"))
     targets = scheduled_targets(sizes)
     shown = (
@@ -125,7 +132,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("doc_id", "key")
         .agg(F.sum("words").alias("taken"), F.collect_list("position").alias("positions"))
     )
-    return lookup(lookup(sizes, targets, ["source"]), shown, ["doc_id", "key"]).select(
+    mix = lookup(lookup(sizes, targets, ["source"]), shown, ["doc_id", "key"]).select(
         "doc_id",
         "size",
         "source_size",
@@ -134,3 +141,4 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "source",
         F.coalesce(F.array_sort("positions"), F.array()).alias("positions"),
     )
+    return mix.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")

@@ -53,8 +53,9 @@ def fit_lexicon(
     `max_entries` terms and as many exceptions are learned. Candidates are the words and stems that
     toxic documents favour. A sparse logistic regression on their densities weighs them.
 
-    Null ids and labels are skipped. Copies count once, equal ones as toxic if any label says so.
-    Other columns are ignored. Without toxic examples the lexicon is empty and scores every text 0.
+    Null ids and labels are skipped. An id that repeats counts once, with its greatest text, and as
+    toxic if any label says so. Copies of a text count once, and other columns are ignored. Without
+    toxic examples the lexicon is empty and scores every text 0.
     """
     drawn = (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean"))
@@ -67,9 +68,8 @@ def fit_lexicon(
     examples = materialize(
         ids_and_texts(documents)
         .join(F.broadcast(drawn), "doc_id")
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
-        .withColumn("example", F.xxhash64("text"))
+        .groupBy(F.col("doc_id").alias("example"), "toxic")
+        .agg(F.max("text").alias("text"))
     )
     examples = _without_near_copies(examples)
     candidates = Lexicon(dict.fromkeys(_candidate_terms(examples, max_entries), 1.0))

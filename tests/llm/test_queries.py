@@ -1,20 +1,47 @@
 """The one-call corpus queries on the sample tables."""
 
+import subprocess
+import sys
 import zlib
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import Broadcast
+from pyspark.serializers import CloudPickleSerializer
 from tokenizers import Tokenizer
 
 from pendopo.llm import queries
+from pendopo.llm.__main__ import main
 from pendopo.llm.duckdb_sql import ARCHIVED_PAYLOADS
 from pendopo.llm.packing import default_tokenizer
 from tests.llm.test_neighbours import brute_force
 from tests.support import assert_same_rows
 
 
+@pytest.fixture(scope="module", autouse=True)
+def tasks_need_no_installed_package(tmp_path_factory):
+    """All task code that these queries send must load where this package can't be imported."""
+    folder, dumps = tmp_path_factory.mktemp("tasks"), CloudPickleSerializer.dumps
+
+    def recording(serializer, task) -> bytes:
+        shipped = dumps(serializer, task)
+        if not isinstance(task, Broadcast):
+            (folder / str(zlib.crc32(shipped))).write_bytes(shipped)
+        return shipped
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CloudPickleSerializer, "dumps", recording)
+        yield
+    load = """
+import os, pickle, sys
+sys.modules["pendopo"] = None
+for name in os.listdir():
+    pickle.load(open(name, "rb"))"""
+    subprocess.run([sys.executable, "-c", load], cwd=folder, check=True)
+
+
 @pytest.fixture(scope="module")
 def table(larger_sample_dir):
     return lambda name: pd.read_parquet(f"{larger_sample_dir}/{name}.parquet")
@@ -119,3 +146,10 @@ def test_mix_meets_every_target_within_three_epochs(result, table):
     assert len(mix) == len(table("documents")) and (mix.taken <= 3 * mix["size"]).all()
     assert sources.target.sum() == pytest.approx(mix["size"].sum())
     assert (sources.taken - sources.target).abs().max() <= 0.5
+
+
+def test_command_writes_a_fingerprint_that_copies_share(spark, larger_sample_dir, table, tmp_path):
+    main(["document_fingerprints", "--inputs", larger_sample_dir, "--output", f"{tmp_path}/result"])
+    found = pd.read_parquet(tmp_path / "result").merge(table("documents"))
+    assert len(found) == len(table("documents"))
+    assert found.groupby("text").fingerprint.nunique().max() == 1
