@@ -62,12 +62,12 @@ def score(rows: DataFrame, path: str) -> DataFrame:
     binned = Bucketizer.load(f"{path}/bins").transform(_with_features(rows))
     cells = read_parquet(rows.sparkSession, f"{path}/cells", _CELLS)
     surest = F.max(F.struct("sureness", "predicted_label"))["predicted_label"]
-    verdicts = (
+    choices = (
         lookup(binned.select(*_BINS).distinct().select("*", _cells()), cells, ["cell"], "inner")
         .groupBy(*_BINS)
         .agg(surest.alias("predicted_label"))
     )
-    return lookup(binned, verdicts, _BINS).select(*rows.columns, "predicted_label")
+    return lookup(binned, choices, _BINS).select(*rows.columns, "predicted_label")
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

@@ -39,8 +39,9 @@ def versions(
     if crowded is None:
         found = _versions_in_one_piece(rows, keys, rank)
     else:
-        found = _versions_in_one_piece(rows.where(~crowded), keys, rank).unionByName(
-            _versions_in_blocks(rows.where(crowded), keys, rank, crowded_from)
+        ordinary, large = (lookup(rows, crowded, keys, how) for how in ("left_anti", "left_semi"))
+        found = _versions_in_one_piece(ordinary, keys, rank).unionByName(
+            _versions_in_blocks(large, keys, rank, crowded_from)
         )
     return found.select(*keys, "version_no", "_state.*", *carry, "valid_from", "valid_to")
 
@@ -60,10 +61,11 @@ def with_final(
     rows = observations.select(*keys, *rank, F.lit(0).alias("_salt"))
     crowded = crowded_keys(rows, keys, crowded_from)
     if crowded is not None:
-        salt = F.when(crowded, F.pmod(F.hash(time), F.lit(_SALTS))).otherwise(0)
+        salted = lookup(rows, crowded.withColumn("_salts", F.lit(_SALTS)), keys)
+        salted = salted.withColumn("_salt", F.zeroifnull(F.pmod(F.hash(time), "_salts")))
         every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
-        finals = greatest_per_key(rows.where(crowded), keys, rank)
-        rows = rows.withColumn("_salt", salt).unionByName(finals.withColumn("_salt", every_salt))
+        finals = greatest_per_key(lookup(rows, crowded, keys, "left_semi"), keys, rank)
+        rows = salted.drop("_salts").unionByName(finals.withColumn("_salt", every_salt))
 
     last_first = Window.partitionBy(*keys, "_salt").orderBy(*map(F.desc, rank))
     final = F.first(F.struct(*rank)).over(last_first.rowsBetween(Window.unboundedPreceding, 0))

@@ -10,26 +10,24 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pendopo.operators.sketches import frequent_values
+from pendopo.sources.scratch import materialize
 
-# A key is crowded if it holds both this share and this number of rows.
-CROWDED_SHARE = 0.001
+# A key is crowded from about this many rows on, however large the table.
 CROWDED_ROWS = 50_000
 
+# How many of its rows a key that is just crowded leaves in the sample that finds it.
+_SAMPLED_ROWS = 200
 _MAX_RANGES = 4096
 
 
 def crowded_keys(
     rows: DataFrame, keys: Sequence[str], min_rows: int = CROWDED_ROWS
-) -> Column | None:
-    """A condition that holds for the rows of crowded keys; None if there are no such keys.
-
-    Takes one pass with a fixed number of counters. The share bounds how many keys come back.
-    """
-    digest = F.xxhash64(*keys)
-    frequent = frequent_values(rows.select(digest.alias("digest")), "digest", CROWDED_SHARE)
-    found = [row.digest for row in frequent.where(F.col("estimated_rows") >= min_rows).collect()]
-    return digest.isin(found) if found else None
+) -> DataFrame | None:
+    """A table of the crowded keys; None if there are none. Only a thin sample is shuffled."""
+    rate = min(_SAMPLED_ROWS / min_rows, 1.0)
+    sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    crowded = materialize(sizes.where(F.col("_rows") >= rate * min_rows).select(*keys))
+    return None if crowded.isEmpty() else crowded
 
 
 def with_range_number(

@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Workbooks are numbered as they are opened, so those in use at one time share few shelves.
-BOOKS_PER_SHELF = 1 << 10
-ROWS_PER_SHELF = 1 << 20
+# A full shelf holds about two million rows.
+BOOKS_PER_SHELF = 1 << 14
+ROWS_PER_SHELF = 1 << 21
 
 
 def by_workbook() -> Column:

@@ -108,13 +108,17 @@ def test_frequent_values_stand_out_from_more_values_than_counters(spark):
     assert frequent_values(rows.where(F.lit(False)), "value", share=0.01).collect() == []
 
 
-def test_only_keys_that_are_large_in_share_and_number_are_crowded(spark):
+def test_only_keys_with_many_rows_are_crowded(spark):
     key = F.when(F.col("id") % 3 > 0, F.col("id")).alias("key")
     rows = spark.range(30_000).select(key)
 
     assert crowded_keys(rows, ["key"], min_rows=20_000) is None
-    crowded = rows.where(crowded_keys(rows, ["key"], min_rows=1))
-    assert crowded.groupBy("key").count().collect() == [(None, 10_000)]
+    assert crowded_keys(rows, ["key"], min_rows=5_000).collect() == [(None,)]
+
+
+def test_key_is_crowded_however_small_its_share(spark):
+    rows = spark.range(200_000).select(F.greatest("id", F.lit(19)).alias("key"))
+    assert crowded_keys(rows, ["key"], min_rows=20).collect() == [(19,)]
 
 
 def test_ranges_are_even_however_the_positions_bunch(spark):
