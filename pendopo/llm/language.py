@@ -120,7 +120,8 @@ def fit_language_model(
 
 def _sample_per_language(documents: DataFrame, rows: int) -> DataFrame:
     """Thinning by the hash first leaves about twice the sample to be shuffled and ranked."""
-    labelled = documents.select("lang", whole_text().alias("text")).where("lang IS NOT NULL")
+    labelled = documents.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    labelled = labelled.dropna(subset=["lang"])
     sizes = materialize(labelled.groupBy("lang").count())
     draw = F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53
     thinned = lookup(labelled, sizes, ["lang"]).where(draw * F.col("count") < 2 * rows)

@@ -68,7 +68,7 @@ class Archive:
         record larger than a frame gets a larger frame. Other columns are ignored, and no rows make
         an empty archive. An existing archive is refused.
         """
-        payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+        payload = F.coalesce(F.col("html").cast("string").cast("binary"), F.lit(b""))
         rows = pages.select(
             F.col("page_id").cast("long"),
             "url",

@@ -13,11 +13,12 @@ from pyspark.serializers import CloudPickleSerializer
 from tokenizers import Tokenizer
 
 from pendopo.llm import queries
-from pendopo.llm.__main__ import main
+from pendopo.llm.__main__ import QUERIES, main
 from pendopo.llm.duckdb_sql import ARCHIVED_PAYLOADS
 from pendopo.llm.packing import default_tokenizer
+from tests.llm.corpus import ODD_ROWS, documents
 from tests.llm.test_neighbours import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, results_on
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -59,6 +60,35 @@ def result(spark, larger_sample_dir):
     return run
 
 
+@pytest.fixture(scope="module")
+def odd_and_empty_dirs(spark, tmp_path_factory) -> list[str]:
+    """In each folder, one table with the columns of all four stands in for them all."""
+    folders = []
+    for rows in (ODD_ROWS, []):
+        folders.append(str(tmp_path_factory.mktemp("tables")))
+        wide = documents(spark, rows).drop("toxic")
+        wide = wide.selectExpr(
+            "*",
+            *["doc_id AS page_id", "source AS url", "text AS html"],
+            "int(lang = 'zo') AS toxic",
+            *["doc_id AS vec_id", "array(1F, float(doc_id % 7)) AS embedding"],
+        )
+        for name in ("documents", "labels", "pages", "embeddings"):
+            wide.write.parquet(f"{folders[-1]}/{name}.parquet")
+    return folders
+
+
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+def test_query_answers_for_every_odd_row_and_for_none(spark, odd_and_empty_dirs, query):
+    odd, empty = results_on(spark, query, *odd_and_empty_dirs)
+    ids = [doc_id for doc_id, *_ in ODD_ROWS]
+    if query is queries.nearest_neighbours:
+        assert {row.vec_id for row in odd} == set(ids) - {None, 900}
+    else:
+        assert_same_rows([row[0] for row in odd if not row.asDict().get("piece")], ids)
+    assert empty == []
+
+
 def test_archive_reads_back_what_sql_says_of_the_pages(spark, table, tmp_path):
     pages = table("pages")
     pages = pd.concat([pages, pages.assign(page_id=-1 - pages.page_id)])
@@ -88,10 +118,8 @@ def test_neighbours_reach_their_recall(result, table):
 
 def test_license_lines_are_found_and_nothing_else(result, table):
     found = result(queries.license_matches, "doc_id bigint, license string, coverage double")
-    documents = table("documents")
-    noticed = documents[
-        documents.text.str.contains("(?i)licensed under|mit license|rights reserved")
-    ]
+    texts = table("documents")
+    noticed = texts[texts.text.str.contains("(?i)licensed under|mit license|rights reserved")]
     assert set(found.dropna().doc_id) == set(noticed.doc_id) and len(noticed) > 10
 
 
@@ -120,10 +148,10 @@ def test_pieces_carry_the_checksums_of_the_tokenizers_ids(result, table):
         "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint,"
         " sequence_id bigint, offset bigint",
     )
-    documents, tokenizer = table("documents"), Tokenizer.from_file(default_tokenizer())
+    texts, tokenizer = table("documents"), Tokenizer.from_file(default_tokenizer())
     ids = {
         doc_id: np.array(tokenizer.encode(text, add_special_tokens=False).ids + [0], "<u4")
-        for doc_id, text in zip(documents.doc_id, documents.text)
+        for doc_id, text in zip(texts.doc_id, texts.text)
     }
     for piece in pieces.itertuples():
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
