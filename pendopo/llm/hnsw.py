@@ -15,6 +15,7 @@ import numpy as np
 from pendopo.llm.arrays import bounds_of
 
 NO_LINK = -1
+_VACANT = np.iinfo(np.int64).max - 1
 _LAYER_RATIO = 16
 _NODES_PER_STEP = 256
 
@@ -31,11 +32,12 @@ class Graph(NamedTuple):
         vectors, sizes = _single_precision(vectors), [len(vectors)]
         while sizes[-1] >= 2 * _LAYER_RATIO:
             sizes.append(sizes[-1] // _LAYER_RATIO)
+        lengths = np.linalg.norm(vectors, axis=1)
+        views = [vectors] if np.allclose(lengths, lengths[0]) else [directions, vectors]
         layers = []
         for size in sizes:
-            views = directions[:size], vectors[:size]
-            choices = [_choose_links(view, degree // 2, candidates) for view in views]
-            layers.append(_with_links_back(_in_turn(*choices), degree))
+            choices = [_choose_links(view[:size], degree // 2, candidates) for view in views]
+            layers.append(_with_links_back(_in_turn(choices), degree))
         return cls(np.array(sizes, np.int32), np.concatenate(layers).ravel())
 
     def search(self, vectors: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
@@ -79,11 +81,12 @@ def _choose_links(vectors: np.ndarray, links: int, candidates: int) -> np.ndarra
     return chosen
 
 
-def _in_turn(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """As many links as either has, taken from the two in turn and without repeats."""
-    both = np.stack([first, second], axis=2).reshape(len(first), -1)
-    both[np.triu(both[:, :, None] == both[:, None, :], 1).any(axis=1)] = NO_LINK
-    return _take(both, np.argsort(both == NO_LINK, axis=1, kind="stable")[:, : first.shape[1]])
+def _in_turn(choices: list[np.ndarray]) -> np.ndarray:
+    """As many links as each choice has, taken from them in turn and without repeats."""
+    nodes, count = choices[0].shape
+    links = np.stack(choices, axis=2).reshape(nodes, -1)
+    links[np.triu(links[:, :, None] == links[:, None, :], 1).any(axis=1)] = NO_LINK
+    return _take(links, np.argsort(links == NO_LINK, axis=1, kind="stable")[:, :count])
 
 
 def _with_links_back(chosen: np.ndarray, degree: int) -> np.ndarray:
@@ -104,33 +107,40 @@ def _beam_search(
     links: np.ndarray, vectors: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> np.ndarray:
     """All queries step together: each expands its best unexpanded node, until it has none."""
-    found = np.full((len(queries), beam), NO_LINK, np.int32)
-    active, nodes = np.arange(len(queries)), found.copy()
-    scores = np.full(nodes.shape, -np.inf, np.float32)
-    nodes[:, 0], scores[:, 0] = entries, np.einsum("ij,ij->i", queries, vectors[entries])
-    waiting = nodes != NO_LINK
-    # The extra last column is where `NO_LINK` points.
+    found = np.full((len(queries), beam), _VACANT)
+    found[:, 0] = _waiting(np.einsum("ij,ij->i", queries, vectors[entries]), entries)
+    active, beams = np.arange(len(queries)), found.copy()
+    # Each query has a row of flags; the first is where `NO_LINK` points.
     unseen = np.ones((len(queries), len(links) + 1), bool)
-    unseen[:, NO_LINK] = unseen[active, entries] = False
+    unseen[:, 0] = unseen[active, entries + 1] = False
 
     while len(active):
-        expanded = np.arange(len(active)), np.where(waiting, scores, -np.inf).argmax(axis=1)
-        waiting[expanded] = False
-        reached = links[nodes[expanded]]
-        fresh = unseen[active[:, None], reached]
-        askers, new_nodes = active[np.nonzero(fresh)[0]], reached[fresh]
-        unseen[askers, new_nodes] = False
-        new_scores = np.full(reached.shape, -np.inf, np.float32)
-        new_scores[fresh] = np.einsum("ij,ij->i", queries[askers], vectors[new_nodes])
-
-        merged = [np.hstack(x) for x in ((scores, new_scores), (nodes, reached), (waiting, fresh))]
-        kept = _best(merged[0], beam)
-        scores, nodes, waiting = (_take(values, kept) for values in merged)
-        going = waiting.any(axis=1)
+        expanded = np.arange(len(active)), (beams & 1).argmax(axis=1)
+        beams[expanded] -= 1
+        reached = links.take(_nodes(beams[expanded]), axis=0)
+        flags = reached + (active * unseen.shape[1] + 1)[:, None]
+        scores = (vectors.take(reached, axis=0) @ queries[:, :, None])[:, :, 0]
+        offers = np.where(unseen.take(flags), _waiting(scores, reached), _VACANT)
+        unseen.put(flags, False)
+
+        improved = np.flatnonzero(offers.min(axis=1) < beams[:, -1])
+        beams[improved] = np.sort(np.hstack([beams[improved], offers[improved]]))[:, :beam]
+        going = np.bitwise_or.reduce(beams, axis=1) & 1 == 1
         if not going.all():
-            found[active] = nodes
-            active, scores, nodes, waiting = (x[going] for x in (active, scores, nodes, waiting))
-    return found
+            found[active] = beams
+            active, beams, queries = active[going], beams[going], queries[going]
+    return np.where(found == _VACANT, NO_LINK, _nodes(found))
+
+
+def _waiting(scores: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Entries of a beam, which sort best first: the score, the node, and 1 until it's expanded."""
+    bits = (-scores).view(np.int32)
+    ordered = bits ^ (bits >> 31 & 0x7FFFFFFF)
+    return ordered.astype(np.int64) << 32 | nodes << 1 | 1
+
+
+def _nodes(entries: np.ndarray) -> np.ndarray:
+    return (entries & 0xFFFFFFFF) >> 1
 
 
 def _best(scores: np.ndarray, count: int) -> np.ndarray:
