@@ -10,16 +10,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pendopo.llm.arrays import bounds_of, rows_of
 from pendopo.llm.hnsw import NO_LINK, Graph
-from pendopo.llm.steps import costly_groups
+from pendopo.llm.steps import task_per
 from pendopo.sources.scratch import materialize
 
 _SHARD = (
-    "dimensions int, shard long, vectors array<double>, vec_ids array<long>,"
+    "dimensions int, shard int, vectors array<double>, vec_ids array<long>,"
     " id_bounds array<long>, layer_sizes array<int>, links array<int>"
 )
 _QUERIES_PER_STEP = 256
@@ -27,7 +28,7 @@ _QUERIES_PER_STEP = 256
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A table with a row per shard, which can be written and read like any other.
+    """A table with a row per graph, which can be written and read like any other.
 
     A node stands for all equal vectors of its shard: those of `vec_ids` between its `id_bounds`.
     """
@@ -43,8 +44,8 @@ class VectorIndex:
         Rows take no part if their id is null, or their vector is null, zero, or holds a null or
         non-finite component. Vectors of different lengths get graphs of their own.
         """
-        vectors, _ = _dealt(embeddings, "shard", shard_rows)
-        graphs = costly_groups(vectors, "dimensions", "shard").applyInArrow(
+        vectors, shards = _dealt(embeddings, "shard", shard_rows)
+        graphs = task_per(vectors, "shard", shards).applyInArrow(
             lambda rows: _build_shard(rows, degree, candidates), _SHARD
         )
         return cls(materialize(graphs))
@@ -61,9 +62,14 @@ class VectorIndex:
         """
         asked, blocks = _dealt(queries, "block", block_rows)
         shards = (self.shards.agg(F.max("shard")).first()[0] or 0) + 1
-        visit = "dimensions", "shard", "block"
-        graphs = costly_groups(self.shards.withColumn("block", _each_below(blocks)), *visit)
-        visitors = costly_groups(asked.withColumn("shard", _each_below(shards)), *visit)
+        visit = (F.col("shard") * blocks + F.col("block")).cast("int")
+        graphs, visitors = (
+            task_per(rows.withColumn("visit", visit), "visit", shards * blocks)
+            for rows in (
+                self.shards.withColumn("block", _each_below(blocks)),
+                asked.withColumn("shard", _each_below(shards)),
+            )
+        )
         found = graphs.cogroup(visitors).applyInArrow(
             lambda shard, block: _search_shard(shard, block, k, max(beam, k + 1)),
             "query_id long, vec_id long, score double",
@@ -87,18 +93,27 @@ def _dealt(embeddings: DataFrame, part: str, rows_per_part: int) -> tuple[DataFr
         F.col("vec_id").cast("long"), vector.alias("vector"), F.size(vector).alias("dimensions")
     )
     parts = max(math.ceil(usable.count() / rows_per_part), 1)
-    return usable.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.lit(parts))), parts
+    return usable.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")), parts
 
 
 def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
 
 
+def _of_length(rows: pa.Table, dimensions: pa.Scalar) -> pa.Table:
+    return rows.filter(pc.equal(rows["dimensions"], dimensions))
+
+
 def _build_shard(rows: pa.Table, degree: int, candidates: int) -> pa.Table:
+    alike = (_of_length(rows, dimensions) for dimensions in rows["dimensions"].unique())
+    return pa.concat_tables(_build_graph(part, degree, candidates) for part in alike)
+
+
+def _build_graph(rows: pa.Table, degree: int, candidates: int) -> pa.Table:
     vectors, nodes = np.unique(_matrix(rows), axis=0, return_inverse=True)
     shuffled = np.random.default_rng(0).permutation(len(vectors))
     vectors, nodes = vectors[shuffled], np.argsort(shuffled)[nodes]
@@ -115,8 +130,12 @@ def _build_shard(rows: pa.Table, degree: int, candidates: int) -> pa.Table:
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Table:
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-    both_there = shard.num_rows and block.num_rows
-    return pa.Table.from_batches(_finds(shard, block, k, beam) if both_there else [], schema)
+    found = [
+        batch
+        for row, dimensions in enumerate(shard["dimensions"])
+        for batch in _finds(shard.slice(row, 1), _of_length(block, dimensions), k, beam)
+    ]
+    return pa.Table.from_batches(found, schema)
 
 
 def _finds(shard: pa.Table, block: pa.Table, k: int, beam: int) -> Iterator[pa.RecordBatch]:

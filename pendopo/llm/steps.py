@@ -18,6 +18,11 @@ def costly_groups(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
 
 
+def task_per(rows: DataFrame, part: str, parts: int) -> GroupedData:
+    """Groups numbered from 0, each in a task of its own. Hashing would give some tasks several."""
+    return rows.repartitionById(parts, part).groupBy(part)
+
+
 def with_sums_before(
     rows: DataFrame, order: Sequence[Column | str], **amounts: Column
 ) -> DataFrame:
