@@ -1,10 +1,9 @@
 """The weather condition that goes with a slot's measures: the commonest one among similar slots.
 
-The measures are cut into bins of equal frequency, and the bins are combined into several grids:
-fine ones of single measures, coarser ones of pairs, and a coarse one of all. The model is the
-commonest label of every occupied cell. Of the cells that a slot falls into, the one surest of its
-label decides. Conditions are free text; labels are only ever counted and joined, so any number will
-do.
+The measures are cut into bins of equal frequency, and these are combined into grids: one for each
+measure, and a fine and two coarser ones for each pair. The model is the commonest label of every
+occupied cell. Of the cells that a slot falls into, the one surest of its label decides. Conditions
+are free text; labels are only ever counted and joined, so any number of them will do.
 """
 
 from itertools import combinations
@@ -26,7 +25,7 @@ _QUANTILES = 64
 # Each grid's features, and how many neighbouring bins make one cell. The first is a single cell.
 _GRIDS = [
     (bins, width)
-    for count, width in [(0, 1), (1, 1), (1, 4), (2, 4), (len(_BINS), 16)]
+    for count, width in [(0, 1), (1, 1), (2, 1), (2, 2), (2, 4)]
     for bins in combinations(_BINS, count)
 ]
 
