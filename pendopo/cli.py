@@ -19,7 +19,7 @@ from pendopo.plans import queries as lake_queries
 from pendopo.plans.catalog import TABLES, declare_schema
 from pendopo.plans.derived import Run
 from pendopo.plans.jobs import JOBS
-from pendopo.plans.live import GoldPublisher, bronze_snapshot, latest_version
+from pendopo.plans.live import GoldPublisher, latest_version
 from pendopo.plans.refresh import IncompleteInputError
 from pendopo.quality import queries as quality_queries
 from pendopo.schemas import INPUTS
@@ -111,19 +111,17 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish a complete version of gold whenever the input has grown."""
-    inputs = Inputs(spark, options.inputs)
-    history = {dataset: inputs.path(table) for dataset, table in BRONZE_TABLES.items()}
+    inputs, lake = Inputs(spark, options.inputs), Lake(spark, options.lake or options.folder)
 
     def next_run() -> Run:
-        if options.lake:
-            lake = Lake(spark, options.lake)
-        else:
-            lake = bronze_snapshot(spark, options.folder, history)
-        now = datetime.now(UTC)
-        return Run(lake, inputs, now, options.village, import_history=True, incremental=True)
+        to_land, now = inputs if options.lake else None, datetime.now(UTC)
+        return Run(lake, to_land, now, options.village, import_history=True, incremental=True)
 
     publisher = GoldPublisher(spark, options.folder, next_run)
-    if options.once:
+    if not options.lake:
+        folders = {table: inputs.path(table) for table in BRONZE_TABLES.values()}
+        _run(spark, publisher.following(folders), options)
+    elif options.once:
         publisher.publish()
     else:
         _run(spark, publisher.writers(), options)

@@ -137,13 +137,20 @@ def land_sheet(
     lake: Lake, sheet: str, rows: DataFrame, landed_at: datetime | None = None
 ) -> DataFrame:
     """Append a sheet's new rows as JSON lines, advance its cursors, and return what landed."""
-    dataset, columns = RAW_SHEETS[sheet], {**SHEET_ROW, **text_columns(SHEET_CELLS[sheet])}
-    load, cursors = next_load(lake, dataset), saved_cursors(lake, sheet)
-    if not append_sheet_rows(lake, sheet, rows_past_cursor(rows, cursors), load, landed_at):
-        return rows.select(*columns).limit(0)
+    load = next_load(lake, RAW_SHEETS[sheet])
+    new_rows = rows_past_cursor(rows, saved_cursors(lake, sheet))
+    if append_sheet_rows(lake, sheet, new_rows, load, landed_at):
+        return advance_cursors(lake, sheet, load)
+    return rows.select(*SHEET_ROW, *SHEET_CELLS[sheet]).limit(0)
+
+
+def advance_cursors(lake: Lake, sheet: str, load: int) -> DataFrame:
+    """Save the cursors past a load, and return its rows.
 
-    # Cursors follow what was written, not the sheet, which may have grown in the meantime.
+    They follow what was written, not the sheet, which may have grown in the meantime.
+    """
+    dataset, columns = RAW_SHEETS[sheet], {**SHEET_ROW, **text_columns(SHEET_CELLS[sheet])}
     landed = read_json(lake.spark, lake.loads(dataset).load_path(load), columns)
-    reached = cursors.union(landed.select(*SHEET_ROW)).groupBy("book_id")
+    reached = saved_cursors(lake, sheet).union(landed.select(*SHEET_ROW)).groupBy("book_id")
     lake.progress(dataset).save(reached.agg(F.max("last_row").alias("last_row")), load)
     return landed

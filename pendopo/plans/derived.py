@@ -30,6 +30,7 @@ class Run:
     Only landing jobs need `inputs`. With `import_history`, they also start a chain that has no
     data yet from what an earlier loader has landed. An `incremental` run gives the same rows as any
     other, except that silver rows keep the audit stamps of earlier runs on the same date.
+    Derived datasets are carried on from `published`, if given, rather than from their own folders.
     """
 
     lake: Lake
@@ -38,6 +39,11 @@ class Run:
     village: str = VILLAGE
     import_history: bool = False
     incremental: bool = False
+    published: Lake | None = None
+
+    @property
+    def earlier(self) -> Lake:
+        return self.published or self.lake
 
 
 @dataclass(frozen=True)
@@ -87,7 +93,7 @@ class RowByRow(Derivation):
         return Version(digest(self._arguments(run), first.origin, in_step), first.next_load)
 
     def update(self, run: Run) -> None:
-        stored, wanted = run.lake.version(self.dataset), self.version(run)
+        stored, wanted = run.earlier.version(self.dataset), self.version(run)
         if stored == wanted:
             return
         if not (run.incremental and self._has_only_grown(run.lake, stored, wanted)):
@@ -104,11 +110,14 @@ class RowByRow(Derivation):
             stored is not None
             and stored.origin == wanted.origin
             and wanted.next_load - stored.whole_up_to <= MOST_INCREMENTS
-            and all(lake.loads(need).has_finished(stored.next_load) for need in self.needs)
+            and all(lake.version(need).whole_up_to <= stored.next_load for need in self.needs)
         )
 
     def _extend(self, run: Run, version: Version, *new_rows: DataFrame) -> None:
-        run.lake.extend(self.dataset, self._derive(run, *new_rows), version)
+        self._add(run, self._derive(run, *new_rows), version)
+
+    def _add(self, run: Run, rows: DataFrame, version: Version) -> None:
+        run.lake.extend(self.dataset, rows, run.earlier.version(self.dataset).next_load, version)
 
 
 @dataclass(frozen=True)
@@ -144,7 +153,7 @@ class Stamped(RowByRow):
             rows, values = materialize(rows), rows.drop(*self.stamps).columns
             known = materialize(lookup(run.lake.read(self.dataset), rows, values, "left_semi"))
             rows = lookup(rows, known, values, "left_anti")
-        run.lake.extend(self.dataset, rows, version)
+        self._add(run, rows, version)
 
 
 @dataclass(frozen=True)
@@ -164,7 +173,7 @@ class DayByDay(RowByRow):
         days = [day for (day,) in dates.select(dates[0].cast("string")).collect()]
         dated, *others = map(run.lake.read, self.needs)
         restated = self._derive(run, dated.where(_on_one_of(days, self.time)), *others)
-        kept = run.lake.read(self.dataset).where(~_on_one_of(days, "date_key"))
+        kept = run.earlier.read(self.dataset).where(~_on_one_of(days, "date_key"))
         self._replace(run, materialize(kept.unionByName(restated)), version)
 
 

@@ -1,48 +1,56 @@
 """Publishing gold every minute while dashboards keep reading.
 
-Nothing that a reader may be using is overwritten. Each version's datasets are built in a new
-folder, and a manifest, written last, names the build that holds each of them and the data that it
-was built from. A dashboard opens one manifest and so sees all tables as of the same moment.
+Nothing that a reader may be using is overwritten. Each version writes what has changed to a new
+build folder, and a manifest, written last, names the builds that make up each dataset and the loads
+that they hold. A dashboard opens one manifest and so sees all tables as of the same moment.
 
-A version comes from one snapshot of bronze. That snapshot decides both which datasets are out of
-date and what they are rebuilt from, so a file that lands meanwhile waits for the next version.
+A version comes from the loads that the lake holds under its lease. They decide both which datasets
+are out of date and what those are built from, so a file that arrives meanwhile waits for the next.
 """
 
 import json
 from collections import deque
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pendopo.plans.catalog import TABLES
 from pendopo.plans.derived import Run
 from pendopo.plans.jobs import GOLD, JOBS
-from pendopo.plans.refresh import jobs_for, run_jobs
-from pendopo.schemas import DATASETS
+from pendopo.plans.migration import import_batch
+from pendopo.plans.refresh import run_jobs
+from pendopo.schemas import DATASETS, INPUTS
 from pendopo.sources.files import read_parquet
 from pendopo.sources.filesystem import Location
-from pendopo.sources.lake import Lake
+from pendopo.sources.lake import Lake, is_append_only
 from pendopo.sources.lease import Lease, lease
-from pendopo.sources.versions import digest
-from pendopo.streaming.running import for_each_batch, ticks
+from pendopo.sources.versions import Version
+from pendopo.streaming.running import for_each_batch, parquet_stream, ticks
 
 
 @dataclass(frozen=True)
 class GoldVersion:
-    """One complete set of gold datasets: which version built each, and from what data."""
+    """One complete set of gold datasets. `builds` lists the versions that wrote their parts."""
 
     spark: SparkSession
     root: str
     number: int
-    builds: Mapping[str, int]
-    fingerprints: Mapping[str, str]
+    builds: Mapping[str, list[int]]
+    contents: Mapping[str, Version]
 
     def as_lake(self) -> Lake:
-        """A lake to read from, whose gold datasets stay those of this version."""
-        roots = {dataset: _build_path(self.root, number) for dataset, number in self.builds.items()}
-        return Lake(self.spark, self.root, other_roots=roots)
+        """A read-only lake whose gold datasets stay those of this version."""
+
+        def parts_of(dataset: str) -> DataFrame:
+            lakes = [Lake(self.spark, _build_path(self.root, n)) for n in self.builds[dataset]]
+            return read_parquet(self.spark, [x.path(dataset) for x in lakes], DATASETS[dataset])
+
+        datasets = {dataset: parts_of(dataset) for dataset in self.builds}
+        return Lake(self.spark, _build_path(self.root, self.number), datasets, self.contents)
 
     def open_session(self) -> SparkSession:
         """A session of its own, in which each gold table's name is a view of this version."""
@@ -71,24 +79,16 @@ def latest_version(spark: SparkSession, root: str) -> GoldVersion | None:
     if not number:
         return None
     manifest = json.loads(_manifest(spark, root, number).read_text())
-    return GoldVersion(spark, root, number, **manifest)
-
-
-def bronze_snapshot(spark: SparkSession, root: str, folders: Mapping[str, str]) -> Lake:
-    """A lake whose bronze datasets are the files that some append-only folders hold right now."""
-    for folder in folders.values():
-        Location(spark, folder).make_folder()
-    bronze = {name: read_parquet(spark, path, DATASETS[name]) for name, path in folders.items()}
-    listings = {name: digest(sorted(rows.inputFiles())) for name, rows in bronze.items()}
-    return Lake(spark, root, mounted=bronze, mounted_versions=listings)
+    contents = {dataset: Version(**fields) for dataset, fields in manifest["contents"].items()}
+    return GoldVersion(spark, root, number, manifest["builds"], contents)
 
 
 class GoldPublisher:
     """Publishes versions of gold under `root`.
 
-    `next_run` gives the refresh of each tick: one that lands new input in a lake, or one over a
-    `bronze_snapshot`. Its layers up to silver stay in its own lake and are carried from tick to
-    tick.
+    `next_run` gives the refresh of each tick, which first lands what is new if it has inputs. The
+    layers up to silver stay in its lake. If it is incremental, a version adds only the new rows of
+    the dimensions, and restates only the dates touched of the daily facts.
 
     A reader has `keep` further versions' time to finish. After that, builds which this publisher
     made and no kept version uses are removed; those of earlier processes are left alone.
@@ -107,38 +107,66 @@ class GoldPublisher:
         """A stream that publishes at every trigger; `run_every` skips those that it misses."""
         return [for_each_batch(ticks(self._spark), self._root, lambda *_: self.publish())]
 
+    def following(self, folders: Mapping[str, str]) -> list[DataStreamWriter]:
+        """A stream that publishes whenever another loader's tables of landed rows gain files."""
+        tables = [
+            parquet_stream(self._spark, folder, INPUTS[table]).withColumn("table", F.lit(table))
+            for table, folder in folders.items()
+        ]
+
+        def tick(batch: DataFrame, batch_id: int) -> None:
+            lake = self._next_run().lake
+            with lake.sole_writer():
+                import_batch(lake, batch, batch_id + 1)
+            self.publish()
+
+        arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+        return [for_each_batch(arrivals, f"{self._root}/following", tick)]
+
     def publish(self) -> GoldVersion:
-        """Rebuild the gold datasets whose data has changed. If none has, the version stays."""
+        """Update the gold datasets whose data has changed. If none has, the version stays."""
         with lease(self._spark, f"{self._root}/publisher") as publishing:
             run = self._next_run()
             unpublished = GoldVersion(self._spark, self._root, 0, {}, {})
             previous = latest_version(self._spark, self._root) or unpublished
+            possible = {name for name in JOBS if run.inputs or not is_append_only(name)}
             with run.lake.sole_writer() as held:
-                run_jobs(run, jobs_for(GOLD, run.lake.mounted).difference(GOLD), held)
-                wanted = {dataset: digest(JOBS[dataset].version(run)) for dataset in GOLD}
-                stale = [name for name in GOLD if previous.fingerprints.get(name) != wanted[name]]
+                run_jobs(run, possible.difference(GOLD), held)
+                stale = [x for x in GOLD if previous.contents.get(x) != JOBS[x].version(run)]
                 if not stale:
                     return previous
-                number = previous.number + 1
-                self._build(run, number, stale, held)
+                version = self._build(run, previous, stale, held)
 
-            builds = {**previous.builds, **dict.fromkeys(stale, number)}
-            manifest = {"builds": builds, "fingerprints": wanted}
+            contents = {dataset: asdict(content) for dataset, content in version.contents.items()}
+            manifest = json.dumps({"builds": version.builds, "contents": contents})
             publishing.check()
-            _manifest(self._spark, self._root, number).write_text(json.dumps(manifest))
-            self._kept.append(GoldVersion(self._spark, self._root, number, **manifest))
+            _manifest(self._spark, self._root, version.number).write_text(manifest)
+            self._kept.append(version)
             self._remove_unused_builds()
-        return self._kept[-1]
+        return version
 
-    def _build(self, run: Run, number: int, datasets: Collection[str], held: Lease) -> None:
+    def _build(
+        self, run: Run, previous: GoldVersion, datasets: Collection[str], held: Lease
+    ) -> GoldVersion:
+        """What a failed attempt has left in the build's folder is replaced whole."""
+        number = previous.number + 1
         folder = Location(self._spark, _build_path(self._root, number))
-        if not folder.exists():
+        if folder.exists():
+            run = replace(run, incremental=False)
+        else:
             self._own_builds.add(number)
         lake = replace(run.lake, other_roots=dict.fromkeys(datasets, folder.path))
-        run_jobs(replace(run, lake=lake), datasets, held)
+        run_jobs(replace(run, lake=lake, published=previous.as_lake()), datasets, held)
+
+        builds, contents = dict(previous.builds), dict(previous.contents)
+        for dataset in datasets:
+            contents[dataset] = built = lake.version(dataset)
+            is_whole = built.whole_up_to == built.next_load
+            builds[dataset] = [number] if is_whole else [*builds[dataset], number]
+        return GoldVersion(self._spark, self._root, number, builds, contents)
 
     def _remove_unused_builds(self) -> None:
-        used = {number for version in self._kept for number in version.builds.values()}
+        used = {n for version in self._kept for parts in version.builds.values() for n in parts}
         for number in self._own_builds - used:
             Location(self._spark, _build_path(self._root, number)).remove()
         self._own_builds &= used

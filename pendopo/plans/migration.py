@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pendopo.concurrency import run_together
 from pendopo.functions.json_text import on_one_line
-from pendopo.layers.landing import CURSOR, RAW_SHEETS
+from pendopo.layers.landing import CURSOR, RAW_SHEETS, advance_cursors
+from pendopo.schemas import GUEST_SHEET, INPUTS, INVITATION_SHEET
 from pendopo.sources.files import write_json, write_lines, write_parquet
 from pendopo.sources.inputs import Inputs
 from pendopo.sources.lake import Lake
@@ -52,3 +53,24 @@ def import_sheet_history(lake: Lake, inputs: Inputs, sheet: str) -> None:
     """Import both the landed rows and the cursors of a sheet."""
     steps = [partial(step, lake, inputs, sheet) for step in (import_sheet_rows, import_cursors)]
     run_together(lake.spark, *steps)
+
+
+def import_batch(lake: Lake, batch: DataFrame, load: int) -> None:
+    """Take in, as one load, what a loader that is still running has landed. Safe to repeat.
+
+    Each row names its input table in the column `table`. A chain without new rows gets no load.
+    """
+
+    def rows_of(table: str) -> DataFrame:
+        return batch.where(F.col("table") == table).select(*INPUTS[table])
+
+    weather = lake.loads("bronze_weather")
+    weather.create()
+    if not rows_of("forecast_rows").isEmpty():
+        weather.append(rows_of("forecast_rows"), load)
+    for sheet, table in ((GUEST_SHEET, "guest_rows"), (INVITATION_SHEET, "invitation_rows")):
+        raw = lake.loads(RAW_SHEETS[sheet])
+        raw.create()
+        if not rows_of(table).isEmpty():
+            write_json(rows_of(table), raw.load_path(load))
+            advance_cursors(lake, sheet, load)

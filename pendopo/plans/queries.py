@@ -18,13 +18,14 @@ from pendopo.plans import chains, migration
 from pendopo.plans.catalog import TABLES, declare_schema, describe_tables
 from pendopo.plans.derived import Run
 from pendopo.plans.jobs import GOLD
-from pendopo.plans.live import GoldPublisher, bronze_snapshot, latest_version
+from pendopo.plans.live import GoldPublisher, latest_version
 from pendopo.plans.refresh import build, jobs_for, refresh, row_counts
 from pendopo.schemas import DATASETS, GUEST_CELLS, GUEST_SHEET, INVITATION_SHEET, SHEET_CELLS
 from pendopo.sources.inputs import BRONZE_TABLES, Inputs
 from pendopo.sources.lake import Lake
 from pendopo.sources.scratch import output_folder, scratch_folder
 from pendopo.streaming.replay import Replay, replay
+from pendopo.streaming.running import run_available
 
 
 def _lake(spark: SparkSession, folder: str | None) -> Lake:
@@ -271,20 +272,21 @@ def sql_clean_invitations(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_refresh_consistent_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold tick by tick as bronze fills, and list the version that a dashboard then reads.
 
-    The guest book arrives over two ticks, so the second version rebuilds only what depends on it.
+    The guest book arrives over two ticks, so the second version only adds its later rows.
     """
     inputs, root = Inputs(spark, data_dir), scratch_folder(spark, "live")
     feeds = {
-        "bronze_weather": Replay(inputs.forecast_rows, "ingested_at", batches=1),
-        "bronze_invitations": Replay(inputs.invitation_rows, "landed_at", batches=1),
-        "bronze_guests": Replay(inputs.guest_rows, "landed_at", batches=2),
+        "forecast_rows": Replay(inputs.forecast_rows, "ingested_at", batches=1),
+        "invitation_rows": Replay(inputs.invitation_rows, "landed_at", batches=1),
+        "guest_rows": Replay(inputs.guest_rows, "landed_at", batches=2),
     }
-    inboxes = {dataset: feed.inbox for dataset, feed in feeds.items()}
-    publisher = GoldPublisher(spark, root, lambda: Run(bronze_snapshot(spark, root, inboxes)))
-    replay(list(feeds.values()), publisher.publish)
+    inboxes = {table: feed.inbox for table, feed in feeds.items()}
+    publisher = GoldPublisher(spark, root, lambda: Run(Lake(spark, root), incremental=True))
+    replay(list(feeds.values()), partial(run_available, publisher.following(inboxes)))
 
     version = latest_version(spark, root)
-    built_in = F.create_map(*[F.lit(part) for entry in version.builds.items() for part in entry])
+    newest = [part for dataset, builds in version.builds.items() for part in (dataset, builds[-1])]
+    built_in = F.create_map(*map(F.lit, newest))
     return row_counts(version.as_lake(), GOLD).select(
         F.lit(version.number).alias("version"),
         "dataset",

@@ -40,7 +40,7 @@ class Lake:
     spark: SparkSession
     root: str
     mounted: Mapping[str, DataFrame] = field(default_factory=dict)
-    mounted_versions: Mapping[str, str] = field(default_factory=dict)
+    mounted_versions: Mapping[str, Version] = field(default_factory=dict)
     other_roots: Mapping[str, str] = field(default_factory=dict)
 
     @contextmanager
@@ -91,14 +91,13 @@ class Lake:
         write_parquet(rows.select(*DATASETS[dataset]), self.path(dataset))
         self._mark(dataset, replace(version, whole_up_to=version.next_load).as_text())
 
-    def extend(self, dataset: str, rows: DataFrame, version: Version) -> None:
+    def extend(self, dataset: str, rows: DataFrame, first_load: int, version: Version) -> None:
         """Add the rows of some loads, in a subfolder named after the first of them.
 
         Meanwhile the dataset counts as torn, so after a stop it is rebuilt whole.
         """
-        subfolder = self.loads(dataset).load_path(self.version(dataset).next_load)
         self._mark(dataset, "")
-        write_parquet(rows.select(*DATASETS[dataset]), subfolder)
+        write_parquet(rows.select(*DATASETS[dataset]), self.loads(dataset).load_path(first_load))
         self._mark(dataset, version.as_text())
 
     def swap(self, dataset: str, draft: str, backup: str) -> None:
@@ -123,7 +122,7 @@ class Lake:
     def version(self, dataset: str) -> Version | None:
         """This changes whenever the dataset may have; None while it is missing or torn."""
         if dataset in self.mounted:
-            return Version(self.mounted_versions.get(dataset) or uuid.uuid4().hex)
+            return self.mounted_versions.get(dataset) or Version(uuid.uuid4().hex)
         folder = Location(self.spark, self.path(dataset))
         marked = (folder / _VERSION_MARKER).read_text()
         if not is_append_only(dataset):

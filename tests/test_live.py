@@ -6,19 +6,20 @@ from datetime import timedelta
 
 import pytest
 
+from pendopo.defaults import RUN_TIME
 from pendopo.layers.duckdb_sql import GIFT_FINANCE, GUEST_DIMENSION
 from pendopo.plans.derived import Run
 from pendopo.plans.jobs import GOLD, JOBS
-from pendopo.plans.live import GoldPublisher, GoldVersion, bronze_snapshot, latest_version
+from pendopo.plans.live import GoldPublisher, GoldVersion, latest_version
 from pendopo.plans.queries import live_refresh_consistent_reads
-from pendopo.schemas import DATASETS
+from pendopo.schemas import INPUTS
 from pendopo.sources.files import write_parquet
 from pendopo.sources.inputs import BRONZE_TABLES, Inputs
 from pendopo.sources.lake import Lake
-from pendopo.streaming.running import run_every
+from pendopo.streaming.running import run_available, run_every
 from tests.support import Interrupted, expected_by, files_under, frame, interrupt, write_tables
 
-ROWS = {"bronze_guests": ("T", "U", "10/01/2026 9:00:00"), "bronze_invitations": ("V",)}
+CELLS = "T", "U", "10/01/2026 9:00:00"
 
 
 def guests_by_each_table(version: GoldVersion) -> set[int]:
@@ -36,34 +37,36 @@ def root(tmp_path) -> str:
 
 
 @pytest.fixture
-def land(spark, tmp_path):
-    def append(dataset: str) -> None:
-        rows = frame(spark, DATASETS[dataset], [ROWS[dataset]])
-        write_parquet(rows, str(tmp_path / dataset), mode="append")
-
-    return append
+def run(spark, tmp_path) -> Run:
+    return Run(Lake(spark, str(tmp_path / "lake")), Inputs(spark, str(tmp_path / "inputs")))
 
 
 @pytest.fixture
-def snapshot(spark, tmp_path, root):
-    bronze = {dataset: str(tmp_path / dataset) for dataset in BRONZE_TABLES}
-    return lambda: Run(bronze_snapshot(spark, root, bronze))
+def sign_in(tmp_path):
+    """Adds a guest to the live sheet."""
+    sheet = []
+
+    def add(arrival: str = CELLS[2]) -> None:
+        sheet.append((1, len(sheet) + 1, *CELLS[:2], arrival))
+        write_tables(tmp_path / "inputs", guest_sheet=sheet)
+
+    return add
 
 
 def test_versions_appear_whole_and_stay_readable_while_kept(
-    spark, tmp_path, root, land, snapshot, monkeypatch
+    spark, tmp_path, root, run, sign_in, monkeypatch
 ):
-    publisher = GoldPublisher(spark, root, snapshot, keep=1)
-    land("bronze_guests")
+    publisher = GoldPublisher(spark, root, lambda: run, keep=1)
+    sign_in()
     assert latest_version(spark, root) is None
     (ticking,) = run_every(publisher.writers(), timedelta(hours=1))
     while ticking.isActive and not ticking.lastProgress:
         time.sleep(0.1)
     ticking.stop()
     first = latest_version(spark, root)
-    assert first.builds == dict.fromkeys(GOLD, 1)
+    assert first.builds == dict.fromkeys(GOLD, [1])
 
-    land("bronze_guests")
+    sign_in()
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
         broken = replace(JOBS["gold_gift_finance"], action=interrupt)
         patch.setitem(JOBS, "gold_gift_finance", broken)
@@ -72,41 +75,53 @@ def test_versions_appear_whole_and_stay_readable_while_kept(
 
     second = publisher.publish()
     assert (guests_by_each_table(first), guests_by_each_table(second)) == ({1}, {2})
-    assert (second.builds["gold_attendance"], second.builds["gold_daily_weather"]) == (2, 1)
+    assert (second.builds["gold_attendance"], second.builds["gold_daily_weather"]) == ([2], [1])
 
     for _ in range(2):
-        land("bronze_guests")
+        sign_in()
         assert publisher.publish() == latest_version(spark, root)
     assert sorted(int(build.name) for build in tmp_path.glob("gold/builds/*")) == [1, 3, 4]
 
 
-def test_guest_who_lands_during_a_tick_waits_for_the_next_version(spark, root, land, snapshot):
-    def snapshot_and_then_a_guest() -> Run:
-        run = snapshot()
-        land("bronze_guests")
-        return run
-
-    land("bronze_guests")
-    GoldPublisher(spark, root, snapshot).publish()
-    land("bronze_invitations")
-
-    during = GoldPublisher(spark, root, snapshot_and_then_a_guest).publish()
-    after = GoldPublisher(spark, root, snapshot).publish()
-
-    assert (during.number, guests_by_each_table(during)) == (2, {1})
-    assert (after.number, guests_by_each_table(after)) == (3, {2})
-
-
-def test_one_loop_lands_new_sheet_rows_and_publishes_them(spark, tmp_path, root):
-    inputs, lake = Inputs(spark, str(tmp_path / "inputs")), Lake(spark, str(tmp_path / "lake"))
-    publisher = GoldPublisher(spark, root, lambda: Run(lake, inputs))
-    for guests in (1, 2):
-        sheet = [(1, row_no + 1, *ROWS["bronze_guests"]) for row_no in range(guests)]
-        write_tables(tmp_path / "inputs", guest_sheet=sheet)
+def test_incremental_version_holds_only_its_new_rows_and_an_idle_tick_writes_nothing(
+    spark, tmp_path, root, run, sign_in
+):
+    publisher = GoldPublisher(spark, root, lambda: replace(run, incremental=True), keep=0)
+    for guests, day in enumerate((10, 11, 10), start=1):
+        sign_in(f"{day}/01/2026 9:00:00")
         assert guests_by_each_table(publisher.publish()) == {guests}
+    assert Lake(spark, f"{root}/builds/{3:09}").read("gold_dim_guests").count() == 1
 
     files = files_under(tmp_path)
-    assert publisher.publish().number == 2 and files_under(tmp_path) == files
+    assert publisher.publish().number == 3 and files_under(tmp_path) == files
+
+
+def test_guest_who_lands_between_trigger_and_build_waits_for_the_next_version(
+    spark, tmp_path, root
+):
+    folders = {table: str(tmp_path / table) for table in BRONZE_TABLES.values()}
+    latecomers = []
+
+    def land(table: str) -> None:
+        row = frame(spark, INPUTS[table], [(1, 1, RUN_TIME, *CELLS)])
+        write_parquet(row, folders[table], mode="append")
+
+    def next_run() -> Run:
+        if latecomers:
+            land(latecomers.pop())
+        return Run(Lake(spark, root), incremental=True)
+
+    def after_a_tick() -> tuple[int, set[int]]:
+        run_available(GoldPublisher(spark, root, next_run).following(folders))
+        version = latest_version(spark, root)
+        return version.number, guests_by_each_table(version)
+
+    land("guest_rows")
+    assert after_a_tick() == (1, {1})
+    land("invitation_rows")
+    latecomers.append("guest_rows")
+    assert after_a_tick() == (2, {1})
+    assert after_a_tick() == (3, {2})
 
 
 def test_replayed_history_ends_in_a_version_that_holds_all_of_it(spark, awkward_dir):
