@@ -1,6 +1,7 @@
 """NumPy helpers for ragged data: flat `values`, of which row i has `bounds[i]:bounds[i + 1]`."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 import zstandard
@@ -39,8 +40,9 @@ def row_sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.float64) -
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order of appearance, and each value's place among them."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    # Most values repeat, and a table sized for all of them would fall out of the cache.
+    places, found = pd.factorize(values, size_hint=len(values) // 8)
+    return found, places
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from pendopo.llm import bit_mixer
 from pendopo.llm.arrays import hash_strings, row_sums, squeeze, unsqueeze
 from pendopo.llm.bit_mixer import Learner, Model
 from pendopo.llm.counting import BLOCK_BYTES, apply_with_counts
-from pendopo.llm.texts import Words, ids_and_texts, in_slices, slice_edges, whole_text
+from pendopo.llm.texts import Words, ids_and_texts, in_slices, whole_text
 from pendopo.sources.scratch import materialize
 
 SLOTS = 1 << 22
@@ -90,7 +90,7 @@ def score_documents(
 
 def _learn_in_task(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
     learner = Learner(slots)
-    for batch in in_slices(batches):
+    for batch in in_slices(batches, BLOCK_BYTES):
         learner.learn(pc.ascii_lower(batch["text"]))
     if learner.seen:
         weighted = learner.seen * np.append(np.float32(1), learner.parameters)
@@ -126,7 +126,6 @@ def _score_block(block: pa.RecordBatch, counts: np.ndarray, model: Model) -> pa.
     """A token's occurrences in training each carry an equal share of its one vocabulary entry."""
     _, places, bounds = _tokens(block)
     texts = pc.ascii_lower(block["text"])
-    bits = [model.bits(texts[start:stop]) for start, stop in slice_edges(texts)]
     return pa.table(
         {
             "doc_id": block["doc_id"],
@@ -135,7 +134,7 @@ def _score_block(block: pa.RecordBatch, counts: np.ndarray, model: Model) -> pa.
             "n_known": row_sums((counts > 0)[places], bounds, np.int64),
             "log_counts": row_sums(np.log10(counts + _SMOOTHING)[places], bounds),
             "vocabulary_share": row_sums((1 / np.maximum(counts, 1))[places], bounds),
-            "bits": np.concatenate(bits),
+            "bits": model.bits(texts),
             "symbols": pc.add(pc.binary_length(texts).cast(pa.int64()), 1),
         }
     )
