@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pendopo.llm.arrays import bounds_of, squeeze, unsqueeze
-from pendopo.llm.steps import shuffle_partitions
+from pendopo.llm.steps import shuffle_partitions, task_per
 
 BLOCK_BYTES = 8 << 20
 
@@ -32,7 +32,7 @@ def apply_with_counts(
     """Run `finish` on every block of `texts` (`doc_id`, `text`, and any more columns)."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(math.ceil(size / block_bytes), shuffle_partitions(texts))
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
+    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")
 
     def ask(block: pa.Table) -> pa.Table:
         return _questions(block["block"][0], *tally(_as_batch(block)), parts)
@@ -41,13 +41,11 @@ def apply_with_counts(
         totals, _ = _unpack(answers.sort_by("shard")["totals"], np.int64)
         return finish(_as_batch(block), totals)
 
-    answers = (
-        blocks.groupBy("block")
-        .applyInArrow(ask, "asker long, shard long, keys binary, counts binary")
-        .groupBy("shard")
-        .applyInArrow(_answers, "asker long, shard long, totals binary")
-    )
-    return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(use, schema)
+    blocks = task_per(texts.withColumn("block", number), "block", parts)
+    asked = blocks.applyInArrow(ask, "asker int, shard int, keys binary, counts binary")
+    shards = task_per(asked, "shard", parts)
+    answers = shards.applyInArrow(_answers, "asker int, shard int, totals binary")
+    return blocks.cogroup(task_per(answers, "asker", parts)).applyInArrow(use, schema)
 
 
 def _as_batch(table: pa.Table) -> pa.RecordBatch:
@@ -64,7 +62,7 @@ def _questions(block: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: i
     return pa.table(
         {
             "asker": pa.repeat(block, len(owners)),
-            "shard": owners.astype(np.int64),
+            "shard": owners.astype(np.int32),
             "keys": packed(keys),
             "counts": packed(counts.astype(np.int64)),
         }
