@@ -15,26 +15,27 @@ _WEATHER = ["rata_rata_suhu", "kondisi_cuaca_dominan"]
 def _reception_days(invitations: DataFrame, guests: DataFrame) -> DataFrame:
     """The figures of the three reception facts from one pass: by code and hour, by hour, by day.
 
-    Invited guests without a time of arrival count under the date of their invitation.
+    As in the attendance fact, what has no time of arrival counts under the date of its invitation,
+    and an invitation without a code counts as a walk-in.
     """
-    moment, issued = F.col("created_at"), F.col("invitations")
-    codes = invitations.groupBy("kode_undangan", moment.cast("date").alias("issued_on")).agg(
-        F.count("*").alias("invitations")
-    )
+    moment, issued = F.col("created_at"), F.col("issued_code")
+    codes = invitations.groupBy("kode_undangan", moment.cast("date")).count()
+    codes = codes.toDF("issued_code", "issued_on", "invitations")
+    walk_ins = F.when(issued.isNull(), F.coalesce("guests", "invitations"))
     return (
         with_costly_columns(guests, {"date_key": moment.cast("date"), "jam": F.hour(moment)})
         .groupBy("kode_undangan", "date_key", "jam")
         .agg(
             F.count("*").alias("guests"),
             F.count("kode_tamu").alias("coded"),
-            F.sum("nominal").alias("nominal"),
+            F.sum(F.when(F.isnotnull("jam"), F.col("nominal"))).alias("nominal"),
         )
-        .join(codes, "kode_undangan", "left")
+        .join(codes, F.col("kode_undangan") == issued, "full")
         .groupBy(F.coalesce("date_key", "issued_on").alias("date_key"), "jam")
         .agg(
             F.sum("coded").alias("coded"),
-            F.sum(F.col("coded") * F.coalesce(issued, F.lit(1))).alias("total_tamu_hadir"),
-            F.sum(F.when(issued.isNull(), F.col("guests"))).alias("total_tamu_non_undangan"),
+            F.sum(F.col("coded") * F.coalesce("invitations", F.lit(1))).alias("total_tamu_hadir"),
+            F.sum(walk_ins).alias("total_tamu_non_undangan"),
             F.sum("nominal").alias("total_semua_nominal"),
         )
         .groupBy("date_key")

@@ -90,7 +90,7 @@ def describe_tables(spark: SparkSession, tables: Iterable[ExternalTable]) -> Dat
 
 
 def _describe(spark: SparkSession, table: ExternalTable) -> DataFrame:
-    rows = spark.table(table.full_name)
+    rows, no_number = spark.table(table.full_name), F.lit(None).cast("int")
     per_column = [
         F.struct(
             F.lit(table.name).alias("table_name"),
@@ -99,7 +99,7 @@ def _describe(spark: SparkSession, table: ExternalTable) -> DataFrame:
             F.lit(kind).alias("data_type"),
             F.count("*").alias("row_count"),
             F.count(name).alias("filled_count"),
-            F.sum(name if kind in ("int", "bigint") else F.lit(None).cast("int")).alias("total"),
+            F.try_sum(name if kind in ("int", "bigint") else no_number).alias("total"),
         )
         for position, (name, kind) in enumerate(rows.dtypes, start=1)
     ]
