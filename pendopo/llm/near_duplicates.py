@@ -19,12 +19,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pendopo.llm.arrays import binary_rows, row_sums, take_rows
 from pendopo.llm.counting import BLOCK_BYTES, apply_with_counts
-from pendopo.llm.steps import costly_groups, shuffle_partitions
+from pendopo.llm.steps import costly_groups
 from pendopo.llm.texts import ids_and_texts, whole_text
 from pendopo.llm.weighted_minhash import (
     PROFILE,
@@ -89,7 +90,14 @@ def _members(documents: DataFrame, settings: Settings) -> DataFrame:
     texts = ids_and_texts(documents, _node().alias("node"))
     copies = materialize(texts.drop("text"))
     links = _links(_sampled_profiles(texts, copies, settings), settings)
-    return with_component(copies, links)
+    members = with_component(copies, links)
+    _free_finished_shuffles(members)
+    return members
+
+
+def _free_finished_shuffles(rows: DataFrame) -> None:
+    """Spark deletes a shuffle's files only after a garbage collection, maybe half an hour later."""
+    rows.sparkSession._jvm.System.gc()
 
 
 def _sampled_profiles(texts: DataFrame, copies: DataFrame, settings: Settings) -> DataFrame:
@@ -101,15 +109,14 @@ def _sampled_profiles(texts: DataFrame, copies: DataFrame, settings: Settings) -
         settings.block_bytes,
     )
     originals = copies.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    once = materialize(lookup(profiles, originals, ["node", "doc_id"], "semi").drop("doc_id"))
+    once = lookup(profiles, originals, ["node", "doc_id"], "semi").drop("doc_id")
 
     def buckets(blobs: pa.Array) -> pa.Array:
         count = settings.bands * settings.band_samples
         samples = (weighted_samples(np.frombuffer(blob.as_py(), PROFILE), count) for blob in blobs)
         return pa.array([band_keys(row, settings.bands) for row in samples], pa.list_(pa.int64()))
 
-    spread = once.repartition(shuffle_partitions(once), "node").dropDuplicates(["node"])
-    return materialize(spread.withColumn("buckets", F.arrow_udf(buckets, "array<long>")("profile")))
+    return materialize(once.withColumn("buckets", F.arrow_udf(buckets, "array<long>")("profile")))
 
 
 def _tally(block: pa.RecordBatch, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +130,8 @@ def _promising_profiles(
     hashes, codes, repeats, bounds = Shingles.of(block["text"], settings.shingle_words)
     weights = term_frequency(repeats) * inverse_frequency(holders, documents)[codes]
     shared = row_sums(weights * (holders > 1)[codes], bounds)
-    rows = np.flatnonzero(shared / row_sums(weights, bounds) >= settings.threshold)
+    rows = _first_copies(block)
+    rows = rows[(shared / row_sums(weights, bounds))[rows] >= settings.threshold]
     places, kept_bounds = take_rows(bounds, rows)
     entries = np.empty(len(places), PROFILE)
     entries["shingle"], entries["weight"] = hashes[codes[places]], weights[places]
@@ -131,8 +139,16 @@ def _promising_profiles(
     return pa.table(kept.append_column("profile", binary_rows(entries, kept_bounds)))
 
 
+def _first_copies(block: pa.RecordBatch) -> np.ndarray:
+    """Each text's row of the least id. Rows equal in both id and text always share a block."""
+    by_id = pc.sort_indices(block["doc_id"])
+    nodes = block["node"].take(by_id)
+    return by_id.take(pc.index_in(nodes.unique(), nodes)).to_numpy().astype(np.intp)
+
+
 def _links(profiles: DataFrame, settings: Settings) -> DataFrame:
     circles = _circles(profiles, settings.chunk_bytes)
+    _free_finished_shuffles(circles)
     own_chunk = F.array(_chunk_among(F.col("chunks")))
     chunks = F.when(F.col("node") == F.col("hub"), _below(F.col("chunks"))).otherwise(own_chunk)
     seats = circles.select("hub", "node", F.explode(chunks).alias("chunk")).withColumns(
