@@ -4,11 +4,15 @@ A join would shuffle every occurrence twice and pile up on common keys, and the
 large to broadcast. Instead, documents are dealt into blocks of a few megabytes. Each block sends
 its distinct keys and their counts to the shards that own them, and each shard answers with the
 totals, in the order asked. A key thus travels once per block, in about six bytes, however common.
+
+Among very many shards, a block's messages would dwindle to single keys. They then go through
+relays, each of which adds up the questions of some blocks about some keys, and asks on their
+behalf.
 """
 
 import math
 from collections.abc import Callable
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +23,11 @@ from pendopo.llm.arrays import bounds_of, squeeze, unsqueeze
 from pendopo.llm.steps import shuffle_partitions, task_per
 
 BLOCK_BYTES = 8 << 20
+# The most messages that a block or relay sends. This calls for relays from 69 GB of text on.
+FAN_OUT = 8192
+
+_QUESTIONS = "asker int, part int, keys binary, counts binary"
+_ANSWERS = "asker int, part int, totals binary"
 
 # Given a block: its distinct 64-bit hashes in ascending order, and what it adds to their counts.
 Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
@@ -26,59 +35,106 @@ Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 Finish = Callable[[pa.RecordBatch, np.ndarray], pa.Table]
 
 
+class _Hop(NamedTuple):
+    """Parts are numbered in base `radix`. A hop sets one digit to that of the key's owner."""
+
+    parts: int
+    radix: int
+    place_value: int
+
+    def targets(self, sender: int, keys: np.ndarray) -> np.ndarray:
+        """Owners hold ranges of keys and high digits go first, so sorted keys stay in order."""
+        owners = ((keys >> 32) * np.uint64(self.parts) >> 32).astype(np.int32)
+        wanted, present = (number // self.place_value % self.radix for number in (owners, sender))
+        return sender + (wanted - present) * self.place_value
+
+
 def apply_with_counts(
-    texts: DataFrame, tally: Tally, finish: Finish, schema: str, block_bytes: int = BLOCK_BYTES
+    texts: DataFrame,
+    tally: Tally,
+    finish: Finish,
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Run `finish` on every block of `texts` (`doc_id`, `text`, and any more columns)."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(math.ceil(size / block_bytes), shuffle_partitions(texts))
-    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")
+    needed = max(math.ceil(size / block_bytes), shuffle_partitions(texts))
+    hops = max(math.ceil(math.log(needed, fan_out)), 1)
+    radix = math.ceil(needed ** (1 / hops))
+    first = _Hop(radix**hops, radix, radix ** (hops - 1))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(first.parts)).cast("int")
+    return _exchange(texts.withColumn("part", block), tally, finish, schema, first)
 
-    def ask(block: pa.Table) -> pa.Table:
-        return _questions(block["block"][0], *tally(_as_batch(block)), parts)
 
-    def use(block: pa.Table, answers: pa.Table) -> pa.Table:
-        totals, _ = _unpack(answers.sort_by("shard")["totals"], np.int64)
-        return finish(_as_batch(block), totals)
+def _exchange(rows: DataFrame, tally: Tally, finish: Finish, schema: str, hop: _Hop) -> DataFrame:
+    def ask(part: pa.Table) -> pa.Table:
+        return _questions(part["part"][0].as_py(), *tally(_as_batch(part)), hop)
 
-    blocks = task_per(texts.withColumn("block", number), "block", parts)
-    asked = blocks.applyInArrow(ask, "asker int, shard int, keys binary, counts binary")
-    shards = task_per(asked, "shard", parts)
-    answers = shards.applyInArrow(_answers, "asker int, shard int, totals binary")
-    return blocks.cogroup(task_per(answers, "asker", parts)).applyInArrow(use, schema)
+    def use(part: pa.Table, answers: pa.Table) -> pa.Table:
+        totals, _ = _unpack(answers.sort_by("part")["totals"], np.int64)
+        return finish(_as_batch(part), totals)
 
-
-def _as_batch(table: pa.Table) -> pa.RecordBatch:
-    return pa.concat_batches(table.to_batches())
+    parts = task_per(rows, "part", hop.parts)
+    asked = parts.applyInArrow(ask, _QUESTIONS)
+    if hop.place_value == 1:
+        answers = task_per(asked, "part", hop.parts).applyInArrow(_answer_as_owner, _ANSWERS)
+    else:
+        onward = hop._replace(place_value=hop.place_value // hop.radix)
+        answers = _exchange(asked, _tally_as_relay, _answer_as_relay, _ANSWERS, onward)
+    return parts.cogroup(task_per(answers, "asker", hop.parts)).applyInArrow(use, schema)
 
 
-def _questions(block: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
-    """Shards own ranges of keys, so their answers, in shard order, line up with the sorted keys."""
-    owners, starts = np.unique((keys >> 32) * np.uint64(shards) >> 32, return_index=True)
+def _questions(sender: int, keys: np.ndarray, counts: np.ndarray, hop: _Hop) -> pa.Table:
+    targets = hop.targets(sender, keys)
+    starts = np.flatnonzero(np.diff(targets, prepend=-1))
 
     def packed(numbers: np.ndarray) -> pa.Array:
         return pa.array([squeeze(part) for part in np.split(numbers, starts)[1:]], pa.binary())
 
     return pa.table(
         {
-            "asker": pa.repeat(block, len(owners)),
-            "shard": owners.astype(np.int32),
+            "asker": np.full(len(starts), sender, np.int32),
+            "part": targets[starts],
             "keys": packed(keys),
             "counts": packed(counts.astype(np.int64)),
         }
     )
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    keys, bounds = _unpack(questions["keys"], np.uint64)
-    counts, _ = _unpack(questions["counts"], np.int64)
-    known, places = np.unique(keys, return_inverse=True)
-    totals = np.zeros(len(known), np.int64)
-    np.add.at(totals, places, counts)
-    replies = [squeeze(part) for part in np.split(totals[places], bounds[1:-1])]
-    return questions.select(["asker", "shard"]).append_column("totals", pa.array(replies))
+class _Inbox:
+    """The questions that have reached one owner or relay: their distinct keys, and the sums."""
+
+    def __init__(self, questions: pa.RecordBatch) -> None:
+        self._addresses = questions.select(["asker", "part"])
+        asked, self._bounds = _unpack(questions["keys"], np.uint64)
+        self.keys, self._places = np.unique(asked, return_inverse=True)
+        self.sums = np.zeros(len(self.keys), np.int64)
+        np.add.at(self.sums, self._places, _unpack(questions["counts"], np.int64)[0])
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        replies = [squeeze(part) for part in np.split(totals[self._places], self._bounds[1:-1])]
+        return pa.table(self._addresses.append_column("totals", pa.array(replies)))
+
+
+def _answer_as_owner(questions: pa.Table) -> pa.Table:
+    inbox = _Inbox(_as_batch(questions))
+    return inbox.answers(inbox.sums)
+
+
+def _tally_as_relay(questions: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    inbox = _Inbox(questions)
+    return inbox.keys, inbox.sums
+
+
+def _answer_as_relay(questions: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
+    return _Inbox(questions).answers(totals)
+
+
+def _as_batch(table: pa.Table) -> pa.RecordBatch:
+    return pa.concat_batches(table.to_batches())
 
 
-def _unpack(blobs: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    parts = list(map(partial(unsqueeze, dtype=dtype), blobs.to_pylist()))
+def _unpack(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    parts = [unsqueeze(blob, dtype) for blob in blobs.to_pylist()]
     return np.concatenate([np.empty(0, dtype), *parts]), bounds_of([len(part) for part in parts])

@@ -21,6 +21,8 @@ SLOTS = 1 << 22
 # The tasks' count tables are added up in this many parts; their parameters travel as one more.
 _TABLE_PARTS = 64
 _PARAMETERS = _TABLE_PARTS
+# They are first added up in crews of this many tasks, so that no part gathers those of all.
+_TASKS_PER_SUM = 1024
 _SMOOTHING = 0.5
 
 
@@ -32,11 +34,15 @@ def fit_context_mixer(documents: DataFrame, slots: int = SLOTS) -> Model:
     takes five bytes per slot, whatever the size of the corpus. Null texts are empty, and without
     rows every bit is an even bet.
     """
+    schema, crew = "part long, numbers binary", F.floor(F.spark_partition_id() / _TASKS_PER_SUM)
     parts = (
         documents.select(whole_text().alias("text"))
-        .mapInArrow(partial(_learn_in_task, slots=slots), "part long, numbers binary")
+        .mapInArrow(partial(_learn_in_task, slots=slots), schema)
+        .withColumn("crew", crew)
+        .groupBy("part", "crew")
+        .applyInArrow(_add_up, schema)
         .groupBy("part")
-        .applyInArrow(_add_up, "part long, numbers binary")
+        .applyInArrow(_add_up, schema)
         .collect()
     )
     counts, parameters = np.zeros((slots, 2), np.float32), bit_mixer.initial_parameters()

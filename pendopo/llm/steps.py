@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pendopo.operators.projection import unused_name
 from pendopo.sources.scratch import materialize
 
+_MANY_TASKS = 8192
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -19,8 +21,12 @@ def costly_groups(rows: DataFrame, *keys: str) -> GroupedData:
 
 
 def task_per(rows: DataFrame, part: str, parts: int) -> GroupedData:
-    """Groups numbered from 0, each in a task of its own. Hashing would give some tasks several."""
-    return rows.repartitionById(parts, part).groupBy(part)
+    """Groups numbered from 0, each in a task of its own. Hashing would give some tasks several.
+
+    Very many groups are dealt evenly over the session's number of shuffle partitions instead.
+    """
+    tasks = min(parts, max(shuffle_partitions(rows), _MANY_TASKS))
+    return rows.repartitionById(tasks, part).groupBy(part)
 
 
 def with_sums_before(
