@@ -18,6 +18,7 @@ NO_LINK = -1
 _VACANT = np.iinfo(np.int64).max - 1
 _LAYER_RATIO = 16
 _NODES_PER_STEP = 256
+_GREATEST_COMPONENT = 1e15
 
 
 class Graph(NamedTuple):
@@ -27,9 +28,8 @@ class Graph(NamedTuple):
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, candidates: int) -> "Graph":
         """Nodes choose half of their `degree` links; the rest lead back to their choosers."""
-        directions = _single_precision(vectors, axis=1)
-        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-        vectors, sizes = _single_precision(vectors), [len(vectors)]
+        directions, vectors = _directions(vectors), _single_precision(vectors)
+        sizes = [len(vectors)]
         while sizes[-1] >= 2 * _LAYER_RATIO:
             sizes.append(sizes[-1] // _LAYER_RATIO)
         lengths = np.linalg.norm(vectors, axis=1)
@@ -42,7 +42,7 @@ class Graph(NamedTuple):
 
     def search(self, vectors: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
         """For each query, `beam` nodes of large inner product, padded with `NO_LINK`."""
-        vectors, queries = _single_precision(vectors), _single_precision(queries, axis=1)
+        vectors, queries = _single_precision(vectors), _directions(queries)
         starts = bounds_of(self.layer_sizes)
         bottom, *upper = np.split(self.links.reshape(starts[-1], -1), starts[1:-1])
         entries = np.zeros(len(queries), np.int32)
@@ -51,9 +51,15 @@ class Graph(NamedTuple):
         return _beam_search(bottom, vectors, queries, entries, beam)
 
 
-def _single_precision(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
-    """Scaled so that no product overflows. That keeps the order of each query's neighbours."""
-    return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
+def _single_precision(vectors: np.ndarray) -> np.ndarray:
+    """Scaled by a typical vector, vast ones further, so that no product vanishes or overflows."""
+    sizes = np.abs(vectors).max(axis=1, keepdims=True)
+    return (vectors / np.maximum(np.median(sizes), sizes / _GREATEST_COMPONENT)).astype(np.float32)
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    scaled = (vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.float32)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _choose_links(vectors: np.ndarray, links: int, candidates: int) -> np.ndarray:

@@ -51,7 +51,7 @@ _HOMOGLYPH = re.compile(f"[{''.join(_TO_LATIN)}]")
 # Signs belong to a word where it goes on after them, or in ones and twos at its end.
 _WORD = regex.compile(r"(?:[@$!|]{0,2}+[\p{L}\p{Mc}\p{N}]++)+(?:[@$]{1,2}+(?![@$]))?")
 _UNPLAIN_LINE = re.compile(r"^(?![a-z]*+$).+", re.MULTILINE)
-_CLOSING_PUNCTUATION = re.compile(r"[.,;:!?]++$", re.MULTILINE)
+_CLOSING_PUNCTUATION = re.compile(r"[.,;:!?]{1,3}$", re.MULTILINE)
 
 STEM_MARK = "*"
 

@@ -66,6 +66,14 @@ def test_no_rows_give_no_neighbours(spark):
     assert search(spark, [], shard_rows=10) == []
 
 
+def test_one_vast_vector_doesnt_blur_the_others():
+    vectors = np.random.default_rng(4).normal(size=(2000, 8))
+    vectors[7] *= 1e60
+    queries = vectors[100:200]
+    found = Graph.build(vectors, degree=48, candidates=64).search(vectors, queries, beam=32)
+    assert (found[:, 0] == (queries @ vectors.T).argmax(axis=1)).mean() >= 0.95
+
+
 def test_layers_shrink_and_link_only_their_own_nodes():
     graph = Graph.build(np.random.default_rng(3).normal(size=(1024, 8)), degree=12, candidates=32)
     assert graph.layer_sizes.tolist() == [1024, 64, 4] and graph.links.shape == (1092 * 12,)
