@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from pendopo.llm.arrays import bounds_of, distinct, row_sums, scramble
+from pendopo.llm.texts import slice_edges
 
 ORDERS = (1, 2, 3, 4, 5)
 
@@ -36,6 +37,7 @@ _MAP_CELLS = 24
 _PRIOR_COUNT = np.float32(0.2)
 _LEARNING_RATE = 0.05
 _WINDOWS_PER_STEP = 2048
+_SLICE_BYTES = 1 << 20
 
 WEIGHT_COUNT = len(ORDERS) * _GATES
 PARAMETER_COUNT = WEIGHT_COUNT + 256 * _MAP_CELLS
@@ -54,6 +56,12 @@ def windows_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return windows, bounds_of(lengths)
 
 
+def _distinct_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    windows, bounds = windows_of(texts)
+    windows, places = distinct(windows)
+    return windows, places.astype(np.int32), bounds
+
+
 def initial_parameters() -> np.ndarray:
     """The gated weights, followed by the corrections of the adaptive map."""
     parameters = np.zeros(PARAMETER_COUNT, np.float32)
@@ -69,10 +77,16 @@ class Model(NamedTuple):
     parameters: np.ndarray
 
     def bits(self, texts: pa.Array) -> np.ndarray:
-        """How many bits it takes to code each text and its end."""
-        windows, bounds = windows_of(texts)
-        windows, places = distinct(windows)
-        return row_sums(self.window_bits(windows)[places], bounds)
+        """How many bits it takes to code each text and its end.
+
+        Windows take eight times the room of their text, so equal ones are first found by slices.
+        """
+        slices = [_distinct_windows(texts[a:b]) for a, b in slice_edges(texts, _SLICE_BYTES)]
+        windows, places, bounds = zip(*slices)
+        overall, places_overall = distinct(np.concatenate(windows))
+        ends = np.cumsum(list(map(len, windows)))
+        costs = np.split(self.window_bits(overall)[places_overall], ends)
+        return np.concatenate(list(map(row_sums, map(np.take, costs, places), bounds)))
 
     def window_bits(self, windows: np.ndarray) -> np.ndarray:
         """How many bits it takes to code the last byte of each window."""
@@ -102,7 +116,9 @@ class Learner:
         windows, _ = windows_of(texts)
         while len(windows):
             stretch, windows = np.split(windows, [max(self.seen, _WINDOWS_PER_STEP)])
-            self._learn_stretch(*np.unique(stretch, return_counts=True))
+            stretch.sort()
+            firsts = np.flatnonzero(np.append(True, stretch[1:] != stretch[:-1]))
+            self._learn_stretch(stretch[firsts], np.diff(firsts, append=len(stretch)))
             self.seen += len(stretch)
 
     def _learn_stretch(self, windows: np.ndarray, repeats: np.ndarray) -> None:
