@@ -87,7 +87,10 @@ class Words(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
-        return cls.of_lists(pc.ascii_split_whitespace(texts))
+        words = cls.of_lists(pc.ascii_split_whitespace(texts))
+        # Arrow would hold on to its working space, which the NumPy steps that follow can't use.
+        pa.default_memory_pool().release_unused()
+        return words
 
     def respelled(self, respell: Callable[[str], str]) -> "Words":
         """Turn each word into none, one or several. `respell` gets a word per line."""
