@@ -44,7 +44,8 @@ def described(tables: dict[str, str]) -> str:
         f"""
         SELECT '{name}' AS table_name, column_name, position, data_type, row_count,
                filled[position] AS filled_count,
-               if(data_type IN ('int', 'bigint'), totals[position], NULL)::BIGINT AS total
+               try_cast(if(data_type IN ('int', 'bigint'), totals[position], NULL) AS BIGINT)
+                   AS total
         FROM (
             SELECT column_name, (row_number() OVER ())::INTEGER AS position,
                    CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'

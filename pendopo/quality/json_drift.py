@@ -8,14 +8,8 @@ from pendopo.operators.projection import keep_parsed, with_costly_columns
 
 _FIELDS = "array<struct<path string, json_type string>>"
 
-# JSON types by the first letters of Spark's names for them. All others are numbers.
-_JSON_TYPES = {
-    "OBJE": "object",
-    "ARRA": "array",
-    "STRI": "string",
-    "BOOL": "boolean",
-    "VOID": "null",
-}
+# The JSON types of scalars by Spark's names for them. All others are numbers.
+_SCALAR_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
 def field_inventory(documents: DataFrame) -> DataFrame:
@@ -77,6 +71,11 @@ def _named(prefix: Column, members: Column) -> Column:
 
 
 def _node(path: Column, value: Column) -> Column:
-    kinds = F.create_map(*[F.lit(part) for entry in _JSON_TYPES.items() for part in entry])
-    kind = F.coalesce(kinds[F.substring(F.schema_of_variant(value), 1, 4)], F.lit("number"))
+    """Containers are told by shallow casts; asking for their schema would walk all within them."""
+    scalars = F.create_map(*[F.lit(part) for entry in _SCALAR_TYPES.items() for part in entry])
+    kind = (
+        F.when(value.try_cast("map<string, variant>").isNotNull(), "object")
+        .when(value.try_cast("array<variant>").isNotNull(), "array")
+        .otherwise(F.coalesce(scalars[F.schema_of_variant(value)], F.lit("number")))
+    )
     return F.struct(path.alias("path"), kind.alias("json_type"), value.alias("value"))
