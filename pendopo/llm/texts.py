@@ -8,20 +8,29 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pendopo.llm.arrays import bounds_of, take_rows
 
 # Tasks work on about this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 4 << 20
+_BATCH_BYTES = 2 * SLICE_BYTES
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text(text: Column | str = "text") -> Column:
-    """A text as the operators see it: null is empty, and broken UTF-8 is mended."""
+    """A text as the operators see it: null is empty, and broken UTF-8 is mended.
+
+    Texts go to Python in batches, of which several copies lie outside the JVM's heap. Unless the
+    session sets their size itself, this sets it to a fraction of Spark's default.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
@@ -41,8 +50,10 @@ def in_fold(fold: int, folds: int = 5) -> Column:
 
 
 def slice_edges(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    return pairwise([0, *(np.flatnonzero(np.diff(ends // size)) + 1), len(texts)])
+    """Where slices start and stop. They are about equally large, so that no scrap is left over."""
+    bounds = bounds_of(pc.binary_length(texts).to_numpy())
+    numbers = bounds[:-1] * round(bounds[-1] / size) // (bounds[-1] + 1)
+    return pairwise([0, *(np.flatnonzero(np.diff(numbers)) + 1), len(texts)])
 
 
 def in_slices(
