@@ -108,7 +108,8 @@ def _sampled_profiles(texts: DataFrame, copies: DataFrame, settings: Settings) -
         "doc_id long, node binary, profile binary",
         settings.block_bytes,
     )
-    originals = copies.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    # A broadcast would put the next Python step in the same stage, and so double the workers.
+    originals = copies.groupBy("node").agg(F.min("doc_id").alias("doc_id")).hint("merge")
     once = lookup(profiles, originals, ["node", "doc_id"], "semi").drop("doc_id")
 
     def buckets(blobs: pa.Array) -> pa.Array:
