@@ -1,7 +1,8 @@
 """A hierarchical navigable small-world graph over the vectors of one shard (Malkov and Yashunin).
 
 Nodes are numbered in a random order, and each layer holds the first sixteenth of the one below, so
-node 0 is the entry. All layers lie in one flat array with a fixed number of links per node.
+node 0 is the entry. All layers lie in one flat array with a fixed number of links per node. Nodes
+are inserted a few hundred at a time, and find their neighbours by searching the graph so far.
 
 Inner products alone would link everything to the same few long vectors. So each node takes its
 links in turn by inner product and by angle (Liu et al., 2020); for vectors of equal length the two
@@ -35,20 +36,15 @@ class Graph(NamedTuple):
         lengths = np.linalg.norm(vectors, axis=1)
         views = [vectors] if np.allclose(lengths, lengths[0]) else [directions, vectors]
         layers = []
-        for size in sizes:
-            choices = [_choose_links(view[:size], degree // 2, candidates) for view in views]
-            layers.append(_with_links_back(_in_turn(choices), degree))
+        for size in reversed(sizes):
+            layers.insert(0, _layer([view[:size] for view in views], layers, degree, candidates))
         return cls(np.array(sizes, np.int32), np.concatenate(layers).ravel())
 
     def search(self, vectors: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
         """For each query, `beam` nodes of large inner product, padded with `NO_LINK`."""
-        vectors, queries = _single_precision(vectors), _directions(queries)
         starts = bounds_of(self.layer_sizes)
-        bottom, *upper = np.split(self.links.reshape(starts[-1], -1), starts[1:-1])
-        entries = np.zeros(len(queries), np.int32)
-        for links in reversed(upper):
-            entries = _beam_search(links, vectors, queries, entries, 1)[:, 0]
-        return _beam_search(bottom, vectors, queries, entries, beam)
+        layers = np.split(self.links.reshape(starts[-1], -1), starts[1:-1])
+        return _descend(layers, _single_precision(vectors), _directions(queries), beam)
 
 
 def _single_precision(vectors: np.ndarray) -> np.ndarray:
@@ -62,29 +58,47 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _choose_links(vectors: np.ndarray, links: int, candidates: int) -> np.ndarray:
-    """Insert nodes in order, linking each to a diverse few of its nearest earlier nodes.
+def _layer(
+    views: list[np.ndarray], upper: list[np.ndarray], degree: int, candidates: int
+) -> np.ndarray:
+    """Insert a layer's nodes in order. An upper layer guides them once all its nodes are in."""
+    links = np.full((len(views[0]), degree), NO_LINK, np.int32)
+    ranks = np.zeros_like(links)
+    for start in range(0, len(links), _NODES_PER_STEP):
+        nodes = np.arange(start, min(start + _NODES_PER_STEP, len(links)))
+        so_far = [links[:start], *(layer for layer in upper if len(layer) <= start)]
+        choices = [
+            _diverse(view, *_nearest_earlier(so_far, view, nodes, candidates))[:, : degree // 2]
+            for view in views
+        ]
+        _link(links, ranks, nodes, _in_turn(choices))
+    return links
 
-    Within a shard, matrix products find those faster than searching the graph would, and exactly.
-    A candidate nearer to an already chosen one than to the node is used only to fill up.
-    """
-    chosen = np.full((len(vectors), links), NO_LINK, np.int32)
-    for start in range(0, len(vectors), _NODES_PER_STEP):
-        nodes = np.arange(start, min(start + _NODES_PER_STEP, len(vectors)))
-        scores = vectors[nodes] @ vectors[: nodes[-1] + 1].T
-        scores[:, start:][nodes[:, None] <= nodes] = -np.inf
-        nearest = _best(scores, candidates)
-        nearest = _take(nearest, np.argsort(-_take(scores, nearest), axis=1, kind="stable"))
-        scores = _take(scores, nearest)
-
-        mutual = vectors[nearest] @ vectors[nearest].transpose(0, 2, 1)
-        shadowed = np.isneginf(scores)
-        for rank in range(nearest.shape[1] - 1):
-            later = slice(rank + 1, None)
-            shadowed[:, later] |= ~shadowed[:, [rank]] & (mutual[:, rank, later] > scores[:, later])
-        picked = _take(nearest, np.argsort(shadowed, axis=1, kind="stable")[:, :links])
-        chosen[nodes, : picked.shape[1]] = np.where(picked < nodes[:, None], picked, NO_LINK)
-    return chosen
+
+def _nearest_earlier(
+    layers: list[np.ndarray], vectors: np.ndarray, nodes: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each new node's candidates and their scores, best first, from the graph and its own step."""
+    new = vectors[nodes]
+    found, scores = np.where(nodes < nodes[:, None], nodes, NO_LINK), new @ new.T
+    if nodes[0]:
+        reached = _descend(layers, vectors, new, count)
+        found = np.hstack([found, reached])
+        scores = np.hstack([scores, _products(vectors, reached, new)])
+    scores[found == NO_LINK] = -np.inf
+    best = _best(scores, count)
+    best = _take(best, np.argsort(-_take(scores, best), axis=1, kind="stable"))
+    return _take(found, best), _take(scores, best)
+
+
+def _diverse(vectors: np.ndarray, nearest: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Move to the end each candidate that is nearer to a better, unmoved one than to the node."""
+    mutual = vectors[nearest] @ vectors[nearest].transpose(0, 2, 1)
+    shadowed = nearest == NO_LINK
+    for rank in range(nearest.shape[1] - 1):
+        later = slice(rank + 1, None)
+        shadowed[:, later] |= ~shadowed[:, [rank]] & (mutual[:, rank, later] > scores[:, later])
+    return _take(nearest, np.argsort(shadowed, axis=1, kind="stable"))
 
 
 def _in_turn(choices: list[np.ndarray]) -> np.ndarray:
@@ -95,18 +109,33 @@ def _in_turn(choices: list[np.ndarray]) -> np.ndarray:
     return _take(links, np.argsort(links == NO_LINK, axis=1, kind="stable")[:, :count])
 
 
-def _with_links_back(chosen: np.ndarray, degree: int) -> np.ndarray:
-    """A node that too many chose links back to those that chose it first."""
-    links = np.full((len(chosen), degree), NO_LINK, np.int32)
-    links[:, : chosen.shape[1]] = chosen
-    choosers, ranks = np.nonzero(chosen != NO_LINK)
-    order = np.lexsort((ranks, chosen[choosers, ranks]))
-    choosers, targets = choosers[order], chosen[choosers, ranks][order]
-    places = np.arange(len(targets)) - np.searchsorted(targets, targets)
-    places += (chosen != NO_LINK).sum(axis=1)[targets]
-    fits = places < degree
-    links[targets[fits], places[fits]] = choosers[fits]
-    return links
+def _link(links: np.ndarray, ranks: np.ndarray, nodes: np.ndarray, chosen: np.ndarray) -> None:
+    """Link new nodes both ways. One that too many chose links back to those that ranked it best.
+
+    `ranks` holds 0 for a node's own choices, and for a link back its place in the chooser's list.
+    """
+    links[nodes, : chosen.shape[1]] = chosen
+    rows, places = np.nonzero(chosen != NO_LINK)
+    order = np.lexsort((places, chosen[rows, places]))
+    choosers, targets, offered = nodes[rows[order]], chosen[rows, places][order], places[order] + 1
+    turns = np.arange(len(targets)) - np.searchsorted(targets, targets)
+    for turn in range(min(turns.max(initial=-1) + 1, links.shape[1])):
+        chooser, target, rank = (values[turns == turn] for values in (choosers, targets, offered))
+        held = np.where(links[target] == NO_LINK, links.shape[1] + 1, ranks[target])
+        better = rank < held.max(axis=1)
+        worst = target[better], held.argmax(axis=1)[better]
+        links[worst], ranks[worst] = chooser[better], rank[better]
+
+
+def _descend(
+    layers: list[np.ndarray], vectors: np.ndarray, queries: np.ndarray, beam: int
+) -> np.ndarray:
+    """Walk greedily from the top layer down, and search the bottom one, given first, in breadth."""
+    bottom, *upper = layers
+    entries = np.zeros(len(queries), np.int32)
+    for links in reversed(upper):
+        entries = _beam_search(links, vectors, queries, entries, 1)[:, 0]
+    return _beam_search(bottom, vectors, queries, entries, beam)
 
 
 def _beam_search(
@@ -125,7 +154,7 @@ def _beam_search(
         beams[expanded] -= 1
         reached = links.take(_nodes(beams[expanded]), axis=0)
         flags = reached + (active * unseen.shape[1] + 1)[:, None]
-        scores = (vectors.take(reached, axis=0) @ queries[:, :, None])[:, :, 0]
+        scores = _products(vectors, reached, queries)
         offers = np.where(unseen.take(flags), _waiting(scores, reached), _VACANT)
         unseen.put(flags, False)
 
@@ -138,6 +167,11 @@ def _beam_search(
     return np.where(found == _VACANT, NO_LINK, _nodes(found))
 
 
+def _products(vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """The inner products of each query with its own row of nodes."""
+    return (vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
+
+
 def _waiting(scores: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """Entries of a beam, which sort best first: the score, the node, and 1 until it's expanded."""
     bits = (-scores).view(np.int32)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pendopo.llm import hnsw
 from pendopo.llm.hnsw import NO_LINK, Graph
 from pendopo.llm.neighbours import VectorIndex
 from tests.llm.corpus import with_clashing_columns
@@ -74,8 +75,24 @@ def test_one_vast_vector_doesnt_blur_the_others():
     assert (found[:, 0] == (queries @ vectors.T).argmax(axis=1)).mean() >= 0.95
 
 
+def test_an_insertion_hardly_costs_more_in_a_graph_four_times_as_large(monkeypatch):
+    products, counted = hnsw._products, []
+
+    def counting(vectors, nodes, queries):
+        counted[-1] += nodes.size
+        return products(vectors, nodes, queries)
+
+    monkeypatch.setattr(hnsw, "_products", counting)
+    for size in (2048, 8192):
+        counted.append(0)
+        Graph.build(np.random.default_rng(5).normal(size=(size, 8)), degree=16, candidates=32)
+    assert 0 < counted[1] < 5 * counted[0]
+
+
 def test_layers_shrink_and_link_only_their_own_nodes():
     graph = Graph.build(np.random.default_rng(3).normal(size=(1024, 8)), degree=12, candidates=32)
     assert graph.layer_sizes.tolist() == [1024, 64, 4] and graph.links.shape == (1092 * 12,)
     for size, links in zip(graph.layer_sizes, np.split(graph.links.reshape(-1, 12), [1024, 1088])):
         assert links.max() < size and (links != NO_LINK).any(axis=1).all()
+        for node, row in enumerate(links):
+            assert len({node, *row[row != NO_LINK]}) == 1 + (row != NO_LINK).sum()
