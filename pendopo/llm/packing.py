@@ -7,8 +7,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pendopo.llm.arrays import binary_rows, bounds_of, rows_of
 from pendopo.llm.packing_plan import Slot, plan_runs, slots_of
@@ -20,6 +21,8 @@ from pendopo.sources.scratch import materialize
 
 CAPACITY = 2048
 
+_PIECES = "doc_id long, piece int, start long, length long, ids binary"
+
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -30,6 +33,7 @@ def cut_into_pieces(
     tokenizer_file: str | None = None,
     capacity: int = CAPACITY,
     end_id: int = 0,
+    order: Column | None = None,
 ) -> DataFrame:
     """Tokenise each row of `documents` (`doc_id`, `text`), add `end_id`, and cut what is too long.
 
@@ -37,16 +41,22 @@ def cut_into_pieces(
     `start` (the document's tokens before it), `length`, and `ids` as little-endian 32-bit numbers.
     A null or empty text is one piece, the end alone. Null ids and repeated rows are kept, other
     columns are ignored, and no rows give no rows. Executors don't need the tokenizer's file.
+    If `order` is given, each piece has its document's value of it in a column of that name.
     """
     definition = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
-    return ids_and_texts(documents).mapInArrow(
+    texts = ids_and_texts(documents, *([] if order is None else [order.alias("order")]))
+    return texts.mapInArrow(
         partial(_cut, definition=definition, capacity=capacity, end_id=end_id),
-        "doc_id long, piece int, start long, length long, ids binary",
+        StructType([*StructType.fromDDL(_PIECES), *texts.drop("doc_id", "text").schema]),
     )
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, large_share: float = 1 / 3, groups: int = 256
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    large_share: float = 1 / 3,
+    groups: int = 256,
+    order: str | None = None,
 ) -> DataFrame:
     """Give each piece a `sequence_id` and its `offset` there, using close to the fewest sequences.
 
@@ -58,6 +68,10 @@ def pack_pieces(
     Every row is placed, repeated ones too. Pieces of equal length take their places by `doc_id` and
     `piece`. Other columns are carried along, but for older ones under the two new names. No rows
     give no rows. A `length` that is null or doesn't lie between 1 and `capacity` is refused.
+
+    `order` names a column that training should follow, nulls first. It costs no further sequence:
+    pieces from about the same stretch of it are put together, the more closely the larger the
+    corpus, and sequences are numbered by where in it their longest piece comes.
     """
     rank, row, slot = (unused_name(pieces, name) for name in ("rank", "row", "slot"))
     pieces = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
@@ -69,19 +83,24 @@ def pack_pieces(
     slots = slots_of(plan_runs(histogram, capacity, int(large_share * capacity), groups))
     columns = np.array(slots, np.int64).reshape(-1, len(Slot._fields)).T
     plan = pieces.sparkSession.createDataFrame(pa.table(list(columns), names=Slot._fields))
-    longest_first = [F.desc("length"), "doc_id", "piece", row]
-    ranked = with_sums_before(pieces, longest_first, **{rank: F.lit(1)})
+    # Shuffled, the pieces of each slot are a fair sample of the order. Sorted again within their
+    # slots, those that share a sequence then come from the same quantile of it.
+    shuffled = [F.xxhash64(order, "doc_id", "piece")] if order else []
+    ties = ["doc_id", "piece", row]
+    ranked = _numbered(pieces, rank, F.desc("length"), *shuffled, *ties)
 
     place = Slot(*(F.col(slot)[name] for name in Slot._fields))
     nth = F.col(rank) - place.first_rank
     own_slot = (F.col("length") == place.length) & (nth >= 0) & (F.col(rank) < place.end_rank)
-    sequence = place.first_sequence + F.call_function("div", nth, place.repeats)
-    return (
-        ranked.join(F.broadcast(plan.select(F.struct("*").alias(slot))), own_slot)
-        .withColumn("sequence_id", sequence)
-        .withColumn("offset", place.first_offset + nth % place.repeats * place.length)
-        .drop(rank, row, slot)
-    )
+    slotted = ranked.join(F.broadcast(plan.select(F.struct("*").alias(slot))), own_slot)
+    if order:
+        slotted = _numbered(slotted, rank, place.first_rank, order, *ties)
+    places = {
+        "sequence_id": place.first_sequence + F.call_function("div", nth, place.repeats),
+        "offset": place.first_offset + nth % place.repeats * place.length,
+    }
+    packed = slotted.withColumns(places).drop(rank, row, slot)
+    return _renumbered(materialize(packed), order) if order else packed
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -99,6 +118,20 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    return with_sums_before(rows, order, **{name: F.lit(1)})
+
+
+def _renumbered(packed: DataFrame, order: str) -> DataFrame:
+    """Number the sequences from 0 by their longest pieces; of equally long ones, by the first."""
+    old, new = unused_name(packed, "old"), unused_name(packed, "new")
+    turn = F.struct(order, "doc_id", "piece").alias("turn")
+    leads = packed.groupBy("sequence_id").agg(F.min(F.struct(-F.col("length"), turn)).alias("lead"))
+    numbers = _numbered(leads, new, "lead.turn", "sequence_id").drop("lead").toDF(old, new)
+    renumbered = packed.join(numbers, F.col("sequence_id") == F.col(old))
+    return renumbered.withColumn("sequence_id", F.col(new)).drop(old, new)
+
+
 def _cut(
     batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
@@ -119,5 +152,6 @@ def _cut(
                 "start": ends - lengths,
                 "length": lengths,
                 "ids": binary_rows(ids, bounds_of(lengths)),
+                **{name: batch[name].take(rows) for name in batch.column_names[2:]},
             }
         )

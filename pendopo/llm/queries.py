@@ -12,6 +12,7 @@ from pendopo.llm.near_duplicates import classify_duplicates
 from pendopo.llm.neighbours import VectorIndex
 from pendopo.llm.packing import cut_into_pieces, pack_pieces
 from pendopo.llm.scoring import score_documents
+from pendopo.llm.steps import row_order
 from pendopo.llm.texts import in_fold
 from pendopo.llm.toxicity import fit_lexicon, toxicity_score
 from pendopo.llm.warc import Archive, with_response
@@ -90,10 +91,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """Where each piece goes. A checksum stands in for its ids, which so needn't be shuffled."""
-    pieces = cut_into_pieces(documents)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def packing_layout(documents: DataFrame, keep_order: bool = False) -> DataFrame:
+    """Where each piece goes. A checksum stands in for its ids, which so needn't be shuffled.
+
+    With `keep_order`, the numbers of the sequences follow the order of the rows.
+    """
+    pieces = cut_into_pieces(documents, order=row_order(documents) if keep_order else None)
+    narrow = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(narrow, order="order" if keep_order else None).drop("order")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +10,8 @@ from pendopo.operators.projection import unused_name
 from pendopo.sources.scratch import materialize
 
 _MANY_TASKS = 8192
+# Spark names a file by the partition that it holds, and by its number within that partition.
+_WRITTEN_FILE = r"/part-(\d+)-[^/]*c(\d+)\.[^/]*$"
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -29,6 +32,27 @@ def task_per(rows: DataFrame, part: str, parts: int) -> GroupedData:
     return rows.repartitionById(tasks, part).groupBy(part)
 
 
+def row_order(rows: DataFrame) -> Column:
+    """A value that sorts rows as they were sorted when Spark wrote them, or else as they come.
+
+    A scan deals files to tasks by size, so the order of a sorted table survives only in their
+    names. Rows that were joined from several tables have no file of their own.
+    """
+    as_they_come = F.monotonically_increasing_id().alias("row")
+    part, file = (F.regexp_extract(F.input_file_name(), _WRITTEN_FILE, n) for n in (1, 2))
+    as_written = F.struct(
+        part.try_cast("long").alias("part"),
+        file.try_cast("long").alias("file"),
+        F.input_file_block_start().alias("split"),
+        as_they_come,
+    )
+    try:
+        rows.select(as_written)
+    except AnalysisException:
+        return F.struct(as_they_come)
+    return as_written
+
+
 def with_sums_before(
     rows: DataFrame, order: Sequence[Column | str], **amounts: Column
 ) -> DataFrame:

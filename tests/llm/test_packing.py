@@ -12,11 +12,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pendopo.llm import tokenizing
 from pendopo.llm.packing import assemble_sequences, cut_into_pieces, default_tokenizer, pack_pieces
 from pendopo.llm.packing_plan import best_fit, plan_runs
+from pendopo.llm.queries import packing_layout
+from pendopo.llm.steps import row_order
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -81,6 +84,39 @@ def test_a_third_of_the_pieces_may_be_one_repeated_row(spark):
     assert len(set(cells)) == len(cells) == 5600 and max(place for _, place in cells) == 9
 
 
+def test_sequences_follow_an_order_and_are_no_more_for_it(spark):
+    draw = random.Random(2)
+    pieces = frame(spark, PIECE, [(n, 0, draw.randint(1, 20)) for n in range(10_000)])
+    timed = with_clashing_columns(pieces).withColumn("time", 1 - F.col("doc_id") / 10_000)
+
+    packed = pack_pieces(timed, capacity=20, order="time").toPandas()
+
+    assert list(packed.columns) == [*timed.columns, "sequence_id", "offset"]
+    assert sorted(packed.doc_id) == list(range(10_000))
+    sequences = packed.sort_values("offset").groupby("sequence_id")
+    ends = sequences["length"].cumsum().sort_index()
+    assert ends.max() == 20 and (ends == packed.offset + packed.length).all()
+    unordered = pack_pieces(pieces, capacity=20).select("sequence_id").distinct()
+    assert list(sequences.groups) == list(range(unordered.count()))
+    drift = (packed.sequence_id / len(sequences) - packed.time).abs()
+    assert drift.mean() < 0.02
+
+
+def test_a_sorted_table_keeps_its_order_when_read_back(spark, tmp_path):
+    rows = spark.range(3000).repartitionByRange(5, F.desc("id")).sortWithinPartitions(F.desc("id"))
+    rows.write.option("maxRecordsPerFile", 250).parquet(f"{tmp_path}/sorted")
+    stored = spark.read.parquet(f"{tmp_path}/sorted")
+    for table in (stored, stored.join(stored, "id").orderBy(F.desc("id"))):
+        found = [row.id for row in sorted(table.select(row_order(table), "id").collect())]
+        assert found == list(reversed(range(3000)))
+
+
+def test_full_pieces_of_a_long_document_follow_each_other(spark):
+    packed = packing_layout(documents(spark, ODD_ROWS), keep_order=True)
+    full = packed.where("doc_id = 905 AND piece > 0").collect()
+    assert len(full) > 10 and len({row.sequence_id - row.piece for row in full}) == 1
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []))).isEmpty()
 
