@@ -51,8 +51,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences of 2048 tokens."""
-    return queries.packing_layout(docs)
+    """Place the pieces of every row in sequences of 2048 tokens, numbered in training order."""
+    return queries.packing_layout(docs, keep_order=True)
 
 
 STAGES = [
