@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from pendopo.sources.files import store
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import frame
 
@@ -44,6 +45,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, monkeypatc
     assert Counter(row.doc_id for row in pieces) == given["packing"]
 
 
+def test_a_source_that_the_curriculum_brings_in_late_is_packed_late(spark, data_dir, tmp_path):
+    rows = [(n, " the" * (300 + 200 * (n % 5)), "ka", f"s{n % 3}") for n in range(1500)]
+    mixed = corpus_pipeline.mix_sources(spark, documents(spark, rows), data_dir)
+    pieces = corpus_pipeline.pack_sequences(spark, store(mixed, f"{tmp_path}/mixed"), data_dir)
+
+    packed = pieces.toPandas()
+    times = (packed.sequence_id / packed.sequence_id.max()).groupby(packed.doc_id % 3).mean()
+    # The centres of the areas under the falling, the level and the rising schedule.
+    assert list(times) == pytest.approx([0.45, 0.5, 0.625], abs=0.025)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stage_takes_odd_and_empty_tables(spark, data_dir, name, stage, rows):
