@@ -8,12 +8,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from pendopo.defaults import RUN_TIME, VILLAGE
 from pendopo.functions.clock import wall_clock
 from pendopo.operators.joins import lookup
+from pendopo.sources.days import days_of, on_days
 from pendopo.sources.inputs import Inputs
 from pendopo.sources.lake import Lake
 from pendopo.sources.scratch import materialize, temporary_steps
@@ -50,7 +50,8 @@ class Run:
 class Derivation:
     """`dataset` is `transform` of its `needs` and of the run's `parameters`.
 
-    `dated_by` is a need whose audit stamps show in the result, by their date.
+    `dated_by` is a need whose audit stamps show in the result, by their date. Incremental runs
+    store the rows `by_day_of` that time, if one is named, so that later ones read only their days.
     """
 
     dataset: str
@@ -59,6 +60,7 @@ class Derivation:
     parameters: Sequence[str] = ()
     order_by: Sequence[str] = ()
     dated_by: str | None = None
+    by_day_of: str | None = None
 
     def version(self, run: Run) -> Version:
         """The version that the dataset must have to be up to date."""
@@ -80,7 +82,8 @@ class Derivation:
 
     def _replace(self, run: Run, rows: DataFrame, version: Version) -> None:
         ordered = rows.orderBy(*self.order_by) if self.order_by else rows
-        run.lake.replace(self.dataset, ordered, version)
+        by_day_of = self.by_day_of if run.incremental else None
+        run.lake.replace(self.dataset, ordered, version, by_day_of)
 
 
 @dataclass(frozen=True)
@@ -117,7 +120,8 @@ class RowByRow(Derivation):
         self._add(run, self._derive(run, *new_rows), version)
 
     def _add(self, run: Run, rows: DataFrame, version: Version) -> None:
-        run.lake.extend(self.dataset, rows, run.earlier.version(self.dataset).next_load, version)
+        first_load = run.earlier.version(self.dataset).next_load
+        run.lake.extend(self.dataset, rows, first_load, version, self.by_day_of)
 
 
 @dataclass(frozen=True)
@@ -151,10 +155,16 @@ class Stamped(RowByRow):
         rows = self._derive(run, *new_rows)
         if self.distinct:
             rows, values = materialize(rows), rows.drop(*self.stamps).columns
-            known = materialize(lookup(run.lake.read(self.dataset), rows, values, "left_semi"))
+            known = materialize(lookup(self._stored_beside(run, rows), rows, values, "left_semi"))
             rows = lookup(rows, known, values, "left_anti")
         self._add(run, rows, version)
 
+    def _stored_beside(self, run: Run, rows: DataFrame) -> DataFrame:
+        """The stored rows that the given ones could repeat."""
+        if not self.by_day_of:
+            return run.lake.read(self.dataset)
+        return run.lake.read_days(self.dataset, self.by_day_of, days_of(rows, self.by_day_of))
+
 
 @dataclass(frozen=True)
 class DayByDay(RowByRow):
@@ -169,15 +179,8 @@ class DayByDay(RowByRow):
         if not all(rows.isEmpty() for rows in new_rows[1:]):
             self._rebuild(run, version)
             return
-        dates = new_rows[0].select(F.col(self.time).cast("date")).dropna().distinct()
-        days = [day for (day,) in dates.select(dates[0].cast("string")).collect()]
-        dated, *others = map(run.lake.read, self.needs)
-        restated = self._derive(run, dated.where(_on_one_of(days, self.time)), *others)
-        kept = run.earlier.read(self.dataset).where(~_on_one_of(days, "date_key"))
+        days = days_of(new_rows[0].dropna(subset=[self.time]), self.time)
+        dated = run.lake.read_days(self.needs[0], self.time, days)
+        restated = self._derive(run, dated, *map(run.lake.read, self.needs[1:]))
+        kept = run.earlier.read(self.dataset).where(~on_days("date_key", days))
         self._replace(run, materialize(kept.unionByName(restated)), version)
-
-
-def _on_one_of(days: list[str], time: str) -> Column:
-    """The lower bound reaches the scan, which so skips the files of earlier loads."""
-    day = F.col(time).cast("date")
-    return day.cast("string").isin(days) & (day >= F.lit(min(days, default=None)).cast("date"))

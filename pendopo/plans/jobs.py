@@ -76,9 +76,15 @@ _distinct = partial(Stamped, stamps=AUDIT_STAMPS, distinct=True)
 _DERIVATIONS = [
     _bronze_sheet("bronze_guests", GUEST_SHEET),
     _bronze_sheet("bronze_invitations", INVITATION_SHEET),
-    _distinct("silver_weather", ["bronze_weather"], silver.weather),
+    _distinct("silver_weather", ["bronze_weather"], silver.weather, by_day_of="local_datetime"),
     _distinct("silver_locations", ["bronze_weather"], silver.locations),
-    Stamped("silver_guests", ["bronze_guests"], silver.guests, stamps=["updated_at"]),
+    Stamped(
+        "silver_guests",
+        ["bronze_guests"],
+        silver.guests,
+        by_day_of="created_at",
+        stamps=["updated_at"],
+    ),
     Stamped("silver_invitations", ["bronze_invitations"], silver.invitations, stamps=AUDIT_STAMPS),
     RowByRow("gold_dim_weather", ["silver_weather"], gold.dimension),
     RowByRow("gold_dim_locations", ["silver_locations"], gold.dimension),

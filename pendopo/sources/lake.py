@@ -10,6 +10,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from pendopo.schemas import DATASETS
+from pendopo.sources.days import on_days, read_days, sorted_by_day
 from pendopo.sources.files import read_lines, read_parquet, write_lines, write_parquet
 from pendopo.sources.filesystem import Location
 from pendopo.sources.lease import Lease, lease
@@ -28,6 +29,11 @@ def is_append_only(dataset: str) -> bool:
     return layer_of(dataset) == "raw" or dataset == "bronze_weather"
 
 
+def _as_stored(dataset: str, rows: DataFrame, by_day_of: str | None) -> DataFrame:
+    declared = rows.select(*DATASETS[dataset])
+    return sorted_by_day(declared, by_day_of) if by_day_of else declared
+
+
 @dataclass(frozen=True)
 class Lake:
     """Datasets under one root: `silver_guests` lies in `<root>/silver/guests`.
@@ -77,6 +83,12 @@ class Lake:
             return read_lines(self.spark, paths)
         return read_parquet(self.spark, paths, DATASETS[dataset])
 
+    def read_days(self, dataset: str, time: str, days: list[int]) -> DataFrame:
+        """The rows of some days. Other days are skipped in files written `by_day_of` that time."""
+        if dataset in self.mounted:
+            return self.read(dataset).where(on_days(time, days))
+        return read_days(self.spark, self.path(dataset), DATASETS[dataset], time, days)
+
     def register_view(self, dataset: str, name: str | None = None) -> str:
         """Make a dataset's present files queryable in this session, and return the view's name.
 
@@ -86,18 +98,28 @@ class Lake:
         self.read(dataset).createOrReplaceTempView(name)
         return name
 
-    def replace(self, dataset: str, rows: DataFrame, version: Version) -> None:
+    def replace(
+        self, dataset: str, rows: DataFrame, version: Version, by_day_of: str | None = None
+    ) -> None:
         """Overwrite a dataset, and then mark it as complete in the given version."""
-        write_parquet(rows.select(*DATASETS[dataset]), self.path(dataset))
+        write_parquet(_as_stored(dataset, rows, by_day_of), self.path(dataset))
         self._mark(dataset, replace(version, whole_up_to=version.next_load).as_text())
 
-    def extend(self, dataset: str, rows: DataFrame, first_load: int, version: Version) -> None:
+    def extend(
+        self,
+        dataset: str,
+        rows: DataFrame,
+        first_load: int,
+        version: Version,
+        by_day_of: str | None = None,
+    ) -> None:
         """Add the rows of some loads, in a subfolder named after the first of them.
 
         Meanwhile the dataset counts as torn, so after a stop it is rebuilt whole.
         """
         self._mark(dataset, "")
-        write_parquet(rows.select(*DATASETS[dataset]), self.loads(dataset).load_path(first_load))
+        subfolder = self.loads(dataset).load_path(first_load)
+        write_parquet(_as_stored(dataset, rows, by_day_of), subfolder)
         self._mark(dataset, version.as_text())
 
     def swap(self, dataset: str, draft: str, backup: str) -> None:
