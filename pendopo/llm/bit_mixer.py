@@ -1,13 +1,16 @@
 """The arithmetic of logistic context mixing, as one task does it on its share of the corpus.
 
-A byte is predicted bit by bit. For each context order, the preceding bytes and the byte's earlier
-bits are hashed to a slot that counts zeros and ones. The log-odds of those slots are summed under
-weights that a gate picks by how much evidence the longest contexts have. An adaptive map then
-corrects the sum, by the bits so far and by the sum's own size (Mahoney, 2005).
+A byte is predicted bit by bit. For each context order, the zeros and ones that have followed the
+preceding bytes and the byte's earlier bits give log-odds. Those are summed under weights that a
+gate picks by how much evidence the longest contexts have. An adaptive map then corrects the sum, by
+the bits so far and by the sum's own size (Mahoney, 2005).
 
 A byte and its context are held in one number, a window, so equal ones need to be worked only once.
+A gram is a window cut to one order. Grams are counted under their own bytes, not under a hash, so
+no context takes on the counts of another, unless the caller asks for a table of a fixed size.
 """
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +20,8 @@ from pendopo.llm.arrays import bounds_of, distinct, row_sums, scramble
 from pendopo.llm.texts import slice_edges
 
 ORDERS = (1, 2, 3, 4, 5)
+# The alphabet allows only so many short grams. The long ones keep growing with the corpus.
+SHORT_ORDERS, LONG_ORDERS = ORDERS[:2], ORDERS[2:]
 
 # No UTF-8 text holds this byte. It ends each text, and is the context at the start of one.
 _END = b"\xff"
@@ -37,6 +42,7 @@ _MAP_CELLS = 24
 _PRIOR_COUNT = np.float32(0.2)
 _LEARNING_RATE = 0.05
 _WINDOWS_PER_STEP = 2048
+_WINDOWS_PER_LOOKUP = 64 * _WINDOWS_PER_STEP
 _SLICE_BYTES = 1 << 20
 
 WEIGHT_COUNT = len(ORDERS) * _GATES
@@ -62,6 +68,102 @@ def _distinct_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return windows, places.astype(np.int32), bounds
 
 
+class Windows:
+    """The `distinct` windows of some texts, and where each of them occurs.
+
+    Windows take eight times the room of their text, so equal ones are first found by slices.
+    """
+
+    def __init__(self, texts: pa.Array) -> None:
+        self._edges = list(slice_edges(texts, _SLICE_BYTES))
+        slices = [_distinct_windows(texts[a:b]) for a, b in self._edges]
+        windows, self._places, self._bounds = zip(*slices)
+        self.distinct, overall = distinct(np.concatenate(windows))
+        self._overall = np.split(overall, np.cumsum(list(map(len, windows)))[:-1])
+
+    def repeats(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each distinct window occurs in the texts for which `chosen` is true."""
+        repeats = np.zeros(len(self.distinct), np.int64)
+        slices = zip(self._edges, self._overall, self._places, self._bounds)
+        for (a, b), overall, places, bounds in slices:
+            counted = places[chosen[a:b].repeat(np.diff(bounds))]
+            repeats[overall] += np.bincount(counted, minlength=len(overall))
+        return repeats
+
+    def sums(self, costs: np.ndarray) -> np.ndarray:
+        """The cost of each text, given that of each distinct window."""
+        slices = zip(self._overall, self._places, self._bounds)
+        return np.concatenate([row_sums(costs[own][at], bounds) for own, at, bounds in slices])
+
+
+class Counts(NamedTuple):
+    """Distinct grams in ascending order, and the running total of their counts from 0.
+
+    The bytes that follow a context and start with the same bits lie side by side, so the count of
+    a bit is the difference of two running totals.
+    """
+
+    grams: np.ndarray = np.empty(0, np.uint64)
+    running: np.ndarray = np.zeros(1, np.int64)
+
+    @classmethod
+    def of(cls, grams: np.ndarray, amounts: np.ndarray) -> "Counts":
+        order = np.argsort(grams, kind="stable")
+        grams = grams[order]
+        edges = np.ones(len(grams) + 1, bool)
+        edges[1:-1] = grams[1:] != grams[:-1]
+        return cls(grams[edges[:-1]], bounds_of(amounts[order])[edges])
+
+    def plus(self, windows: np.ndarray, repeats: np.ndarray, orders: Sequence[int]) -> "Counts":
+        parts = [self, *(Counts.of(_grams(windows, order), repeats) for order in orders)]
+        amounts = np.concatenate([np.diff(part.running) for part in parts])
+        return Counts.of(np.concatenate([part.grams for part in parts]), amounts)
+
+    def entries(self, orders: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The grams of the given orders, and their counts."""
+        wanted = np.isin(self.grams >> _CONTEXT_BITS + 8, orders)
+        return self.grams[wanted], np.diff(self.running)[wanted]
+
+    def of_bits(self, grams: np.ndarray) -> np.ndarray:
+        """For the eight bits of each gram: the zeros and ones that were counted in their place."""
+
+        def below(limits: np.ndarray) -> np.ndarray:
+            return self.running[np.searchsorted(self.grams, limits)]
+
+        counts = np.empty((len(grams), 8, 2), np.float32)
+        low, high = below(grams >> 8 << 8), below((grams | 255) + 1)
+        for bit, shift in enumerate(range(7, -1, -1)):
+            middle = below((grams >> shift | 1) << shift)
+            counts[:, bit, 0], counts[:, bit, 1] = middle - low, high - middle
+            is_one = (grams >> shift & 1).astype(bool)
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return counts
+
+
+class FixedTable(NamedTuple):
+    """Zeros and ones in a fixed number of slots. Contexts that hash alike share their counts."""
+
+    slots: np.ndarray
+
+    @classmethod
+    def of_size(cls, slots: int) -> "FixedTable":
+        return cls(np.zeros((slots, 2), np.float32))
+
+    def plus(self, windows: np.ndarray, repeats: np.ndarray, orders: Sequence[int]) -> "FixedTable":
+        grams, amounts = Counts().plus(windows, repeats, orders).entries(orders)
+        cells = 2 * self._locate(grams) + _BITS[grams & 255]
+        added = np.bincount(cells.ravel(), amounts.repeat(8), self.slots.size)
+        return FixedTable(self.slots + added.reshape(-1, 2).astype(np.float32))
+
+    def of_bits(self, grams: np.ndarray) -> np.ndarray:
+        return self.slots.take(self._locate(grams), axis=0)
+
+    def _locate(self, grams: np.ndarray) -> np.ndarray:
+        orders, contexts = np.divmod(grams >> 8, 1 << _CONTEXT_BITS)
+        first = (scramble(contexts << 8 | orders) >> 32) * np.uint64(len(self.slots) - 256) >> 32
+        return first.astype(np.intp)[:, None] + _NODES[grams & 255]
+
+
 def initial_parameters() -> np.ndarray:
     """The gated weights, followed by the corrections of the adaptive map."""
     parameters = np.zeros(PARAMETER_COUNT, np.float32)
@@ -70,42 +172,47 @@ def initial_parameters() -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """What has been learned: the log-odds and grade of each slot, and the mixing parameters."""
+    """What has been learned: the counts of grams, and the mixing parameters."""
 
-    log_odds: np.ndarray
-    grades: np.ndarray
+    counts: Counts | FixedTable
     parameters: np.ndarray
 
-    def bits(self, texts: pa.Array) -> np.ndarray:
-        """How many bits it takes to code each text and its end.
+    @property
+    def log_odds(self) -> np.ndarray:
+        """Of a 1, for the eight bits of each counted gram, or for each slot of a fixed table."""
+        if isinstance(self.counts, FixedTable):
+            return log_odds_of(self.counts.slots)
+        return log_odds_of(self.counts.of_bits(self.counts.grams))
 
-        Windows take eight times the room of their text, so equal ones are first found by slices.
-        """
-        slices = [_distinct_windows(texts[a:b]) for a, b in slice_edges(texts, _SLICE_BYTES)]
-        windows, places, bounds = zip(*slices)
-        overall, places_overall = distinct(np.concatenate(windows))
-        ends = np.cumsum(list(map(len, windows)))
-        costs = np.split(self.window_bits(overall)[places_overall], ends)
-        return np.concatenate(list(map(row_sums, map(np.take, costs, places), bounds)))
+    def bits(self, texts: pa.Array) -> np.ndarray:
+        """How many bits it takes to code each text and its end."""
+        windows = Windows(texts)
+        return windows.sums(self.window_bits(windows.distinct))
 
     def window_bits(self, windows: np.ndarray) -> np.ndarray:
         """How many bits it takes to code the last byte of each window."""
         costs = np.empty(len(windows), np.float32)
-        for start in range(0, len(windows), _WINDOWS_PER_STEP):
-            step = slice(start, start + _WINDOWS_PER_STEP)
-            slots, nodes, bits = _locate(windows[step], len(self.grades))
-            gates = _gates(self.grades.take(slots[-_GATED_ORDERS:]))
-            _, _, refined = _mix(self.parameters, self.log_odds.take(slots), gates, nodes)
+        for step, (inputs, gates, nodes, bits) in _in_steps(windows, self.counts):
+            _, _, refined = _mix(self.parameters, inputs, gates, nodes)
             surprise = np.log1p(np.exp(np.where(bits, -refined, refined)))
             costs[step] = surprise.reshape(-1, 8).sum(axis=1)
         return costs / np.log(np.float32(2))
 
 
+class _Evidence(NamedTuple):
+    """For the eight bits of some windows: their log-odds under each order, gate, node and value."""
+
+    inputs: np.ndarray
+    gates: np.ndarray
+    nodes: np.ndarray
+    bits: np.ndarray
+
+
 class Learner:
     """Learns online: each stretch of text is predicted, learned from, and only then counted."""
 
-    def __init__(self, slots: int) -> None:
-        self.counts = np.zeros((slots, 2), np.float32)
+    def __init__(self, counts: Counts | FixedTable) -> None:
+        self.counts = counts
         self.parameters = initial_parameters()
         self.seen = 0
         self._squared_gradients = np.ones(PARAMETER_COUNT)
@@ -122,23 +229,14 @@ class Learner:
             self.seen += len(stretch)
 
     def _learn_stretch(self, windows: np.ndarray, repeats: np.ndarray) -> None:
-        repeats = repeats.astype(np.float32)
-        starts = range(0, len(windows), _WINDOWS_PER_STEP)
         shuffled = self._shuffler.permutation(len(windows))
-        for start in starts:
-            step = shuffled[start : start + _WINDOWS_PER_STEP]
-            self._descend(windows[step], repeats[step].repeat(8))
-        for start in starts:
-            step = slice(start, start + _WINDOWS_PER_STEP)
-            slots, _, bits = _locate(windows[step], len(self.counts))
-            amounts = np.tile(repeats[step].repeat(8), len(ORDERS))
-            np.add.at(self.counts.ravel(), (2 * slots + bits).ravel(), amounts)
-
-    def _descend(self, windows: np.ndarray, repeats: np.ndarray) -> None:
+        for step, evidence in _in_steps(windows[shuffled], self.counts):
+            self._descend(evidence, repeats[shuffled[step]].astype(np.float32).repeat(8))
+        self.counts = self.counts.plus(windows, repeats, ORDERS)
+
+    def _descend(self, evidence: _Evidence, repeats: np.ndarray) -> None:
         """One AdaGrad step on the coding cost, for the weights and for the map."""
-        slots, nodes, bits = _locate(windows, len(self.counts))
-        counts = self.counts.take(slots, axis=0)
-        inputs, gates = log_odds_of(counts), _gates(grades_of(counts[-_GATED_ORDERS:]))
+        inputs, gates, nodes, bits = evidence
         mixed, cells, refined = _mix(self.parameters, inputs, gates, nodes)
         error = (bits - _probability(mixed)) * repeats
         gradient = np.concatenate(
@@ -160,16 +258,31 @@ def grades_of(counts: np.ndarray) -> np.ndarray:
     return _GRADES.take(np.minimum(counts[..., 0] + counts[..., 1], 255).astype(np.intp))
 
 
-def _locate(windows: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the eight bits of each window: their slot under each order, node and value."""
-    values = (windows >> _CONTEXT_BITS).astype(np.intp)
-    orders = np.array(ORDERS, np.uint64)[:, None]
-    contexts = (windows & ((1 << _CONTEXT_BITS) - 1)) >> (_CONTEXT_BITS - 8 * orders)
-    first = (scramble(contexts << 8 | orders) >> 32) * np.uint64(slots - 256) >> 32
-    nodes = _NODES.take(values, axis=0).ravel()
-    located = first.astype(np.intp).repeat(8, axis=1)
-    located += nodes
-    return located, nodes, _BITS.take(values, axis=0).ravel()
+def _grams(windows: np.ndarray, order: int) -> np.ndarray:
+    """From the high bits down: the order, that many bytes of context, and the byte after them."""
+    contexts = (windows & ((1 << _CONTEXT_BITS) - 1)) >> (_CONTEXT_BITS - 8 * order)
+    return (contexts | order << _CONTEXT_BITS) << 8 | windows >> _CONTEXT_BITS
+
+
+def _in_steps(
+    windows: np.ndarray, counts: Counts | FixedTable
+) -> Iterator[tuple[slice, _Evidence]]:
+    """The grams of many steps are looked up together, as most repeat and sorted search is fast."""
+    for first in range(0, len(windows), _WINDOWS_PER_LOOKUP):
+        some = windows[first : first + _WINDOWS_PER_LOOKUP]
+        grams, places = np.unique([_grams(some, order) for order in ORDERS], return_inverse=True)
+        found, places = counts.of_bits(grams), places.reshape(len(ORDERS), -1)
+        log_odds, grades = log_odds_of(found), grades_of(found)
+        for start in range(0, len(some), _WINDOWS_PER_STEP):
+            stop = start + _WINDOWS_PER_STEP
+            own, values = places[:, start:stop], (some[start:stop] >> _CONTEXT_BITS).astype(np.intp)
+            evidence = _Evidence(
+                log_odds.take(own, axis=0).reshape(len(ORDERS), -1),
+                _gates(grades.take(own[-_GATED_ORDERS:], axis=0).reshape(_GATED_ORDERS, -1)),
+                _NODES.take(values, axis=0).ravel(),
+                _BITS.take(values, axis=0).ravel(),
+            )
+            yield slice(first + start, first + stop), evidence
 
 
 def _gates(grades: np.ndarray) -> np.ndarray:

@@ -33,6 +33,8 @@ _ANSWERS = "asker int, part int, totals binary"
 Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 # Given a block and the corpus-wide counts of its keys, in that same order: its result rows.
 Finish = Callable[[pa.RecordBatch, np.ndarray], pa.Table]
+# Given all keys of a shard and their corpus-wide counts: the 64-bit number to answer for each.
+Reply = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class _Hop(NamedTuple):
@@ -56,21 +58,32 @@ def apply_with_counts(
     schema: str,
     block_bytes: int = BLOCK_BYTES,
     fan_out: int = FAN_OUT,
+    reply: Reply | None = None,
 ) -> DataFrame:
-    """Run `finish` on every block of `texts` (`doc_id`, `text`, and any more columns)."""
+    """Run `finish` on every block of `texts` (`doc_id`, `text`, and any more columns).
+
+    With `reply`, it gets what the shards make of their counts instead of the counts themselves.
+    Keys that agree in their high 32 bits belong to the same shard.
+    """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     needed = max(math.ceil(size / block_bytes), shuffle_partitions(texts))
     hops = max(math.ceil(math.log(needed, fan_out)), 1)
     radix = math.ceil(needed ** (1 / hops))
     first = _Hop(radix**hops, radix, radix ** (hops - 1))
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(first.parts)).cast("int")
-    return _exchange(texts.withColumn("part", block), tally, finish, schema, first)
+    return _exchange(texts.withColumn("part", block), tally, finish, schema, first, reply)
 
 
-def _exchange(rows: DataFrame, tally: Tally, finish: Finish, schema: str, hop: _Hop) -> DataFrame:
+def _exchange(
+    rows: DataFrame, tally: Tally, finish: Finish, schema: str, hop: _Hop, reply: Reply | None
+) -> DataFrame:
     def ask(part: pa.Table) -> pa.Table:
         return _questions(part["part"][0].as_py(), *tally(_as_batch(part)), hop)
 
+    def answer(questions: pa.Table) -> pa.Table:
+        inbox = _Inbox(_as_batch(questions))
+        return inbox.answers(reply(inbox.keys, inbox.sums) if reply else inbox.sums)
+
     def use(part: pa.Table, answers: pa.Table) -> pa.Table:
         totals, _ = _unpack(answers.sort_by("part")["totals"], np.int64)
         return finish(_as_batch(part), totals)
@@ -78,10 +91,10 @@ def _exchange(rows: DataFrame, tally: Tally, finish: Finish, schema: str, hop: _
     parts = task_per(rows, "part", hop.parts)
     asked = parts.applyInArrow(ask, _QUESTIONS)
     if hop.place_value == 1:
-        answers = task_per(asked, "part", hop.parts).applyInArrow(_answer_as_owner, _ANSWERS)
+        answers = task_per(asked, "part", hop.parts).applyInArrow(answer, _ANSWERS)
     else:
         onward = hop._replace(place_value=hop.place_value // hop.radix)
-        answers = _exchange(asked, _tally_as_relay, _answer_as_relay, _ANSWERS, onward)
+        answers = _exchange(asked, _tally_as_relay, _answer_as_relay, _ANSWERS, onward, reply)
     return parts.cogroup(task_per(answers, "asker", hop.parts)).applyInArrow(use, schema)
 
 
@@ -117,11 +130,6 @@ class _Inbox:
         return pa.table(self._addresses.append_column("totals", pa.array(replies)))
 
 
-def _answer_as_owner(questions: pa.Table) -> pa.Table:
-    inbox = _Inbox(_as_batch(questions))
-    return inbox.answers(inbox.sums)
-
-
 def _tally_as_relay(questions: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     inbox = _Inbox(questions)
     return inbox.keys, inbox.sums

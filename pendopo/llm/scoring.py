@@ -1,6 +1,11 @@
-"""Language-model scores of whole texts: a context-mixing model, beside a unigram baseline."""
+"""Language-model scores of whole texts: a context-mixing model, beside a unigram baseline.
 
-from collections.abc import Iterator
+The counts of words and of long contexts grow with the corpus, so they stay in shards. Windows whose
+contexts end in the same three bytes share a shard, which thus has all their counts from order 3 up.
+With the short contexts and the weights, it works out each window's cost and answers with that.
+"""
+
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -10,54 +15,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pendopo.llm import bit_mixer
-from pendopo.llm.arrays import hash_strings, row_sums, squeeze, unsqueeze
-from pendopo.llm.bit_mixer import Learner, Model
+from pendopo.llm.arrays import hash_strings, row_sums
+from pendopo.llm.bit_mixer import ORDERS, Counts, FixedTable, Learner, Model, Windows
 from pendopo.llm.counting import BLOCK_BYTES, apply_with_counts
 from pendopo.llm.texts import Words, ids_and_texts, in_slices, whole_text
 from pendopo.sources.scratch import materialize
 
-SLOTS = 1 << 22
-
-# The tasks' count tables are added up in this many parts; their parameters travel as one more.
-_TABLE_PARTS = 64
-_PARAMETERS = _TABLE_PARTS
-# They are first added up in crews of this many tasks, so that no part gathers those of all.
-_TASKS_PER_SUM = 1024
+# A learner that holds this many grams hands in what it has, and its task goes on with a new one.
+_GRAMS_PER_LEARNER = 1 << 22
 _SMOOTHING = 0.5
+# These bits are all zero in the key of a window, and never in that of a word.
+_WORD_BITS = 0xFF_0000_00FF
+_THREE_BYTES = (1 << 24) - 1
+# An odd factor spreads three bytes over the shards, and its inverse gives them back.
+_SPREAD = 0x9E3779
+_UNSPREAD = pow(_SPREAD, -1, 1 << 24)
 
 
-def fit_context_mixer(documents: DataFrame, slots: int = SLOTS) -> Model:
+def fit_context_mixer(
+    documents: DataFrame, slots: int | None = None, orders: Sequence[int] = ORDERS
+) -> Model:
     """Learn from all of every `text`, with A to Z in lower case.
 
-    Each task learns online from its own rows. The tasks' counts are then added, and their weights
-    averaged by the bytes behind them, so the weights vary slightly with the partitioning. The model
-    takes five bytes per slot, whatever the size of the corpus. Null texts are empty, and without
-    rows every bit is an even bet.
+    Each task learns online from its own rows. The learners' counts are then added, and their
+    weights averaged by the bytes behind them. The counts are exact; the weights vary slightly with
+    the partitioning. Null texts are empty, and without rows every bit is an even bet.
+
+    The counts of `orders` are collected, at sixteen bytes for each distinct gram. With the long
+    orders that suits only a small corpus; `score_documents` leaves those in shards. With `slots`,
+    all orders share a table of eight bytes per slot instead, which blurs the counts as it fills.
     """
-    schema, crew = "part long, numbers binary", F.floor(F.spark_partition_id() / _TASKS_PER_SUM)
-    parts = (
+    sums = (
         documents.select(whole_text().alias("text"))
-        .mapInArrow(partial(_learn_in_task, slots=slots), schema)
-        .withColumn("crew", crew)
-        .groupBy("part", "crew")
-        .applyInArrow(_add_up, schema)
-        .groupBy("part")
-        .applyInArrow(_add_up, schema)
-        .collect()
+        .mapInArrow(partial(_learn_in_task, slots=slots, orders=orders), "key long, amount double")
+        .groupBy("key")
+        .agg(F.sum("amount").alias("amount"))
+        .toArrow()
+        .sort_by("key")
     )
-    counts, parameters = np.zeros((slots, 2), np.float32), bit_mixer.initial_parameters()
-    table_parts = np.array_split(counts.ravel(), _TABLE_PARTS)
-    for part, blob in parts:
-        numbers = unsqueeze(blob, np.float32)
-        if part == _PARAMETERS:
-            parameters = numbers[1:] / numbers[0]
-        else:
-            table_parts[part][:] = numbers
-    return Model(bit_mixer.log_odds_of(counts), bit_mixer.grades_of(counts), parameters)
+    keys, amounts = sums["key"].to_numpy(), sums["amount"].to_numpy()
+    if slots:
+        counts = FixedTable.of_size(slots)
+        counts.slots.put(keys[keys >= 0], amounts[keys >= 0])
+    else:
+        counts = Counts.of(keys[keys >= 0].astype(np.uint64), amounts[keys >= 0].astype(np.int64))
+    weighted = amounts[keys < 0]
+    parameters = weighted[1:] / weighted[0] if len(weighted) else bit_mixer.initial_parameters()
+    return Model(counts, parameters.astype(np.float32))
 
 
 def score_documents(
-    documents: DataFrame, held_out: Column, slots: int = SLOTS, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, held_out: Column, slots: int | None = None, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Score every row of `documents` (`doc_id`, `text`), learning from those not `held_out`.
 
@@ -66,18 +74,21 @@ def score_documents(
     model of all training words, smoothed by half a count. Its tokens are the words and one end:
     `n_tokens` in the text, `n_known` of them seen in training, `train_tokens` there in all.
 
+    Every context is counted exactly, however many there are, unless `slots` asks for a fixed table.
+
     A null text is empty and has the end only. A null `held_out` is false, and null ids are kept.
     Repeated rows are each learned from and each returned. Long texts are scored whole, other
     columns are ignored, and no rows give no rows.
     """
     texts = ids_and_texts(documents, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model = fit_context_mixer(texts.where(~F.col("held_out")), slots)
+    model = fit_context_mixer(texts.where(~F.col("held_out")), slots, bit_mixer.SHORT_ORDERS)
     schema = (
         "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double,"
         " vocabulary_share double, bits double, symbols long"
     )
-    score_block = partial(_score_block, model=model)
-    scored = materialize(apply_with_counts(texts, _tally, score_block, schema, block_bytes))
+    reply = partial(_counts_and_costs, model=model)
+    scored = apply_with_counts(texts, _tally, _score_block, schema, block_bytes, reply=reply)
+    scored = materialize(scored)
 
     training = scored.where(~F.col("held_out"))
     tokens, vocabulary = training.agg(F.sum("n_tokens"), F.sum("vocabulary_share")).first()
@@ -94,20 +105,53 @@ def score_documents(
     )
 
 
-def _learn_in_task(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
-    learner = Learner(slots)
+def _learn_in_task(
+    batches: Iterator[pa.RecordBatch], slots: int | None, orders: Sequence[int]
+) -> Iterator[pa.RecordBatch]:
+    empty = FixedTable.of_size(slots) if slots else Counts()
+    learner = Learner(empty)
     for batch in in_slices(batches, BLOCK_BYTES):
         learner.learn(pc.ascii_lower(batch["text"]))
+        if not slots and len(learner.counts.grams) >= _GRAMS_PER_LEARNER:
+            yield _learned(learner, orders)
+            learner = Learner(empty)
     if learner.seen:
-        weighted = learner.seen * np.append(np.float32(1), learner.parameters)
-        parts = [*np.array_split(learner.counts.ravel(), _TABLE_PARTS), weighted]
-        yield pa.record_batch({"part": range(len(parts)), "numbers": list(map(squeeze, parts))})
+        yield _learned(learner, orders)
+
+
+def _learned(learner: Learner, orders: Sequence[int]) -> pa.RecordBatch:
+    """Under negative keys, the bytes seen and the parameters times those; then the counts."""
+    weighted = learner.seen * np.append(1.0, learner.parameters)
+    if isinstance(learner.counts, FixedTable):
+        counted = np.flatnonzero(learner.counts.slots)
+        counts = learner.counts.slots.take(counted)
+    else:
+        counted, counts = learner.counts.entries(orders)
+    keys = np.append(np.arange(-len(weighted), 0), counted.astype(np.int64))
+    return pa.record_batch({"key": keys, "amount": np.append(weighted, counts)})
+
+
+def _window_keys(windows: np.ndarray) -> np.ndarray:
+    """The last three bytes of context fill the high half of a key, and the other three the low."""
+    nearest = (windows >> 16) * _SPREAD & _THREE_BYTES
+    return nearest << 40 | (windows & 0xFFFF) << 16 | windows >> 40 << 8
+
+
+def _key_windows(keys: np.ndarray) -> np.ndarray:
+    nearest = (keys >> 40) * _UNSPREAD & _THREE_BYTES
+    return (keys >> 8 & 0xFF) << 40 | nearest << 16 | keys >> 16 & 0xFFFF
 
 
-def _add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blobs = (blob.as_py() for batch in batches for blob in batch["numbers"])
-    total = sum(unsqueeze(blob, np.float32).astype(np.float64) for blob in blobs)
-    yield pa.record_batch({"part": [key[0]], "numbers": [squeeze(total.astype(np.float32))]})
+def _counts_and_costs(keys: np.ndarray, counts: np.ndarray, model: Model) -> np.ndarray:
+    """For a word its count, and for a window the bits of its cost as a 32-bit float."""
+    is_window = keys & _WORD_BITS == 0
+    windows = _key_windows(keys[is_window])
+    if isinstance(model.counts, Counts):
+        in_shard = model.counts.plus(windows, counts[is_window], bit_mixer.LONG_ORDERS)
+        model = model._replace(counts=in_shard)
+    answers = counts.copy()
+    answers[is_window] = model.window_bits(windows).view(np.uint32)
+    return answers
 
 
 def _tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,21 +161,29 @@ def _tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     words = Words.of(pc.ascii_lower(block["text"]))
     spellings = pa.concat_arrays([words.vocabulary, pa.array([""], words.vocabulary.type)])
-    keys, places = np.unique(hash_strings(spellings), return_inverse=True)
+    hashes = hash_strings(spellings)
+    keys, places = np.unique(hashes | (hashes & _WORD_BITS == 0), return_inverse=True)
     codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
     return keys, places[codes], words.bounds + np.arange(len(words.bounds))
 
 
 def _tally(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    keys, places, bounds = _tokens(block)
-    held_out = block["held_out"].to_numpy(zero_copy_only=False).repeat(np.diff(bounds))
-    return keys, np.bincount(places[~held_out], minlength=len(keys))
+    words, places, bounds = _tokens(block)
+    training = ~block["held_out"].to_numpy(zero_copy_only=False)
+    counts = np.bincount(places[training.repeat(np.diff(bounds))], minlength=len(words))
+    windows = Windows(pc.ascii_lower(block["text"]))
+    keys = np.append(words, _window_keys(windows.distinct))
+    order = np.argsort(keys)
+    return keys[order], np.append(counts, windows.repeats(training))[order]
 
 
-def _score_block(block: pa.RecordBatch, counts: np.ndarray, model: Model) -> pa.Table:
+def _score_block(block: pa.RecordBatch, answers: np.ndarray) -> pa.Table:
     """A token's occurrences in training each carry an equal share of its one vocabulary entry."""
-    _, places, bounds = _tokens(block)
-    texts = pc.ascii_lower(block["text"])
+    words, places, bounds = _tokens(block)
+    windows = Windows(pc.ascii_lower(block["text"]))
+    unsorted = np.empty_like(answers)
+    unsorted[np.argsort(np.append(words, _window_keys(windows.distinct)))] = answers
+    counts, costs = np.split(unsorted, [len(words)])
     return pa.table(
         {
             "doc_id": block["doc_id"],
@@ -140,7 +192,7 @@ def _score_block(block: pa.RecordBatch, counts: np.ndarray, model: Model) -> pa.
             "n_known": row_sums((counts > 0)[places], bounds, np.int64),
             "log_counts": row_sums(np.log10(counts + _SMOOTHING)[places], bounds),
             "vocabulary_share": row_sums((1 / np.maximum(counts, 1))[places], bounds),
-            "bits": model.bits(texts),
-            "symbols": pc.add(pc.binary_length(texts).cast(pa.int64()), 1),
+            "bits": windows.sums(costs.astype(np.uint32).view(np.float32)),
+            "symbols": pc.add(pc.binary_length(block["text"]).cast(pa.int64()), 1),
         }
     )

@@ -2,6 +2,7 @@
 
 import math
 import zlib
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -9,10 +10,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pendopo.llm import bit_mixer
+from pendopo.llm import bit_mixer, scoring
 from pendopo.llm.duckdb_sql import UNIGRAM_SCORES
 from pendopo.llm.scoring import fit_context_mixer, score_documents
 from pendopo.llm.texts import in_fold
+from pendopo.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
@@ -25,6 +27,11 @@ def model(spark) -> bit_mixer.Model:
     return fit_context_mixer(documents(spark, ROWS), SLOTS)
 
 
+@pytest.fixture(scope="module")
+def exact_model(spark) -> bit_mixer.Model:
+    return fit_context_mixer(documents(spark, ROWS))
+
+
 @pytest.mark.parametrize("held_out", ["crc32(binary(string(doc_id))) % 5 = 1", "true"])
 def test_counts_and_baseline_agree_with_sql(spark, held_out):
     rows = documents(spark, ROWS + ODD_ROWS)
@@ -75,6 +82,57 @@ def test_counts_cover_all_rows_however_they_are_partitioned(spark, model):
     assert np.array_equal(in_one_task.log_odds, model.log_odds)
 
 
+def test_unseen_contexts_take_on_no_counts_of_others(exact_model):
+    # The training texts hold no digit, so every order is without evidence after one.
+    windows, _ = bit_mixer.windows_of(pa.array(["".join(map(str, range(2000)))]))
+    untrained = exact_model._replace(parameters=bit_mixer.initial_parameters())
+    assert np.allclose(untrained.window_bits(windows[1:]), 8)
+
+
+def test_exact_counts_come_nearer_to_the_entropy_than_a_fixed_table(model, exact_model):
+    unseen = pa.array([prose(1000, 2000)])
+    untrained = exact_model._replace(parameters=bit_mixer.initial_parameters())
+    entropy = 2000 * (math.log2(4) + 2.5 * math.log2(18))
+    assert entropy < exact_model.bits(unseen) < min(model.bits(unseen), untrained.bits(unseen))
+
+
+def test_a_full_learner_hands_in_all_its_counts(monkeypatch, exact_model):
+    monkeypatch.setattr(scoring, "_GRAMS_PER_LEARNER", 10_000)
+    batches = [pa.record_batch({"text": [text]}) for _, text in ROWS]
+    learned = list(scoring._learn_in_task(batches, None, bit_mixer.ORDERS))
+    sums = pa.concat_batches(learned).to_pandas().query("key >= 0").groupby("key").amount.sum()
+    assert len(learned) > 1
+    assert sums.to_dict() == dict(zip(*exact_model.counts.entries(bit_mixer.ORDERS)))
+
+
+def test_bits_follow_the_exact_counts_of_every_context(spark):
+    def bit_contexts(text: str):
+        padded = b"\xff" * 5 + text.encode().lower() + b"\xff"
+        for i in range(5, len(padded)):
+            bits = f"{padded[i]:08b}"
+            for n in range(8):
+                yield [(padded[i - order : i], bits[:n]) for order in bit_mixer.ORDERS], bits[n]
+
+    rows, unseen, expected = ROWS[:6], prose(1000, 40) + prose(1000, 10, "zo"), 0
+    seen = Counter((c, bit) for _, text in rows for cs, bit in bit_contexts(text) for c in cs)
+    for contexts, bit in bit_contexts(unseen):
+        odds = [(seen[c, "1"] + 0.2) / (seen[c, "0"] + 0.2) for c in contexts]
+        expected += math.log2(1 + math.prod(odds) ** (-0.3 if bit == "1" else 0.3))
+
+    fitted = fit_context_mixer(documents(spark, rows))
+    untrained = fitted._replace(parameters=bit_mixer.initial_parameters())
+    assert untrained.bits(pa.array([unseen]))[0] == pytest.approx(expected, rel=1e-5)
+
+
+def test_shards_score_like_one_model_of_all_counts(spark):
+    rows, held_out = materialize(documents(spark, ROWS + ODD_ROWS)), in_fold(1)
+    whole = fit_context_mixer(rows.where(~held_out))
+    texts = [(text or "").encode().lower().decode() for _, text, *_ in ROWS + ODD_ROWS]
+    expected = -whole.bits(pa.array(texts)) * math.log10(2)
+    scored = score_documents(rows, held_out, block_bytes=20_000).collect()
+    assert sorted(row.score for row in scored) == pytest.approx(sorted(expected), rel=1e-5)
+
+
 def test_held_out_texts_teach_nothing(spark):
     (row,) = score_documents(documents(spark, ROWS[:1]), F.lit(True), SLOTS).collect()
     assert row.bits_per_byte == pytest.approx(8)
