@@ -15,6 +15,17 @@ _BSD_ENDORSEMENT = """
 or promote products derived from this software without specific prior written permission.
 """
 
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -25,12 +36,29 @@ The above copyright notice and this permission notice shall be included in all c
 portions of the Software.
 """
 
+_MIT_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+
 _ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
 is hereby granted, provided that the above copyright notice and this permission notice appear in all
 copies.
 """
 
+_ISC_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.
+"""
+
 _APACHE = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -53,6 +81,23 @@ source code form or as a compiled binary, for any purpose, commercial or non-com
 means.
 """
 
+_UNLICENSE_DEDICATION = """
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to
+this software under copyright law.
+"""
+
+_UNLICENSE_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+For more information, please refer to https://unlicense.org/
+"""
+
 _GNU_NOTICE = """
 is free software: you can redistribute it and/or modify it under the terms of the {name} as
 published by the Free Software Foundation, either version {version} of the License, or (at your
@@ -78,12 +123,16 @@ _CREATIVE_COMMONS = {
 
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (_APACHE, "Licensed under the Apache License, Version 2.0", "Apache License 2.0"),
-    "MIT": (_MIT, "under the MIT License"),
-    "ISC": (_ISC, "under the ISC License"),
-    "BSD-2-Clause": (_BSD_CONDITIONS, "BSD 2-Clause License"),
-    "BSD-3-Clause": (_BSD_CONDITIONS + _BSD_ENDORSEMENT, "BSD 3-Clause License"),
+    "MIT": (_MIT, _MIT + _MIT_DISCLAIMER, "under the MIT License"),
+    "ISC": (_ISC, _ISC + _ISC_DISCLAIMER, "under the ISC License"),
+    "BSD-2-Clause": (_BSD_CONDITIONS, _BSD_CONDITIONS + _BSD_DISCLAIMER, "BSD 2-Clause License"),
+    "BSD-3-Clause": (
+        _BSD_CONDITIONS + _BSD_ENDORSEMENT,
+        _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
+        "BSD 3-Clause License",
+    ),
     "MPL-2.0": (_MOZILLA, "Mozilla Public License, Version 2.0"),
-    "Unlicense": (_UNLICENSE,),
+    "Unlicense": (_UNLICENSE, _UNLICENSE + _UNLICENSE_DEDICATION + _UNLICENSE_DISCLAIMER),
     "CC0-1.0": ("CC0 1.0 Universal",),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved",),
     **{

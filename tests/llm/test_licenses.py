@@ -28,6 +28,33 @@ def test_every_template_is_found_whole_and_under_its_own_name_only(spark):
     assert matches(spark, *texts) == [(n, name, 1, text) for n, (name, text) in enumerate(planted)]
 
 
+def test_span_of_a_whole_licence_reaches_its_last_word(spark):
+    endings = {
+        "MIT": "OTHER DEALINGS IN THE SOFTWARE",
+        "ISC": "PERFORMANCE OF THIS SOFTWARE",
+        "BSD-2-Clause": "POSSIBILITY OF SUCH DAMAGE",
+        "BSD-3-Clause": "POSSIBILITY OF SUCH DAMAGE",
+        "Unlicense": "unlicense.org",
+    }
+    whole = [" ".join(max(TEMPLATES[name], key=len).split()) for name in endings]
+    found = matches(spark, *[f"{prose(1, 50)} {text} {prose(2, 50)}" for text in whole])
+    assert [(name, coverage) for _, name, coverage, _ in found] == [(name, 1) for name in endings]
+    assert all(span.endswith(endings[name]) for _, name, _, span in found)
+
+
+def test_changed_word_in_a_disclaimer_lowers_the_coverage(spark):
+    # The word BAKER is made up for the test; the licence has AUTHOR there.
+    text = f"""{TEMPLATES["ISC"][0].strip()}
+    THE SOFTWARE IS PROVIDED "AS IS" AND THE BAKER DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+    SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+    AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+    WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+    NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+    PERFORMANCE OF THIS SOFTWARE"""
+    words = len(text.replace("/", " ").split())
+    assert matches(spark, text) == [(0, "ISC", (words - 1) / words, text)]
+
+
 def test_edited_and_commented_text_is_matched_with_its_coverage(spark):
     edited = MIT.replace("free of charge", "gratis").replace("any person", "any kind, good person")
     commented = edited.upper().replace("\n", "\n * ")
