@@ -51,8 +51,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences of 2048 tokens, numbered in training order."""
-    return queries.packing_layout(docs, keep_order=True)
+    """Place the pieces of every row in sequences of 2048 tokens, numbered in training order.
+
+    Each piece carries its token `ids`, so the sequences can be read without the texts.
+    """
+    return queries.training_pieces(docs)
 
 
 STAGES = [

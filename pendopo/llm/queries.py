@@ -17,7 +17,7 @@ from pendopo.llm.texts import in_fold
 from pendopo.llm.toxicity import fit_lexicon, toxicity_score
 from pendopo.llm.warc import Archive, with_response
 from pendopo.operators.joins import lookup
-from pendopo.sources.scratch import output_path
+from pendopo.sources.scratch import materialize, output_path
 
 TOXIC_FROM = 0.5
 
@@ -101,6 +101,19 @@ def packing_layout(documents: DataFrame, keep_order: bool = False) -> DataFrame:
     return pack_pieces(narrow, order="order" if keep_order else None).drop("order")
 
 
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """The layout that follows the order of the rows, with each piece's token `ids` beside it.
+
+    Packing moves its rows several times, so the ids wait in a table and are shuffled only once.
+    `assemble_sequences` turns the result into a row per sequence.
+    """
+    pieces = cut_into_pieces(documents, order=row_order(documents))
+    marks = {"ids_crc32": F.crc32("ids"), "key": F.monotonically_increasing_id()}
+    pieces = materialize(pieces.withColumns(marks))
+    layout = pack_pieces(pieces.drop("ids"), order="order").drop("order")
+    return layout.hint("shuffle_hash").join(pieces.select("key", "ids"), "key").drop("key")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each piece of each document in sequences of 2048 tokens."""
     return packing_layout(read_table(spark, data_dir, "documents"))

@@ -5,9 +5,11 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from pendopo.llm.packing import assemble_sequences, cut_into_pieces
+from pendopo.llm.queries import packing_layout
 from pendopo.sources.files import store
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 CLEAN = [(n, prose(n, 120, lang), lang, f"s{n % 3}") for n, lang in enumerate(["ka", "zo"] * 30)]
 TOXIC = [(100 + n, f"blightoss {prose(100 + n, 60)} blightoss", "ka", "s0") for n in range(12)]
@@ -56,6 +58,18 @@ def test_a_source_that_the_curriculum_brings_in_late_is_packed_late(spark, data_
     assert list(times) == pytest.approx([0.45, 0.5, 0.625], abs=0.025)
 
 
+def test_packed_pieces_carry_the_tokens_of_their_sequences(spark, data_dir, tmp_path):
+    docs = store(documents(spark, CLEAN + CLEAN[:5] + ODD_ROWS), f"{tmp_path}/mixed")
+    packed = store(corpus_pipeline.pack_sequences(spark, docs, data_dir), f"{tmp_path}/packed")
+
+    tokenised = cut_into_pieces(docs)
+    assert Counter(packed.select(tokenised.columns).collect()) == Counter(tokenised.collect())
+    assert_same_rows(packed.drop("ids"), packing_layout(docs, keep_order=True).collect())
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
+    for piece in packed.collect():
+        assert sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length] == piece.ids
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stage_takes_odd_and_empty_tables(spark, data_dir, name, stage, rows):
