@@ -119,11 +119,14 @@ def fit_language_model(
 
 
 def _sample_per_language(documents: DataFrame, rows: int) -> DataFrame:
-    """Thinning by the hash first leaves about twice the sample to be shuffled and ranked."""
+    """Thinning by the hash first leaves about twice the sample to be shuffled and ranked.
+
+    Copies share a hash and stay or go together, so the rate follows the number of distinct texts.
+    """
     labelled = documents.select(F.col("lang").cast("string"), whole_text().alias("text"))
     labelled = labelled.dropna(subset=["lang"])
-    sizes = materialize(labelled.groupBy("lang").count())
     draw = F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53
+    sizes = materialize(labelled.groupBy("lang").agg(F.count_distinct(draw).alias("count")))
     thinned = lookup(labelled, sizes, ["lang"]).where(draw * F.col("count") < 2 * rows)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
     ranked = thinned.select("lang", "text").distinct().withColumn("rank", rank)

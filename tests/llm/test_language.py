@@ -54,6 +54,15 @@ def test_rare_language_is_learned_from_a_bounded_sample_beside_a_common_one(spar
     assert {text: result.lang_pred for text, result in found.items()} == unseen
 
 
+@pytest.mark.parametrize("texts", [20, 200])
+def test_copies_of_one_text_dont_shrink_the_sample(spark, texts):
+    rows = [(n, prose(n, 10), "ka") for n in range(texts)]
+    plain = fit_language_model(documents(spark, rows), sample_rows=20)
+    copied = fit_language_model(documents(spark, rows + rows[:1] * 2000), sample_rows=20)
+    assert copied.features.tolist() == plain.features.tolist()
+    assert copied.entry_gains.tolist() == plain.entry_gains.tolist()
+
+
 def test_only_texts_without_letters_are_undetermined(spark):
     rows = documents(spark, ODD_ROWS)
     found = rows.select("doc_id", identify_language(fit_language_model(rows))).collect()
