@@ -15,17 +15,21 @@ A shared code alone links nobody, so stand-ins and companions stay themselves. A
 doesn't either, so namesakes at different addresses stay apart.
 """
 
-from pyspark.sql import Column, DataFrame
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pendopo.analytics.attendance import INVITATION_KEY
 from pendopo.functions.keys import row_key
 from pendopo.functions.text import blank_as_null
 from pendopo.layers.current import PERSON, latest_deliveries
-from pendopo.operators.components import with_component
-from pendopo.operators.joins import lookup
+from pendopo.operators.components import connected_components, with_component
+from pendopo.operators.joins import lookup, sifted
 from pendopo.operators.projection import with_costly_columns
-from pendopo.operators.ranking import greatest_per_key
+from pendopo.operators.skew import split_crowded
 from pendopo.operators.slips import with_remainders
 from pendopo.schemas import GUEST_SHEET, INVITATION_SHEET
 from pendopo.sources.scratch import materialize
@@ -41,6 +45,9 @@ COMPANION_WORDS = ["beserta", "sekeluarga"]
 # Words of an address that only say what kind of place follows.
 PLACE_KINDS = "dusun dsn desa ds jalan jln jl".split()
 
+# Texts are compared as a row per letter, of which a task sorts about this many.
+LETTERS_PER_TASK = 500_000
+
 _ACCENTED, _PLAIN = "àáâäèéêëìíîïòóôöùúûüñç'’", "aaaaeeeeiiiioooouuuunc"
 _NICKNAME_OR_COMPANIONS = rf"\([^()]*+\)|\b(?:{'|'.join(COMPANION_WORDS)})\b(?s:.*)"
 _DIRECTIONS = r",\s*+lewat\b(?s:.*)"
@@ -87,14 +94,17 @@ def resolve_identities(invitation_rows: DataFrame, guest_rows: DataFrame) -> Dat
     """
     invited = _mentions(invitation_rows, INVITATION_SHEET, F.col("jenis_kelamin"))
     arrived = _mentions(guest_rows, GUEST_SHEET, F.lit(None).cast("string"))
-    mentions = materialize(_with_nodes(invited.union(arrived)))
-    named = mentions.dropna(subset=["node"])
-    uses = named.groupBy("node", *PERSON, "gender").agg(F.count("*").alias("uses"))
+    mentions = _with_genders(materialize(invited.union(arrived))).withColumn(
+        "lone_row", F.when(F.isnull("alamat"), row_key("sheet", "book_id", "row_no"))
+    )
+    named = mentions.dropna(subset=["nama"])
+    counted = named.groupBy(*PERSON, "gender", "lone_row").agg(F.count("*").alias("uses"))
+    uses = counted.select(_node(), *PERSON, "gender", "uses")
     certain = with_component(uses, _invitation_links(named))
     spellings = materialize(certain.withColumnRenamed("component", "group"))
 
     guesses = materialize(_best_guesses(spellings))
-    relatives = _relatives(_joined_by(guesses, spellings), named)
+    relatives = _relatives(guesses, spellings, named)
     members = _joined_by(guesses.join(relatives.toDF("src"), "src", "left_anti"), spellings)
 
     usual = F.struct(F.isnull("alamat"), -F.col("uses"), *PERSON, "node")
@@ -103,12 +113,13 @@ def resolve_identities(invitation_rows: DataFrame, guest_rows: DataFrame) -> Dat
     )
     identities = lookup(members, persons, ["component"]).select(
         "node",
-        F.lower(F.hex("usual.node")).alias("person_id"),
+        F.col("usual.node").alias("person_id"),
         *[F.col("usual")[name].alias(f"person_{name}") for name in PERSON],
         "person_rows",
     )
-    rows = mentions.select("sheet", "book_id", "row_no", "node")
-    return lookup(rows, identities, ["node"]).drop("node")
+    rows = mentions.select("sheet", "book_id", "row_no", _node())
+    resolved = lookup(rows, identities, ["node"]).drop("node")
+    return resolved.withColumn("person_id", F.lower(F.hex("person_id")))
 
 
 def _mentions(landed: DataFrame, sheet: str, jenis_kelamin: Column) -> DataFrame:
@@ -126,29 +137,53 @@ def _mentions(landed: DataFrame, sheet: str, jenis_kelamin: Column) -> DataFrame
     )
 
 
-def _with_nodes(mentions: DataFrame) -> DataFrame:
-    """Add `node`: the name, address and gender, or the row itself without an address.
+def _with_genders(mentions: DataFrame) -> DataFrame:
+    """Fill in `gender`, moving only the rows that still lack one.
 
     A row that states no gender takes that of its invitation, or else the usual one of its spelling,
     and passes that on to the other rows of its invitation.
     """
-    gendered, invitee = mentions, [*INVITATION_KEY, "nama"]
-    for key in (invitee, list(PERSON), invitee):
-        known = materialize(gendered)
-        stated = known.dropna(subset=[*key, "gender"]).groupBy(*key)
-        usual = stated.agg(F.mode("gender", deterministic=True).alias("usual"))
-        gendered = lookup(known, usual, key)
-        gendered = gendered.withColumn("gender", F.coalesce("gender", "usual")).drop("usual")
-    this_row = row_key("sheet", "book_id", "row_no")
-    node = F.when(F.isnull("alamat"), this_row).otherwise(row_key(*PERSON, "gender"))
-    return gendered.withColumn("node", F.when(F.isnotnull("nama"), node))
+    invitee, is_known = [*INVITATION_KEY, "nama"], F.isnotnull("gender")
+    by_invitation = _with_usual_gender(mentions.where(~is_known), mentions, invitee)
+    settled = mentions.unionByName(by_invitation).where(is_known)
+    by_spelling = _with_usual_gender(by_invitation.where(~is_known), settled, PERSON)
+    # An invitation that still has a row without gender has none among the settled rows.
+    passed_on = _with_usual_gender(by_spelling.where(~is_known), by_spelling, invitee)
+    return settled.unionByName(by_spelling.where(is_known)).unionByName(passed_on)
+
+
+def _with_usual_gender(rows: DataFrame, evidence: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give rows the gender that the evidence most often has for their key; male in a tie."""
+    is_filled = reduce(operator.and_, map(F.isnotnull, key))
+    digest = F.when(is_filled, F.xxhash64(*key)).alias("key")
+    votes = (
+        evidence.dropna(subset=[*key, "gender"])
+        .groupBy(digest)
+        .agg(F.sum(F.when(F.col("gender") == _MALE, 1).otherwise(-1)).alias("lead"))
+    )
+    usual = F.when(F.col("lead") >= 0, _MALE).when(F.col("lead") < 0, _FEMALE)
+    voted = lookup(rows.select("*", digest), votes, ["key"])
+    return materialize(voted.withColumn("gender", usual).select(*rows.columns))
+
+
+def _node() -> Column:
+    """The name, address and gender, or the row itself without an address; null without a name."""
+    node = F.coalesce("lone_row", row_key(*PERSON, "gender"))
+    return F.when(F.isnotnull("nama"), node).alias("node")
 
 
 def _invitation_links(mentions: DataFrame) -> DataFrame:
-    key = [*INVITATION_KEY, "nama", "gender"]
-    coded = mentions.dropna(subset=["kode_undangan"])
-    invitees = coded.where(F.col("sheet") == INVITATION_SHEET).groupBy(*key)
-    matched = lookup(coded, invitees.agg(F.min("node").alias("src")), key, "inner")
+    coded = mentions.dropna(subset=["kode_undangan"]).select(
+        F.xxhash64(*INVITATION_KEY, "nama", "gender").alias("key"),
+        (F.col("sheet") == INVITATION_SHEET).alias("is_invitation"),
+        _node(),
+    )
+    invitee = F.min(F.when(F.col("is_invitation"), F.col("node")))
+    ordinary, crowded = split_crowded(coded, ["key"])
+    matched = ordinary.withColumn("src", invitee.over(Window.partitionBy("key")))
+    if crowded is not None:
+        invitees = crowded.groupBy("key").agg(invitee.alias("src"))
+        matched = matched.unionByName(lookup(crowded, invitees, ["key"]))
     return matched.where(F.col("src") != F.col("node")).select("src", F.col("node").alias("dst"))
 
 
@@ -169,10 +204,13 @@ def _best_guesses(spellings: DataFrame) -> DataFrame:
     )
     addressed = ranked.dropna(subset=["alamat"])
     numbers = F.regexp_extract_all("alamat", F.lit(r"(\d+)"))
-    names = materialize(_remainders(addressed, "nama", F.col("address")))
-    addresses = _remainders(addressed, "alamat", F.xxhash64("nama", numbers))
-    unplaced = _remainders(ranked.where(F.isnull("alamat")), "nama", F.col("address"))
-    guesses = _slips(names.union(addresses)).union(_sole_addresses(unplaced, names))
+    lengths = spellings.agg(*[F.sum(F.length(text) + 1) for text in PERSON]).first()
+    name_tasks, address_tasks = [(letters or 0) // LETTERS_PER_TASK + 2 for letters in lengths]
+    names = _texts(addressed, "nama", F.col("address"))
+    addresses = _texts(addressed, "alamat", F.xxhash64("nama", numbers))
+    unplaced = _texts(ranked.where(F.isnull("alamat")), "nama", F.col("address"))
+    slips = _slips(names, name_tasks).union(_slips(addresses, address_tasks))
+    guesses = slips.union(_sole_addresses(unplaced, names, name_tasks))
     return (
         guesses.where(F.col("rank.group") != F.col("best.group"))
         .groupBy(F.col("rank.group").alias("src"))
@@ -180,46 +218,62 @@ def _best_guesses(spellings: DataFrame) -> DataFrame:
     )
 
 
-def _remainders(spellings: DataFrame, text: str, setting: Column) -> DataFrame:
+def _texts(spellings: DataFrame, text: str, setting: Column) -> DataFrame:
     """A lower `rank` is better attested. `setting` is what must be equal besides the text."""
-    narrow = spellings.select("rank", "genders", setting.alias("setting"), text)
-    remainders = with_remainders(narrow, text, ["rank.node"])
+    return spellings.select("rank", "genders", setting.alias("setting"), F.col(text).alias("text"))
+
+
+def _remainders(texts: DataFrame) -> DataFrame:
+    remainders = with_remainders(texts, "text", ["setting", "rank"])
     return remainders.withColumn("gender", F.explode("genders")).drop("genders")
 
 
-def _slips(remainders: DataFrame) -> DataFrame:
-    """Each remainder keeps only its `best` spelling, so no pairs are formed."""
-    keyed = remainders.select(F.xxhash64("remainder", "setting", "gender").alias("key"), "rank")
-    shared = (
-        keyed.groupBy("key")
-        .agg(F.min("rank").alias("best"), F.max("rank").alias("worst"))
-        .where(F.col("best") != F.col("worst"))
-    )
-    return lookup(keyed, shared, ["key"], "inner").select("rank", "best")
+def _slips(texts: DataFrame, tasks: int) -> DataFrame:
+    """Each remainder keeps only its `best` spelling, so no pairs are formed.
+
+    The texts of a setting meet in one task, and their remainders never leave it. Only those of a
+    crowded setting are shuffled; how many share one of them is bounded by alphabet and length.
+    """
+
+    def with_best(placed: DataFrame) -> DataFrame:
+        best = F.min("rank").over(Window.partitionBy("remainder", "setting", "gender"))
+        return _remainders(placed).select("rank", best.alias("best"))
 
+    ordinary, crowded = split_crowded(texts, ["setting"])
+    company = F.count("*").over(Window.partitionBy("setting"))
+    gathered = ordinary.repartition(tasks, "setting").withColumn("company", company)
+    slips = with_best(gathered.where(F.col("company") > 1).drop("company"))
+    return slips if crowded is None else slips.union(with_best(crowded.repartition(tasks, "rank")))
 
-def _sole_addresses(unplaced: DataFrame, names: DataFrame) -> DataFrame:
+
+def _sole_addresses(unplaced: DataFrame, names: DataFrame, tasks: int) -> DataFrame:
     """Names a slip away are considered only if the name itself is known nowhere."""
+    whole = {"remainder": F.xxhash64("text"), "gender": F.explode("genders")}
+    exact = materialize(_namesakes(unplaced.withColumns(whole), names.withColumns(whole)))
+    unknown = lookup(unplaced, exact, ["rank"], "left_anti")
+    near = _namesakes(*[_remainders(side.repartition(tasks, "rank")) for side in (unknown, names)])
+    return exact.union(near).where("one_address").select("rank", "best")
+
+
+def _namesakes(unplaced: DataFrame, names: DataFrame) -> DataFrame:
+    """The `best` name that shares a remainder, and whether all that do have `one_address`."""
     key = ["remainder", "gender"]
-    wanted = materialize(unplaced.select(*key, "rank", F.col("whole").alias("wanted_whole")))
+    wanted = materialize(unplaced.select(*key, "rank"))
     known = (
-        lookup(names, wanted.select(*key).distinct(), key, "left_semi")
-        .groupBy(*key, "whole")
+        sifted(names, wanted, key)
+        .groupBy(*key)
         .agg(
             F.min("rank").alias("best"),
             F.min("setting").alias("first_address"),
             F.max("setting").alias("last_address"),
         )
     )
-    exact = F.col("whole") & F.col("wanted_whole")
     one_address = F.min("first_address") == F.max("last_address")
-    matches = (
+    return (
         lookup(wanted, known, key, "inner")
-        .groupBy("rank", exact.alias("exact"))
+        .groupBy("rank")
         .agg(F.min("best").alias("best"), one_address.alias("one_address"))
     )
-    closest = greatest_per_key(matches, ["rank"], ["exact"])
-    return closest.where("one_address").select("rank", "best")
 
 
 def _joined_by(guesses: DataFrame, spellings: DataFrame) -> DataFrame:
@@ -228,14 +282,18 @@ def _joined_by(guesses: DataFrame, spellings: DataFrame) -> DataFrame:
     return with_component(groups, guesses).withColumnsRenamed({"node": "group", "spelling": "node"})
 
 
-def _relatives(members: DataFrame, mentions: DataFrame) -> DataFrame:
-    """The groups that share a component with another gender, or another code on one list."""
-    invited = mentions.where(F.col("sheet") == INVITATION_SHEET).select("node", *INVITATION_KEY)
-    codes = lookup(invited.distinct(), members, ["node"]).select(
+def _relatives(guesses: DataFrame, spellings: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The groups that the guesses join with another gender, or another code on one list."""
+    joined = connected_components(guesses).withColumnRenamed("node", "group")
+    groups = spellings.select("node", "group", "gender")
+    members = materialize(lookup(groups, joined, ["group"], "inner"))
+    invited = mentions.where(F.col("sheet") == INVITATION_SHEET).select(_node(), *INVITATION_KEY)
+    codes = lookup(invited, members, ["node"], "inner").select(
         "component", "group", "book_id", F.col("kode_undangan").alias("trait")
     )
     genders = members.select("component", "group", F.lit(None), "gender")
-    traits, scope = codes.union(genders).dropna(subset=["trait"]), ["component", "book_id"]
+    traits = materialize(codes.union(genders).dropna(subset=["trait"]))
+    scope = ["component", "book_id"]
 
     def varies(name: str) -> Column:
         return F.min(name) != F.max(name)

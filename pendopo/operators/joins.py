@@ -9,6 +9,9 @@ from pendopo.operators.projection import unused_name
 
 _MONTHS = 12
 
+# A sieve has at most this many words of 64 bits, however many keys it stands for.
+_SIEVE_WORDS = 1 << 20
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to a table that has one row, or a few, per key. Null keys are equal.
@@ -30,6 +33,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return joined.drop(digest, *in_table.values())
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is among the `wanted`, for when most aren't. `wanted` is read twice.
+
+    A bitmap of bounded size drops most of the others before the shuffle, and a join the rest.
+    """
+    word, bits = unused_name(rows, "_word"), unused_name(rows, "_bits")
+    digest = F.xxhash64(*on)
+    word_of_key = F.pmod(F.shiftright(digest, 6), F.lit(_SIEVE_WORDS))
+    place = digest.bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    sieve = wanted.groupBy(word_of_key.alias(word)).agg(F.bit_or(bit).alias(bits))
+    probed = rows.withColumn(word, word_of_key).join(F.broadcast(sieve), word)
+    likely = probed.where(F.bit_get(bits, place) == 1).select(*rows.columns)
+    return lookup(likely, wanted.select(*on).distinct(), on, "left_semi")
+
+
 def repeat_days_for_each(days: DataFrame, day: str, labels: DataFrame) -> DataFrame:
     """List a daily summary once under every row of `labels`.
 

@@ -10,6 +10,7 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pendopo.operators.joins import lookup
 from pendopo.sources.scratch import materialize
 
 # A key is crowded from about this many rows on, however large the table.
@@ -30,6 +31,16 @@ def crowded_keys(
     return None if crowded.isEmpty() else crowded
 
 
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], min_rows: int = CROWDED_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of crowded ones if any. They are read more than once."""
+    crowded = crowded_keys(rows, keys, min_rows)
+    if crowded is None:
+        return rows, None
+    return lookup(rows, crowded, keys, "left_anti"), lookup(rows, crowded, keys, "left_semi")
+
+
 def with_range_number(
     rows: DataFrame, position: Column, name: str, rows_per_range: int = CROWDED_ROWS
 ) -> DataFrame:

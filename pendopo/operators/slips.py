@@ -12,6 +12,8 @@ def with_remainders(rows: DataFrame, text: str, key: Sequence[str]) -> DataFrame
     Two texts share such a `remainder` if one letter was dropped, added, changed or moved. A hash is
     the XOR of its letters' hashes, each taken with its place, so all remainders follow from running
     XORs, in time linear in the text. `key` tells the rows apart, and `text` isn't returned.
+
+    Partition the rows by `key`, or by a part of it, first: their letters are then never shuffled.
     """
     letters = F.posexplode(F.array_append(F.split(text, ""), "")).alias("_place", "_letter")
     others = [name for name in rows.columns if name != text]
@@ -25,8 +27,6 @@ def with_remainders(rows: DataFrame, text: str, key: Sequence[str]) -> DataFrame
 
     before = F.bit_xor(hashed(0)).over(so_far).bitwiseXOR(hashed(0))
     after = F.bit_xor(hashed(1)).over(everywhere).bitwiseXOR(F.bit_xor(hashed(1)).over(so_far))
-    return (
-        rows.repartition(*key)
-        .select(*others, letters)
-        .select(*others, before.bitwiseXOR(after).alias("remainder"), is_end.alias("whole"))
+    return rows.select(*others, letters).select(
+        *others, before.bitwiseXOR(after).alias("remainder"), is_end.alias("whole")
     )

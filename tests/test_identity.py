@@ -2,14 +2,17 @@
 
 import random
 from collections import Counter
+from functools import partial
 from math import comb
 
 import pytest
 
+from pendopo.analytics import identity
 from pendopo.analytics.queries import guest_identity_resolution
+from pendopo.operators import joins, skew
 from pendopo.operators.slips import with_remainders
 from pendopo.schemas import GUEST_SHEET, INVITATION_SHEET
-from tests.support import at, frame, grouped, write_tables
+from tests.support import assert_same_rows, at, executed_plan, frame, grouped, write_tables
 
 NOTE = "Titipan dari keluarga " * 1000
 HOME, ELSEWHERE = "Dsn. Wetan RT 01/RW 02, Sukorejo", "Kota Lama"
@@ -142,3 +145,19 @@ def test_remainders_are_equal_exactly_where_the_shortened_texts_are(spark):
     found = with_remainders(rows, "text", ["id"]).select("remainder", "id").collect()
     shortened = [(t[:i] + t[i + 1 :], n) for n, t in enumerate(texts) for i in range(len(t) + 1)]
     assert sorted(map(sorted, grouped(found).values())) == sorted(grouped(shortened).values())
+
+
+def test_remainders_of_ordinary_addresses_are_never_shuffled(spark):
+    rows = [(1, 7, "darmi"), (2, 7, "dramo"), (3, 7, "drami"), (4, 8, "darmi")]
+    texts = frame(spark, "rank int, setting bigint, text string", rows)
+    slips = identity._slips(texts.selectExpr("*", "array('perempuan') AS genders"), tasks=2)
+    assert set(slips.where("rank != best").collect()) == {(3, 1), (3, 2)}
+    _, before_shuffle = executed_plan(slips).split("Exchange")
+    assert "Generate" not in before_shuffle
+
+
+def test_crowded_keys_and_a_full_sieve_change_no_identity(spark, tmp_path, resolved, monkeypatch):
+    monkeypatch.setattr(identity, "split_crowded", partial(skew.split_crowded, min_rows=2))
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 1)
+    found = [row for _, row in resolve(spark, tmp_path, SHEETS)]
+    assert_same_rows(found, [row for rows in resolved.values() for row in rows])
