@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pendopo.schemas import DATASETS, FORECAST_FIELDS, TIME
+from pendopo.operators.portions import in_portions
+from pendopo.operators.skew import split_crowded
+from pendopo.schemas import DATASETS, FORECAST_FIELDS, RAW_VILLAGE_KEY, TIME
 from pendopo.sources.files import read_parquet, write_parquet
 from pendopo.sources.filesystem import Location
 from pendopo.sources.lake import Lake
@@ -11,6 +13,8 @@ from pendopo.sources.loads import HISTORY_LOAD, LoadFolder
 
 _DATASET = "bronze_weather"
 
+ROWS_PER_TASK = 250_000
+
 # A compacted row is a bronze row with its last load as `ingested_at`, plus these two columns. So
 # readers of bronze need no change, and plain loads can be appended beside compacted ones.
 _COMPACTED = {**DATASETS[_DATASET], "first_ingested_at": TIME, "copies": "bigint"}
@@ -56,17 +60,36 @@ def compact_bronze_weather(lake: Lake) -> None:
         lake.swap(_DATASET, f"{attempt}/draft", backup=f"{attempt}/original")
 
 
+def _collapsed(rows: DataFrame) -> DataFrame:
+    """One row per distinct reading, with a task's memory independent of the size of the files.
+
+    Rows are dealt out by village and day before they are compared; a document's rows thus travel
+    together and compress well. A crowded day is first collapsed in portions.
+    """
+
+    def collapse(placed: DataFrame) -> DataFrame:
+        readings = placed.groupBy("village_day", *FORECAST_FIELDS).agg(
+            F.max("ingested_at").alias("ingested_at"),
+            F.min("first_ingested_at").alias("first_ingested_at"),
+            F.sum("copies").alias("copies"),
+        )
+        return readings.drop("village_day")
+
+    village_day = F.hash(*RAW_VILLAGE_KEY, F.substring("local_datetime", 1, len("yyyy-MM-dd")))
+    ordinary, crowded = split_crowded(rows.withColumn("village_day", village_day), ["village_day"])
+    collapsed = collapse(ordinary.repartition(rows.count() // ROWS_PER_TASK + 1, "village_day"))
+    if crowded is None:
+        return collapsed
+    return collapsed.unionByName(collapse(in_portions(crowded, *FORECAST_FIELDS)))
+
+
 def _write_checked_draft(lake: Lake, draft: str) -> None:
     loads = lake.loads(_DATASET)
     last_load = loads.last_load()
     if last_load is None or lake.version(_DATASET) is None:
         raise CompactionError("bronze weather is empty or has an unfinished load; refresh it first")
     original = _read(lake.spark, lake.path(_DATASET))
-    collapsed = original.groupBy(*FORECAST_FIELDS).agg(
-        F.max("ingested_at").alias("ingested_at"),
-        F.min("first_ingested_at").alias("first_ingested_at"),
-        F.sum("copies").alias("copies"),
-    )
+    collapsed = _collapsed(original)
     # The load numbers tell the next refresh to go on with the next raw load, and whether it still
     # has to import the history.
     drafted = LoadFolder(lake.spark, draft)

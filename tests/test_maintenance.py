@@ -1,5 +1,6 @@
 """Maintained tables end up the same however loads are split, ordered, repeated or stopped."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -14,13 +15,21 @@ from pendopo.maintenance.forecasts import ForecastTable
 from pendopo.maintenance.mirrors import SheetMirror
 from pendopo.maintenance.registers import GuestRegister, InvitationRegister
 from pendopo.maintenance.villages import VillageDimension
+from pendopo.operators import skew
 from pendopo.plans.migration import import_weather_history
 from pendopo.schemas import GUEST_SHEET
 from pendopo.sources.files import write_parquet
 from pendopo.sources.filesystem import Location
 from pendopo.sources.lake import Lake
 from pendopo.sources.tables import WeeklyTable
-from tests.support import Interrupted, assert_same_rows, expected_by, files_under, interrupt
+from tests.support import (
+    Interrupted,
+    assert_same_rows,
+    executed_plan,
+    expected_by,
+    files_under,
+    interrupt,
+)
 
 
 def merge_after_a_stop(monkeypatch, table, rows):
@@ -137,3 +146,22 @@ class TestCompaction:
         assert_same_rows(compaction.read_compacted(lake), expected)
         silver = distinct_readings(lake.read("bronze_weather"))
         assert_same_rows(silver, expected_by(layers_sql.WEATHER_DIMENSION, awkward_dir))
+
+    def test_rows_are_dealt_out_by_their_number_before_any_are_held(self, lake, monkeypatch):
+        plans, rows = [], lake.read("bronze_weather").count()
+
+        def write_and_note(collapsed, path):
+            plans.append(executed_plan(collapsed))
+            write_parquet(collapsed, path)
+
+        monkeypatch.setattr(compaction, "write_parquet", write_and_note)
+        monkeypatch.setattr(compaction, "ROWS_PER_TASK", rows // 3 + 1)
+        compaction.compact_bronze_weather(lake)
+        _, before_shuffle = plans[0].split("Exchange")
+        assert ", 3), REPARTITION_BY_NUM" in before_shuffle and "Aggregate" not in before_shuffle
+
+    def test_crowded_days_are_collapsed_like_any_others(self, lake, awkward_dir, monkeypatch):
+        monkeypatch.setattr(compaction, "split_crowded", partial(skew.split_crowded, min_rows=3))
+        compaction.compact_bronze_weather(lake)
+        expected = expected_by(maintenance_sql.COMPACTED_BRONZE_WEATHER, awkward_dir)
+        assert_same_rows(compaction.read_compacted(lake), expected)
