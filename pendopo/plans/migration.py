@@ -14,7 +14,7 @@ from pendopo.concurrency import run_together
 from pendopo.functions.json_text import on_one_line
 from pendopo.layers.landing import CURSOR, RAW_SHEETS, advance_cursors
 from pendopo.schemas import GUEST_SHEET, INPUTS, INVITATION_SHEET
-from pendopo.sources.files import write_json, write_lines, write_parquet
+from pendopo.sources.files import write_json, write_lines, write_packed_json, write_parquet
 from pendopo.sources.inputs import Inputs
 from pendopo.sources.lake import Lake
 from pendopo.sources.loads import HISTORY_LOAD, LoadFolder
@@ -32,7 +32,7 @@ def import_weather_history(lake: Lake, inputs: Inputs) -> None:
 
 def import_sheet_rows(lake: Lake, inputs: Inputs, sheet: str) -> None:
     """Start a raw sheet folder with the rows landed so far."""
-    _import(write_json, inputs.landed_rows(sheet), lake.loads(RAW_SHEETS[sheet]))
+    _import(write_packed_json, inputs.landed_rows(sheet), lake.loads(RAW_SHEETS[sheet]))
 
 
 def import_sheet_lines(lake: Lake, inputs: Inputs, sheet: str) -> None:

@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import gzip
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -107,6 +108,17 @@ def files_under(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+def unpacked(path: Path) -> bytes:
+    """A file's content, out of its gzip wrapping if it has one."""
+    return gzip.decompress(path.read_bytes()) if path.suffix == ".gz" else path.read_bytes()
+
+
+def packed_share(folder: Path | str) -> float:
+    """The size of a folder's data files, as a share of their content's."""
+    files = files_under(folder)
+    return sum(path.stat().st_size for path in files) / sum(len(unpacked(path)) for path in files)
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as adaptive execution finally ran it."""
     rows.collect()

@@ -12,6 +12,7 @@ from pendopo.sources import lake as lake_module
 from pendopo.sources.files import read_json, write_lines
 from pendopo.sources.inputs import Inputs
 from pendopo.sources.lake import Lake
+from pendopo.sources.loads import HISTORY_LOAD
 from pendopo.sources.progress import Progress
 from tests.support import (
     Interrupted,
@@ -20,6 +21,8 @@ from tests.support import (
     files_under,
     frame,
     interrupt,
+    packed_share,
+    unpacked,
     write_tables,
 )
 
@@ -96,8 +99,20 @@ def test_expired_people_leave_every_file_and_no_fact_changes(spark, lake, tmp_pa
     expected = [(layer, "Tamu", *person) for layer in layers for person in people]
     assert_same_rows(guest_data_expiry(spark, data_dir, lake.root), expected)
     files = files_under(lake.root)
-    assert not any(b"Gone" in path.read_bytes() for path in files)
+    assert not any(b"Gone" in path.read_bytes() + unpacked(path) for path in files)
 
     assert_same_rows(guest_data_expiry(spark, data_dir, lake.root), expected)
     assert files_under(lake.root) == files
     assert_same_rows(chains.refresh_receptions(Inputs(spark, data_dir), lake.root), facts)
+
+
+def test_rewritten_history_and_its_draft_are_packed(spark, lake, monkeypatch):
+    lines = spark.range(2000, numPartitions=1).selectExpr("to_json(struct(id AS kode_undangan))")
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(Lake, "_complete_rewrite", interrupt)
+        lake.rewrite_load("raw_guests", HISTORY_LOAD, lines)
+    assert packed_share(lake.root) < 0.3
+
+    with lake.sole_writer():
+        assert_same_rows(lake.read("raw_guests"), lines)
+    assert packed_share(lake.root) < 0.3
