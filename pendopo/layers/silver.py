@@ -55,8 +55,8 @@ def _stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
 def distinct_readings(bronze: DataFrame) -> DataFrame:
     """Each typed reading once, whichever villages and loads it came from.
 
-    Bronze is mostly repeats, so they are dropped before anything is parsed. The long key is made
-    last, from the text that it stands for, and never shuffled.
+    Readings are typed before they are compared, so they are shuffled only once. The long key is
+    made last, from the text that it stands for, and never shuffled.
     """
     typed = {
         "cuaca_id": F.concat("local_datetime", "weather_desc"),
@@ -64,7 +64,7 @@ def distinct_readings(bronze: DataFrame) -> DataFrame:
         "local_datetime": iso_time("local_datetime"),
         **typed_measures(),
     }
-    spellings = bronze.select(*READING_FIELDS).distinct()
+    spellings = bronze.select(*READING_FIELDS)
     readings = with_costly_columns(spellings, typed).select(*WEATHER).distinct()
     return readings.withColumn("cuaca_id", surrogate_key("cuaca_id"))
 

@@ -104,6 +104,8 @@ class WeeklyTable:
     def append_unseen(self, rows: DataFrame) -> set[str]:
         """Append the rows whose key is new, which is safe to repeat; return the rows' weeks."""
         self.recover()
+        # In this order values repeat from row to row, so that shuffles and files compress well.
+        rows = rows.sortWithinPartitions(self.time, *self.key)
         with cached(rows):
             weeks = self.weeks_of(rows)
             seen = self.matching(rows) if self._needs_search() else self.read(weeks)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from pendopo.functions.json_text import on_one_line
 from pendopo.layers import duckdb_sql as layers_sql
+from pendopo.layers.silver import distinct_readings
 from pendopo.schemas import GUEST_SHEET, INPUTS
 from pendopo.sources.files import write_lines, write_parquet
 from pendopo.sources.tables import WeeklyTable
 from pendopo.streaming import duckdb_sql as streaming_sql
 from pendopo.streaming import receptions, weather
 from pendopo.streaming.running import line_stream, parquet_stream, run_available
-from tests.support import assert_same_rows, expected_by, files_under, frame
+from tests.support import assert_same_rows, executed_plan, expected_by, files_under, frame
 
 AT_RANDOM = "hash(*) % 2 = 0"
 
@@ -107,3 +108,7 @@ def test_each_raw_line_reaches_bronze_and_the_finance_fact_once(spark, inputs, t
     bronze = spark.read.parquet(f"{tmp_path}/job/bronze")
     assert_same_rows(bronze, expected_by(layers_sql.BRONZE_GUESTS, inputs.folder))
     assert_same_rows(job.read(), expected_by(streaming_sql.GIFT_FINANCE_OF_LINES, inputs.folder))
+
+
+def test_readings_of_a_batch_are_made_distinct_in_one_shuffle(inputs):
+    assert executed_plan(distinct_readings(inputs.forecast_rows)).count("Exchange") == 1
