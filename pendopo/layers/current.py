@@ -14,9 +14,10 @@ from pendopo.functions.parsing import iso_time, sheet_time
 from pendopo.functions.text import blank_as_null, comparable
 from pendopo.layers.silver import typed_measures, village_names
 from pendopo.operators.joins import lookup
+from pendopo.operators.portions import in_portions
 from pendopo.operators.projection import keep_parsed
 from pendopo.operators.ranking import greatest_per_key
-from pendopo.schemas import FORECAST_VALUES, RAW_VILLAGE_KEY, SHEET_ROW, SLOT_KEY
+from pendopo.schemas import FORECAST_VALUES, RAW_VILLAGE_KEY, SHEET_ROW, SLOT_KEY, VILLAGE_KEY
 
 PERSON = ("nama", "alamat")
 
@@ -73,5 +74,10 @@ def newest_per_slot(forecasts: DataFrame) -> DataFrame:
 
 
 def current_forecasts(bronze: DataFrame) -> DataFrame:
-    """One forecast per village and local time."""
-    return newest_per_slot(slot_forecasts(bronze))
+    """One forecast per village and local time.
+
+    Ranking sorts all that a task holds, and bronze packs too many rows into a file for that. So
+    they are dealt out first, by village and day, which keeps neighbours together to compress well.
+    """
+    day = F.col("local_datetime").cast("date")
+    return newest_per_slot(in_portions(slot_forecasts(bronze), *VILLAGE_KEY, day))

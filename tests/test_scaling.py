@@ -42,11 +42,13 @@ def test_attendance_counts_a_trillion_pairs_without_forming_them(spark):
 
 
 def test_copies_are_dropped_before_the_only_shuffle(inputs):
-    for rows in (
-        current.current_forecasts(inputs.forecast_rows),
-        current.latest_deliveries(inputs.guest_rows),
-    ):
-        _, before_shuffle = executed_plan(rows).split("Exchange")
+    """That is the only one by key. Forecasts are first dealt out in portions, unsorted."""
+    _, forecasts, scan = executed_plan(current.current_forecasts(inputs.forecast_rows)).split(
+        "Exchange"
+    )
+    assert "REBALANCE_PARTITIONS_BY_COL" in scan and "Sort" not in scan
+    _, deliveries = executed_plan(current.latest_deliveries(inputs.guest_rows)).split("Exchange")
+    for before_shuffle in (forecasts, deliveries):
         assert re.search("WindowGroupLimit .* Partial", before_shuffle)
 
 
