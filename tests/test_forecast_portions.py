@@ -8,10 +8,12 @@ import pytest
 from pendopo.analytics import queries as analytics
 from pendopo.defaults import RUN_TIME
 from pendopo.layers import current
+from pendopo.maintenance import queries as maintenance
 from tests.support import Interrupted, settings, write_tables
 
 QUERIES = [
     analytics.condition_ranking,
+    maintenance.forecast_upsert,
 ]
 ROWS = 8000
 SMALL_PORTIONS = {
