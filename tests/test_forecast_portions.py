@@ -14,6 +14,7 @@ from tests.support import Interrupted, settings, write_tables
 QUERIES = [
     analytics.condition_ranking,
     maintenance.forecast_upsert,
+    analytics.hourly_forecast_grid,
 ]
 ROWS = 8000
 SMALL_PORTIONS = {
