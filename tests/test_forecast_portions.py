@@ -15,6 +15,7 @@ QUERIES = [
     analytics.condition_ranking,
     maintenance.forecast_upsert,
     analytics.hourly_forecast_grid,
+    maintenance.latest_forecasts,
 ]
 ROWS = 8000
 SMALL_PORTIONS = {
