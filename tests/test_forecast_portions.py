@@ -9,6 +9,7 @@ from pendopo.analytics import queries as analytics
 from pendopo.defaults import RUN_TIME
 from pendopo.layers import current
 from pendopo.maintenance import queries as maintenance
+from pendopo.models import queries as models
 from tests.support import Interrupted, settings, write_tables
 
 QUERIES = [
@@ -16,6 +17,7 @@ QUERIES = [
     maintenance.forecast_upsert,
     analytics.hourly_forecast_grid,
     maintenance.latest_forecasts,
+    models.village_climate_clusters,
 ]
 ROWS = 8000
 SMALL_PORTIONS = {
