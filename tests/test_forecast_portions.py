@@ -18,6 +18,7 @@ QUERIES = [
     analytics.hourly_forecast_grid,
     maintenance.latest_forecasts,
     models.village_climate_clusters,
+    analytics.village_daily_weather,
 ]
 ROWS = 8000
 SMALL_PORTIONS = {
