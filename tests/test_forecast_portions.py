@@ -19,6 +19,7 @@ QUERIES = [
     maintenance.latest_forecasts,
     models.village_climate_clusters,
     analytics.village_daily_weather,
+    analytics.rain_spells,
 ]
 ROWS = 8000
 SMALL_PORTIONS = {
