@@ -20,6 +20,7 @@ QUERIES = [
     models.village_climate_clusters,
     analytics.village_daily_weather,
     analytics.rain_spells,
+    analytics.regional_weather_rollup,
 ]
 ROWS = 8000
 SMALL_PORTIONS = {
