@@ -31,6 +31,7 @@ from tests.support import (
     files_under,
     frame,
     interrupt,
+    packed_share,
     settings,
     write_tables,
 )
@@ -244,3 +245,11 @@ def test_files_have_the_declared_types_in_snappy_and_facts_are_in_order(spark, l
             [(name, "ascending") for name in order], null_placement="at_start"
         )
         assert stored.num_rows > 1 and stored == in_order
+
+
+def test_refresh_stores_imported_history_packed(spark, lake, tmp_path):
+    guests = [(1, row_no, RUN_TIME, f"T{row_no}") for row_no in range(500)]
+    inputs = Inputs(spark, write_tables(tmp_path / "inputs", guest_rows=guests))
+    chains.refresh_all(inputs, lake.root, jobs=["raw_guests", "bronze_guests"])
+    assert_same_rows(lake.read("bronze_guests").select("kode_tamu"), [row[3:] for row in guests])
+    assert packed_share(lake.path("raw_guests")) < 0.3
