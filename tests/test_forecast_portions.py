@@ -21,6 +21,7 @@ QUERIES = [
     analytics.village_daily_weather,
     analytics.rain_spells,
     analytics.regional_weather_rollup,
+    analytics.rain_areas,
 ]
 ROWS = 8000
 SMALL_PORTIONS = {
