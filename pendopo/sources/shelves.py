@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 BOOKS_PER_SHELF = 1 << 14
 ROWS_PER_SHELF = 1 << 21
 
+# Regencies share this many shelves. One each would mean a folder of a few rows for every week.
+REGENCY_SHELVES = 32
+
 
 def by_workbook() -> Column:
     return F.floor(F.col("book_id") / BOOKS_PER_SHELF)
@@ -19,4 +22,4 @@ def by_sheet_row() -> Column:
 
 
 def by_regency() -> Column:
-    return F.hash("provinsi", "kabupaten")
+    return F.pmod(F.hash("provinsi", "kabupaten"), F.lit(REGENCY_SHELVES))

@@ -59,6 +59,10 @@ class WeeklyTable:
         """Whether the table's first rows have been written to their end."""
         return is_complete(self.spark, self.path)
 
+    def shelves(self) -> set[str]:
+        """The names of the stored shelves."""
+        return {name.removeprefix("shelf=") for name in self._folders("", "shelf=")}
+
     def weeks(self, shelves: Iterable[str] | None = None) -> set[str]:
         """The stored weeks of all shelves, or of those whose paths begin as given."""
         if shelves is None:

@@ -22,7 +22,7 @@ from pendopo.schemas import (
     WEATHER,
 )
 from pendopo.sources.scratch import cached
-from pendopo.sources.shelves import by_regency
+from pendopo.sources.shelves import REGENCY_SHELVES, by_regency
 from pendopo.streaming.job import MergingJob, StreamingJob
 from pendopo.streaming.running import read_sink, to_parquet
 from pendopo.streaming.state import BATCH_ID, with_batch_id
@@ -77,6 +77,8 @@ class DailyWeather(MergingJob):
         regional = partial(self._table, shelf=by_regency)
         self._slots = regional("slots", CURRENT_FORECASTS, SLOT_KEY, "local_datetime")
         self._days = regional(self.RESULT, VILLAGE_DAILY_WEATHER, self._DAY, "date_key")
+        if not self._slots.shelves() <= set(map(str, range(REGENCY_SHELVES))):
+            raise ValueError(f"{folder} is shelved in another way; start the job in a new folder")
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         return slot_forecasts(response_readings(responses))

@@ -73,3 +73,16 @@ def test_batch_of_one_place_costs_the_same_beside_ten_times_the_rest(spark, tmp_
         take_in(spark, job, range(1), batch_id=1)
         costs.append([now - then for now, then in zip(bytes_moved(spark), before)])
     assert min(costs[0]) > 0 and costs[1] == pytest.approx(costs[0], rel=0.1)
+
+
+def test_many_regencies_share_few_shelves(spark, tmp_path):
+    job = weather.DailyWeather(spark, str(tmp_path))
+    take_in(spark, job, range(80), batch_id=0)
+    assert len(list(tmp_path.glob("slots/shelf=*"))) <= 32
+    assert job.read().count() == 80
+
+
+def test_folder_with_other_shelves_is_refused(spark, tmp_path):
+    (tmp_path / "slots" / "shelf=-123456").mkdir(parents=True)
+    with pytest.raises(ValueError, match="new folder"):
+        weather.DailyWeather(spark, str(tmp_path))
