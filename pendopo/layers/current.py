@@ -14,16 +14,20 @@ from pendopo.functions.parsing import iso_time, sheet_time
 from pendopo.functions.text import blank_as_null, comparable
 from pendopo.layers.silver import typed_measures, village_names
 from pendopo.operators.joins import lookup
-from pendopo.operators.portions import in_portions
+from pendopo.operators.portions import by_key, in_portions, split_oversized, tasks_for
 from pendopo.operators.projection import keep_parsed
 from pendopo.operators.ranking import greatest_per_key
 from pendopo.schemas import FORECAST_VALUES, RAW_VILLAGE_KEY, SHEET_ROW, SLOT_KEY, VILLAGE_KEY
+from pendopo.sources.scratch import materialize
 
 PERSON = ("nama", "alamat")
 
 # A window sorts by its keys, which is quickest if those that tell rows apart best come first.
 SLOT_SORT_KEY = SLOT_KEY[::-1]
 
+# The rows of so few tasks fit in memory however they fall, so no large villages are looked for.
+_FEW_TASKS = 4
+
 
 def latest_deliveries(landed: DataFrame) -> DataFrame:
     """The delivery of each sheet row that landed last."""
@@ -74,10 +78,28 @@ def newest_per_slot(forecasts: DataFrame) -> DataFrame:
 
 
 def current_forecasts(bronze: DataFrame) -> DataFrame:
-    """One forecast per village and local time.
+    """One forecast per village and local time. `bronze` is read more than once.
 
-    Ranking sorts all that a task holds, and bronze packs too many rows into a file for that. So
-    they are dealt out first, by village and day, which keeps neighbours together to compress well.
+    Ranking sorts all that a task holds, and packed bytes say little about how much that is. So
+    whole villages are dealt out to as many tasks as the number of rows calls for; what callers
+    then compute per village stays in those tasks. A village too large for that is ranked in
+    portions first, and stays in portions if even its slots are too many.
     """
-    day = F.col("local_datetime").cast("date")
-    return newest_per_slot(in_portions(slot_forecasts(bronze), *VILLAGE_KEY, day))
+    tasks = tasks_for(bronze)
+    if tasks <= _FEW_TASKS:
+        return newest_per_slot(_by_village_day(slot_forecasts(bronze)))
+
+    village = F.hash(*village_names().values())
+    ordinary, crowded = split_oversized(bronze.withColumn("_village", village), ["_village"])
+    forecasts, vast = slot_forecasts(ordinary), None
+    if crowded is not None:
+        ranked = materialize(newest_per_slot(_by_village_day(slot_forecasts(crowded))))
+        thinned, vast = split_oversized(ranked, VILLAGE_KEY)
+        forecasts = forecasts.unionByName(thinned)
+    newest = newest_per_slot(by_key(forecasts, VILLAGE_KEY, tasks))
+    return newest if vast is None else newest.unionByName(_by_village_day(vast))
+
+
+def _by_village_day(forecasts: DataFrame) -> DataFrame:
+    """Portions that can cut up even one slot, but keep neighbours together to compress well."""
+    return in_portions(forecasts, *VILLAGE_KEY, F.col("local_datetime").cast("date"))

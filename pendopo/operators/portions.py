@@ -1,9 +1,42 @@
 """Dealing rows out in portions that fit a task, whatever the size of their files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pendopo.operators.projection import unused_name
+from pendopo.operators.skew import split_crowded
+
+ROWS_PER_TASK = 250_000
+
+# Keys are dealt to tasks by chance, which evens out only if each task has room for several.
+_KEYS_PER_TASK = 4
+
+# Spark streams rows to this many partitions at most; for more, each sending task holds its rows
+# until it spills. So partitions first grow to several times their size, and only then in number.
+_STREAMED_PARTITIONS = 200
+_MOST_GROWTH = 8
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks the rows call for. They are counted, which Parquet does from its footers."""
+    return rows.count() // ROWS_PER_TASK + 1
+
+
+def by_key(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """The same rows in partitions that suit the work of so many `tasks`, each key whole in one.
+
+    Adaptive execution leaves these as they are, and later steps within a key need no shuffle.
+    """
+    streamed = min(tasks, _STREAMED_PARTITIONS)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(streamed, tasks // _MOST_GROWTH, cores), *keys)
+
+
+def split_oversized(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys that are small enough for `by_key`, and those of the others if any."""
+    return split_crowded(rows, keys, ROWS_PER_TASK // _KEYS_PER_TASK)
 
 
 def in_portions(rows: DataFrame, *near: Column | str) -> DataFrame:
