@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from pendopo.layers.current import SLOT_SORT_KEY, current_forecasts, slot_forecasts
 from pendopo.operators.history import versions
+from pendopo.operators.portions import by_key, tasks_for
 from pendopo.schemas import CURRENT_FORECASTS, FORECAST_VALUES, SLOT_KEY, count_columns
 from pendopo.sources.filesystem import Location
+from pendopo.sources.scratch import materialize, temporary_steps
 from pendopo.sources.tables import WeeklyTable
 
 _FIRST_LOAD = 0
@@ -32,7 +34,8 @@ class ForecastTable:
 
     def rebuild(self, bronze: DataFrame) -> None:
         """Replace the table with the current forecasts of some bronze rows, as load 0."""
-        self._table.replace(_stamped(current_forecasts(bronze), _FIRST_LOAD))
+        with temporary_steps():
+            self._table.replace(_stamped(current_forecasts(bronze), _FIRST_LOAD))
 
     def merge(self, bronze: DataFrame) -> int:
         """Take in further bronze rows, in any order: an older forecast never replaces a newer.
@@ -40,7 +43,10 @@ class ForecastTable:
         Returned is the number of this load. One that is stopped keeps its number when repeated.
         """
         load = int(self._last_load.read_text() or _FIRST_LOAD) + 1
-        self._table.upsert(_stamped(current_forecasts(bronze), load), _newest_with_stamps)
+        with temporary_steps():
+            # The rows often come straight from documents, which are costly to parse again.
+            changes = current_forecasts(materialize(bronze))
+            self._table.upsert(_stamped(changes, load), _newest_with_stamps)
         self._last_load.write_text(str(load))
         return load
 
@@ -62,11 +68,15 @@ def _stamped(forecasts: DataFrame, load: int) -> DataFrame:
 
 
 def _newest_with_stamps(forecasts: DataFrame) -> DataFrame:
-    """Of two identical forecasts the earlier load's stays, so a repeat is no change."""
+    """Of two identical forecasts the earlier load's stays, so a repeat is no change.
+
+    A slot has two rows at most. They are dealt out first, or each scan task would sort its files.
+    """
     earlier_load = (-F.col("changed_by")).alias("seniority")
     newest = F.max(F.struct("ingested_at", *FORECAST_VALUES, earlier_load, "changed_by"))
     return (
-        forecasts.groupBy(*SLOT_SORT_KEY)
+        by_key(forecasts, SLOT_SORT_KEY, tasks_for(forecasts))
+        .groupBy(*SLOT_SORT_KEY)
         .agg(newest.alias("newest"), F.min("inserted_by").alias("inserted_by"))
         .select(*SLOT_KEY, "newest.*", "inserted_by")
     )

@@ -9,7 +9,9 @@ from pendopo.defaults import RUN_TIME
 from pendopo.layers import current
 from pendopo.layers import duckdb_sql as layers_sql
 from pendopo.maintenance import queries as maintenance
+from pendopo.maintenance.forecasts import ForecastTable
 from pendopo.operators import portions
+from pendopo.sources import tables
 from pendopo.sources.inputs import Inputs
 from tests.support import assert_same_rows, executed_plan, expected_by, write_tables
 
@@ -93,3 +95,13 @@ def test_tasks_rank_a_bounded_number_of_rows(spark, skewed_dir, monkeypatch):
 @pytest.mark.parametrize("tasks, partitions", [(199, 199), (1500, 200), (2400, 300)])
 def test_partitions_grow_before_senders_have_to_hold_rows(spark, tasks, partitions):
     assert portions.by_key(spark.range(1), ["id"], tasks).rdd.getNumPartitions() == partitions
+
+
+def test_merge_sorts_no_stored_file(spark, bronze, skewed_dir, tmp_path, monkeypatch):
+    table = ForecastTable(spark, str(tmp_path / "forecasts"))
+    table.rebuild(bronze.where("int(hu) % 2 = 0"))
+    plans = watch(monkeypatch, tables, "store", executed_plan)
+    table.merge(bronze.where("int(hu) % 2 = 1"))
+    assert_same_rows(table.read(), expected_by(layers_sql.CURRENT_FORECASTS, skewed_dir))
+    after_shuffle, before_shuffle = plans[0].partition("Union")[0].split("Exchange")
+    assert "Sort" in after_shuffle and "Sort" not in before_shuffle
