@@ -5,6 +5,9 @@ from datetime import timedelta
 
 import pytest
 
+from pendopo.analytics import duckdb_sql as analytics_sql
+from pendopo.analytics import queries as analytics
+from pendopo.analytics import rain
 from pendopo.defaults import RUN_TIME
 from pendopo.layers import current
 from pendopo.layers import duckdb_sql as layers_sql
@@ -105,3 +108,11 @@ def test_merge_sorts_no_stored_file(spark, bronze, skewed_dir, tmp_path, monkeyp
     assert_same_rows(table.read(), expected_by(layers_sql.CURRENT_FORECASTS, skewed_dir))
     after_shuffle, before_shuffle = plans[0].partition("Union")[0].split("Exchange")
     assert "Sort" in after_shuffle and "Sort" not in before_shuffle
+
+
+def test_wet_villages_are_found_in_the_tasks_that_rank(spark, even_dir, monkeypatch):
+    counts = watch(monkeypatch, rain, "materialize", shuffles)
+    areas = analytics.rain_areas(spark, even_dir)
+    assert_same_rows(areas, expected_by(analytics_sql.RAIN_AREAS, even_dir))
+    # One shuffle is of readings, and two are of the villages' positions.
+    assert counts == [3]
