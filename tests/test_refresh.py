@@ -18,6 +18,7 @@ from pendopo.plans.duckdb_sql import REFRESHED_ROW_COUNTS
 from pendopo.plans.jobs import JOBS, RECEPTION_FACTS
 from pendopo.plans.refresh import IncompleteInputError, refresh
 from pendopo.schemas import DATASETS, GUEST_SHEET, INPUTS
+from pendopo.sources import files as files_module
 from pendopo.sources.filesystem import Location
 from pendopo.sources.inputs import Inputs
 from pendopo.sources.lake import Lake
@@ -33,6 +34,7 @@ from tests.support import (
     interrupt,
     packed_share,
     settings,
+    unpacked,
     write_tables,
 )
 
@@ -253,3 +255,17 @@ def test_refresh_stores_imported_history_packed(spark, lake, tmp_path):
     chains.refresh_all(inputs, lake.root, jobs=["raw_guests", "bronze_guests"])
     assert_same_rows(lake.read("bronze_guests").select("kode_tamu"), [row[3:] for row in guests])
     assert packed_share(lake.path("raw_guests")) < 0.3
+
+
+def test_refresh_packs_a_bulk_of_documents_in_small_files(spark, lake, tmp_path, monkeypatch):
+    # The documents are made up for the test.
+    days = [{"cuaca": [[{"t": hour} for hour in range(24)]]}]
+    bodies = [json.dumps({"lokasi": {"desa": str(n)}, "data": days}) for n in range(300)]
+    documents = [(n, RUN_TIME, body) for n, body in enumerate(bodies)]
+    inputs = Inputs(spark, write_tables(tmp_path / "inputs", forecast_docs=documents))
+    monkeypatch.setattr(files_module, "BULK_BYTES", 10_000, raising=False)
+    chains.refresh_all(inputs, lake.root, jobs=["raw_forecasts", "bronze_weather"])
+    assert_same_rows(lake.read("raw_forecasts"), [(body,) for body in bodies])
+    assert lake.read("bronze_weather").count() == 300 * 24
+    assert packed_share(lake.path("raw_forecasts")) < 0.3
+    assert all(len(unpacked(path)) < 11_000 for path in files_under(lake.path("raw_forecasts")))
