@@ -110,6 +110,12 @@ def test_merge_sorts_no_stored_file(spark, bronze, skewed_dir, tmp_path, monkeyp
     assert "Sort" in after_shuffle and "Sort" not in before_shuffle
 
 
+def test_hourly_grid_stays_in_the_tasks_that_rank(spark, even_dir):
+    grid = analytics.hourly_forecast_grid(spark, even_dir)
+    assert_same_rows(grid, expected_by(analytics_sql.HOURLY_FORECAST_GRID, even_dir))
+    assert shuffles(grid) == 1
+
+
 def test_wet_villages_are_found_in_the_tasks_that_rank(spark, even_dir, monkeypatch):
     counts = watch(monkeypatch, rain, "materialize", shuffles)
     areas = analytics.rain_areas(spark, even_dir)
