@@ -13,7 +13,9 @@ from pendopo.layers import current
 from pendopo.layers import duckdb_sql as layers_sql
 from pendopo.maintenance import queries as maintenance
 from pendopo.maintenance.forecasts import ForecastTable
+from pendopo.models import climate
 from pendopo.operators import portions
+from pendopo.schemas import MEASURES, VILLAGE_KEY
 from pendopo.sources import tables
 from pendopo.sources.inputs import Inputs
 from tests.support import assert_same_rows, executed_plan, expected_by, write_tables
@@ -116,6 +118,14 @@ def test_hourly_grid_stays_in_the_tasks_that_rank(spark, even_dir):
     assert shuffles(grid) == 1
 
 
+def test_climate_profiles_stay_in_the_tasks_that_rank(spark, even_dir):
+    profiles = climate.examples(current.current_forecasts(Inputs(spark, even_dir).forecast_rows))
+    columns = ", ".join([*VILLAGE_KEY, *[f"avg({name})" for name in MEASURES]])
+    means = f"SELECT {columns} FROM ({layers_sql.CURRENT_FORECASTS}) GROUP BY ALL"
+    assert_same_rows(profiles, expected_by(means, even_dir))
+    assert shuffles(profiles) == 1
+
+
 def test_wet_villages_are_found_in_the_tasks_that_rank(spark, even_dir, monkeypatch):
     counts = watch(monkeypatch, rain, "materialize", shuffles)
     areas = analytics.rain_areas(spark, even_dir)
