@@ -8,6 +8,7 @@ import pytest
 from pendopo.analytics import duckdb_sql as analytics_sql
 from pendopo.analytics import queries as analytics
 from pendopo.analytics import rain
+from pendopo.analytics.weather import village_daily_weather
 from pendopo.defaults import RUN_TIME
 from pendopo.layers import current
 from pendopo.layers import duckdb_sql as layers_sql
@@ -126,6 +127,12 @@ def test_climate_profiles_stay_in_the_tasks_that_rank(spark, even_dir):
     assert shuffles(profiles) == 1
 
 
+def test_village_days_stay_in_the_tasks_that_rank(spark, even_dir):
+    days = village_daily_weather(current.current_forecasts(Inputs(spark, even_dir).forecast_rows))
+    assert_same_rows(days, expected_by(analytics_sql.VILLAGE_DAILY_WEATHER, even_dir))
+    assert shuffles(days) == 1
+
+
 def test_wet_villages_are_found_in_the_tasks_that_rank(spark, even_dir, monkeypatch):
     counts = watch(monkeypatch, rain, "materialize", shuffles)
     areas = analytics.rain_areas(spark, even_dir)
