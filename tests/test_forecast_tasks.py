@@ -133,6 +133,12 @@ def test_village_days_stay_in_the_tasks_that_rank(spark, even_dir):
     assert shuffles(days) == 1
 
 
+def test_rain_spells_stay_in_the_tasks_that_rank(spark, even_dir):
+    spells = analytics.rain_spells(spark, even_dir)
+    assert_same_rows(spells, expected_by(analytics_sql.RAIN_SPELLS, even_dir))
+    assert shuffles(spells) == 1
+
+
 def test_wet_villages_are_found_in_the_tasks_that_rank(spark, even_dir, monkeypatch):
     counts = watch(monkeypatch, rain, "materialize", shuffles)
     areas = analytics.rain_areas(spark, even_dir)
