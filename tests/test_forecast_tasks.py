@@ -139,6 +139,12 @@ def test_rain_spells_stay_in_the_tasks_that_rank(spark, even_dir):
     assert shuffles(spells) == 1
 
 
+def test_regional_rollup_shuffles_only_readings_and_area_totals(spark, even_dir):
+    rollup = analytics.regional_weather_rollup(spark, even_dir)
+    assert_same_rows(rollup, expected_by(analytics_sql.REGIONAL_WEATHER_ROLLUP, even_dir))
+    assert shuffles(rollup) == 2
+
+
 def test_wet_villages_are_found_in_the_tasks_that_rank(spark, even_dir, monkeypatch):
     counts = watch(monkeypatch, rain, "materialize", shuffles)
     areas = analytics.rain_areas(spark, even_dir)
