@@ -44,7 +44,10 @@ def in_portions(rows: DataFrame, *near: Column | str) -> DataFrame:
 
     A scan task gets so many bytes of Parquet, which may be hundreds of times as many in a sort or
     hash table. Dealing by a hash promises later steps nothing, so adaptive execution stays free to
-    cut up a large partition, even that of one key.
+    cut up a large partition, even that of one key. The partitions start out few enough for scan
+    tasks to stream their rows, however many the session asks for.
     """
+    asked = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    streamed = min(asked, _STREAMED_PARTITIONS)
     digest = unused_name(rows, "_portion")
-    return rows.withColumn(digest, F.hash(*near)).hint("rebalance", digest).drop(digest)
+    return rows.withColumn(digest, F.hash(*near)).hint("rebalance", streamed, digest).drop(digest)

@@ -1,5 +1,6 @@
 """Many forecasts are divided by their number of rows, however well these compress."""
 
+import re
 from collections import Counter
 from datetime import timedelta
 
@@ -19,10 +20,13 @@ from pendopo.operators import portions
 from pendopo.schemas import MEASURES, VILLAGE_KEY
 from pendopo.sources import tables
 from pendopo.sources.inputs import Inputs
-from tests.support import assert_same_rows, executed_plan, expected_by, write_tables
+from tests.support import assert_same_rows, executed_plan, expected_by, settings, write_tables
 
 ROWS_PER_TASK = 500
 
+# A task that sends rows to more partitions than this holds them in memory.
+STREAMED_PARTITIONS = 200
+
 
 def reading(village: int, minute: int, load: int) -> dict:
     """Made up for the test. Loads tie in pairs, and spell the village in two ways."""
@@ -91,6 +95,19 @@ def watch(monkeypatch, module, name: str, measure) -> list:
     return measures
 
 
+def fan_out_of_scan(rows) -> int:
+    """The number of partitions to which the plan's first scan sends its rows."""
+    above_scan = executed_plan(rows).partition("FileScan")[0]
+    return int(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", above_scan)[-1])
+
+
+@pytest.fixture
+def fan_outs(spark, monkeypatch):
+    """That number for each ranking, in a session with very many shuffle partitions."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "600"}):
+        yield watch(monkeypatch, current, "newest_per_slot", fan_out_of_scan)
+
+
 def test_tasks_rank_a_bounded_number_of_rows(spark, skewed_dir, monkeypatch):
     sizes = watch(monkeypatch, current, "newest_per_slot", largest_task)
     latest = maintenance.latest_forecasts(spark, skewed_dir)
@@ -151,3 +168,9 @@ def test_wet_villages_are_found_in_the_tasks_that_rank(spark, even_dir, monkeypa
     assert_same_rows(areas, expected_by(analytics_sql.RAIN_AREAS, even_dir))
     # One shuffle is of readings, and two are of the villages' positions.
     assert counts == [3]
+
+
+def test_hourly_grid_holds_no_readings_in_a_scan(spark, even_dir, fan_outs):
+    rows = analytics.hourly_forecast_grid(spark, even_dir)
+    assert_same_rows(rows, expected_by(analytics_sql.HOURLY_FORECAST_GRID, even_dir))
+    assert max(fan_outs) <= STREAMED_PARTITIONS
