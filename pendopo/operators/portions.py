@@ -28,10 +28,14 @@ def by_key(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """The same rows in partitions that suit the work of so many `tasks`, each key whole in one.
 
     Adaptive execution leaves these as they are, and later steps within a key need no shuffle.
+    If they are too many to stream to, rows go through portions, so no sender holds a whole file.
     """
     streamed = min(tasks, _STREAMED_PARTITIONS)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(streamed, tasks // _MOST_GROWTH, cores), *keys)
+    partitions = max(streamed, tasks // _MOST_GROWTH, cores)
+    if partitions > _STREAMED_PARTITIONS:
+        rows = in_portions(rows, *keys)
+    return rows.repartition(partitions, *keys)
 
 
 def split_oversized(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

@@ -174,3 +174,15 @@ def test_hourly_grid_holds_no_readings_in_a_scan(spark, even_dir, fan_outs):
     rows = analytics.hourly_forecast_grid(spark, even_dir)
     assert_same_rows(rows, expected_by(analytics_sql.HOURLY_FORECAST_GRID, even_dir))
     assert max(fan_outs) <= STREAMED_PARTITIONS
+
+
+@pytest.mark.parametrize("tasks", [9, 2400])
+def test_climate_profiling_holds_no_readings_in_a_scan(
+    spark, even_dir, fan_outs, monkeypatch, tasks
+):
+    monkeypatch.setattr(current, "tasks_for", lambda rows: tasks)
+    profiles = climate.examples(current.current_forecasts(Inputs(spark, even_dir).forecast_rows))
+    columns = ", ".join([*VILLAGE_KEY, *[f"avg({name})" for name in MEASURES]])
+    means = f"SELECT {columns} FROM ({layers_sql.CURRENT_FORECASTS}) GROUP BY ALL"
+    assert_same_rows(profiles, expected_by(means, even_dir))
+    assert max(fan_outs) <= STREAMED_PARTITIONS
