@@ -186,3 +186,9 @@ def test_climate_profiling_holds_no_readings_in_a_scan(
     means = f"SELECT {columns} FROM ({layers_sql.CURRENT_FORECASTS}) GROUP BY ALL"
     assert_same_rows(profiles, expected_by(means, even_dir))
     assert max(fan_outs) <= STREAMED_PARTITIONS
+
+
+def test_daily_weather_holds_no_readings_in_a_scan(spark, even_dir, fan_outs):
+    rows = analytics.village_daily_weather(spark, even_dir)
+    assert_same_rows(rows, expected_by(analytics_sql.VILLAGE_DAILY_WEATHER, even_dir))
+    assert max(fan_outs) <= STREAMED_PARTITIONS
