@@ -192,3 +192,9 @@ def test_daily_weather_holds_no_readings_in_a_scan(spark, even_dir, fan_outs):
     rows = analytics.village_daily_weather(spark, even_dir)
     assert_same_rows(rows, expected_by(analytics_sql.VILLAGE_DAILY_WEATHER, even_dir))
     assert max(fan_outs) <= STREAMED_PARTITIONS
+
+
+def test_search_for_rain_spells_holds_no_readings_in_a_scan(spark, even_dir, fan_outs):
+    rows = analytics.rain_spells(spark, even_dir)
+    assert_same_rows(rows, expected_by(analytics_sql.RAIN_SPELLS, even_dir))
+    assert max(fan_outs) <= STREAMED_PARTITIONS
