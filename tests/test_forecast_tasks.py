@@ -204,3 +204,9 @@ def test_regional_rollup_holds_no_readings_in_a_scan(spark, even_dir, fan_outs):
     rows = analytics.regional_weather_rollup(spark, even_dir)
     assert_same_rows(rows, expected_by(analytics_sql.REGIONAL_WEATHER_ROLLUP, even_dir))
     assert max(fan_outs) <= STREAMED_PARTITIONS
+
+
+def test_search_for_rain_areas_holds_no_readings_in_a_scan(spark, even_dir, fan_outs):
+    rows = analytics.rain_areas(spark, even_dir)
+    assert_same_rows(rows, expected_by(analytics_sql.RAIN_AREAS, even_dir))
+    assert max(fan_outs) <= STREAMED_PARTITIONS
