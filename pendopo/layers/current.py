@@ -14,7 +14,7 @@ from pendopo.functions.parsing import iso_time, sheet_time
 from pendopo.functions.text import blank_as_null, comparable
 from pendopo.layers.silver import typed_measures, village_names
 from pendopo.operators.joins import lookup
-from pendopo.operators.portions import by_key, in_portions, split_oversized, tasks_for
+from pendopo.operators.portions import by_key, in_portions, split_oversized, spread, tasks_for
 from pendopo.operators.projection import keep_parsed
 from pendopo.operators.ranking import greatest_per_key
 from pendopo.schemas import FORECAST_VALUES, RAW_VILLAGE_KEY, SHEET_ROW, SLOT_KEY, VILLAGE_KEY
@@ -82,8 +82,8 @@ def current_forecasts(bronze: DataFrame) -> DataFrame:
 
     Ranking sorts all that a task holds, and packed bytes say little about how much that is. So
     whole villages are dealt out to as many tasks as the number of rows calls for; what callers
-    then compute per village stays in those tasks. A village too large for that is ranked in
-    portions first, and stays in portions if even its slots are too many.
+    then compute per village stays in those tasks. A village too large for that is ranked first,
+    its loads spread over as many tasks, and goes on in portions if even its slots are too many.
     """
     tasks = tasks_for(bronze)
     if tasks <= _FEW_TASKS:
@@ -93,7 +93,8 @@ def current_forecasts(bronze: DataFrame) -> DataFrame:
     ordinary, crowded = split_oversized(bronze.withColumn("_village", village), ["_village"])
     forecasts, vast = slot_forecasts(ordinary), None
     if crowded is not None:
-        ranked = materialize(newest_per_slot(_by_village_day(slot_forecasts(crowded))))
+        loads = spread(slot_forecasts(crowded), [*SLOT_KEY, "ingested_at"], tasks)
+        ranked = materialize(newest_per_slot(loads))
         thinned, vast = split_oversized(ranked, VILLAGE_KEY)
         forecasts = forecasts.unionByName(thinned)
     newest = newest_per_slot(by_key(forecasts, VILLAGE_KEY, tasks))

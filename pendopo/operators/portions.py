@@ -38,6 +38,17 @@ def by_key(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
+def spread(rows: DataFrame, near: Sequence[Column | str], tasks: int) -> DataFrame:
+    """The same rows in as many partitions as `by_key` makes, however well they compress.
+
+    Rows equal in `near` stay together only if they come from one task, so even a flood of copies
+    is divided. A task that is run again deals its rows in the same way.
+    """
+    digest = unused_name(rows, "_share")
+    marked = rows.withColumn(digest, F.hash(*near, F.spark_partition_id()))
+    return by_key(marked, [digest], tasks).drop(digest)
+
+
 def split_oversized(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys that are small enough for `by_key`, and those of the others if any."""
     return split_crowded(rows, keys, ROWS_PER_TASK // _KEYS_PER_TASK)

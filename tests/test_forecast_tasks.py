@@ -69,6 +69,14 @@ def even_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("even"), forecast_rows=rows)
 
 
+@pytest.fixture(scope="module")
+def reloaded_dir(tmp_path_factory) -> str:
+    """Small villages, and one whose few slots were loaded more often than fits a task."""
+    loads = {**dict.fromkeys(range(20), 2), 20: 1000}
+    rows = [reading(v, 180 * s, n) for v in loads for s in range(3) for n in range(loads[v])]
+    return write_tables(tmp_path_factory.mktemp("reloaded"), forecast_rows=rows)
+
+
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch):
     monkeypatch.setattr(portions, "ROWS_PER_TASK", ROWS_PER_TASK, raising=False)
@@ -210,3 +218,17 @@ def test_search_for_rain_areas_holds_no_readings_in_a_scan(spark, even_dir, fan_
     rows = analytics.rain_areas(spark, even_dir)
     assert_same_rows(rows, expected_by(analytics_sql.RAIN_AREAS, even_dir))
     assert max(fan_outs) <= STREAMED_PARTITIONS
+
+
+def test_copies_from_different_tasks_are_spread(spark):
+    copies = spark.range(0, 4000, numPartitions=40).selectExpr("7 AS value")
+    dealt = portions.spread(copies, ["value"], 20)
+    assert_same_rows(dealt, copies)
+    assert largest_task(dealt) < 2 * ROWS_PER_TASK
+
+
+def test_daily_weather_ranks_a_reloaded_village_in_small_tasks(spark, reloaded_dir, monkeypatch):
+    sizes = watch(monkeypatch, current, "newest_per_slot", largest_task)
+    rows = analytics.village_daily_weather(spark, reloaded_dir)
+    assert_same_rows(rows, expected_by(analytics_sql.VILLAGE_DAILY_WEATHER, reloaded_dir))
+    assert max(sizes) < 2 * ROWS_PER_TASK
