@@ -239,3 +239,10 @@ def test_rain_spells_rank_a_reloaded_village_in_small_tasks(spark, reloaded_dir,
     rows = analytics.rain_spells(spark, reloaded_dir)
     assert_same_rows(rows, expected_by(analytics_sql.RAIN_SPELLS, reloaded_dir))
     assert max(sizes) < 2 * ROWS_PER_TASK
+
+
+def test_regional_rollup_ranks_a_reloaded_village_in_small_tasks(spark, reloaded_dir, monkeypatch):
+    sizes = watch(monkeypatch, current, "newest_per_slot", largest_task)
+    rows = analytics.regional_weather_rollup(spark, reloaded_dir)
+    assert_same_rows(rows, expected_by(analytics_sql.REGIONAL_WEATHER_ROLLUP, reloaded_dir))
+    assert max(sizes) < 2 * ROWS_PER_TASK
