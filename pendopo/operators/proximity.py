@@ -113,7 +113,12 @@ def _halve(pairs: DataFrame, finer_cells: DataFrame) -> DataFrame:
 
 
 def _compare_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """One link for each pair of sparse cells that has any."""
+    """One link for each pair of sparse cells that has any.
+
+    The members of these cells are set aside first, so that no join holds all the other points.
+    """
+    paired = pairs.select(F.explode(F.array("a.cell", "b.cell")).alias("cell")).distinct()
+    members = materialize(lookup(members, paired, ["cell"], "left_semi"))
     for side in ("a", "b"):
         cell = pairs.withColumn("cell", F.col(f"{side}.cell")).drop(side)
         pairs = cell.join(members.withColumnRenamed("point", side), "cell").drop("cell")

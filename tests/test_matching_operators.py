@@ -72,6 +72,26 @@ def test_few_links_connect_what_all_close_pairs_would(spark):
     assert len(links) < 2 * len(points) < len(close) / 10
 
 
+def test_only_points_of_undecided_cells_are_compared(spark, monkeypatch):
+    # The first two share a cell, and only the second is within reach of the third.
+    places = [(0.001, 0.0), (0.04, 0.0), (0.125, 0.0)]
+    places += [(float(east), 40.0) for east in range(100)]
+    points = [(node, 0, *place) for node, place in enumerate(places)]
+    rows = frame(spark, "node int, day int, longitude double, latitude double", points)
+    join, joined = type(rows).join, []
+
+    def counted_join(left, right, on, how=None):
+        if on == "cell":
+            joined.append(right.count())
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(type(rows), "join", counted_join)
+    links = [(a, b) for a, b in links_within(rows, "day", 10).collect() if a != b]
+
+    assert groups_joined_by(links) == {frozenset([0, 1, 2])}
+    assert joined == [3, 3]
+
+
 def edit_distance(one: str, other: str) -> int:
     above = list(range(len(other) + 1))
     for position, letter in enumerate(one, start=1):
